@@ -1,0 +1,27 @@
+"""Made-up traffic for the shop's real accounts and catalogue, for load-testing the other jobs."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aislewise.functions.calendar import TimeWindow
+from aislewise.queries import AS_OF
+from aislewise.sources import synthetic
+from aislewise.sources.tables import ShopData
+
+
+def generate_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A year of steady traffic, with a hundred events per account on average."""
+    shop = ShopData(spark, data_dir)
+    return synthetic.generate_events(shop.users, shop.products, as_of)
+
+
+def generate_churn_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Traffic in which accounts churn at known weekly rates, for checking retention reports."""
+    shop = ShopData(spark, data_dir)
+    return synthetic.generate_churn_events(shop.users, shop.products, as_of)
+
+
+def generate_searches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Ten bursts of searches for every account over the last 30 days."""
+    return synthetic.generate_searches(ShopData(spark, data_dir).users, TimeWindow(as_of))

@@ -1,0 +1,176 @@
+"""Made-up shop data of any size, for load tests and demonstrations.
+
+Every value is a hash of the seed and its row's key, so the same arguments give the same rows on
+any cluster. Activity can be generated for made-up accounts or for real ones.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aislewise.functions.calendar import TimeWindow, wall_clock, whole_periods
+from aislewise.functions.draws import below, choice, uniform, weighted_choice
+from aislewise.functions.events import CARTED, PURCHASED, VIEWED
+from aislewise.operators.ranking import with_running_total
+from aislewise.sources.schemas import EVENTS, SEARCHES
+from aislewise.sources.scratch import checkpointed
+
+HISTORY_DAYS = 365
+
+# The lowest and highest price in each product category.
+PRICE_RANGES = {
+    "Electronics": (50, 2000),
+    "Clothing": (20, 200),
+    "Home & Kitchen": (30, 500),
+    "Books": (10, 100),
+    "Sports": (25, 300),
+    "Beauty": (15, 150),
+    "Toys": (10, 100),
+    "Food": (5, 50),
+}
+
+# The chance of each event type.
+EVENT_MIX = {VIEWED: 0.7, CARTED: 0.2, PURCHASED: 0.1}
+
+# The chance that a user has each number of events per active day.
+DAILY_RATES = {0: 0.4, 3: 0.3, 5: 0.2, 10: 0.1}
+
+# The chance of leaving for good at the start of each week after signup.
+WEEKLY_CHURN = (0.0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4)
+
+COUNTRIES = ("AR", "AU", "BR", "CA", "DE", "ES", "FR", "GB", "IN", "JP", "MA", "MX", "NG", "US")
+
+# What made-up users type when they search in a category.
+SEARCH_PHRASES = {
+    "Electronics": ("usb charger", "4k monitor", "mesh router", "action camera", "e-reader"),
+    "Clothing": ("wool scarf", "linen blazer", "rain coat", "leather belt", "hiking socks"),
+    "Home & Kitchen": ("cast iron pan", "floor lamp", "bread knife", "bath towel", "tea kettle"),
+    "Books": ("travel guide", "crime paperback", "poetry anthology", "world atlas", "memoir"),
+    "Sports": ("tennis racket", "bike helmet", "swim goggles", "jump rope", "climbing chalk"),
+}
+
+
+def generate_users(spark: SparkSession, count: int, as_of: datetime, seed: int = 0) -> DataFrame:
+    """Users with UUID-shaped ids, who signed up at even odds over the year before ``as_of``."""
+    digest = F.md5(F.format_string(f"{seed}/user/%d", "id"))
+    year = TimeWindow(as_of, HISTORY_DAYS)
+    signup = _time_between(uniform(seed, "signup", "id"), wall_clock(year.start), year.end)
+    return spark.range(count).select(
+        F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.+)", "$1-$2-$3-$4-$5").alias("user_id"),
+        signup.alias("signup_date"),
+        choice(uniform(seed, "country", "id"), COUNTRIES).alias("country"),
+    )
+
+
+def generate_products(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """Products spread evenly over the categories, each priced evenly within its range."""
+    kind = uniform(seed, "category", "id")
+    low, high = (choice(kind, bounds) for bounds in zip(*PRICE_RANGES.values()))
+    return spark.range(count).select(
+        F.format_string("P%08x", "id").alias("product_id"),
+        choice(kind, list(PRICE_RANGES)).alias("category"),
+        F.round(low + (high - low) * uniform(seed, "price", "id"), 2).alias("price"),
+    )
+
+
+def generate_events(
+    users: DataFrame, products: DataFrame, as_of: datetime, per_user: int = 100, seed: int = 0
+) -> DataFrame:
+    """Steady traffic: each event picks any user, any product and any time since the signup.
+
+    There are ``per_user`` times as many events as users, none more than a year before ``as_of``.
+    """
+    accounts, count = _numbered(users.where(F.col("signup_date") <= wall_clock(as_of)), "user_id")
+    earliest = F.greatest("signup_date", wall_clock(TimeWindow(as_of, HISTORY_DAYS).start))
+    visits = (
+        users.sparkSession.range(1, count * per_user + 1)
+        .toDF("event_id")
+        .withColumn("ordinal", below(uniform(seed, "user", "event_id"), count))
+        .join(accounts, "ordinal")
+        .withColumn("event_time", _time_between(uniform(seed, "time", "event_id"), earliest, as_of))
+    )
+    return _as_events(visits, products, seed)
+
+
+def generate_churn_events(
+    users: DataFrame, products: DataFrame, as_of: datetime, seed: int = 0
+) -> DataFrame:
+    """Traffic that fades: users keep a daily rate until they churn, for eight weeks at most.
+
+    Weeks and days start at the signup instant. The day that holds ``as_of`` is the last one and is
+    generated whole, so an event may lie up to a day after it.
+    """
+    leaves = [uniform(seed, f"churn {w}", "user_id") < p for w, p in enumerate(WEEKLY_CHURN)]
+    loyal_weeks = F.array_position(F.array(*leaves, F.lit(True)), True) - 1
+    days_begun = whole_periods("signup_date", wall_clock(as_of), timedelta(days=1)) + 1
+    quota = F.col("rate") * F.col("days")
+    active = checkpointed(
+        users.where(F.col("signup_date") <= wall_clock(as_of))
+        .withColumn("rate", weighted_choice(uniform(seed, "rate", "user_id"), DAILY_RATES))
+        .withColumn("days", F.least(7 * loyal_weeks, days_begun))
+        .where(quota > 0)
+        .withColumn("shuffled", F.xxhash64("user_id"))
+    )
+
+    days_before = 7 * F.floor(F.col("turn") / (7 * F.col("rate")))
+    minutes_in_week = 1440 * F.least(F.col("days") - days_before, F.lit(7))
+    minute = 1440 * days_before + below(uniform(seed, "time", "event_id"), minutes_in_week)
+    visits = (
+        with_running_total(active, "last_id", quota, ["shuffled", "user_id"])
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), quota - 1)))
+        .withColumn("event_id", F.col("last_id") - quota + 1 + F.col("turn"))
+        .withColumn("event_time", F.col("signup_date") + minute * F.lit(timedelta(minutes=1)))
+    )
+    return _as_events(visits, products, seed)
+
+
+def generate_searches(
+    users: DataFrame, window: TimeWindow, bursts: int = 10, seed: int = 0
+) -> DataFrame:
+    """For each user, bursts of one to three searches in one category, with up to three clicks each.
+
+    Times are spread evenly over the window. The clicked ids are arbitrary, not of real products.
+    """
+    burst, search = ("user_id", "burst"), ("user_id", "burst", "search")
+    topic, phrase = uniform(seed, "topic", *burst), uniform(seed, "phrase", *search)
+    phrases = F.array(*(choice(phrase, options) for options in SEARCH_PHRASES.values()))
+    clicks = F.array(
+        *(F.format_string("P%08x", below(uniform(seed, f"click {i}", *search), 16**8)) for i in range(3))
+    )
+    time = _time_between(uniform(seed, "time", *search), wall_clock(window.start), window.end)
+    return (
+        users.select("user_id", F.explode(F.lit(list(range(bursts)))).alias("burst"))
+        .withColumn("search", F.explode(F.sequence(F.lit(0), below(uniform(seed, "size", *burst), 3))))
+        .withColumns(
+            {
+                "search_query": phrases[below(topic, len(SEARCH_PHRASES))],
+                "clicked_product_ids": F.slice(clicks, 1, below(uniform(seed, "clicks", *search), 4)),
+                "search_time": time,
+                "category": choice(topic, list(SEARCH_PHRASES)),
+            }
+        )
+        .select(*SEARCHES.columns)
+    )
+
+
+def _time_between(draw: Column, start: Column, end: datetime) -> Column:
+    return start + (wall_clock(end) - start) * draw
+
+
+def _numbered(table: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """A table with an ``ordinal`` from 0 that depends only on its keys, and its number of rows."""
+    rows = checkpointed(table.withColumn("shuffled", F.xxhash64(key)))
+    counted = with_running_total(rows, "ordinal", F.lit(1), ["shuffled", key])
+    return counted.select(*table.columns, (F.col("ordinal") - 1).alias("ordinal")), rows.count()
+
+
+def _as_events(visits: DataFrame, products: DataFrame, seed: int) -> DataFrame:
+    """Complete rows of event id, user and time with a type and an evenly drawn product."""
+    catalogue, count = _numbered(products.select("product_id"), "product_id")
+    return (
+        visits.withColumn("ordinal", below(uniform(seed, "product", "event_id"), count))
+        .join(catalogue, "ordinal")
+        .withColumn("event_type", weighted_choice(uniform(seed, "type", "event_id"), EVENT_MIX))
+        .select(*EVENTS.columns)
+    )
