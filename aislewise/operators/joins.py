@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.session import shuffle_partitions
-from aislewise.sources.tables import small_table
+from aislewise.sources.memory import small_table
 
 # The share of rows inspected to find hot keys. It steers where rows go, never which rows result.
 _PROBE_FRACTION = 0.02

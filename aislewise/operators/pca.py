@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import from_matrix, to_matrix
 from aislewise.operators.partials import BatchSummer
-from aislewise.sources.tables import small_table
+from aislewise.sources.memory import small_table
 
 COMPONENTS = 5
 

@@ -15,7 +15,7 @@ from aislewise.operators.pca import COMPONENTS, Projection
 from aislewise.operators.scaling import Scaler
 from aislewise.sources.files import Folder
 from aislewise.sources.scratch import checkpointed
-from aislewise.sources.tables import small_table
+from aislewise.sources.memory import small_table
 
 SEGMENTS = 5
 
@@ -88,14 +88,14 @@ class SegmentModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as ``model.json`` into a folder that has none yet."""
         text = json.dumps(asdict(self), default=np.ndarray.tolist)
-        Folder(spark, folder).create_text("model.json", text)
+        Folder(spark, folder).create("model.json", text.encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentModel":
         def arrays(fields: dict) -> dict[str, np.ndarray]:
             return {name: np.array(values) for name, values in fields.items()}
 
-        saved = json.loads(Folder(spark, folder).read_text("model.json"))
+        saved = json.loads(Folder(spark, folder).read("model.json"))
         projection = Projection(**arrays(saved["space"]["projection"]))
         space = FeatureSpace(projection, Scaler(**saved["space"]["scaler"]))
         return cls(space, Clustering(**arrays(saved["clustering"])))

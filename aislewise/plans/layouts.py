@@ -1,8 +1,8 @@
 """Derived copies of the events, arranged so that each headline report reads only what it needs.
 
-They play the part of a database's indexes. Rows are range-partitioned with the event id as the last
-key, not bucketed: a user or product with a third of the events then fills several neighbouring
-files, where a bucket would have to hold all of it.
+They play the part of a database's indexes. Rows are range-partitioned down to the single event,
+not bucketed: a user or product with a third of the events then fills several neighbouring files,
+where a bucket would have to hold all of it.
 """
 
 from datetime import date
@@ -38,13 +38,13 @@ def _arranged(frame: DataFrame, *order: str) -> DataFrame:
 def write_week_user(step: Step, events: DataFrame) -> None:
     """One folder per week, in which each user's events lie together."""
     weekly = events.withColumn("week", week_of("event_time"))
-    step.replace(WEEK_USER, _arranged(weekly, "week", "user_id", "event_id"))
+    step.replace(WEEK_USER, _arranged(weekly, "week", "user_id", "event_time", "event_id"))
 
 
 def write_type_product(step: Step, events: DataFrame, products: DataFrame | None = None) -> None:
     """One folder per event type, in which each product's events lie together; products by id."""
     typed = events.withColumn("type_key", _type_key(F.col("event_type")))
-    step.replace(TYPE_PRODUCT, _arranged(typed, "type_key", "product_id", "event_id"))
+    step.replace(TYPE_PRODUCT, _arranged(typed, "type_key", "product_id", "event_time", "event_id"))
     if products is not None:
         step.replace(PRODUCTS_BY_ID, _arranged(products, "product_id"))
 

@@ -9,11 +9,10 @@ from aislewise.functions.calendar import day_of
 from aislewise.functions.text import click_count
 from aislewise.operators.documents import INDEXED, parse_documents
 from aislewise.sources.journal import Journal, Step
-from aislewise.sources.schemas import INCOMING_SEARCHES, SEARCHES, Table
+from aislewise.sources.schemas import INCOMING_SEARCHES, SEARCHES, SEARCHES_BY_DAY, Table
 
 LOG = Table(SEARCHES.name, {"doc_seq": "bigint", **SEARCHES.columns})
 FAILED = Table("failed_documents", {**INCOMING_SEARCHES.columns, "status": "string"})
-COMPACTED = Table("searches_by_day", {**SEARCHES.columns, "search_day": "date"}, ("search_day",))
 
 _log = logging.getLogger(__name__)
 
@@ -68,7 +67,7 @@ def compact(searches: DataFrame, output: str) -> DataFrame:
     distinct = searches.select(*SEARCHES.columns).distinct()
     by_day = distinct.withColumn("search_day", day_of("search_time"))
     with Journal(searches.sparkSession, output).step("compact") as step:
-        return step.replace(COMPACTED, by_day.hint("rebalance", "search_day"))
+        return step.replace(SEARCHES_BY_DAY, by_day.hint("rebalance", "search_day"))
 
 
 def compaction_report(searches: DataFrame, compacted: DataFrame) -> DataFrame:

@@ -94,3 +94,9 @@ SELECT user_id, {z_score("search_count")} AS z_searches, {z_score("click_count")
        {z_score("search_click_ratio")} AS z_ratio
 FROM {BEHAVIOUR}
 """
+
+EXPORT_FEATURES_CSV = f"""
+SELECT user_id, search_count, click_count, search_click_ratio, category_counts, main_category,
+       query_embedding
+FROM ({USER_FEATURES}) JOIN ({USER_CATEGORY_COUNTS}) USING (user_id, main_category)
+"""

@@ -6,7 +6,6 @@ from aislewise.plans.search_log import SearchLog
 from aislewise.plans.store import Store
 from aislewise.queries.loading import store_awaiting_events
 from aislewise.sources.journal import Journal
-from aislewise.sources.schemas import EVENTS, INCOMING_EVENTS, INCOMING_SEARCHES, SEARCHES
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
 from aislewise.streaming.landing import replay
@@ -23,34 +22,34 @@ def stream_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event feed into a store exactly once; events and users per day and outcome."""
     shop = ShopData(spark, data_dir)
     folder = store_awaiting_events(shop)
-    return replay(shop, INCOMING_EVENTS, lambda: EventLoadStream(Store(spark, folder)))
+    return replay(shop, lambda: EventLoadStream(Store(spark, folder)))
 
 
 def stream_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw documents into a search log; documents and clicks per status and day."""
     shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "search-log")
-    return replay(shop, INCOMING_SEARCHES, lambda: SearchIngestStream(SearchLog(spark, folder)))
+    return replay(shop, lambda: SearchIngestStream(SearchLog(spark, folder)))
 
 
 def stream_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact weekly active users, kept current from a stream of events."""
     shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "weekly-users")
-    return replay(shop, EVENTS, lambda: WeeklyUsersStream(Journal(spark, folder)))
+    return replay(shop, lambda: WeeklyUsersStream(Journal(spark, folder)))
 
 
 def stream_revenue_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue per category, kept current from a stream of events."""
     shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "revenue")
-    return replay(shop, EVENTS, lambda: RevenueStream(Journal(spark, folder), shop.products))
+    return replay(shop, lambda: RevenueStream(Journal(spark, folder), shop.products))
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-week retention table, kept current from a stream of events."""
     shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "retention")
-    return replay(shop, EVENTS, lambda: RetentionStream(Journal(spark, folder), shop.users))
+    return replay(shop, lambda: RetentionStream(Journal(spark, folder), shop.users))
 
 
 def stream_user_search_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's search totals and main category, kept current from a stream of searches."""
     shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "search-profiles")
-    return replay(shop, SEARCHES, lambda: SearchProfileStream(Journal(spark, folder)))
+    return replay(shop, lambda: SearchProfileStream(Journal(spark, folder)))

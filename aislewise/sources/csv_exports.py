@@ -34,11 +34,13 @@ FEATURES_CSV = Table(
 )
 
 # Spark's defaults trim blanks, escape with backslashes and cut times to milliseconds. A fixed line
-# separator stops the reader from rewriting the line breaks inside a value.
+# separator stops the reader from rewriting the line breaks inside a value, and naming the escape
+# twice stops it from dropping NUL characters.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

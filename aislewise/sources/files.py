@@ -24,19 +24,19 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from aislewise.session import side_by_side
 from aislewise.sources.files import Folder
 from aislewise.sources.schemas import SchemaMismatch, Table
-from aislewise.sources.tables import small_table
+from aislewise.sources.memory import small_table
 
 _RECORDS = "_journal"
 
 
+def _schema_key(table: Table) -> str:
+    return f"schema of {table.name}"
+
+
 class Journal:
     """The tables in an output folder, as of the steps that were committed when it was opened."""
 
@@ -32,7 +36,7 @@ class Journal:
         self._notes: dict[str, Any] = {}
         self._folders: dict[str, list[str]] = {}
         for name in self.root.names(_RECORDS):
-            self._apply(json.loads(self.root.read_text(f"{_RECORDS}/{name}")))
+            self._apply(json.loads(self.root.read(f"{_RECORDS}/{name}")))
 
     def _apply(self, record: Mapping[str, Any]) -> None:
         self.steps.append(record["step"])
@@ -45,7 +49,7 @@ class Journal:
     def file(self, record: Mapping[str, Any]) -> None:
         """Commit a step's record. Fails if another writer has committed in the meantime."""
         self.root.make(_RECORDS)
-        self.root.create_text(f"{_RECORDS}/{len(self.steps):010d}.json", json.dumps(record))
+        self.root.create(f"{_RECORDS}/{len(self.steps):010d}.json", json.dumps(record).encode())
         self._apply(record)
 
     def step(self, name: str) -> "Step":
@@ -58,6 +62,10 @@ class Journal:
         """The latest value that a step noted under ``key``."""
         return self._notes.get(key, default)
 
+    def has(self, table: Table) -> bool:
+        """Whether a table has been created or written, even if it is empty now."""
+        return table.name in self._folders or _schema_key(table) in self._notes
+
     def paths(self, name: str) -> list[str]:
         """The folders that make up a table now, for reading it with any other tool."""
         return [f"{self.root.path}/{folder}" for folder in self._folders.get(name, [])]
@@ -80,7 +88,7 @@ class Journal:
 
     def create_if_absent(self, *tables: Table) -> None:
         """Record the schemas of new tables, and refuse tables that exist with another schema."""
-        declared = {f"schema of {table.name}": table.ddl for table in tables}
+        declared = {_schema_key(table): table.ddl for table in tables}
         for key, ddl in declared.items():
             if self.noted(key, ddl) != ddl:
                 raise SchemaMismatch(f"the {key} is ({self.noted(key)}), not ({ddl})")

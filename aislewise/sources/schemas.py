@@ -52,6 +52,9 @@ SEARCHES = Table(
         "category": "string",
     },
 )
+SEARCHES_BY_DAY = Table(
+    "searches_by_day", {**SEARCHES.columns, "search_day": "date"}, ("search_day",)
+)
 TOKEN_VECTORS = Table("token_vectors", {"token": "string", "embedding": "array<float>"})
 
 # A feed row's position in its feed and the daily delivery that first carried it. Rows that share a
@@ -63,3 +66,16 @@ INCOMING_EVENTS = Table("incoming_events", {**DELIVERY, **_ACTION})
 INCOMING_SEARCHES = Table(
     "incoming_searches", {"doc_seq": "bigint", "batch_date": "date", "body": "string"}
 )
+
+ALL_TABLES = (
+    USERS,
+    PRODUCTS,
+    EVENTS,
+    SEARCHES,
+    SEARCHES_BY_DAY,
+    TOKEN_VECTORS,
+    INCOMING_USERS,
+    INCOMING_PRODUCTS,
+    INCOMING_EVENTS,
+    INCOMING_SEARCHES,
+)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import TimeWindow, wall_clock, whole_periods
 from aislewise.functions.draws import below, choice, uniform, weighted_choice
 from aislewise.functions.events import CARTED, PURCHASED, VIEWED
+from aislewise.functions.text import words
 from aislewise.operators.ranking import with_running_total
 from aislewise.sources.schemas import EVENTS, SEARCHES
 from aislewise.sources.scratch import checkpointed
+from aislewise.sources.memory import small_table
 
 HISTORY_DAYS = 365
 
@@ -154,6 +156,24 @@ def generate_searches(
     )
 
 
+def generate_token_vectors(spark: SparkSession, dimensions: int = 384, seed: int = 0) -> DataFrame:
+    """A vector for each word of the search phrases; words of one category lie near each other."""
+    texts = ((category, " ".join(phrases)) for category, phrases in SEARCH_PHRASES.items())
+
+    def element(place: Column) -> Column:
+        theme, own = uniform(seed, "theme", "category", place), uniform(seed, "word", "token", place)
+        return (2 * theme + own - 1.5).cast("float")
+
+    places = F.sequence(F.lit(1), F.lit(dimensions))
+    return (
+        small_table(spark, texts, "category string, text string")
+        .select("category", F.explode(words("text")).alias("token"))
+        .groupBy("token")
+        .agg(F.min("category").alias("category"))
+        .select("token", F.transform(places, element).alias("embedding"))
+    )
+
+
 def _time_between(draw: Column, start: Column, end: datetime) -> Column:
     return start + (wall_clock(end) - start) * draw
 

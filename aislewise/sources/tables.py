@@ -1,34 +1,52 @@
-"""Reading the shop's Parquet tables, and building model-sized tables in memory."""
+"""Reading the shop's tables."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from aislewise.sources import schemas
+from aislewise.sources.journal import Journal
 from aislewise.sources.schemas import Table
 
 
 @dataclass(frozen=True)
 class ShopData:
-    """A folder that holds one Parquet file or folder, ``<table name>.parquet``, per table."""
+    """A folder of tables, each a Parquet file or folder named ``<table>.parquet``.
+
+    The output folder of a load is such a folder too: tables in its journal are read from there.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: Table) -> str:
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.folder)
+
+    def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema, which spares Spark the job that infers one."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        if self._journal.has(table):
+            return self._journal.read(table)
+        return self.spark.read.schema(table.ddl).parquet(self._path(table))
 
     def read_strictly(self, table: Table) -> DataFrame:
         """Read a table after checking that its files have exactly the declared schema."""
-        return table.require(self.spark.read.parquet(self.path(table)))
+        if self._journal.has(table):
+            return self._journal.read(table)
+        return table.require(self.spark.read.parquet(self._path(table)))
+
+    def present_tables(self) -> dict[str, DataFrame]:
+        """Those of the shop's tables that the folder has, by name."""
+        files = self._journal.root.names()
+        return {
+            table.name: self.read(table)
+            for table in schemas.ALL_TABLES
+            if self._journal.has(table) or f"{table.name}.parquet" in files
+        }
 
     @property
     def users(self) -> DataFrame:
@@ -44,7 +62,9 @@ class ShopData:
 
     @property
     def searches(self) -> DataFrame:
-        return self.read(schemas.SEARCHES)
+        """The search log; that of a compaction's output also has its partition column."""
+        by_day = self._journal.has(schemas.SEARCHES_BY_DAY) and not self._journal.has(schemas.SEARCHES)
+        return self.read(schemas.SEARCHES_BY_DAY if by_day else schemas.SEARCHES)
 
     @property
     def token_vectors(self) -> DataFrame:
@@ -65,14 +85,3 @@ class ShopData:
     @property
     def incoming_searches(self) -> DataFrame:
         return self.read(schemas.INCOMING_SEARCHES)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Turn a few Python rows into a DataFrame.
-
-    Going through Arrow gives a local relation, whose size the optimizer knows and which needs no
-    Python worker to be read.
-    """
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.sources.journal import Journal, Step
+from aislewise.sources.schemas import Table
 from aislewise.sources.scratch import checkpointed
 
 
@@ -21,6 +22,9 @@ class StreamJob(ABC):
     #: Names the job's checkpoint and steps, so it must not change once the job has run.
     name: str
 
+    #: The table whose rows the stream carries.
+    source: Table
+
     #: Whether ``prepare`` keeps state in Spark's state store.
     stateful = False
 

@@ -21,7 +21,7 @@ def read_landing(
 
 
 def replay(
-    shop: ShopData, table: Table, open_job: Callable[[], StreamJob], runs: Sequence[int] = (2, 1)
+    shop: ShopData, open_job: Callable[[], StreamJob], runs: Sequence[int] = (2, 1)
 ) -> DataFrame:
     """Feed a whole table to a stream job in several scheduled runs, and return the job's result.
 
@@ -30,9 +30,9 @@ def replay(
     resumes from its checkpoint, catches up and stops. Use it to backfill a job, or to check one
     against its batch counterpart.
     """
-    spark, rows = shop.spark, shop.read(table)
+    spark, table = shop.spark, open_job().source
     area = Folder(spark, scratch_folder(spark, f"replay-{table.name}"))
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % sum(runs))
+    dealt = shop.read(table).withColumn("delivery", F.monotonically_increasing_id() % sum(runs))
     dealt.write.partitionBy("delivery").parquet(f"{area.path}/waiting")
 
     waiting = area.names("waiting")

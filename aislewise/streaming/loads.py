@@ -8,6 +8,7 @@ from aislewise.functions.text import click_count
 from aislewise.plans.search_log import SearchLog, write_documents
 from aislewise.plans.store import EVENT, Delivery, Store
 from aislewise.sources.journal import Step
+from aislewise.sources.schemas import INCOMING_EVENTS, INCOMING_SEARCHES
 from aislewise.streaming.job import StreamJob
 
 
@@ -19,6 +20,7 @@ class EventLoadStream(StreamJob):
     """
 
     name = "event-load"
+    source = INCOMING_EVENTS
 
     def __init__(self, store: Store):
         super().__init__(store.journal)
@@ -40,6 +42,7 @@ class SearchIngestStream(StreamJob):
     """Parses raw documents into a search log and quarantines those that fail."""
 
     name = "search-ingest"
+    source = INCOMING_SEARCHES
 
     def __init__(self, log: SearchLog):
         super().__init__(log.journal)

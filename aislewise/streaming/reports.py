@@ -11,7 +11,7 @@ from aislewise.operators.revenue import purchases, weekly_category_revenue
 from aislewise.plans.merging import accumulate
 from aislewise.plans.stored_activity import RETENTION, WEEKLY_USERS
 from aislewise.sources.journal import Journal, Step
-from aislewise.sources.schemas import Table
+from aislewise.sources.schemas import EVENTS, SEARCHES, Table
 from aislewise.streaming.job import StreamJob, first_sightings
 
 WEEKLY_REVENUE = Table(
@@ -37,6 +37,7 @@ class WeeklyUsersStream(StreamJob):
     """Exact weekly active users. The state holds the user-weeks that have been counted."""
 
     name = "weekly-users"
+    source = EVENTS
     stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,6 +54,7 @@ class RetentionStream(StreamJob):
     """The eight-week retention table. Only new user-weeks are joined to the static users."""
 
     name = "retention"
+    source = EVENTS
     stateful = True
 
     def __init__(self, journal: Journal, users: DataFrame):
@@ -74,6 +76,7 @@ class RevenueStream(StreamJob):
     """Weekly revenue per category. Sums can be added, so the stored table is the only state."""
 
     name = "revenue"
+    source = EVENTS
 
     def __init__(self, journal: Journal, products: DataFrame):
         super().__init__(journal)
@@ -98,6 +101,7 @@ class SearchProfileStream(StreamJob):
     """
 
     name = "search-profiles"
+    source = SEARCHES
     stateful = True
 
     def __init__(self, journal: Journal, compact_every: int = 20):

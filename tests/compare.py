@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, independently of the machine's time zone."""
 
+import json
 import math
 from pathlib import Path
 
@@ -39,7 +40,7 @@ def _sort_key(row: tuple) -> str:
     def is_float(value) -> bool:
         return isinstance(value[0] if isinstance(value, list) and value else value, float)
 
-    return repr([value for value in row if not is_float(value)])
+    return json.dumps([value for value in row if not is_float(value)], default=str)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
@@ -58,3 +59,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, text: str, ordered: boo
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_same_rows(result, expected, ordered)
+
+
+def files_read(scan: DataFrame) -> int:
+    """Run a query over one file table and return how many of its files were opened."""
+    scan.collect()
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().apply("numFiles").value()
