@@ -16,16 +16,16 @@ from aislewise.functions.calendar import TimeWindow
 from aislewise.operators.audits import column_profile
 from aislewise.operators.embedding import QueryEncoder, word_encoder
 from aislewise.operators.transformer import TransformerEncoder
-from aislewise.plans import event_load, search_log, segmentation
+from aislewise.plans import event_load, segmentation
 from aislewise.plans.cohort_report import publish_cohort_report
 from aislewise.plans.extract import extract_snapshot
 from aislewise.plans.refresh import published_figures, refresh
 from aislewise.plans.sample_shop import write_sample_shop
+from aislewise.plans.search_log import SearchLog, compact, compaction_report
 from aislewise.plans.sql_reports import run_sql
 from aislewise.plans.store import Delivery, Store
 from aislewise.plans.vector_cache import VectorCache
 from aislewise.session import build_session
-from aislewise.sources import schemas
 from aislewise.sources.database import Database
 from aislewise.sources.journal import Journal
 from aislewise.sources.memory import small_table
@@ -38,7 +38,7 @@ _JDBC_SETTINGS = "spark.aislewise.jdbc."
 
 _STREAMS = {
     "event-load": lambda shop, out: loads.EventLoadStream(Store(shop.spark, out)),
-    "search-ingest": lambda shop, out: loads.SearchIngestStream(search_log.SearchLog(shop.spark, out)),
+    "search-ingest": lambda shop, out: loads.SearchIngestStream(SearchLog(shop.spark, out)),
     "weekly-users": lambda shop, out: reports.WeeklyUsersStream(Journal(shop.spark, out)),
     "revenue": lambda shop, out: reports.RevenueStream(Journal(shop.spark, out), shop.products),
     "retention": lambda shop, out: reports.RetentionStream(Journal(shop.spark, out), shop.users),
@@ -73,7 +73,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the feeds, rebuild the layouts and publish the headline reports; resumes after a stop."""
+    """Load the feeds, rebuild the layouts and publish the main reports; resumes after a stop."""
     refresh(spark, args.data, args.output, args.run)
     return published_figures(spark, args.output)
 
@@ -87,7 +87,8 @@ def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_events(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the event feed into a store day by day; resumes after a stop."""
-    store, feed = Store(spark, args.output), ShopData(spark, args.data).incoming_events
+    store = Store(spark, args.output)
+    feed = ShopData(spark, args.data).incoming_events
     event_load.load_batches(store, feed)
     return event_load.batch_report(store, feed)
 
@@ -105,7 +106,7 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_searches(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw search documents into a search log."""
-    log = search_log.SearchLog(spark, args.output)
+    log = SearchLog(spark, args.output)
     counts = log.ingest(ShopData(spark, args.data).incoming_searches)
     return small_table(spark, counts.items(), "result string, documents bigint")
 
@@ -113,7 +114,7 @@ def _ingest_searches(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact_searches(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the search log by day, without repeated rows."""
     searches = ShopData(spark, args.data).searches
-    return search_log.compaction_report(searches, search_log.compact(searches, args.output))
+    return compaction_report(searches, compact(searches, args.output))
 
 
 def _cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,7 +143,8 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label users with the segment model that is saved in the output folder."""
-    shop, window = ShopData(spark, args.data), TimeWindow(args.as_of, args.days)
+    shop = ShopData(spark, args.data)
+    window = TimeWindow(args.as_of, args.days)
     return segmentation.score_users(shop.searches, _encoder(shop, args), args.output, window)
 
 
@@ -161,8 +163,10 @@ def _generate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _tables(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the folders that currently make up each table of an output folder."""
-    contents = Journal(spark, args.output).contents()
+    """List the data folders of each table in an output folder; those of no table are unused."""
+    journal = Journal(spark, args.output)
+    contents = {name: journal.paths(name) for name in journal.folders}
+    contents[None] = journal.unused_paths()
     rows = ((table, path) for table, paths in contents.items() for path in paths)
     return small_table(spark, rows, "table string, path string")
 

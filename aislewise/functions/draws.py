@@ -28,5 +28,5 @@ def choice(draw: Column, values: Sequence) -> Column:
 
 def weighted_choice(draw: Column, chances: Mapping) -> Column:
     """Turn a uniform draw into one of the keys of ``chances``, whose values sum to 1."""
-    *others, last = zip(chances, accumulate(chances.values()))
-    return F.coalesce(*(F.when(draw < limit, F.lit(value)) for value, limit in others), F.lit(last[0]))
+    *others, (last, _) = zip(chances, accumulate(chances.values()))
+    return F.coalesce(*(F.when(draw < limit, value) for value, limit in others), F.lit(last))

@@ -44,14 +44,18 @@ def combine_rows(
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre; the lowest one if distances tie to 13 digits."""
-    magnitude = (points**2).sum(axis=1, keepdims=True) + (centers**2).sum(axis=1)
+    magnitude = _squared_lengths(points)[:, None] + _squared_lengths(centers)
     distances = magnitude - 2 * points @ centers.T
     return (distances <= distances.min(axis=1, keepdims=True) + 1e-13 * magnitude).argmax(axis=1)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distance of each point from one other point, or from its own row of ``others``."""
-    return ((points - others) ** 2).sum(axis=1)
+    """Each point's squared distance from one other point, or from its own row of ``others``."""
+    return _squared_lengths(points - others)
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("nd,nd->n", vectors, vectors)
 
 
 def memberships(labels: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

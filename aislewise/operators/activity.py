@@ -48,7 +48,8 @@ def weekly_dashboard(events: DataFrame, products: DataFrame) -> DataFrame:
     )
     takings = sales(events, products, week).groupBy("week").agg(F.sum("revenue").alias("revenue"))
 
-    active, revenue = F.col("active_users"), F.coalesce("revenue", F.lit(0.0))
+    active = F.col("active_users")
+    revenue = F.coalesce("revenue", F.lit(0.0))
     week_before = F.max(active).over(Window.orderBy(F.unix_date("week")).rangeBetween(-7, -7))
     return usage.join(takings, "week", "left").select(
         midnight("week").alias("week"),

@@ -55,7 +55,7 @@ def cohort_activation(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def number_weeks(users: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Add cohort and ``week_number`` to rows of ``user_id`` and ``week``; unknown users drop out."""
+    """Add cohort and ``week_number`` to rows of ``user_id`` and ``week`` of known users."""
     joined = weeks.join(user_cohorts(users), "user_id")
     return joined.withColumn("week_number", weeks_between("first_week", "week"))
 
@@ -190,7 +190,7 @@ def retention_trend(percentages: DataFrame) -> DataFrame:
 
 
 def retention_summary(trend: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
-    """The report's figures: every week's 'trend', and the last week's 'mean', 'median' and 'best'."""
+    """The report's figures: each week's 'trend' and the last week's 'mean', 'median' and 'best'."""
 
     def figure(metric: str, value: str, cohort: Column) -> Column:
         return F.struct(

@@ -57,7 +57,8 @@ def check_events(feed: DataFrame, users: DataFrame, products: DataFrame) -> Data
     """Give each event row its ``outcome``: the first rule that it breaks, else 'loaded'."""
     checked = drop_redeliveries(feed)
     for key, table in (("user_id", users), ("product_id", products)):
-        checked = lookup(checked, table.select(key, F.lit(True).alias(f"{key}_known")), key, "left")
+        known = table.select(key, F.lit(True).alias(f"{key}_known"))
+        checked = lookup(checked, known, [key], "left", probe=feed)
     outcome = (
         F.when(has_null(feed), NULL_FIELD)
         .when(F.col("user_id_known").isNull(), UNKNOWN_USER)

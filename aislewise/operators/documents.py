@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.planning import computed_once
 from aislewise.sources.schemas import SEARCHES
 
 INDEXED = "indexed"
@@ -10,7 +11,8 @@ MALFORMED = "malformed"
 BAD_TIME = "bad_time"
 
 _TEXT_FIELDS = ("user_id", "search_query", "category")
-_FIELDS = (*_TEXT_FIELDS, "clicked_product_ids", "timestamp")
+_CLICKS = "clicked_product_ids"
+_FIELDS = (*_TEXT_FIELDS, _CLICKS, "timestamp")
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
@@ -23,69 +25,75 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     of another type is 'malformed'. One whose timestamp is not a real ISO time without a zone is
     'bad_time'. Only 'indexed' rows carry values.
     """
-    # The one-element explode keeps the optimizer from repeating the parse for every field.
-    sourced = documents.withColumn("_source", F.explode_outer(F.array(_source("body"))))
-    typed = sourced.withColumns(
-        {f"_{name}_type": _type_of(_field(name, "variant")) for name in _FIELDS}
+    values = {name: _text(name) for name in _TEXT_FIELDS}
+    values |= {_CLICKS: _clicks(), "search_time": _time()}
+    read = (
+        _with_source(documents)
+        .withColumn("_types", F.struct(*(_type_of(name).alias(name) for name in _FIELDS)))
+        .withColumn("_values", computed_once(F.struct(*(v.alias(n) for n, v in values.items()))))
     )
 
-    texts = {name: _text(name) for name in _TEXT_FIELDS}
-    clicks = F.when(
-        _is("clicked_product_ids", "STRING"), F.array(_field("clicked_product_ids", "string"))
-    ).when(
-        _is("clicked_product_ids", "ARRAY<STRING>", "ARRAY<VOID>"),
-        _field("clicked_product_ids", "array<string>"),
-    )
-    stamp = _field("timestamp", "string")
-    time = F.when(stamp.rlike(_ISO_TIME), stamp.try_cast("timestamp_ntz"))
-    read = typed.withColumns({**texts, "clicked_product_ids": clicks, "search_time": time})
-
-    malformed = ~_type_of(F.col("_source")).startswith("OBJECT")
-    for name in (*_TEXT_FIELDS, "clicked_product_ids"):
-        malformed |= F.col(name).isNull() & ~_is(name, "VOID")
-    bad_time = F.col("search_time").isNull() & ~_is("timestamp", "VOID")
-    status = F.when(malformed, MALFORMED).when(bad_time, BAD_TIME).otherwise(INDEXED)
-    return read.withColumn("status", status).select(
+    def unreadable(field: str, value: str) -> Column:
+        return F.col("_values")[value].isNull() & ~_is(field, "VOID")
+
+    malformed = F.col("_source").isNull()
+    for name in (*_TEXT_FIELDS, _CLICKS):
+        malformed |= unreadable(name, name)
+    status = F.when(malformed, MALFORMED).when(unreadable("timestamp", "search_time"), BAD_TIME)
+    indexed = F.col("status") == INDEXED
+    return read.withColumn("status", status.otherwise(INDEXED)).select(
         *documents.columns,
         "status",
-        *(F.when(F.col("status") == INDEXED, F.col(name)).alias(name) for name in SEARCHES.columns),
+        *(F.when(indexed, F.col("_values")[name]).alias(name) for name in SEARCHES.columns),
     )
 
 
-def _source(body: str) -> Column:
-    """The ``_source`` of a body as a variant, or null unless the body is exactly one JSON value.
+def _with_source(documents: DataFrame) -> DataFrame:
+    """Add ``_source``, a struct of variants, or null unless the body is one object that has it.
 
     Spark's parser stops after the first value and ignores the rest. So the body is parsed as the
-    first element of a list that ends with the body's own digest, which no body can contain.
+    start of a list whose second element must hold the body's own digest, which no body can contain.
     """
-    digest = F.md5(body)
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
-
-    def source_if_whole(document: Column) -> Column:
-        whole = F.try_variant_get(document, "$[1]", "string") == digest
-        return F.when(whole, F.try_variant_get(document, "$[0]._source", "variant"))
-
-    return F.transform(F.array(parsed), source_if_whole)[0]
+    digest = F.md5("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end":"'), digest, F.lit('"}]'))
+    fields = ", ".join(f"`{name}`: variant" for name in _FIELDS)
+    shape = f"array<struct<_source: struct<{fields}>, `end`: string>>"
+    parsed = F.try_variant_get(F.try_parse_json(wrapped), "$", shape)
+    whole = F.get("_parsed", 1)["end"] == digest
+    return documents.withColumn("_parsed", computed_once(parsed)).withColumn(
+        "_source", F.when(whole, F.get("_parsed", 0)["_source"])
+    )
 
 
-def _field(name: str, kind: str) -> Column:
-    return F.try_variant_get("_source", f"$.{name}", kind)
+def _type_of(field: str) -> Column:
+    return F.coalesce(F.schema_of_variant(F.col("_source")[field]), F.lit("VOID"))
 
 
-def _type_of(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant), F.lit("VOID"))
+def _is(field: str, *types: str) -> Column:
+    return F.col("_types")[field].isin(*types)
 
 
-def _is(name: str, *types: str) -> Column:
-    return F.col(f"_{name}_type").isin(*types)
+def _as(field: str, kind: str) -> Column:
+    return F.col("_source")[field].try_cast(kind)
 
 
-def _text(name: str) -> Column:
-    """A string field, or the digits of an integer; null for anything else.
+def _text(field: str) -> Column:
+    """A string, or the digits of an integer; null for anything else.
 
-    A variant does not tell ``1`` from ``1.0`` beyond 64 bits, so such numbers are read again.
+    Beyond 64 bits a variant does not tell integers from other numbers, so those are read again.
     """
-    spelled = F.get_json_object("body", f"$._source.{name}")
-    return F.when(_is(name, "STRING", "BIGINT", "VOID"), _field(name, "string")).when(
+    spelled = F.get_json_object("body", f"$._source.{field}")
+    return F.when(_is(field, "STRING", "BIGINT", "VOID"), _as(field, "string")).when(
         spelled.rlike(r"\A-?\d{19,}\z"), spelled
     )
+
+
+def _clicks() -> Column:
+    return F.when(_is(_CLICKS, "STRING"), F.array(_as(_CLICKS, "string"))).when(
+        _is(_CLICKS, "ARRAY<STRING>", "ARRAY<VOID>"), _as(_CLICKS, "array<string>")
+    )
+
+
+def _time() -> Column:
+    stamp = _as("timestamp", "string")
+    return F.when(stamp.rlike(_ISO_TIME), stamp.try_cast("timestamp_ntz"))

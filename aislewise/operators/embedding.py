@@ -10,10 +10,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.planning import computed_once
 from aislewise.functions.text import words
 from aislewise.functions.vectors import combine_rows, from_matrix, to_matrix
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.searches import query_texts
+from aislewise.session import shuffle_partitions
 from aislewise.sources.scratch import checkpointed
 
 # The largest word table, in bytes, that is sent to every executor.
@@ -38,9 +40,13 @@ def attach_embeddings(searches: DataFrame, vectors: DataFrame) -> DataFrame:
         .groupBy("user_id", "search_query")
         .agg(F.count("*").alias("searches"))
     )
-    return lookup(uses, vectors.select("search_query", "embedding"), "search_query").select(
-        "user_id", "search_query", "searches", "embedding"
-    )
+    attached = lookup(uses, vectors, ["search_query"], probe=searches, has_vectors=True)
+    return attached.select("user_id", "search_query", "searches", "embedding")
+
+
+def spread_texts(queries: DataFrame) -> DataFrame:
+    """Fix the number of tasks. Texts are small but costly, so Spark would merge them into few."""
+    return queries.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("search_query"))
 
 
 class QueryEncoder(ABC):
@@ -63,7 +69,7 @@ class QueryEncoder(ABC):
             .groupBy("user_id")
             .agg(_weighted_mean("embedding", "searches").alias("query_embedding"))
         )
-        return users.join(means, "user_id")
+        return users.join(never_broadcast(means), "user_id")
 
 
 def word_encoder(token_vectors: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> QueryEncoder:
@@ -86,20 +92,17 @@ class _JoinedWordEncoder(QueryEncoder):
         self.dimensions = dimensions
 
     def encode(self, queries: DataFrame) -> DataFrame:
-        occurrences = (
-            queries.select("search_query", F.explode(words("search_query")).alias("token"))
-            .groupBy("search_query", "token")
-            .count()
-        )
+        tokens = queries.select("search_query", F.explode(words("search_query")).alias("token"))
+        occurrences = tokens.groupBy("search_query", "token").count()
         means = (
-            lookup(occurrences, self._token_vectors, "token")
+            lookup(occurrences, self._token_vectors, ["token"], probe=tokens, has_vectors=True)
             .groupBy("search_query")
             .agg(
                 F.sum("count").cast("int").alias("known_words"),
                 _weighted_mean("embedding", "count").alias("embedding"),
             )
         )
-        return queries.join(means, "search_query", "left").select(
+        return queries.join(never_broadcast(means), "search_query", "left").select(
             *queries.columns,
             F.coalesce("known_words", F.lit(0)).alias("known_words"),
             F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.dimensions)).alias("embedding"),
@@ -122,7 +125,7 @@ class _BroadcastWordEncoder(QueryEncoder):
 
     def _with_known_words(self, frame: DataFrame) -> DataFrame:
         split = frame.withColumn("_words", words("search_query"))
-        return split.withColumn("_words", self._known_words())
+        return split.withColumn("_words", computed_once(self._known_words()))
 
     def _vector(self, tokens: Column, weights: Column, divisor: Column) -> Column:
         """The weighted sum of the tokens' vectors, over ``divisor``."""
@@ -141,7 +144,7 @@ class _BroadcastWordEncoder(QueryEncoder):
     def encode(self, queries: DataFrame) -> DataFrame:
         known = F.size("_words")
         mean = self._vector(F.sort_array("_words"), F.array_repeat(F.lit(1.0), known), known)
-        return self._with_known_words(queries).select(
+        return self._with_known_words(spread_texts(queries)).select(
             *queries.columns, known.alias("known_words"), mean.alias("embedding")
         )
 

@@ -16,7 +16,8 @@ def user_totals(searches: DataFrame, *more: Column) -> DataFrame:
     Only rows with a query are searches, but the clicks of all rows count. The ratio can exceed 1,
     and is null for a user without a query. Works on streams as well.
     """
-    searched, clicked = F.count("search_query"), F.sum(click_count())
+    searched = F.count("search_query")
+    clicked = F.sum(click_count())
     return (
         searches.dropna(subset="user_id")
         .groupBy("user_id")

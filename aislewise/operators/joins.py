@@ -19,6 +19,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def never_broadcast(vectors: DataFrame) -> DataFrame:
+    """Mark a table of vectors, whose size Spark estimates as if each had a single element."""
+    return vectors.hint("merge")
+
+
 def counted_join(facts: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Inner-join facts that will only be aggregated; a row stands for ``count`` equal facts.
 
@@ -33,20 +38,29 @@ def counted_join(facts: DataFrame, table: DataFrame, key: str, count: str) -> Da
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    has_vectors: bool = False,
 ) -> DataFrame:
     """Join every fact to its row in ``table``; ``how`` is inner, left, left_semi or left_anti.
 
-    Spark broadcasts a table that is small enough. Beyond that, the facts of each hot key are
-    salted over several tasks and only that key's table row is replicated. The salt is a hash of
-    the fact, so a retried task sends each row where it went before. Facts therefore need some
-    column that tells them apart; merge exact copies first.
+    Spark broadcasts a table that is small enough. Beyond that, the facts of each hot key are salted
+    over several tasks and only that key's table row is replicated. The salt is a hash of the fact,
+    so a retried task sends each row where it went before. Facts therefore need some column that
+    tells them apart; merge exact copies first.
+
+    If the facts are costly to compute, name as ``probe`` the table that they come from, and hot
+    keys are looked for there.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    strategy = never_broadcast if has_vectors else lambda side: side
     fingerprint = F.xxhash64(*keys).alias("_key")
-    splits = [] if fits_broadcast(table) else _hot_key_splits(facts, fingerprint)
+    shuffled = has_vectors or not fits_broadcast(table)
+    splits = _hot_key_splits(facts if probe is None else probe, fingerprint) if shuffled else []
     if not splits:
-        return facts.join(table, keys, how)
+        return facts.join(strategy(table), list(keys), how)
 
     hot = F.broadcast(small_table(facts.sparkSession, splits, "_key bigint, _splits bigint"))
     ways = F.coalesce("_splits", F.lit(1))
@@ -57,7 +71,7 @@ def lookup(
 
     spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), ways))
     replicated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(strategy(replicated), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_key_splits(facts: DataFrame, fingerprint: Column) -> list[tuple[int, int]]:
@@ -66,7 +80,8 @@ def _hot_key_splits(facts: DataFrame, fingerprint: Column) -> list[tuple[int, in
     There can be at most four such keys per shuffle partition, which bounds what is collected.
     """
     slices = 4 * shuffle_partitions(facts.sparkSession)
-    probe = facts.select(fingerprint).sample(_PROBE_FRACTION, seed=0)
-    counts = dict(probe.rollup("_key").count().orderBy(F.desc("count")).limit(slices + 1).collect())
+    inspected = facts.select(fingerprint).sample(_PROBE_FRACTION, seed=0)
+    commonest = inspected.rollup("_key").count().orderBy(F.desc("count")).limit(slices + 1)
+    counts = dict(commonest.collect())
     total = counts.pop(None, 0)
     return [(key, math.ceil(n * slices / total)) for key, n in counts.items() if n * slices > total]

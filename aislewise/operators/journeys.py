@@ -7,7 +7,7 @@ number the calendar bounds, are ordered per user.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import time_slot
@@ -18,48 +18,60 @@ from aislewise.operators.revenue import purchases
 from aislewise.sources.scratch import checkpointed
 
 _PAIR = ["user_id", "product_id"]
+_FUNNEL = ("viewed", "carted", "purchased")
 
 
 def category_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, how many user-product pairs were viewed, then carted, then purchased.
 
-    Equal times count as in order. A pair is carted if its last cart is not before its first view,
-    and purchased if some cart lies between its first view and its last purchase.
+    Equal times count as in order. A pair is purchased if some cart lies between its first view and
+    its last purchase. Its first and last cart nearly always tell; only where they lie on either
+    side of that span are its other carts looked up.
     """
 
-    def time_of(event_type: str):
+    def time_of(event_type: str) -> Column:
         return F.when(is_type(event_type), F.col("event_time"))
 
-    pairs = checkpointed(
+    def in_span(time: str) -> Column:
+        return F.col(time).between(first_view, last_purchase)
+
+    first_view = F.col("first_view")
+    last_purchase = F.col("last_purchase")
+    in_doubt = (F.col("first_cart") < first_view) & (F.col("last_cart") > last_purchase)
+    doubt = F.when(in_doubt, F.struct("user_id", first_view, last_purchase))
+    tallies = checkpointed(
         events.where(F.col("event_type").isin(*EVENT_TYPES))
         .groupBy(*_PAIR)
         .agg(
             F.min(time_of(VIEWED)).alias("first_view"),
+            F.min(time_of(CARTED)).alias("first_cart"),
             F.max(time_of(CARTED)).alias("last_cart"),
             F.max(time_of(PURCHASED)).alias("last_purchase"),
         )
         .dropna(subset="first_view")
+        .groupBy("product_id", doubt.alias("doubt"))
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(F.col("last_cart") >= first_view).alias("carted"),
+            F.count_if(in_span("first_cart") | in_span("last_cart")).alias("purchased"),
+        )
     )
-    carted = F.col("last_cart") >= F.col("first_view")
-    candidates = pairs.where(carted & (F.col("last_purchase") >= F.col("first_view")))
+
     carts = events.where(is_type(CARTED)).select("event_id", *_PAIR, "event_time")
-    purchased = (
-        lookup(carts, candidates, _PAIR)
-        .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
+    confirmed = (
+        lookup(carts, tallies.dropna(subset="doubt").select("product_id", "doubt.*"), _PAIR)
+        .where(in_span("event_time"))
         .groupBy("product_id")
         .agg(F.count_distinct("user_id").alias("purchased"))
     )
     return (
-        pairs.groupBy("product_id")
-        .agg(F.count("*").alias("viewed"), F.count_if(carted).alias("carted"))
-        .join(purchased, "product_id", "left")
+        tallies.drop("doubt")
+        .unionByName(confirmed, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(*(F.sum(step).alias(step) for step in _FUNNEL))
         .join(products, "product_id")
         .groupBy("category")
-        .agg(
-            F.sum("viewed").alias("viewed_pairs"),
-            F.sum("carted").alias("carted_pairs"),
-            F.coalesce(F.sum("purchased"), F.lit(0)).alias("purchased_pairs"),
-        )
+        .agg(*(F.sum(step).alias(f"{step}_pairs") for step in _FUNNEL))
         .withColumn("cart_rate", F.col("carted_pairs") / F.col("viewed_pairs"))
         .withColumn("purchase_rate", F.try_divide("purchased_pairs", "carted_pairs"))
     )
@@ -80,13 +92,14 @@ def search_bursts(searches: DataFrame, silence: timedelta = timedelta(minutes=30
         rows.groupBy(*slot)
         .agg(F.min("search_time").alias("start_time"), F.max("search_time").alias("end_time"))
         .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .select(*slot, "start_time", "end_time", F.sum("opens").over(in_order).alias("burst_number"))
+        .withColumn("burst_number", F.sum("opens").over(in_order))
+        .drop("opens")
     )
     queries = rows.groupBy(*slot, "search_query").agg(
         F.count("*").alias("searches"), F.sum(click_count()).alias("clicks")
     )
     return (
-        lookup(queries, slots, slot)
+        lookup(queries, slots, slot, probe=rows)
         .groupBy("user_id", "burst_number")
         .agg(
             F.min("start_time").alias("start_time"),
@@ -104,7 +117,7 @@ def attribute_purchases(
     searches: DataFrame,
     lookback: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Credit each purchase to the buyer's latest search that clicked the product within ``lookback``.
+    """Credit each purchase to the buyer's latest search within ``lookback`` that clicked it.
 
     Of searches at the same time the smallest query wins. This is an as-of join: clicks and
     purchase times are merged into one timeline per user and product, and the latest click is
@@ -141,12 +154,13 @@ def attribute_purchases(
     )
     # A carried click has no time of its own and so sorts ahead of its slot's rows.
     in_slot = Window.partitionBy(*_PAIR, "slot").orderBy("time")
-    credits = checkpointed(
+    credits = (
         timeline.unionByName(carried_in, allowMissingColumns=True)
         .withColumn("click", F.max("click").over(in_slot.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("purchases") > 0)
         .select(*_PAIR, "time", "click.*")
         .where(F.col("time") - F.col("search_time") <= F.lit(lookback))
     )
-    credited = lookup(lookup(bought, products, "product_id"), credits, [*_PAIR, "time"])
-    return credited.select("event_id", *_PAIR, "price", "search_query", "search_time")
+    credited = lookup(bought, credits, [*_PAIR, "time"])
+    priced = lookup(credited, products.select("product_id", "price"), ["product_id"], probe=bought)
+    return priced.select("event_id", *_PAIR, "price", "search_query", "search_time")

@@ -1,7 +1,7 @@
 """K-means over a distributed table, with restarts, given start centres and shared passes.
 
 MLlib's k-means makes one attempt per fit, cannot start from given centres, and changes its answer
-with the partitioning. Shop data has extreme outliers, on which one attempt often ends far from the
+with the partitioning. Shop data has extreme outliers, on which one attempt can end far from the
 best grouping. So a fit works in two phases:
 
 1. Restarts compete on a lightweight coreset (Bachem, Lucic and Krause, KDD 2018): a weighted sample
@@ -10,26 +10,17 @@ best grouping. So a fit works in two phases:
    only per-cluster sums, and it serves every clustering that is being fitted on the table.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import uniform
-from aislewise.functions.vectors import (
-    SAME_POINT,
-    from_matrix,
-    memberships,
-    nearest,
-    seed_centers,
-    squared_distances,
-    to_matrix,
-)
-from aislewise.operators.partials import BatchSummer
+from aislewise.functions.vectors import SAME_POINT
+from aislewise.operators.clusters import Clustering, Goal
+from aislewise.operators.points import Points
 
 SEED = 42
 
@@ -39,58 +30,6 @@ _SETTLED_SHIFT = 0.01
 _SETTLED_SHARE = 0.005
 
 
-@dataclass(frozen=True)
-class Goal:
-    """A clustering to fit: the array column that holds its points, their length, and k."""
-
-    column: str
-    dimensions: int
-    clusters: int
-
-
-@dataclass(frozen=True)
-class Clustering:
-    """Centres, and per centre the mean, weight and squared distances of the rows nearest to it."""
-
-    centers: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
-    inertia: np.ndarray
-
-    def cluster(self, point: str) -> Column:
-        """The number of the centre nearest to an array column."""
-        centers = self.centers
-        if centers.size <= 256:
-            distances = _distances(point, centers)
-            return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-        @F.arrow_udf("int")
-        def nearest_center(points: pa.Array) -> pa.Array:
-            return pa.array(nearest(to_matrix(points), centers), pa.int32())
-
-        return nearest_center(point)
-
-    def distance_to_mean(self, point: str, cluster: str) -> Column:
-        """The squared distance of a short array column from the mean of its cluster."""
-        return _distances(point, self.means)[F.col(cluster)]
-
-    def in_order(self) -> "Clustering":
-        """Number the clusters by their means, so that numbers do not depend on the seeding."""
-        order = np.lexsort(self.means.round(9).T[::-1])
-        return Clustering(
-            self.centers[order], self.means[order], self.sizes[order], self.inertia[order]
-        )
-
-
-def _distances(point: str, centers: np.ndarray) -> Column:
-    """The squared distances from each centre, as one generated-code expression."""
-    sums = (
-        " + ".join(f"pow(`{point}`[{i}] - ({value!r}D), 2)" for i, value in enumerate(center))
-        for center in centers.tolist()
-    )
-    return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
-
-
 def fit(
     frame: DataFrame,
     goals: Sequence[Goal],
@@ -105,38 +44,21 @@ def fit(
 
     ``key`` identifies a row, and a row counts ``weight`` times. No rows give no clusters.
     """
-    draw = uniform(seed, "coreset", *key).alias("draw")
-    with _cached_points(frame, [goal.column for goal in goals], weight, draw) as points:
-        origins = {goal.column: np.zeros((1, goal.dimensions)) for goal in goals}
-        summaries = points.assign([(column, origin, origin) for column, origin in origins.items()])
-        wholes = {column: whole for column, (whole, _) in zip(origins, summaries)}
-        rows = summaries[0][0].sizes[0]
-        if not rows:
-            return [_no_clusters(goal) for goal in goals]
-
-        centers = points.seed(goals, wholes, sample_size, restarts, seed)
-        latest: dict[int, Clustering] = {}
+    columns = sorted({goal.column for goal in goals})
+    with Points(frame, columns, weight, uniform(seed, "coreset", *key)) as points:
+        wholes = points.as_one_cluster(goals)
+        if not wholes[columns[0]].sizes.any():
+            return [wholes[goal.column].tidied() for goal in goals]
+
+        starts = points.start_centers(goals, wholes, sample_size, restarts, seed)
+        fits = [_Fit(goal, wholes[goal.column], start) for goal, start in zip(goals, starts)]
         for _ in range(max_iterations):
-            pending = list(centers)
-            before = {i: latest[i].centers if i in latest else centers[i] for i in pending}
-            results = points.assign([(goals[i].column, centers[i], before[i]) for i in pending])
-            for i, (current, reassigned) in zip(pending, results):
-                radius = np.sqrt(_variance(wholes[goals[i].column]))
-                if (mended := points.mend(goals[i], current)) is not None:
-                    centers[i], latest[i] = mended, current
-                elif _shift(current) <= 1e-9 * (1 + radius):
-                    latest[i] = current
-                    del centers[i]
-                elif _follows(current, latest.get(i)) and (
-                    _shift(latest[i]) <= _SETTLED_SHIFT * radius
-                    and reassigned <= _SETTLED_SHARE * rows
-                ):
-                    del centers[i]
-                else:
-                    centers[i], latest[i] = current.means, current
-            if not centers:
+            unsettled = [one for one in fits if not one.settled]
+            if not unsettled:
                 break
-    return [latest[i].in_order() for i in range(len(goals))]
+            for one, result in zip(unsettled, points.assign([one.request for one in unsettled])):
+                one.advance(points, *result)
+    return [one.latest.tidied() for one in fits]
 
 
 def refine(
@@ -146,7 +68,7 @@ def refine(
 
     Clusters keep their numbers, and a centre without rows stays where it is.
     """
-    with _cached_points(frame, [column], weight) as points:
+    with Points(frame, [column], weight, draw=F.lit(0.0)) as points:
         [(first, _)] = points.assign([(column, start, start)])
         history, reassigned = [first], True
         while reassigned and len(history) < iterations:
@@ -156,140 +78,40 @@ def refine(
     return history
 
 
-def _no_clusters(goal: Goal) -> Clustering:
-    centers = np.empty((0, goal.dimensions))
-    return Clustering(centers, centers, np.empty(0), np.empty(0))
-
-
-def _variance(whole: Clustering) -> float:
-    """The mean squared distance from the mean, given all rows assigned to the origin."""
-    return max(whole.inertia[0] / whole.sizes[0] - (whole.means[0] ** 2).sum(), 0.0)
-
-
-def _shift(clustering: Clustering) -> float:
-    return np.sqrt(squared_distances(clustering.means, clustering.centers).max())
+@dataclass
+class _Fit:
+    """The progress of one goal: its latest clustering and the centres to try next."""
 
-
-def _follows(current: Clustering, previous: Clustering | None) -> bool:
-    """Whether ``current`` came from ``previous`` by a plain Lloyd iteration."""
-    return previous is not None and np.array_equal(current.centers, previous.means)
-
-
-@contextmanager
-def _cached_points(
-    frame: DataFrame, columns: Sequence[str], weight: str | None, *more: Column
-) -> Iterator["_Points"]:
-    weights = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
-    cached = frame.select(*dict.fromkeys(columns), weights, *more).persist()
-    try:
-        yield _Points(cached)
-    finally:
-        cached.unpersist()
-
-
-class _Points:
-    """The Spark jobs of a fit, over a cached table of point columns and weights."""
-
-    def __init__(self, frame: DataFrame):
-        self._frame = frame
-        self._summer = BatchSummer(frame)
-
-    def assign(
-        self, requests: Sequence[tuple[str, np.ndarray, np.ndarray]]
-    ) -> list[tuple[Clustering, float]]:
-        """Answer requests of column, centres and earlier centres in one pass.
-
-        Each gives the clustering by its centres and the weight that the earlier ones numbered
-        differently.
-        """
-
-        def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
-            weights, sums = batch["weight"].to_numpy(), []
-            for column, centers, earlier in requests:
-                points = to_matrix(batch[column])
-                labels = nearest(points, centers)
-                gaps = squared_distances(points, centers[labels])
-                moved = labels != nearest(points, earlier)
-                figures = np.column_stack([np.ones(len(points)), gaps, moved, points])
-                sums.append((memberships(labels, weights, len(centers)) @ figures).ravel())
-            return np.concatenate(sums)
-
-        ends = np.cumsum([centers.size + 3 * len(centers) for _, centers, _ in requests])
-        totals = np.split(self._summer.total(cluster_sums, ends[-1]), ends[:-1])
-        results = []
-        for (_, centers, _), total in zip(requests, totals):
-            sizes, inertia, moved, sums = np.hsplit(total.reshape(len(centers), -1), [1, 2, 3])
-            means = np.divide(sums, sizes, out=centers.astype(float), where=sizes > 0)
-            results.append((Clustering(centers, means, sizes.ravel(), inertia.ravel()), moved.sum()))
-        return results
-
-    def seed(
-        self,
-        goals: Sequence[Goal],
-        wholes: dict[str, Clustering],
-        sample_size: int,
-        restarts: int,
-        seed: int,
-    ) -> dict[int, np.ndarray]:
-        """Start centres per goal, each from a task that gets about ``sample_size`` rows."""
-        spreads = {
-            column: (whole.sizes[0], whole.means[0], _variance(whole))
-            for column, whole in wholes.items()
-        }
-        wanted = [(goal.column, goal.clusters) for goal in goals]
-
-        def draw_coresets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                weights, draws = batch["weight"].to_numpy(), batch["draw"].to_numpy()
-                for goal, (column, _) in enumerate(wanted):
-                    points, (rows, mean, variance) = to_matrix(batch[column]), spreads[column]
-                    remoteness = squared_distances(points, mean) / max(variance, SAME_POINT)
-                    chance = np.minimum(sample_size * weights * (1 + remoteness) / (2 * rows), 1)
-                    drawn = draws < chance
-                    yield pa.record_batch(
-                        {
-                            "goal": np.full(drawn.sum(), goal),
-                            "draw": draws[drawn],
-                            "weight": weights[drawn] / chance[drawn],
-                            "point": from_matrix(points[drawn]),
-                        }
-                    )
-
-        def best_centers(coreset: pa.Table) -> pa.Table:
-            coreset = coreset.sort_by("draw")
-            points, goal = to_matrix(coreset["point"].combine_chunks()), coreset["goal"][0].as_py()
-            weights = coreset["weight"].to_numpy()
-            centers = seed_centers(points, weights, wanted[goal][1], restarts, seed)
-            return pa.table({"goal": [goal], "centers": [centers.tolist()]})
-
-        seeded = dict(
-            self._frame.mapInArrow(
-                draw_coresets, "goal bigint, draw double, weight double, point array<double>"
-            )
-            .groupBy("goal")
-            .applyInArrow(best_centers, "goal bigint, centers array<array<double>>")
-            .collect()
+    goal: Goal
+    whole: Clustering
+    centers: np.ndarray
+    latest: Clustering | None = None
+    settled: bool = False
+
+    @property
+    def request(self) -> tuple[str, np.ndarray, np.ndarray]:
+        return self.goal.column, self.centers, self.latest.centers if self.latest else self.centers
+
+    def advance(self, points: Points, current: Clustering, reassigned: float) -> None:
+        """Take in the clustering by ``centers`` and the weight that it moved."""
+        if self._latest_had_settled(reassigned):
+            self.settled = True
+            return
+
+        self.latest = current
+        self.centers = current.means[current.sizes > 0]
+        self.settled = current.shift**2 <= SAME_POINT
+        if len(self.centers) < self.goal.clusters and current.inertia.sum() > SAME_POINT:
+            # A cluster ran empty, or the coreset missed a rare point.
+            outlier = points.farthest_from(self.goal.column, self.centers)
+            if outlier is not None:
+                self.centers = np.vstack([self.centers, outlier])
+                self.settled = False
+
+    def _latest_had_settled(self, reassigned: float) -> bool:
+        return (
+            self.latest is not None
+            and np.array_equal(self.centers, self.latest.means)
+            and self.latest.shift <= _SETTLED_SHIFT * np.sqrt(self.whole.variance)
+            and reassigned <= _SETTLED_SHARE * self.whole.sizes.sum()
         )
-        return {
-            i: np.array(seeded.get(i, wholes[goal.column].means)) for i, goal in enumerate(goals)
-        }
-
-    def mend(self, goal: Goal, clustering: Clustering) -> np.ndarray | None:
-        """New centres for a clustering that has too few occupied clusters; otherwise None.
-
-        The row farthest from all centres becomes one more. This finds rare points that the
-        coreset missed.
-        """
-        occupied = clustering.centers[clustering.sizes > 0]
-        if len(occupied) < goal.clusters and clustering.inertia.sum() > SAME_POINT:
-
-            @F.arrow_udf("double")
-            def gap(vectors: pa.Array) -> pa.Array:
-                points = to_matrix(vectors)
-                return pa.array(squared_distances(points, occupied[nearest(points, occupied)]))
-
-            candidates = self._frame.select(gap(goal.column).alias("gap"), "draw", goal.column)
-            farthest = candidates.orderBy(F.desc("gap"), "draw").first()
-            if farthest["gap"] > SAME_POINT:
-                return np.vstack([occupied, farthest[goal.column]])
-        return occupied if len(occupied) < len(clustering.centers) else None

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators import kmeans
+from aislewise.operators.clusters import Goal
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.segment_model import behaviour_histogram
@@ -85,7 +86,7 @@ class PairClusters:
         users = checkpointed(users.select("user_id", "main_category", *BEHAVIOUR))
         scaler = Scaler.fit(users, BEHAVIOUR)
         points = {name: scaler.point(features) for name, features in PAIRS.items()}
-        goals = [kmeans.Goal(name, 2, clusters) for name in PAIRS]
+        goals = [Goal(name, 2, clusters) for name in PAIRS]
         weighted = behaviour_histogram(users).withColumns(points)
         fits = dict(zip(PAIRS, kmeans.fit(weighted, goals, key=BEHAVIOUR, weight="users")))
 

@@ -59,7 +59,7 @@ class Projection:
         variances[variances <= _NO_VARIANCE * np.trace(second_moments)] = 0
         kept = min(components, rows, dimensions)
         axes, leading = axes.T[::-1][:kept], variances[::-1][:kept]
-        signs = np.sign(axes[np.arange(kept), np.abs(axes).argmax(axis=1)])
+        signs = np.sign(axes[np.arange(kept), np.abs(axes).round(10).argmax(axis=1)])
         return cls(mean, axes * (signs * (leading > 0))[:, None], leading / (variances.sum() or 1))
 
     @property
@@ -78,7 +78,7 @@ class Projection:
         return frame.withColumn(column, project(column)).withColumns(components).drop(column)
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
-        """Each component's share of the variance and the running total; no rows without variance."""
+        """Each component's share of the variance and the running total; empty without variance."""
         ratios = self.variance_ratios if self.variance_ratios.any() else np.empty(0)
         running = np.minimum(ratios.cumsum(), 1)
         return small_table(

@@ -34,8 +34,12 @@ def sales(events: DataFrame, products: DataFrame, *dimensions: Column) -> DataFr
 
 def revenue_per_category(events: DataFrame, products: DataFrame) -> DataFrame:
     """The revenue of each category that has a purchase, highest first."""
-    totals = sales(events, products).groupBy("category").agg(F.sum("revenue").alias("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"), "category")
+    return (
+        sales(events, products)
+        .groupBy("category")
+        .agg(F.sum("revenue").alias("total_revenue"))
+        .orderBy(F.desc("total_revenue"), "category")
+    )
 
 
 def weekly_category_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def weekly_category_revenue(events: DataFrame, products: DataFrame) -> DataFrame
 
 def priced_purchases(events: DataFrame, products: DataFrame) -> DataFrame:
     """One row per purchase of a known product, with its week, category and price."""
-    return lookup(purchases(events), products, "product_id").select(
+    return lookup(purchases(events), products, ["product_id"]).select(
         "event_id",
         "user_id",
         "product_id",
@@ -114,7 +118,7 @@ def revenue_cube(users: DataFrame, products: DataFrame, events: DataFrame) -> Da
 
 
 def cohort_revenue_curve(users: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
-    """Each signup cohort's revenue by calendar months since signup, cumulated per signed-up user."""
+    """Each cohort's revenue by calendar months since signup, cumulated per signed-up user."""
     cohort = month_label("signup_date").alias("cohort_month")
     signups = users.groupBy(cohort).agg(F.count("*").alias("signups"))
     so_far = Window.partitionBy("cohort_month").orderBy("month_number")

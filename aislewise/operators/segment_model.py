@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import kmeans
+from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.features import BEHAVIOUR
-from aislewise.operators.kmeans import Clustering, Goal
 from aislewise.operators.pca import COMPONENTS, Projection
 from aislewise.operators.scaling import Scaler
 from aislewise.sources.files import Folder
-from aislewise.sources.scratch import checkpointed
 from aislewise.sources.memory import small_table
+from aislewise.sources.scratch import checkpointed
 
 SEGMENTS = 5
 
@@ -35,7 +35,7 @@ class FeatureSpace:
     def fit(
         cls, features: DataFrame, dimensions: int, components: int = COMPONENTS
     ) -> tuple["FeatureSpace", DataFrame]:
-        """Learn the space from stored user features, and return it with those users placed in it."""
+        """Learn the space from stored user features; return it and those users placed in it."""
         projection = Projection.fit(features, "query_embedding", dimensions, components)
         projected = checkpointed(projection.apply(features, "query_embedding"))
         scaler = Scaler.fit(projected, [*BEHAVIOUR, *projection.names])
@@ -142,15 +142,18 @@ def refine_archetypes(
     Distances are measured in deviations, and a constant feature plays no part in them.
     """
     scaler = Scaler.fit(users, BEHAVIOUR)
-    means, deviations = [*scaler.means.values()], [*scaler.deviations.values()]
+    means = [*scaler.means.values()]
+    deviations = [*scaler.deviations.values()]
     scaled_start = (np.array(start) - means) * [scaler.factor(name) for name in BEHAVIOUR]
     points = behaviour_histogram(users).withColumn("point", scaler.point())
     history = kmeans.refine(points, "point", scaled_start, iterations, weight="users")
 
-    fit, ever_used = history[-1], np.any([step.sizes for step in history], axis=0)
+    fit = history[-1]
+    ever_used = np.any([step.sizes for step in history], axis=0)
     centers = np.where(ever_used[:, None], fit.means * deviations + means, start)
     return small_table(
         users.sparkSession,
         ((i, round(size), *center) for i, (size, center) in enumerate(zip(fit.sizes, centers))),
-        "cluster int, size bigint, center_searches double, center_clicks double, center_ratio double",
+        "cluster int, size bigint, "
+        "center_searches double, center_clicks double, center_ratio double",
     )

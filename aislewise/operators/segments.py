@@ -46,7 +46,13 @@ def profile(users: DataFrame, components: Sequence[str] = ()) -> DataFrame:
     ``avg_click_ratio`` is the mean of the users' own ratios, and ``semantic_profile`` holds the
     mean of each of the given component columns.
     """
+
+    def component_mean(name: str) -> Column:
+        """A mean that is zero but for floating-point error must not decide a segment's name."""
+        return F.when(F.abs(F.avg(name)) < 1e-12, 0.0).otherwise(F.avg(name))
+
     size = F.col("size")
+    semantics = F.array(*map(component_mean, components))
     return (
         users.groupBy("cluster")
         .agg(
@@ -54,7 +60,7 @@ def profile(users: DataFrame, components: Sequence[str] = ()) -> DataFrame:
             F.avg("search_count").alias("avg_searches"),
             F.avg("click_count").alias("avg_clicks"),
             F.avg("search_click_ratio").alias("avg_click_ratio"),
-            F.array(*map(F.avg, components)).cast("array<double>").alias("semantic_profile"),
+            semantics.cast("array<double>").alias("semantic_profile"),
         )
         .withColumn("share_pct", percent(size, F.sum(size).over(Window.partitionBy())))
     )
@@ -66,7 +72,8 @@ def with_names(profiles: DataFrame) -> DataFrame:
     Behaviour decides first, then the largest signed element of the semantic profile.
     ``fallback_name`` is what the segment would be called without any components.
     """
-    ratio, semantics = F.col("avg_click_ratio"), F.col("semantic_profile")
+    ratio = F.col("avg_click_ratio")
+    semantics = F.col("semantic_profile")
     by_behaviour = (
         F.when(ratio > HIGH_CLICK_RATIO, "High-Intent Shoppers")
         .when(F.col("avg_searches") > MANY_SEARCHES, "Research-Oriented Users")
@@ -104,7 +111,10 @@ def top_category_lists(users: DataFrame, group: Sequence[str] = ("cluster",)) ->
     return (
         top_categories(users, group)
         .groupBy(*group)
-        .agg(ranked["category"].alias("top_categories"), ranked["users"].alias("top_category_users"))
+        .agg(
+            ranked["category"].alias("top_categories"),
+            ranked["users"].alias("top_category_users"),
+        )
     )
 
 
@@ -180,7 +190,8 @@ def silhouette(users: DataFrame, features: Sequence[str] = BEHAVIOUR) -> DataFra
     scaler = Scaler.fit(users, features)
     points = users.select("cluster", *(scaler.z_score(name).alias(name) for name in features))
     variance = sum(F.var_pop(name) for name in features)
-    summaries = points.groupBy("cluster").agg(F.count("*"), variance, *map(F.avg, features)).collect()
+    figures = [F.count("*"), variance, *map(F.avg, features)]
+    summaries = points.groupBy("cluster").agg(*figures).collect()
 
     nothing = F.lit(None).cast("double")
     own, others = [nothing], [nothing]

@@ -20,10 +20,13 @@ from aislewise.operators.joins import fits_broadcast, lookup
 _PRECISION = 14
 
 
-def _user_sketch(condition: Column | None = None) -> Column:
-    """A sketch of ``user_id``. Ids go in as hashes, because the sketch skips empty strings."""
-    user = F.xxhash64("user_id")
-    return F.hll_sketch_agg(user if condition is None else F.when(condition, user), _PRECISION)
+def _user() -> Column:
+    """Users enter a sketch as hashes, because it would skip an empty id."""
+    return F.xxhash64("user_id")
+
+
+def _distinct(values: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, _PRECISION))
 
 
 def estimate_weekly_users(events: DataFrame) -> DataFrame:
@@ -32,8 +35,8 @@ def estimate_weekly_users(events: DataFrame) -> DataFrame:
         events.groupBy(week_of("event_time").alias("week"))
         .agg(
             F.count("*").alias("events"),
-            F.hll_sketch_estimate(_user_sketch()).alias("active_users"),
-            F.hll_sketch_estimate(_user_sketch(is_type(PURCHASED))).alias("buyers"),
+            _distinct(_user()).alias("active_users"),
+            _distinct(F.when(is_type(PURCHASED), _user())).alias("buyers"),
         )
         .withColumn("week", midnight("week"))
     )
@@ -41,10 +44,13 @@ def estimate_weekly_users(events: DataFrame) -> DataFrame:
 
 def daily_user_sketches(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per day and product category, the number of events and a sketch of their users."""
+    visits = events.select(
+        "product_id", "event_id", day_of("event_time").alias("day"), _user().alias("user")
+    )
     return (
-        lookup(events, products, "product_id")
-        .groupBy(day_of("event_time").alias("day"), "category")
-        .agg(F.count("*").alias("events"), _user_sketch().alias("users"))
+        lookup(visits, products.select("product_id", "category"), ["product_id"])
+        .groupBy("day", "category")
+        .agg(F.count("*").alias("events"), F.hll_sketch_agg("user", _PRECISION).alias("users"))
     )
 
 
@@ -80,7 +86,7 @@ def estimate_retention(
         number_weeks(users, visits)
         .where(in_horizon(weeks))
         .groupBy("cohort_month", "week_number")
-        .agg(F.hll_sketch_estimate(_user_sketch()).alias("active_users"))
+        .agg(_distinct(_user()).alias("active_users"))
     )
     active = F.col("active_users")
     cohort = Window.partitionBy("cohort_month")

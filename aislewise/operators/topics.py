@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import kmeans
+from aislewise.operators.clusters import Goal
 from aislewise.operators.embedding import QueryEncoder
 from aislewise.sources.scratch import checkpointed
 
@@ -21,7 +22,7 @@ def query_topics(searches: DataFrame, encoder: QueryEncoder, topics: int = 12) -
     )
     encoded = checkpointed(encoder.encode(queries))
     understood = F.col("known_words") > 0 if "known_words" in encoded.columns else F.lit(True)
-    goal = kmeans.Goal("embedding", encoder.dimensions, topics)
+    goal = Goal("embedding", encoder.dimensions, topics)
     [clustering] = kmeans.fit(encoded.where(understood), [goal], key=["search_query"])
     topic = F.when(understood, clustering.cluster("embedding"))
     return encoded.select("search_query", "searches", topic.alias("topic"))

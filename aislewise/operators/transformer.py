@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import from_matrix
-from aislewise.operators.embedding import QueryEncoder
-from aislewise.session import shuffle_partitions
+from aislewise.operators.embedding import QueryEncoder, spread_texts
 
 
 class TransformerEncoder(QueryEncoder):
     """Encodes a text as the mean of the model's last hidden state over all of its tokens.
 
     A text longer than ``window`` tokens is read window by window, never cut. Only windows of equal
-    length are batched, so there is no padding and a vector does not depend on the rest of its batch.
+    length are batched, so there is no padding and no vector depends on the rest of its batch.
     """
 
     def __init__(
@@ -43,7 +42,9 @@ class TransformerEncoder(QueryEncoder):
 
     def encode(self, queries: DataFrame) -> DataFrame:
         model_file, tokenizer_file = self._files
-        dimensions, window, batch_tokens = self.dimensions, self._window, self._batch_tokens
+        dimensions = self.dimensions
+        window = self._window
+        batch_tokens = self._batch_tokens
 
         def hidden_sums(model, ids: np.ndarray) -> np.ndarray:
             offered = {
@@ -61,7 +62,8 @@ class TransformerEncoder(QueryEncoder):
                 for piece in (first, *first.overflowing)
                 if len(piece)
             )
-            sums, tokens = np.zeros((len(texts), dimensions)), np.zeros((len(texts), 1))
+            sums = np.zeros((len(texts), dimensions))
+            tokens = np.zeros((len(texts), 1))
             for length, alike in groupby(pieces, key=lambda piece: piece[0]):
                 _, rows, ids = map(np.array, zip(*alike))
                 size = max(1, batch_tokens // length)
@@ -85,6 +87,4 @@ class TransformerEncoder(QueryEncoder):
             for texts in batches:
                 yield from_matrix(mean_states(model, tokenizer, texts.to_pylist()))
 
-        # Texts are small but costly, so a fixed task count keeps Spark from merging partitions.
-        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "search_query")
-        return spread.withColumn("embedding", embed("search_query"))
+        return spread_texts(queries).withColumn("embedding", embed("search_query"))

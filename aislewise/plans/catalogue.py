@@ -19,7 +19,6 @@ REVENUE = Table(
 
 _UNITS = Table("units_sold", {"product_id": "string", "purchases": "bigint"})
 _COUNTED = Table("counted_purchases", {**DELIVERY, "product_id": "string"}, ("batch_date",))
-_START = "start"
 
 
 class Catalogue:
@@ -33,8 +32,8 @@ class Catalogue:
 
     def start(self, products: DataFrame) -> None:
         """Store the initial catalogue, unless that has happened before."""
-        if not self.journal.finished(_START):
-            with self.journal.step(_START) as step:
+        if not self.journal.has(CATALOGUE):
+            with self.journal.step("start") as step:
                 _write_initial(step, products)
 
     def merge(self, feed: DataFrame) -> None:
@@ -58,8 +57,8 @@ class StoredRevenue:
 
     def start(self, products: DataFrame, events: DataFrame) -> None:
         """Store the revenue of the events so far, unless that has happened before."""
-        if not self.journal.finished(_START):
-            with self.journal.step(_START) as step:
+        if not self.journal.has(CATALOGUE):
+            with self.journal.step("start") as step:
                 _restate(step, _write_initial(step, products), purchases(events))
 
     def merge(self, product_feed: DataFrame, event_feed: DataFrame) -> None:

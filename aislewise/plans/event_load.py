@@ -1,4 +1,4 @@
-"""Loading an event feed one daily batch at a time, so that a long load can resume where it stopped."""
+"""Loading an event feed one daily batch at a time, so that a long load can resume after a stop."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.constraints import LOADED
-from aislewise.plans.store import EVENT, Store, number_valid_events
+from aislewise.plans.store import EVENT, Store, check_new_events, number_events, write_events
 from aislewise.sources.journal import Step
 from aislewise.sources.scratch import scratch_folder
 
@@ -28,11 +28,11 @@ def pending_batches(store: Store, feed: DataFrame) -> list[Batch]:
     Rows that reach a finished day later make up a further batch of that day.
     """
     spark = feed.sparkSession
-    checked = store.check_new_events(store.journal, feed)
+    checked = check_new_events(store.journal, feed)
     days = checked.groupBy("batch_date").agg(F.count_if(F.col("outcome") == LOADED)).collect()
     if not days:
         return []
-    numbered = number_valid_events(checked, within=["batch_date"])
+    numbered = number_events(checked, within=["batch_date"])
     folder = scratch_folder(spark, "event-batches")
     numbered.write.partitionBy("batch_date").parquet(folder)
     staged = spark.read.schema(numbered.schema).parquet(folder)
@@ -42,7 +42,7 @@ def pending_batches(store: Store, feed: DataFrame) -> list[Batch]:
 def write_batch(store: Store, batch: Batch) -> Step:
     """Write a batch's events and rejects. Neither shows until the returned step is committed."""
     step = store.journal.step(f"events of {batch.day}")
-    store.write_events(step, batch.rows, batch.valid)
+    write_events(step, batch.rows, batch.valid)
     return step
 
 

@@ -51,7 +51,7 @@ def write_type_product(step: Step, events: DataFrame, products: DataFrame | None
 
 def drop_layouts(step: Step) -> None:
     """Drop the derived copies, whether or not they exist, and nothing else."""
-    step.clear(WEEK_USER.name, TYPE_PRODUCT.name, PRODUCTS_BY_ID.name)
+    step.drop(WEEK_USER.name, TYPE_PRODUCT.name, PRODUCTS_BY_ID.name)
 
 
 def rebuild_layouts(step: Step, events: DataFrame, products: DataFrame | None = None) -> None:
@@ -87,7 +87,7 @@ class Layouts:
         return self._journal.read(PRODUCTS_BY_ID)
 
     def weekly_active_users(self) -> DataFrame:
-        """A user's week lies in one stretch of a file, so the map side removes nearly all repeats."""
+        """A user's week is one stretch of a file, so the map side removes nearly all repeats."""
         weeks = self.by_week().select("week", "user_id").distinct()
         return count_weekly_users(weeks).orderBy("week")
 

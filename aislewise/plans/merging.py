@@ -17,7 +17,7 @@ def remember_new(step: Step, table: Table, rows: DataFrame) -> DataFrame:
     so a merge costs in proportion to its own data and not to the whole history.
     """
     [period] = table.partition_by
-    if step.journal.paths(table.name):
+    if step.has(table):
         rows = checkpointed(rows)
         touched = [value for (value,) in rows.select(period).distinct().collect()]
         stored = step.read(table).where(F.col(period).isin(touched))

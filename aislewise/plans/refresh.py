@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.cohorts import cohort_retention
 from aislewise.plans.layouts import Layouts, rebuild_layouts
-from aislewise.plans.store import Delivery, Store
+from aislewise.plans.store import Delivery, Store, write_delivery
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.tables import ShopData
 
@@ -25,21 +25,22 @@ def refresh(
     Start the same run again to resume it after a stop, and name a new run for each new delivery.
     The first run also copies the shop tables of ``source`` into a store in ``output``.
     """
-    data = ShopData(spark, source)
-    store = Store.copy_of(data, output)
+    shop = ShopData(spark, source)
+    store = Store.copy_of(shop, output)
     work: dict[str, Callable[[Step], object]] = {
-        "load": lambda step: store.write_delivery(step, Delivery.of(data)),
+        "load": lambda step: write_delivery(step, Delivery.of(shop)),
         "layouts": lambda step: rebuild_layouts(step, store.events, store.products),
         "reports": lambda step: step.publish(_reports(store)),
     }
     done = []
     for stage in STAGES[: STAGES.index(until) + 1]:
         name = f"{stage} of run {run}"
-        if store.journal.finished(name):
+        if store.journal.notes.get(name) == "finished":
             _log.info("skipping the finished %s", name)
             continue
         with store.journal.step(name) as step:
             work[stage](step)
+            step.notes[name] = "finished"
         _log.info("finished the %s", name)
         done.append(stage)
     return done

@@ -35,8 +35,9 @@ class SearchLog:
 
     def documents(self) -> DataFrame:
         """Every loaded document with its status and, if it was indexed, its search."""
-        indexed = self.journal.read(LOG).select("doc_seq", F.lit(INDEXED).alias("status"), *SEARCHES.columns)
-        return indexed.unionByName(self.failed.select("doc_seq", "status"), allowMissingColumns=True)
+        indexed = self.journal.read(LOG).withColumn("status", F.lit(INDEXED))
+        loaded = indexed.unionByName(self.failed, allowMissingColumns=True)
+        return loaded.select("doc_seq", "status", *SEARCHES.columns)
 
     def ingest(self, documents: DataFrame) -> dict[str, int]:
         """Load raw documents and return how many were 'indexed' and how many 'failed'."""
@@ -54,7 +55,7 @@ def write_documents(step: Step, documents: DataFrame) -> dict[str, int]:
         F.when(failed, FAILED.name).otherwise(LOG.name),
     )
     counts = {"indexed": step.written(LOG).count(), "failed": step.written(FAILED).count()}
-    step.note("documents", counts)
+    step.notes["documents"] = counts
     _log.info("indexed %(indexed)d documents, %(failed)d failed", counts)
     return counts
 

@@ -32,7 +32,7 @@ class StoredSearchTotals:
     @property
     def window(self) -> TimeWindow | None:
         """The window that the stored totals cover."""
-        noted = self.journal.noted("window")
+        noted = self.journal.notes.get("window")
         return noted and TimeWindow(datetime.fromisoformat(noted["as_of"]), noted["days"])
 
     def read(self) -> DataFrame:
@@ -43,7 +43,7 @@ class StoredSearchTotals:
         return self.journal.read(_TOTALS).drop("rows")
 
     def advance(self, searches: DataFrame, window: TimeWindow) -> None:
-        """Move to ``window`` by adding the searches that enter and subtracting those that expire."""
+        """Move to ``window``: add the searches that enter and subtract those that expire."""
         if window == self.window:
             return
         stored = self.journal.read(_TOTALS).where(F.col("action") != _DELETED)
@@ -53,7 +53,8 @@ class StoredSearchTotals:
         action = (
             F.when(~remains, _DELETED)
             .when(F.col("rows").isNull(), "inserted")
-            .when((F.col("search_count_change") != 0) | (F.col("click_count_change") != 0), "updated")
+            .when(F.col("search_count_change") != 0, "updated")
+            .when(F.col("click_count_change") != 0, "updated")
             .otherwise("unchanged")
         )
         moved = both.select(
@@ -63,7 +64,7 @@ class StoredSearchTotals:
         )
         with self.journal.step(f"advance to {window.end}") as step:
             step.replace(_TOTALS, moved)
-            step.note("window", {"as_of": window.end.isoformat(), "days": window.days})
+            step.notes["window"] = {"as_of": window.end.isoformat(), "days": window.days}
 
     def _differences(self, searches: DataFrame, new: TimeWindow) -> DataFrame:
         """Per user, the change in each figure. Only the stretches where a bound moved are read."""

@@ -56,12 +56,13 @@ def _publish_segments(
     step: Step, features: DataFrame, dimensions: int, components: int, clusters: int
 ) -> dict[str, DataFrame]:
     spark = features.sparkSession
-    model, users = SegmentModel.fit(features.drop("category_counts"), dimensions, components, clusters)
+    features = features.drop("category_counts")
+    model, users = SegmentModel.fit(features, dimensions, components, clusters)
     projection = model.space.projection
     if not model.space.scaler.rows:
         _log.warning("nobody searched in the window, so there are no segments")
     _save(step, model)
-    step.note("variance kept", float(projection.variance_ratios.sum()))
+    step.notes["variance kept"] = float(projection.variance_ratios.sum())
 
     report, quartiles = side_by_side(
         spark,

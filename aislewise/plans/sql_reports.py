@@ -56,7 +56,7 @@ def publish_kpis(
     output: str,
     statements: Mapping[tuple[str, str], str] = KPI_STATEMENTS,
 ) -> DataFrame:
-    """Run statements that return ``label`` and ``value``, and store them as the table kpi_report."""
+    """Run statements that return ``label`` and ``value``, and store them as ``kpi_report``."""
     results = (
         run_sql(spark, tables, text).select(
             F.lit(kpi).alias("kpi"),

@@ -72,14 +72,16 @@ class StoredRetention:
         Activity of a user who is not known yet is held back and counted once they are.
         """
         with self.journal.step("merge users and events") as step:
-            newcomers = users.select(*USERS.columns).join(step.read(_MEMBERS), "user_id", "left_anti")
-            sizes = cohorts.cohort_sizes(step.append(_MEMBERS, newcomers))
+            newcomers = users.join(step.read(_MEMBERS), "user_id", "left_anti")
+            sizes = cohorts.cohort_sizes(step.append(_MEMBERS, newcomers.select(*USERS.columns)))
             accumulate(step, COHORT_SIZES, ["cohort_month"], sizes)
 
             members = step.read(_MEMBERS)
-            weeks = checkpointed(_usable_weeks(events).union(step.read(_UNMATCHED_WEEKS)).distinct())
+            held_back = step.read(_UNMATCHED_WEEKS)
+            weeks = checkpointed(_usable_weeks(events).union(held_back).distinct())
             step.replace(_UNMATCHED_WEEKS, weeks.join(members, "user_id", "left_anti"))
 
             retained = cohorts.number_weeks(members, weeks).where(cohorts.in_horizon())
             added = remember_new(step, _RETAINED, retained.select(*_RETAINED.columns))
-            accumulate(step, RETENTION, ["cohort_month", "week_number"], cohorts.retention_cells(added))
+            cells = cohorts.retention_cells(added)
+            accumulate(step, RETENTION, ["cohort_month", "week_number"], cells)

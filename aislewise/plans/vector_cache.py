@@ -26,7 +26,8 @@ class VectorCache(QueryEncoder):
 
     def merge(self, queries: DataFrame, origin: str = "added") -> None:
         """Encode and append those distinct texts that are missing. Old entries are not touched."""
-        missing = queries.select("search_query").join(self.read(), "search_query", "left_anti")
+        cached = self.read().select("search_query")
+        missing = queries.select("search_query").join(cached, "search_query", "left_anti")
         encoded = self._encoder.encode(missing).withColumn("origin", F.lit(origin))
         with self.journal.step(f"merge {origin} texts") as step:
             step.append(VECTORS, encoded.select(*VECTORS.columns))

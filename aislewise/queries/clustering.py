@@ -24,7 +24,8 @@ _USER = ("user_id", "search_count", "click_count")
 
 def user_segmentation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the whole segmentation and list each user with the name and profile of their segment."""
-    shop, output = ShopData(spark, data_dir), scratch_folder(spark, "segmentation")
+    shop = ShopData(spark, data_dir)
+    output = scratch_folder(spark, "segmentation")
     encoder = word_encoder(shop.token_vectors)
     tables = segmentation.segment_users(shop.searches, encoder, output, as_of)
     return (
@@ -63,8 +64,10 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def segment_model_scoring(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fit and save a model on the previous 30 days, then reload it to label the last 30."""
-    shop, output = ShopData(spark, data_dir), scratch_folder(spark, "segment-model")
-    encoder, window = word_encoder(shop.token_vectors), TimeWindow(as_of)
+    shop = ShopData(spark, data_dir)
+    output = scratch_folder(spark, "segment-model")
+    encoder = word_encoder(shop.token_vectors)
+    window = TimeWindow(as_of)
     fitted = segmentation.train_model(shop.searches, encoder, output, window.earlier(30))
     scored = segmentation.score_users(shop.searches, encoder, output, window)
     return fitted.select(F.lit("fit").alias("period"), *_USER, "cluster").union(

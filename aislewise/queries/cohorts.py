@@ -12,7 +12,7 @@ from aislewise.sources.tables import ShopData
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole cohort analysis and return its weekly trend and week-7 mean, median and best."""
+    """Run the whole cohort analysis; its weekly trend and the week-7 mean, median and best."""
     shop = ShopData(spark, data_dir)
     tables = publish_cohort_report(shop.users, shop.events, scratch_folder(spark, "cohort-report"))
     return tables["retention_summary"]

@@ -88,7 +88,10 @@ WITH cells AS (
 ),
 grid AS (
     SELECT *, unnest(range(8))::INT AS week_number
-    FROM (SELECT country, {COHORT} AS cohort_month, count(*) AS total_users FROM shop_users GROUP BY ALL)
+    FROM (
+        SELECT country, {COHORT} AS cohort_month, count(*) AS total_users
+        FROM shop_users GROUP BY ALL
+    )
     SEMI JOIN cells USING (country, cohort_month)
 )
 SELECT country, cohort_month, week_number, total_users, coalesce(active, 0) AS active_users,
@@ -107,7 +110,8 @@ WITH own_weeks AS (
     WHERE begins + INTERVAL 7 DAY <= TIMESTAMP '2025-07-01'
 )
 SELECT {COHORT} AS cohort_month, week_number, count(DISTINCT w.user_id) AS eligible_users,
-       count(DISTINCT e.user_id) AS active_users, 100 * active_users / eligible_users AS retention_pct
+       count(DISTINCT e.user_id) AS active_users,
+       100 * active_users / eligible_users AS retention_pct
 FROM own_weeks w LEFT JOIN shop_events e
 ON e.user_id = w.user_id AND event_time >= begins AND event_time < begins + INTERVAL 7 DAY
 GROUP BY 1, 2
@@ -136,7 +140,8 @@ SELECT cohort_month, month_number, buyers, revenue,
        sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_number) AS cumulative_revenue,
        cumulative_revenue / total_users AS revenue_per_signup
 FROM (
-    SELECT {COHORT} AS cohort_month, date_diff('month', signup_date, event_time)::INT AS month_number,
+    SELECT {COHORT} AS cohort_month,
+           date_diff('month', signup_date, event_time)::INT AS month_number,
            count(DISTINCT user_id) AS buyers, sum(price) AS revenue
     FROM {PURCHASES} JOIN shop_users USING (user_id) GROUP BY ALL
 )

@@ -68,7 +68,8 @@ def user_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def export_features_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export the user features, category counts and vectors included, as CSV and read them back."""
-    shop, journal = ShopData(spark, data_dir), Journal(spark, scratch_folder(spark, "export"))
+    shop = ShopData(spark, data_dir)
+    journal = Journal(spark, scratch_folder(spark, "export"))
     encoder = word_encoder(shop.token_vectors)
     users = features.detailed_user_features(last_30_days(shop, as_of), encoder)
     with journal.step("export features") as step:
@@ -92,7 +93,9 @@ def pca_project(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return users.select("user_id", *projection.names, *padding)
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def pca_explained_variance(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How much of the variance in users' mean query vectors each of five components keeps."""
     _, projection = projected_features(ShopData(spark, data_dir), as_of)
     return projection.explained_variance(spark)

@@ -19,7 +19,8 @@ from aislewise.sources.tables import ShopData
 
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after merging the product feed, with what happened to each product."""
-    shop, catalogue = ShopData(spark, data_dir), Catalogue(spark, scratch_folder(spark, "catalogue"))
+    shop = ShopData(spark, data_dir)
+    catalogue = Catalogue(spark, scratch_folder(spark, "catalogue"))
     catalogue.start(shop.products)
     catalogue.merge(shop.incoming_products)
     return catalogue.read()
@@ -37,7 +38,8 @@ def weekly_active_users_incremental(spark: SparkSession, data_dir: str) -> DataF
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue before and after new purchases and changes to the catalogue."""
-    shop, revenue = ShopData(spark, data_dir), StoredRevenue(spark, scratch_folder(spark, "revenue"))
+    shop = ShopData(spark, data_dir)
+    revenue = StoredRevenue(spark, scratch_folder(spark, "revenue"))
     revenue.start(shop.products, shop.events)
     before = revenue.read().select("category", F.col("revenue").alias("earlier"))
     revenue.merge(shop.incoming_products, shop.incoming_events)
@@ -64,7 +66,8 @@ def user_totals_window_advance(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Slide last week's stored 30-day search totals up to date and list each user's change."""
-    searches, window = ShopData(spark, data_dir).searches, TimeWindow(as_of)
+    searches = ShopData(spark, data_dir).searches
+    window = TimeWindow(as_of)
     totals = StoredSearchTotals(spark, scratch_folder(spark, "search-totals"))
     totals.advance(searches, window.earlier(7))
     totals.advance(searches, window)

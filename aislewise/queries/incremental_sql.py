@@ -13,7 +13,8 @@ _ALL_VISITS = """(
 )"""
 
 PRODUCT_UPSERT = f"""
-SELECT product_id, coalesce(n.category, s.category) AS category, coalesce(n.price, s.price) AS price,
+SELECT product_id, coalesce(n.category, s.category) AS category,
+       coalesce(n.price, s.price) AS price,
        CASE WHEN s.price IS NULL THEN 'inserted'
             WHEN n.category <> s.category OR n.price <> s.price THEN 'updated'
             ELSE 'unchanged' END AS action
@@ -38,8 +39,8 @@ WITH restated AS (
     )
     JOIN ({PRODUCT_UPSERT}) USING (product_id) WHERE event_type = 'purchased' GROUP BY 1
 )
-SELECT category, coalesce(total_revenue, 0) AS revenue_before, coalesce(revenue, 0) AS revenue_after,
-       coalesce(units, 0) AS purchases
+SELECT category, coalesce(total_revenue, 0) AS revenue_before,
+       coalesce(revenue, 0) AS revenue_after, coalesce(units, 0) AS purchases
 FROM ({REVENUE_PER_CATEGORY}) FULL JOIN restated USING (category)
 """
 
@@ -67,7 +68,7 @@ SELECT search_query, origin, sqrt(list_dot_product(embedding, embedding)) AS vec
 FROM ({vectors_of("user_searches")})
 JOIN (
     SELECT search_query,
-           CASE WHEN min(search_time) < TIMESTAMP '2025-06-01' THEN 'cached' ELSE 'added' END AS origin
+           if(min(search_time) < TIMESTAMP '2025-06-01', 'cached', 'added') AS origin
     FROM user_searches GROUP BY 1
 ) USING (search_query)
 """

@@ -91,7 +91,8 @@ GROUP BY CUBE (purchase_month, country, category) HAVING count(*) > 0
 
 TOP_PRODUCTS_PER_CATEGORY = f"""
 SELECT category,
-       row_number() OVER (PARTITION BY category ORDER BY purchases DESC, product_id)::INT AS position,
+       row_number() OVER (PARTITION BY category ORDER BY purchases DESC, product_id)::INT
+           AS position,
        product_id, purchases, buyers, revenue,
        100 * revenue / nullif(sum(revenue) OVER (PARTITION BY category), 0) AS share_pct
 FROM (

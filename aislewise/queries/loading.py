@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.audits import column_profile
+from aislewise.operators.audits import column_profile, replacement_counts
 from aislewise.operators.constraints import complete_rows, drop_redeliveries
 from aislewise.plans import event_load, layouts
 from aislewise.plans.layouts import Layouts
@@ -25,7 +25,8 @@ def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def store_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the store, repeat the set-up to no effect, and profile the stored columns."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "store")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "store")
     Store.copy_of(shop, folder)
     return column_profile(Store.copy_of(shop, folder).tables())
 
@@ -39,45 +40,38 @@ def _store_with_feeds(shop: ShopData) -> Store:
 def store_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the three feeds under the store's constraints and list each feed row's outcome."""
     store = _store_with_feeds(ShopData(spark, data_dir))
-    return _stacked(
-        {entity.feed.name: store.outcomes(entity).select("load_seq", "outcome") for entity in ENTITIES}
-    )
+    outcomes = {
+        entity.feed.name: store.outcomes(entity).select("load_seq", "outcome")
+        for entity in ENTITIES
+    }
+    return _stacked(outcomes)
 
 
 def event_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feeds and list the new events, whose ids continue the store's without gaps."""
     appended = _store_with_feeds(ShopData(spark, data_dir)).appended(EVENT)
-    return appended.select("event_id", "load_seq", "user_id", "event_type", "product_id", "event_time")
+    return appended.select(
+        "event_id", "load_seq", "user_id", "event_type", "product_id", "event_time"
+    )
 
 
 def store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the store's content by the feeds and count each table's rows before and after."""
+    """Replace the store's content by the feeds and count each table's rows before and after.
+
+    ``distinct_keys`` counts products in their own table and users in the other two.
+    """
     shop = ShopData(spark, data_dir)
     store = Store.copy_of(shop, scratch_folder(spark, "store"))
     before = store.tables()
     store.reload(Delivery.of(shop))
     after = store.tables()
-
-    def figures(entity, key: str) -> DataFrame:
-        stages = {
-            "rows_before": before[entity.table.name].select(),
-            "rows_after": after[entity.table.name].select(key),
-            "rows_rejected": store.journal.read(entity.quarantine).select(),
-        }
-        rows = reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            (frame.withColumn(stage, F.lit(True)) for stage, frame in stages.items()),
+    counts = {
+        entity.name: replacement_counts(
+            before[entity.table.name], after[entity.table.name], store.rejected(entity), key
         )
-        counts = (F.count(stage).alias(stage) for stage in stages)
-        return rows.agg(*counts, F.count_distinct(key).alias("distinct_keys"))
-
-    return _stacked(
-        {
-            "users": figures(USER, "user_id"),
-            "products": figures(PRODUCT, "product_id"),
-            "events": figures(EVENT, "user_id"),
-        }
-    )
+        for entity, key in ((USER, "user_id"), (PRODUCT, "product_id"), (EVENT, "user_id"))
+    }
+    return _stacked(counts)
 
 
 def store_awaiting_events(shop: ShopData) -> str:
@@ -95,7 +89,8 @@ def event_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run ends halfway, with a batch written but not recorded; a second run finishes.
     """
     shop = ShopData(spark, data_dir)
-    folder, feed = store_awaiting_events(shop), shop.incoming_events
+    folder = store_awaiting_events(shop)
+    feed = shop.incoming_events
 
     interrupted = Store(spark, folder)
     batches = event_load.pending_batches(interrupted, feed)
@@ -120,7 +115,8 @@ def layout_week_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_type_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events by type and product, and summarise each type and category from that copy."""
-    shop, journal = ShopData(spark, data_dir), Journal(spark, scratch_folder(spark, "layouts"))
+    shop = ShopData(spark, data_dir)
+    journal = Journal(spark, scratch_folder(spark, "layouts"))
     with journal.step("arrange by type and product") as step:
         layouts.write_type_product(step, shop.events, shop.products)
     return Layouts(journal).type_summary()
@@ -131,7 +127,8 @@ def layout_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The base takes every complete incoming event as it is: unchecked, and without an id yet.
     """
-    shop, journal = ShopData(spark, data_dir), Journal(spark, scratch_folder(spark, "layouts"))
+    shop = ShopData(spark, data_dir)
+    journal = Journal(spark, scratch_folder(spark, "layouts"))
     incoming = drop_redeliveries(complete_rows(shop.incoming_events))
     unnumbered = incoming.withColumn("event_id", F.lit(None).cast("bigint")).select(*EVENTS.columns)
     for events in (shop.events, unnumbered):
@@ -143,7 +140,7 @@ def layout_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh in two sittings, pausing after the load, and list the figures it publishes."""
+    """Run the refresh in two sittings, pausing after the load, and list what it publishes."""
     output = scratch_folder(spark, "refresh")
     refresh(spark, data_dir, output, until="load")
     refresh(spark, data_dir, output)

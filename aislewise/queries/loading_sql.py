@@ -13,7 +13,7 @@ def complete(feed: str) -> str:
 
 
 def _first_per_key(feed: str, key: str) -> str:
-    return f"SELECT * FROM {complete(feed)} QUALIFY load_seq = min(load_seq) OVER (PARTITION BY {key})"
+    return f"FROM {complete(feed)} QUALIFY load_seq = min(load_seq) OVER (PARTITION BY {key})"
 
 
 APPENDED = f"""
@@ -94,7 +94,9 @@ JOIN (
 LAYOUT_WEEK_USER = f"""
 SELECT week, count(*) AS events, count(DISTINCT user_id) AS active_users,
        min(event_time) AS first_time, max(event_time) AS last_time, max(own) AS busiest_user_events
-FROM (SELECT *, {WEEK} AS week, count(*) OVER (PARTITION BY {WEEK}, user_id) AS own FROM shop_events)
+FROM (
+    SELECT *, {WEEK} AS week, count(*) OVER (PARTITION BY {WEEK}, user_id) AS own FROM shop_events
+)
 GROUP BY week
 """
 
@@ -109,7 +111,8 @@ SELECT unnest(['week_user', 'type_product']) AS layout, * FROM (
     SELECT {WEEK} AS week, count(*) AS events, count(DISTINCT user_id) AS active_users,
            count(*) FILTER (event_type = 'purchased') AS purchases
     FROM (
-        SELECT {ACTION} FROM shop_events UNION ALL SELECT {ACTION} FROM {complete("incoming_events")}
+        SELECT {ACTION} FROM shop_events
+        UNION ALL SELECT {ACTION} FROM {complete("incoming_events")}
     )
     GROUP BY ALL
 )

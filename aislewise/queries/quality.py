@@ -10,7 +10,8 @@ from aislewise.sources.tables import ShopData
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each required column of the three feeds."""
-    shop, feeds = ShopData(spark, data_dir), (INCOMING_USERS, INCOMING_PRODUCTS, INCOMING_EVENTS)
+    shop = ShopData(spark, data_dir)
+    feeds = (INCOMING_USERS, INCOMING_PRODUCTS, INCOMING_EVENTS)
     return audits.null_counts({feed.name: shop.read(feed) for feed in feeds})
 
 

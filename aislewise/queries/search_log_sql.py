@@ -19,7 +19,9 @@ _TEXT_FIELDS_FIT = " AND ".join(
     for field in ("user_id", "search_query", "category")
 )
 
-SEARCH_LOG_INGEST = rf"""
+_ISO_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
+
+SEARCH_LOG_INGEST = f"""
 WITH sources AS (
     SELECT doc_seq, CASE WHEN json_valid(body) THEN body::JSON -> '$._source' END AS source
     FROM incoming_searches
@@ -35,13 +37,14 @@ judged AS (
         WHEN json_type(source) IS DISTINCT FROM 'OBJECT' OR NOT ({_TEXT_FIELDS_FIT})
              OR click_type NOT IN ('NULL', 'VARCHAR', 'ARRAY')
              OR NOT list_has_all(['NULL', 'VARCHAR'], entry_types) THEN 'malformed'
-        WHEN NOT regexp_full_match(stamp, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
+        WHEN NOT regexp_full_match(stamp, '{_ISO_TIME}')
              OR stamp LIKE '0000%'
              OR (stamp IS NOT NULL AND try_cast(stamp AS TIMESTAMP) IS NULL) THEN 'bad_time'
         ELSE 'indexed' END AS status
     FROM fields
 )
-SELECT doc_seq, status, source ->> '$.user_id' AS user_id, source ->> '$.search_query' AS search_query,
+SELECT doc_seq, status, source ->> '$.user_id' AS user_id,
+       source ->> '$.search_query' AS search_query,
        CASE click_type
            WHEN 'VARCHAR' THEN [source ->> '$.clicked_product_ids']
            WHEN 'ARRAY' THEN source ->> '$.clicked_product_ids[*]' END AS clicked_product_ids,
@@ -102,7 +105,8 @@ WITH marked AS (
     FROM user_searches WHERE user_id IS NOT NULL AND search_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY search_time) AS burst_number
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY search_time) AS burst_number
     FROM marked
 )
 SELECT user_id, burst_number, min(search_time) AS start_time, max(search_time) AS end_time,

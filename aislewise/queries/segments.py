@@ -38,7 +38,9 @@ def segment_names(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return segments.with_names(profiles).drop("size", "share_pct", "avg_clicks")
 
 
-def segment_top_categories(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def segment_top_categories(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The three commonest main categories of each segment."""
     return segments.top_categories(_users(spark, data_dir, as_of))
 
@@ -78,7 +80,8 @@ def segment_silhouette(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def segment_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each segment bought during the same 30 days."""
-    shop, users = ShopData(spark, data_dir), _users(spark, data_dir, as_of)
+    shop = ShopData(spark, data_dir)
+    users = _users(spark, data_dir, as_of)
     return segments.spending(users, shop.events, shop.products, TimeWindow(as_of))
 
 

@@ -74,7 +74,8 @@ sides AS (
     SELECT user_id, min(distance) FILTER (is_own) AS a, min(distance) FILTER (NOT is_own) AS b
     FROM distances GROUP BY 1
 )
-SELECT cluster, count(*) AS size, avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette
+SELECT cluster, count(*) AS size,
+       avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette
 FROM points LEFT JOIN sides USING (user_id) GROUP BY 1
 """
 

@@ -27,29 +27,34 @@ def stream_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw documents into a search log; documents and clicks per status and day."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "search-log")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "search-log")
     return replay(shop, lambda: SearchIngestStream(SearchLog(spark, folder)))
 
 
 def stream_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact weekly active users, kept current from a stream of events."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "weekly-users")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "weekly-users")
     return replay(shop, lambda: WeeklyUsersStream(Journal(spark, folder)))
 
 
 def stream_revenue_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue per category, kept current from a stream of events."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "revenue")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "revenue")
     return replay(shop, lambda: RevenueStream(Journal(spark, folder), shop.products))
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-week retention table, kept current from a stream of events."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "retention")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "retention")
     return replay(shop, lambda: RetentionStream(Journal(spark, folder), shop.users))
 
 
 def stream_user_search_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's search totals and main category, kept current from a stream of searches."""
-    shop, folder = ShopData(spark, data_dir), scratch_folder(spark, "search-profiles")
+    shop = ShopData(spark, data_dir)
+    folder = scratch_folder(spark, "search-profiles")
     return replay(shop, lambda: SearchProfileStream(Journal(spark, folder)))

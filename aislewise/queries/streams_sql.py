@@ -12,7 +12,8 @@ FROM checked_events GROUP BY ALL
 """
 
 DOCUMENTS_PER_DAY = f"""
-SELECT status, search_time::DATE AS search_day, count(*) AS documents, sum({CLICKS})::BIGINT AS clicks
+SELECT status, search_time::DATE AS search_day, count(*) AS documents,
+       sum({CLICKS})::BIGINT AS clicks
 FROM ({SEARCH_LOG_INGEST}) GROUP BY 1, 2
 """
 

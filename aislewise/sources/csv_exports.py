@@ -77,7 +77,8 @@ def _nested(table: Table) -> dict[str, str]:
 
 
 def _write(step: Step, table: Table, frame: DataFrame, rows_per_file: int) -> None:
-    cells = frame.select(*table.columns).withColumns({name: F.to_json(name) for name in _nested(table)})
+    as_json = {name: F.to_json(name) for name in _nested(table)}
+    cells = frame.select(*table.columns).withColumns(as_json)
     step.clear(table.name)
     writer = cells.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file)
     writer.csv(step.new_path(table.name))
@@ -86,6 +87,6 @@ def _write(step: Step, table: Table, frame: DataFrame, rows_per_file: int) -> No
 def _read(journal: Journal, table: Table) -> DataFrame:
     nested = _nested(table)
     as_text = Table(table.name, {**table.columns, **dict.fromkeys(nested, "string")})
-    reader = journal.spark.read.schema(as_text.ddl)
-    cells = reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(journal.paths(table.name))
+    reader = journal.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    cells = reader.schema(as_text.ddl).csv(journal.paths(table.name))
     return cells.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})

@@ -8,7 +8,7 @@ _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def append_documents(searches: DataFrame, folder: str) -> None:
-    """Add one document per search in new files. Documents have no ids, so a rerun adds them again."""
+    """Add one document per search, in new files. They have no ids, so a rerun adds them again."""
     searches.select(*SEARCHES.columns).write.mode("append").options(**_FORMAT).json(folder)
 
 

@@ -9,6 +9,7 @@ class Folder:
     """A folder addressed through Hadoop's file system API. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())

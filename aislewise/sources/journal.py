@@ -1,9 +1,9 @@
 """The commit record that makes a job's writes all-or-nothing and safe to repeat.
 
-A job writes plain Parquet to fresh folders and then files one small JSON record that names them.
-Readers follow the records, so a job that dies halfway leaves nothing visible, and a restarted job
-can ask which steps are done. Replacing a table points it at a new folder; no file is ever removed.
-One job at a time may write to an output folder.
+A job writes plain Parquet to fresh folders and then files one small JSON record that says which
+folders now make up each table. Readers follow the latest record, so a job that dies halfway leaves
+nothing visible, and a restarted job can see what is done. Replacing a table points it at a new
+folder; no file is ever removed. One job at a time may write to an output folder.
 """
 
 import json
@@ -16,69 +16,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from aislewise.session import side_by_side
 from aislewise.sources.files import Folder
-from aislewise.sources.schemas import SchemaMismatch, Table
 from aislewise.sources.memory import small_table
+from aislewise.sources.schemas import SchemaMismatch, Table
 
 _RECORDS = "_journal"
 
 
-def _schema_key(table: Table) -> str:
-    return f"schema of {table.name}"
-
-
-class Journal:
-    """The tables in an output folder, as of the steps that were committed when it was opened."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Folder(spark, root)
-        self.steps: list[str] = []
-        self._notes: dict[str, Any] = {}
-        self._folders: dict[str, list[str]] = {}
-        for name in self.root.names(_RECORDS):
-            self._apply(json.loads(self.root.read(f"{_RECORDS}/{name}")))
+class Tables:
+    """One state of an output folder: each table's data folders, and the jobs' small JSON notes."""
 
-    def _apply(self, record: Mapping[str, Any]) -> None:
-        self.steps.append(record["step"])
-        self._notes.update(record["notes"])
-        for name in record["cleared"]:
-            self._folders[name] = []
-        for name, folder in record["added"]:
-            self._folders.setdefault(name, []).append(folder)
-
-    def file(self, record: Mapping[str, Any]) -> None:
-        """Commit a step's record. Fails if another writer has committed in the meantime."""
-        self.root.make(_RECORDS)
-        self.root.create(f"{_RECORDS}/{len(self.steps):010d}.json", json.dumps(record).encode())
-        self._apply(record)
-
-    def step(self, name: str) -> "Step":
-        return Step(self, name)
-
-    def finished(self, step: str) -> bool:
-        return step in self.steps
-
-    def noted(self, key: str, default: Any = None) -> Any:
-        """The latest value that a step noted under ``key``."""
-        return self._notes.get(key, default)
+    def __init__(self, root: Folder, folders: Mapping[str, list[str]], notes: Mapping[str, Any]):
+        self.spark = root.spark
+        self.root = root
+        self.folders = {name: list(parts) for name, parts in folders.items()}
+        self.notes = dict(notes)
 
     def has(self, table: Table) -> bool:
         """Whether a table has been created or written, even if it is empty now."""
-        return table.name in self._folders or _schema_key(table) in self._notes
+        return table.name in self.folders
 
     def paths(self, name: str) -> list[str]:
-        """The folders that make up a table now, for reading it with any other tool."""
-        return [f"{self.root.path}/{folder}" for folder in self._folders.get(name, [])]
-
-    def contents(self) -> dict[str, list[str]]:
-        """The ``paths`` of every table. Any other data folder is superseded or was abandoned."""
-        return {name: self.paths(name) for name in self._folders}
+        """The folders that make up a table, for reading it with any other tool."""
+        return [f"{self.root.path}/{folder}" for folder in self.folders.get(name, [])]
 
     def read(self, table: Table) -> DataFrame:
-        """A table's committed rows. A table that was never written is empty."""
-        return self.read_paths(table, self.paths(table.name))
+        """A table's rows. A table that was never written is empty."""
+        return self._read(table, self.paths(table.name))
 
-    def read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+    def _read(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], table.ddl)
         reader = self.spark.read.schema(table.ddl)
@@ -86,27 +51,54 @@ class Journal:
             reader = reader.option("basePath", f"{self.root.path}/{table.name}")
         return reader.parquet(*paths).select(*table.columns)
 
+
+class Journal(Tables):
+    """An output folder as of its latest commit; ``commits`` counts them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        root = Folder(spark, folder)
+        records = root.names(_RECORDS)
+        latest = json.loads(root.read(f"{_RECORDS}/{records[-1]}")) if records else {}
+        super().__init__(root, latest.get("folders", {}), latest.get("notes", {}))
+        self.commits = latest.get("commit", 0)
+
+    def step(self, name: str) -> "Step":
+        return Step(self, name)
+
     def create_if_absent(self, *tables: Table) -> None:
-        """Record the schemas of new tables, and refuse tables that exist with another schema."""
-        declared = {_schema_key(table): table.ddl for table in tables}
-        for key, ddl in declared.items():
-            if self.noted(key, ddl) != ddl:
-                raise SchemaMismatch(f"the {key} is ({self.noted(key)}), not ({ddl})")
-        if not declared.keys() <= self._notes.keys():
-            with self.step("create tables") as step:
-                for key, ddl in declared.items():
-                    step.note(key, ddl)
+        """Record new tables with their schemas, and refuse any that exists with another schema."""
+        step = self.step("create tables")
+        for table in tables:
+            step.folders.setdefault(table.name, [])
+            recorded = step.notes.setdefault(f"schema of {table.name}", table.ddl)
+            if recorded != table.ddl:
+                raise SchemaMismatch(f"{table.name} has ({recorded}), not ({table.ddl})")
+        if step.notes != self.notes:
+            step.commit()
+
+    def unused_paths(self) -> list[str]:
+        """The data folders that no table uses, which may be deleted while no job is running."""
+        used = {"/".join(part.split("/")[:2]) for parts in self.folders.values() for part in parts}
+        written = (
+            f"{name}/{part}"
+            for name in self.root.names()
+            for part in self.root.names(name)
+            if part.startswith("step=")
+        )
+        return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
+
 
+class Step(Tables):
+    """Changes that become visible together on ``commit``, or on leaving a ``with`` block cleanly.
 
-class Step:
-    """Writes that become visible together on ``commit``, or on leaving a ``with`` block cleanly."""
+    Until then only the step's own ``read`` and ``notes`` show them.
+    """
 
     def __init__(self, journal: Journal, name: str):
+        super().__init__(journal.root, journal.folders, journal.notes)
         self.journal = journal
         self.name = name
-        self._notes: dict[str, Any] = {}
-        self._cleared: list[str] = []
-        self._added: list[tuple[str, str]] = []
+        self.number = journal.commits + 1
 
     def __enter__(self) -> "Step":
         return self
@@ -116,52 +108,50 @@ class Step:
             self.commit()
 
     def commit(self) -> None:
-        changes = {"cleared": self._cleared, "added": self._added, "notes": self._notes}
-        self.journal.file({"step": self.name, **changes})
-
-    def note(self, key: str, value: Any) -> None:
-        """Keep a small JSON value with the step's record."""
-        self._notes[key] = value
-
-    def noted(self, key: str, default: Any = None) -> Any:
-        return self._notes.get(key, self.journal.noted(key, default))
-
-    def read(self, table: Table) -> DataFrame:
-        """A table as it will be if the step commits now."""
-        kept = [] if table.name in self._cleared else self.journal.paths(table.name)
-        return self.journal.read_paths(table, kept + self._own_paths(table))
+        """File the record. Fails if another step has committed since this one began."""
+        state = {"commit": self.number, "folders": self.folders, "notes": self.notes}
+        record = json.dumps({"step": self.name, **state}, indent=1)
+        self.root.make(_RECORDS)
+        self.root.create(f"{_RECORDS}/{self.number:010d}.json", record.encode())
+        self.journal.commits, self.journal.folders, self.journal.notes = state.values()
 
-    def written(self, table: Table) -> DataFrame:
-        """The rows that this step has added to a table."""
-        return self.journal.read_paths(table, self._own_paths(table))
+    def drop(self, *names: str) -> None:
+        """Forget tables and their rows. Unknown tables are no error."""
+        for name in names:
+            self.folders.pop(name, None)
 
     def clear(self, *names: str) -> None:
-        """Drop all that earlier steps put into the tables. Unknown tables are no error."""
-        self._cleared.extend(names)
+        """Make tables empty."""
+        self.folders.update({name: [] for name in names})
 
     def new_path(self, name: str) -> str:
-        """Reserve a fresh folder for a table; the caller writes it, in any format."""
-        folder = self._unused_folder(name)
-        self._added.append((name, folder))
-        return self._path(folder)
+        """Add a fresh folder to a table; the caller writes it, in any format."""
+        self.folders.setdefault(name, []).append(self._unused_folder(name))
+        return self.paths(name)[-1]
 
     def append(self, table: Table, frame: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read from the written files."""
         path = self.new_path(table.name)
         table.require(frame).write.partitionBy(*table.partition_by).parquet(path)
-        return self.journal.read_paths(table, [path])
+        return self._read(table, [path])
 
     def replace(self, table: Table, frame: DataFrame) -> DataFrame:
-        """Make ``frame``, which may read the committed table itself, the table's whole content."""
+        """Make ``frame``, which may read the table itself, the table's whole content."""
         self.clear(table.name)
         return self.append(table, frame)
 
     def route(self, source: str, frame: DataFrame, destination: Column) -> None:
         """In one pass, add each row of a source to the table that ``destination`` names for it."""
         folder = self._unused_folder(source)
-        frame.withColumn("to", destination).write.partitionBy("to").parquet(self._path(folder))
-        for part in self.journal.root.names(folder):
-            self._added.append((part.removeprefix("to="), f"{folder}/{part}"))
+        addressed = frame.withColumn("to", destination)
+        addressed.write.partitionBy("to").parquet(f"{self.root.path}/{folder}")
+        for part in self.root.names(folder):
+            self.folders.setdefault(part.removeprefix("to="), []).append(f"{folder}/{part}")
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this step has added to a table."""
+        earlier = set(self.journal.paths(table.name))
+        return self._read(table, [path for path in self.paths(table.name) if path not in earlier])
 
     def publish(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent report tables, writing them side by side."""
@@ -169,13 +159,7 @@ class Step:
             partial(self.replace, Table(name, dict(frame.dtypes)), frame)
             for name, frame in reports.items()
         )
-        return dict(zip(reports, side_by_side(self.journal.spark, *writes)))
+        return dict(zip(reports, side_by_side(self.spark, *writes)))
 
     def _unused_folder(self, name: str) -> str:
-        return f"{name}/step={len(self.journal.steps):06d}-{uuid.uuid4().hex[:12]}"
-
-    def _own_paths(self, table: Table) -> list[str]:
-        return [self._path(folder) for name, folder in self._added if name == table.name]
-
-    def _path(self, folder: str) -> str:
-        return f"{self.journal.root.path}/{folder}"
+        return f"{name}/step={self.number:06d}-{uuid.uuid4().hex[:12]}"

@@ -14,9 +14,9 @@ from aislewise.functions.draws import below, choice, uniform, weighted_choice
 from aislewise.functions.events import CARTED, PURCHASED, VIEWED
 from aislewise.functions.text import words
 from aislewise.operators.ranking import with_running_total
+from aislewise.sources.memory import small_table
 from aislewise.sources.schemas import EVENTS, SEARCHES
 from aislewise.sources.scratch import checkpointed
-from aislewise.sources.memory import small_table
 
 HISTORY_DAYS = 365
 
@@ -134,20 +134,23 @@ def generate_searches(
 
     Times are spread evenly over the window. The clicked ids are arbitrary, not of real products.
     """
-    burst, search = ("user_id", "burst"), ("user_id", "burst", "search")
-    topic, phrase = uniform(seed, "topic", *burst), uniform(seed, "phrase", *search)
+    burst = ("user_id", "burst")
+    search = ("user_id", "burst", "search")
+    topic = uniform(seed, "topic", *burst)
+    phrase = uniform(seed, "phrase", *search)
     phrases = F.array(*(choice(phrase, options) for options in SEARCH_PHRASES.values()))
-    clicks = F.array(
-        *(F.format_string("P%08x", below(uniform(seed, f"click {i}", *search), 16**8)) for i in range(3))
-    )
+    ids = (below(uniform(seed, f"click {i}", *search), 16**8) for i in range(3))
+    results = F.array(*(F.format_string("P%08x", number) for number in ids))
+    clicks = below(uniform(seed, "clicks", *search), 4)
+    last_search = below(uniform(seed, "size", *burst), 3)
     time = _time_between(uniform(seed, "time", *search), wall_clock(window.start), window.end)
     return (
         users.select("user_id", F.explode(F.lit(list(range(bursts)))).alias("burst"))
-        .withColumn("search", F.explode(F.sequence(F.lit(0), below(uniform(seed, "size", *burst), 3))))
+        .withColumn("search", F.explode(F.sequence(F.lit(0), last_search)))
         .withColumns(
             {
                 "search_query": phrases[below(topic, len(SEARCH_PHRASES))],
-                "clicked_product_ids": F.slice(clicks, 1, below(uniform(seed, "clicks", *search), 4)),
+                "clicked_product_ids": F.slice(results, 1, clicks),
                 "search_time": time,
                 "category": choice(topic, list(SEARCH_PHRASES)),
             }
@@ -161,7 +164,8 @@ def generate_token_vectors(spark: SparkSession, dimensions: int = 384, seed: int
     texts = ((category, " ".join(phrases)) for category, phrases in SEARCH_PHRASES.items())
 
     def element(place: Column) -> Column:
-        theme, own = uniform(seed, "theme", "category", place), uniform(seed, "word", "token", place)
+        theme = uniform(seed, "theme", "category", place)
+        own = uniform(seed, "word", "token", place)
         return (2 * theme + own - 1.5).cast("float")
 
     places = F.sequence(F.lit(1), F.lit(dimensions))

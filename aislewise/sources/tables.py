@@ -63,8 +63,10 @@ class ShopData:
     @property
     def searches(self) -> DataFrame:
         """The search log; that of a compaction's output also has its partition column."""
-        by_day = self._journal.has(schemas.SEARCHES_BY_DAY) and not self._journal.has(schemas.SEARCHES)
-        return self.read(schemas.SEARCHES_BY_DAY if by_day else schemas.SEARCHES)
+        compacted = self._journal.has(schemas.SEARCHES_BY_DAY)
+        if compacted and not self._journal.has(schemas.SEARCHES):
+            return self.read(schemas.SEARCHES_BY_DAY)
+        return self.read(schemas.SEARCHES)
 
     @property
     def token_vectors(self) -> DataFrame:

@@ -14,7 +14,7 @@ from aislewise.sources.scratch import checkpointed
 class StreamJob(ABC):
     """Keeps tables in an output folder current from a stream.
 
-    Each micro-batch is one journal step named after its id. If Spark replays a batch after a
+    Each micro-batch is one journal step that records its id. If Spark replays a batch after a
     failure, the journal shows whether it was committed already, so nothing is applied twice.
     No job uses a watermark: a row counts however late it comes.
     """
@@ -60,10 +60,11 @@ class StreamJob(ABC):
         if self.stateful:
             # Spark advances the state only by computing the batch in full, even a replayed one.
             batch = checkpointed(batch)
-        name = f"{self.name} batch {batch_id}"
-        if not self.journal.finished(name):
-            with self.journal.step(name) as step:
+        progress = f"last batch of {self.name}"
+        if batch_id > self.journal.notes.get(progress, -1):
+            with self.journal.step(f"{self.name} batch {batch_id}") as step:
                 self.apply(step, batch)
+                step.notes[progress] = batch_id
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

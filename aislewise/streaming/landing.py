@@ -16,8 +16,8 @@ def read_landing(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below a folder, with a declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(table.ddl).parquet(folder)
 
 
 def replay(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import day_of
 from aislewise.functions.text import click_count
 from aislewise.plans.search_log import SearchLog, write_documents
-from aislewise.plans.store import EVENT, Delivery, Store
+from aislewise.plans.store import EVENT, Delivery, Store, write_delivery
 from aislewise.sources.journal import Step
 from aislewise.sources.schemas import INCOMING_EVENTS, INCOMING_SEARCHES
 from aislewise.streaming.job import StreamJob
@@ -27,7 +27,7 @@ class EventLoadStream(StreamJob):
         self._store = store
 
     def apply(self, step: Step, batch: DataFrame) -> None:
-        self._store.write_delivery(step, Delivery(events=batch))
+        write_delivery(step, Delivery(events=batch))
 
     def read(self) -> DataFrame:
         """The events and their distinct users per delivery day and outcome."""

@@ -16,7 +16,12 @@ from aislewise.streaming.job import StreamJob, first_sightings
 
 WEEKLY_REVENUE = Table(
     "weekly_category_revenue",
-    {"week": "timestamp_ntz", "category": "string", "purchases": "bigint", "total_revenue": "double"},
+    {
+        "week": "timestamp_ntz",
+        "category": "string",
+        "purchases": "bigint",
+        "total_revenue": "double",
+    },
 )
 
 _PROFILE = {
@@ -112,8 +117,8 @@ class SearchProfileStream(StreamJob):
         return user_totals(stream, main_category(), F.max("search_time").alias("last_search_time"))
 
     def apply(self, step: Step, batch: DataFrame) -> None:
-        changed = batch.withColumn("version", F.lit(len(self.journal.steps)))
-        if len(self.journal.paths(PROFILES.name)) < self._compact_every:
+        changed = batch.withColumn("version", F.lit(step.number))
+        if len(step.paths(PROFILES.name)) < self._compact_every:
             step.append(PROFILES, changed)
         else:
             step.replace(PROFILES, _latest_versions(step.read(PROFILES).unionByName(changed)))

@@ -43,8 +43,11 @@ def z_scores(values: np.ndarray, basis: np.ndarray | None = None) -> np.ndarray:
 
 def segment_points(users: pd.DataFrame, fitted_on: pd.DataFrame | None = None) -> np.ndarray:
     fitted_on = users if fitted_on is None else fitted_on
-    raw = (np.hstack([some[list(BEHAVIOUR)], components(some, fitted_on)]) for some in (users, fitted_on))
-    return z_scores(*raw)
+
+    def raw(some: pd.DataFrame) -> np.ndarray:
+        return np.hstack([some[list(BEHAVIOUR)], components(some, fitted_on)])
+
+    return z_scores(raw(users), raw(fitted_on))
 
 
 def rule_segments(users: pd.DataFrame) -> pd.Series:
@@ -84,7 +87,8 @@ def best_inertia(points: np.ndarray, clusters: int) -> float:
         while len(centers) < clusters:
             gaps = distances(points, centers).min(axis=1)
             centers = np.vstack([centers, points[random.choice(len(points), p=gaps / gaps.sum())]])
-        labels, before = distances(points, centers).argmin(axis=1), None
+        labels = distances(points, centers).argmin(axis=1)
+        before = None
         while not np.array_equal(labels, before):
             centers = cluster_means(points, labels)
             labels, before = distances(points, centers).argmin(axis=1), labels

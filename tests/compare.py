@@ -45,7 +45,8 @@ def _sort_key(row: tuple) -> str:
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Check that two results, or lists of tuples, hold the same rows up to rounding error."""
-    actual, expected = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
+    actual = actual if isinstance(actual, list) else rows(actual)
+    expected = expected if isinstance(expected, list) else rows(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):

@@ -71,7 +71,7 @@ def token_vectors(seed: int = 0) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """Tables full of ties, boundary times, nulls, copies, odd text and keys with a third of the rows."""
+    """Tables full of ties, boundary times, nulls, copies, odd text and hot keys."""
     draw = random.Random(seed)
 
     def pick(values: Sequence):
@@ -85,20 +85,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return at(pick(anchors)) + timedelta(hours=hours) + draw.choice([0, 0, 1, -1]) * TICK
 
     def feed(rows: Sequence[tuple]) -> list[tuple]:
+        places = [2**55 + 3 * i if i % 2 else i - 7 for i in range(len(rows))]
         numbered = [
-            (2**55 + 3 * i if i % 2 else i - 7, date(2025, 7, draw.randint(1, 3)), *sometimes_null(row))
-            for i, row in enumerate(rows)
+            (place, date(2025, 7, draw.randint(1, 3)), *sometimes_null(row))
+            for place, row in zip(places, rows)
         ]
         return numbered + [pick(numbered) for _ in rows]
 
     users = ["guest", "", "U1", *(f"u{i}" for i in range(30))]
     products = [f"p{i}" for i in range(24)]
-    new_users, new_products = ["n1", "n2", "n3", "u1 "], ["q1", "q2", "P1"]
+    new_users = ["n1", "n2", "n3", "u1 "]
+    new_products = ["q1", "q2", "P1"]
     categories = ["Toys", "toys", "Toys ", "", "unknown", "Bébé/Kids", "\uffff", "😀"]
     types = ["viewed", *["purchased", "add-to-cart"] * 3, "Purchased", "purchased ", "", "a/b=c"]
     # New York's clocks skip from 02:00 to 03:00 on 2025-03-09.
-    event_days = ["2025-06-02", "2025-03-09", "2025-04-20", "2025-06-03", "2024-12-30", "2025-07-01"]
-    search_days = ["2025-06-02", "2025-06-01", "2025-07-01", "2025-05-02", "2025-05-25", "2025-06-24"]
+    event_days = "2025-06-02 2025-03-09 2025-04-20 2025-06-03 2024-12-30 2025-07-01".split()
+    search_days = "2025-06-02 2025-06-01 2025-07-01 2025-05-02 2025-05-25 2025-06-24".split()
 
     def user(user_id: str) -> tuple:
         signup = time_near(["2025-03-02", *event_days, "1970-01-01"])
@@ -137,7 +139,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             [product(pick(new_products + products[:8])) for _ in range(30)]
             + [(products[-3], "Odd", math.nan)]
         ),
-        "incoming_events": feed([action(users + new_users, products + new_products) for _ in range(600)]),
+        "incoming_events": feed(
+            [action(users + new_users, products + new_products) for _ in range(600)]
+        ),
         "incoming_searches": [
             (7 * i, date(2025, 7, 1), document(row)) for i, row in enumerate(searches[-200:])
         ],

@@ -26,7 +26,9 @@ def test_the_list_describes_each_query(capsys):
 
 
 def test_a_generated_shop_can_be_analysed(run, tmp_path):
-    shop, out, as_of = tmp_path / "shop", tmp_path / "out", "--as-of=2031-02-03"
+    shop = tmp_path / "shop"
+    out = tmp_path / "out"
+    as_of = "--as-of=2031-02-03"
     run("generate", "--output", shop, "--users=150", "--products=20", "--churn", as_of)
     assert rows(run("sql", "SELECT count(*) AS n FROM shop_users", "--data", shop)) == [(150,)]
     assert run("query", "user_search_totals", "--data", shop, as_of).count() == 150

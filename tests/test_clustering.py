@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from aislewise.operators import kmeans
+from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.embedding import word_encoder
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.pairs import PAIRS
@@ -32,7 +33,7 @@ def point_table(spark, points: np.ndarray):
     return small_table(spark, enumerate(points.tolist()), "id bigint, point array<double>")
 
 
-def labels_of(table, fit: kmeans.Clustering) -> list[int]:
+def labels_of(table, fit: Clustering) -> list[int]:
     return [label for _, label in sorted(rows(table.select("id", fit.cluster("point"))))]
 
 
@@ -45,7 +46,8 @@ def long_tailed_points() -> np.ndarray:
 def test_a_small_coreset_finds_outliers_and_gives_one_answer_on_any_partitioning(
     spark, long_tailed_points
 ):
-    table, goals = point_table(spark, long_tailed_points), [kmeans.Goal("point", 3, 6)]
+    table = point_table(spark, long_tailed_points)
+    goals = [Goal("point", 3, 6)]
     [fit], [again] = (
         kmeans.fit(table.repartition(parts), goals, ["id"], sample_size=400) for parts in (1, 5)
     )
@@ -55,14 +57,15 @@ def test_a_small_coreset_finds_outliers_and_gives_one_answer_on_any_partitioning
 
 def test_a_rare_point_outside_the_coreset_still_gets_a_cluster(spark):
     points = np.array([[-1.0], [1.0]] * 2000 + [[0.01]])
-    goals = [kmeans.Goal("point", 1, 5)]
+    goals = [Goal("point", 1, 5)]
     [fit] = kmeans.fit(point_table(spark, points), goals, ["id"], sample_size=20)
     assert fit.sizes.tolist() == [2000, 1, 2000]
 
 
 def test_segments_are_good_clusters(spark, filled_shop):
     users = brute_force.user_features(filled_shop)
-    points, result = brute_force.segment_points(users), by_user(clustering.kmeans_segments(spark, filled_shop))
+    points = brute_force.segment_points(users)
+    result = by_user(clustering.kmeans_segments(spark, filled_shop))
     labels = result["cluster"].to_numpy()
     assert result[["search_count", "click_count"]].equals(users[["search_count", "click_count"]])
     assert_good_clustering(points, labels, 5)
@@ -89,8 +92,10 @@ def test_each_user_gets_the_profile_of_their_segment(spark, filled_shop):
 
 
 def test_the_segmentation_job_publishes_exports_model_and_charts(spark, awkward_shop, tmp_path):
-    shop, output = ShopData(spark, awkward_shop), str(tmp_path)
-    encoder, users = word_encoder(shop.token_vectors), len(brute_force.user_features(awkward_shop))
+    shop = ShopData(spark, awkward_shop)
+    output = str(tmp_path)
+    encoder = word_encoder(shop.token_vectors)
+    users = len(brute_force.user_features(awkward_shop))
     segmentation.segment_users(shop.searches, encoder, output, AS_OF, components=2, clusters=3)
 
     journal = Journal(spark, output)
@@ -112,7 +117,7 @@ def test_the_segmentation_job_publishes_exports_model_and_charts(spark, awkward_
     assert_matches_sql(exported, awkward_shop, features_sql.EXPORT_FEATURES_CSV)
 
     projection = segmentation.load_model(spark, output).space.projection
-    assert 0 < journal.noted("variance kept") == projection.variance_ratios.sum() < 1
+    assert 0 < journal.notes["variance kept"] == projection.variance_ratios.sum() < 1
 
 
 def test_the_sweep_reports_settled_clusters_for_each_count(spark, filled_shop):
@@ -145,7 +150,8 @@ def test_a_saved_model_labels_later_users_without_refitting(spark, filled_shop):
 
 def test_warm_start_equals_plain_lloyd_iterations(spark, filled_shop):
     values = brute_force.user_features(filled_shop)[list(BEHAVIOUR)].to_numpy(dtype=float)
-    centers, labels = np.array(BEHAVIOUR_ARCHETYPES), None
+    centers = np.array(BEHAVIOUR_ARCHETYPES)
+    labels = None
     for _ in range(20):
         scaled = (brute_force.z_scores(some, values) for some in (values, centers))
         before, labels = labels, distances(*scaled).argmin(axis=1)
@@ -162,7 +168,8 @@ def test_pair_clusters_are_good_and_the_report_describes_them(spark, filled_shop
     expected = []
     for pair, columns in PAIRS.items():
         members = by_user(assigned[assigned["pair"] == pair])
-        raw, labels = users[list(columns)].to_numpy(dtype=float), members["cluster"].to_numpy()
+        raw = users[list(columns)].to_numpy(dtype=float)
+        labels = members["cluster"].to_numpy()
         points = brute_force.z_scores(raw)
         assert_allclose(members[["x", "y"]], raw)
         assert_good_clustering(points, labels, 3)
@@ -221,7 +228,8 @@ def test_a_single_user_is_segment_0_and_too_few_for_pairs_or_scoring(spark, tmp_
     assert rows(clustering.user_segmentation(spark, shop)) == [
         ("a", 2, 1, "Toys", 0, "Tech-Focused Users", 1, 2.0, 1.0, 0.5, ["Toys"], [0.0])
     ]
-    assert rows(clustering.kmeans_warm_start(spark, shop))[:2] == [(0, 1, 2, 1, 0.5), (1, 0, 5, 3, 0.6)]
+    moved, unmoved, *_ = rows(clustering.kmeans_warm_start(spark, shop))
+    assert (moved, unmoved) == ((0, 1, 2, 1, 0.5), (1, 0, 5, 3, 0.6))
     for query in (clustering.pairwise_kmeans, clustering.segment_count_sweep):
         assert query(spark, shop).isEmpty()
     assert clustering.segment_model_scoring(spark, shop).isEmpty()

@@ -37,17 +37,23 @@ def test_a_query_is_the_mean_of_its_known_words(spark, limit):
     assert_same_rows(word_encoder(words, limit).encode(queries), expected)
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, awkward_shop, no_broadcast):
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(
+    spark, awkward_shop, no_broadcast
+):
     shop = ShopData(spark, awkward_shop)
-    searches, encoder = last_30_days(shop, AS_OF), word_encoder(shop.token_vectors, broadcast_bytes=0)
-    assert_matches_sql(encoder.encode(query_texts(searches)), awkward_shop, features_sql.EMBED_QUERIES)
+    searches = last_30_days(shop, AS_OF)
+    encoder = word_encoder(shop.token_vectors, broadcast_bytes=0)
+    vectors = encoder.encode(query_texts(searches))
+    assert_matches_sql(vectors, awkward_shop, features_sql.EMBED_QUERIES)
     assert_matches_sql(user_features(searches, encoder), awkward_shop, features_sql.USER_FEATURES)
 
 
 def test_combining_rows_in_blocks_equals_summing_them_one_by_one():
     random = np.random.default_rng(0)
-    table, lengths = random.normal(size=(20, 4)), np.array([0, 3000, *random.integers(0, 4, 2000)])
-    picks, weights = random.integers(0, 20, lengths.sum()), random.random(lengths.sum())
+    table = random.normal(size=(20, 4))
+    lengths = np.array([0, 3000, *random.integers(0, 4, 2000)])
+    picks = random.integers(0, 20, lengths.sum())
+    weights = random.random(lengths.sum())
     parts = np.split(table[picks] * weights[:, None], lengths.cumsum()[:-1])
     assert_allclose(combine_rows(table, picks, weights, lengths), [p.sum(axis=0) for p in parts])
 
@@ -61,7 +67,8 @@ def test_partial_sums_cover_all_tasks(spark, direct_cells):
 
 def test_components_equal_those_of_a_singular_value_decomposition(spark, filled_shop):
     users = brute_force.user_features(filled_shop)
-    projected = features.pca_project(spark, filled_shop).toPandas().set_index("user_id").sort_index()
+    projected = features.pca_project(spark, filled_shop).toPandas()
+    projected = projected.set_index("user_id").sort_index()
     assert list(projected.index) == list(users.index)
     assert_allclose(projected, brute_force.components(users), atol=1e-8)
 
@@ -89,7 +96,8 @@ def test_users_with_one_vector_have_no_variance_and_no_more_components_than_user
 
 def test_segment_names_points_and_categories_follow_from_the_users(spark, filled_shop):
     users = brute_force.user_features(filled_shop)
-    clusters, components = brute_force.rule_segments(users), brute_force.components(users)
+    clusters = brute_force.rule_segments(users)
+    components = brute_force.components(users)
     names, kept = [], {}
     for cluster, members in users.groupby(clusters):
         figures = cluster, members["search_count"].mean(), members["search_click_ratio"].mean()
@@ -127,7 +135,9 @@ def test_naming_rules_apply_in_order_and_compare_strictly(spark):
         (5, 0.5, 5.0, [0.0, 0.0, 1.0], "Semantic Group 5"),
         (6, 0.5, 5.0, [], "Balanced Users"),
     ]
-    columns = "cluster int, avg_click_ratio double, avg_searches double, semantic_profile array<double>"
+    columns = (
+        "cluster int, avg_click_ratio double, avg_searches double, semantic_profile array<double>"
+    )
     profiles = small_table(spark, [case[:4] for case in cases], columns)
     assert_same_rows(with_names(profiles).drop("fallback_name"), cases)
 
@@ -135,7 +145,8 @@ def test_naming_rules_apply_in_order_and_compare_strictly(spark):
 def test_box_plot_interpolates_and_sets_an_outlier_aside(spark):
     values = [(0, 1.0), (0, 2.0), (0, 3.0), (0, 10.0), (1, 7.0)]
     boxes = box_plot(small_table(spark, values, "cluster int, ratio double"), "ratio")
-    assert_same_rows(boxes, [(0, 4, 1.75, 2.5, 4.75, 1.0, 3.0, 1), (1, 1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)])
+    expected = [(0, 4, 1.75, 2.5, 4.75, 1.0, 3.0, 1), (1, 1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)]
+    assert_same_rows(boxes, expected)
 
 
 @pytest.mark.parametrize(
@@ -148,4 +159,5 @@ def test_box_plot_interpolates_and_sets_an_outlier_aside(spark):
     ids=["one cluster", "lone user", "no distances"],
 )
 def test_silhouette_is_zero_where_it_is_undefined(spark, points, expected):
-    assert_same_rows(silhouette(small_table(spark, points, "cluster int, x double"), ["x"]), expected)
+    users = small_table(spark, points, "cluster int, x double")
+    assert_same_rows(silhouette(users, ["x"]), expected)

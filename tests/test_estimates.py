@@ -49,7 +49,8 @@ def test_the_error_bound_holds_when_the_sketches_are_full(spark):
         F.lit("viewed").alias("event_type"),
         F.expr("TIMESTAMP_NTZ '2025-01-06' + id % 20 * INTERVAL 7 DAYS").alias("event_time"),
     )
-    assert [row[1:] for row in rows(estimate_weekly_users(events))] == [(100_000, about(100_000), 0)] * 20
+    weekly = [row[1:] for row in rows(estimate_weekly_users(events))]
+    assert weekly == [(100_000, about(100_000), 0)] * 20
 
 
 def test_reach_from_stored_sketches(spark, any_shop):

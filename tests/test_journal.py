@@ -24,7 +24,8 @@ def test_a_step_that_fails_leaves_nothing_visible(spark, tmp_path):
         assert step.read(NUMBERS).count() == 4
         raise ZeroDivisionError
     assert numbers(spark, tmp_path) == [0, 1]
-    assert Journal(spark, str(tmp_path)).steps == ["first"]
+    assert Journal(spark, str(tmp_path)).commits == 1
+    assert [Path(path).name[:11] for path in journal.unused_paths()] == ["step=000002"]
 
 
 def test_a_table_can_be_replaced_from_itself_and_earlier_readers_keep_their_view(spark, tmp_path):
@@ -49,7 +50,7 @@ def test_schemas_are_enforced_on_creating_and_on_writing(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for _ in range(2):
         journal.create_if_absent(NUMBERS)
-    assert journal.steps == ["create tables"] and journal.has(NUMBERS)
+    assert journal.commits == 1 and journal.has(NUMBERS)
     with pytest.raises(SchemaMismatch):
         journal.create_if_absent(Table("numbers", {"id": "string"}))
     with pytest.raises(SchemaMismatch):

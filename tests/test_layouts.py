@@ -17,7 +17,8 @@ from tests.compare import assert_same_rows, files_read
 
 @pytest.fixture(scope="module")
 def journal(spark, awkward_shop, tmp_path_factory) -> Journal:
-    shop, journal = ShopData(spark, awkward_shop), Journal(spark, str(tmp_path_factory.mktemp("out")))
+    shop = ShopData(spark, awkward_shop)
+    journal = Journal(spark, str(tmp_path_factory.mktemp("out")))
     for _ in range(2):
         with journal.step("rebuild") as step:
             rebuild_layouts(step, shop.events, shop.products)
@@ -25,7 +26,8 @@ def journal(spark, awkward_shop, tmp_path_factory) -> Journal:
 
 
 def test_after_two_rebuilds_each_copy_holds_every_row_once(spark, awkward_shop, journal):
-    shop, layouts = ShopData(spark, awkward_shop), Layouts(journal)
+    shop = ShopData(spark, awkward_shop)
+    layouts = Layouts(journal)
     assert_same_rows(layouts.by_week().drop("week"), shop.events)
     assert_same_rows(layouts.by_type(), shop.events)
     assert_same_rows(layouts.products, shop.products)
@@ -63,7 +65,8 @@ def test_a_hot_key_spans_neighbouring_files_that_are_in_key_order(
 
 
 def test_dropping_touches_only_the_copies_and_may_be_repeated(spark, awkward_shop, tmp_path):
-    events, journal = ShopData(spark, awkward_shop).events, Journal(spark, str(tmp_path))
+    events = ShopData(spark, awkward_shop).events
+    journal = Journal(spark, str(tmp_path))
     with journal.step("fill") as step:
         rebuild_layouts(step, step.append(EVENTS, events))
     for _ in range(2):

@@ -35,7 +35,7 @@ def skewed_facts(spark) -> DataFrame:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_returns_the_rows_of_a_plain_join(spark, no_broadcast, skewed_facts, how):
     table = spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    salted = lookup(skewed_facts, table, "key", how)
+    salted = lookup(skewed_facts, table, ["key"], how)
     assert "_salt" in plan(salted)
     assert_same_rows(salted, skewed_facts.join(table, "key", how))
 
@@ -45,7 +45,7 @@ def test_a_salted_lookup_spreads_hot_keys_evenly(spark, no_broadcast, configure,
     configure("spark.sql.shuffle.partitions", 32)
     table = spark.range(900).select(F.col("id").alias("key"), F.col("id").alias("value"))
     assert largest_task_share(skewed_facts.join(table, "key", "left")) > 0.33
-    assert largest_task_share(lookup(skewed_facts, table, "key", "left")) < 0.1
+    assert largest_task_share(lookup(skewed_facts, table, ["key"], "left")) < 0.1
 
 
 def test_broadcasting_depends_on_size(spark):
@@ -56,7 +56,8 @@ def test_broadcasting_depends_on_size(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_running_totals_are_exact_for_keys_that_doubles_cannot_tell_apart(spark, partitions):
     keys = [-(2**63), *range(-20, 20), *range(2**62, 2**62 + 300), 2**63 - 1]
-    table = small_table(spark, ((key, key % 3, key % 5) for key in keys), "key long, g long, n long")
+    values = ((key, key % 3, key % 5) for key in keys)
+    table = small_table(spark, values, "key long, g long, n long")
     totals = with_running_total(table.repartition(partitions), "total", F.col("n"), ["key"], ["g"])
     expected = []
     for group in range(3):

@@ -107,10 +107,11 @@ def test_each_body_gets_its_status_and_only_indexed_ones_have_values(spark):
 
 
 def test_ingest_appends_counts_and_keeps_failed_bodies(spark, tmp_path):
+    delivery = documents(spark, [source(""), source(""), "{"])
     for _ in range(2):
-        counts = SearchLog(spark, str(tmp_path)).ingest(documents(spark, [source(""), source(""), "{"]))
+        counts = SearchLog(spark, str(tmp_path)).ingest(delivery)
     log = SearchLog(spark, str(tmp_path))
-    assert counts == log.journal.noted("documents") == {"indexed": 2, "failed": 1}
+    assert counts == log.journal.notes["documents"] == {"indexed": 2, "failed": 1}
     assert ShopData(spark, str(tmp_path)).searches.count() == log.searches.count() == 4
     assert rows(log.failed.select("body", "status")) == [("{", "malformed")] * 2
 
@@ -141,8 +142,9 @@ def test_csv_reads_back_unchanged_except_for_empty_text(spark, written):
 def test_an_export_replaces_the_earlier_one_and_has_a_header(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for user in ("earlier", "later"):
+        searched = frame(spark, SEARCHES, [(user, None, None, None, None)])
         with journal.step("export") as step:
-            csv_exports.export_searches(step, flatten(frame(spark, SEARCHES, [(user, *[None] * 4)])))
+            csv_exports.export_searches(step, flatten(searched))
     assert rows(csv_exports.read_exported_searches(journal).select("user_id")) == [("later",)]
     [file] = Path(*journal.paths("searches_csv")).glob("*.csv")
     assert file.read_text().startswith('"user_id","search_query",')

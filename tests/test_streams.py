@@ -46,13 +46,16 @@ def test_crashes_just_before_and_just_after_a_commit_change_nothing(
     spark, awkward_shop, tmp_path, monkeypatch, configure, name
 ):
     configure("spark.sql.shuffle.partitions", 2)
-    (open_job, statement), shop = JOBS[name], ShopData(spark, awkward_shop)
+    open_job, statement = JOBS[name]
+    shop = ShopData(spark, awkward_shop)
     folder = store_awaiting_events(shop) if name == "event load" else str(tmp_path / "out")
-    source, landing = open_job(shop, folder).source, str(tmp_path / "landing")
+    source = open_job(shop, folder).source
+    landing = str(tmp_path / "landing")
     shop.read(source).repartition(3).write.parquet(landing)
     stream = read_landing(spark, landing, source, files_per_batch=1)
 
-    commit, crashes = Step.commit, ["before", "after"]
+    commit = Step.commit
+    crashes = ["before", "after"]
 
     def crashing_commit(step: Step) -> None:
         crash = crashes.pop(0) if crashes and step.name.endswith("batch 1") else None
@@ -76,4 +79,4 @@ def test_profiles_survive_compaction_and_restarts(spark, awkward_shop, tmp_path)
     profiles = replay(ShopData(spark, awkward_shop), open_job, runs=(3, 1))
     assert_matches_sql(profiles, awkward_shop, streams_sql.USER_SEARCH_PROFILES)
     journal = open_job().journal
-    assert len(journal.steps) == 4 and len(journal.paths(reports.PROFILES.name)) == 2
+    assert journal.commits == 4 and len(journal.paths(reports.PROFILES.name)) == 2

@@ -28,7 +28,8 @@ def shares(values) -> dict:
 
 
 def test_users_and_products(users, products):
-    accounts, catalogue = users.toPandas(), products.toPandas()
+    accounts = users.toPandas()
+    catalogue = products.toPandas()
     assert accounts["user_id"].is_unique and catalogue["product_id"].is_unique
     assert accounts["user_id"].str.fullmatch(r"\w{8}(-\w{4}){3}-\w{12}").all()
     ages = (AS_OF - accounts["signup_date"]).dt.days
@@ -78,15 +79,21 @@ def test_searches(users):
 def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark, awkward_shop, generate):
     shop = ShopData(spark, awkward_shop)
     events = generate(shop.users, shop.products, AS_OF)
-    assert_same_rows(generate(shop.users.repartition(5), shop.products.repartition(3), AS_OF), events)
+    repartitioned = generate(shop.users.repartition(5), shop.products.repartition(3), AS_OF)
+    assert_same_rows(repartitioned, events)
     assert not generate(shop.users, shop.products, AS_OF, seed=1).exceptAll(events).isEmpty()
 
 
 @pytest.mark.parametrize(
     "query",
-    [load_testing.generate_events, load_testing.generate_churn_events, load_testing.generate_searches],
+    [
+        load_testing.generate_events,
+        load_testing.generate_churn_events,
+        load_testing.generate_searches,
+    ],
 )
 def test_traffic_belongs_to_the_real_accounts(spark, any_shop, query):
-    traffic, accounts = query(spark, any_shop), ShopData(spark, any_shop).users
+    traffic = query(spark, any_shop)
+    accounts = ShopData(spark, any_shop).users
     assert traffic.isEmpty() == accounts.isEmpty()
     assert traffic.join(accounts, "user_id", "left_anti").isEmpty()
