@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise import queries
 from aislewise.functions.calendar import TimeWindow
 from aislewise.operators.audits import column_profile
-from aislewise.operators.embedding import QueryEncoder, word_encoder
+from aislewise.operators.embedding import QueryEncoder
 from aislewise.operators.transformer import TransformerEncoder
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import event_load, segmentation
 from aislewise.plans.cohort_report import publish_cohort_report
 from aislewise.plans.extract import extract_snapshot

@@ -1,169 +1,91 @@
-"""Vectors for search queries and for the users who typed them."""
+"""Vectors for search queries and for the users who typed them, with any kind of encoder."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.planning import computed_once
-from aislewise.functions.text import words
-from aislewise.functions.vectors import combine_rows, from_matrix, to_matrix
+from aislewise.functions.vectors import from_matrix, to_matrix
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.searches import query_texts
 from aislewise.session import shuffle_partitions
-from aislewise.sources.scratch import checkpointed
 
-# The largest word table, in bytes, that is sent to every executor.
-BROADCAST_BYTES = 64 << 20
 
-# The length of a vector when the word table has no row to tell it.
-DEFAULT_DIMENSIONS = 384
-
-
-def _weighted_mean(vector: str, weight: str) -> Column:
-    """An element-wise mean that is pre-aggregated on the map side."""
-    return vector_to_array(Summarizer.mean(array_to_vector(vector), F.col(weight).cast("double")))
+@dataclass(frozen=True)
+class VectorFormat:
+    """How a column holds vectors: their length, and how a task turns a batch into a matrix.
 
+    Written out in full, the users' vectors are ten times the size of the log that they come from.
+    An encoder may therefore keep them packed, so that they only ever exist inside a task.
+    """
 
-def attach_embeddings(searches: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each user's distinct queries, with their number of ``searches`` and the query's vector.
+    dimensions: int
+    unpack: Callable[[pa.Array], np.ndarray] = to_matrix
 
-    Repeats are merged before the join, so a vector is copied once per user and not once per search.
-    """
-    uses = (
-        searches.dropna(subset=["user_id", "search_query"])
-        .groupBy("user_id", "search_query")
-        .agg(F.count("*").alias("searches"))
-    )
-    attached = lookup(uses, vectors, ["search_query"], probe=searches, has_vectors=True)
-    return attached.select("user_id", "search_query", "searches", "embedding")
+    def expand(self, frame: DataFrame, column: str) -> DataFrame:
+        """Turn a column in this format into plain arrays of doubles."""
+        unpack = self.unpack
+        if unpack is to_matrix:
+            return frame
 
+        @F.arrow_udf("array<double>")
+        def expand_vectors(packed: pa.Array) -> pa.Array:
+            return from_matrix(unpack(packed))
 
-def spread_texts(queries: DataFrame) -> DataFrame:
-    """Fix the number of tasks. Texts are small but costly, so Spark would merge them into few."""
-    return queries.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("search_query"))
+        return frame.withColumn(column, expand_vectors(column))
 
 
 class QueryEncoder(ABC):
-    """Maps a text to a vector of ``dimensions`` elements that depends on that text alone."""
+    """Maps a text to a vector that depends on that text alone."""
 
-    dimensions: int
+    format: VectorFormat
 
     @abstractmethod
+    def pack(self, queries: DataFrame) -> DataFrame:
+        """Add ``embedding``, in ``format``, to rows with distinct non-null ``search_query``."""
+
     def encode(self, queries: DataFrame) -> DataFrame:
-        """Add ``embedding`` to rows with distinct, non-null values of ``search_query``."""
+        """Like ``pack``, with ``embedding`` as a plain array."""
+        return self.format.expand(self.pack(queries), "embedding")
 
-    def with_mean_vectors(self, users: DataFrame, searches: DataFrame) -> DataFrame:
-        """Add ``query_embedding``, the mean vector of a user's queries, repeats included.
+    def pack_user_means(self, users: DataFrame, searches: DataFrame) -> DataFrame:
+        """Add ``query_embedding``, in ``format``: the mean over a user's queries, repeats included.
 
         ``users`` has a ``user_id`` and a positive ``search_count`` taken from the same searches.
         """
-        vectors = checkpointed(self.encode(query_texts(searches)))
         means = (
-            attach_embeddings(searches, vectors)
+            attach_embeddings(searches, self.encode(query_texts(searches)))
             .groupBy("user_id")
-            .agg(_weighted_mean("embedding", "searches").alias("query_embedding"))
+            .agg(weighted_mean("embedding", "searches").alias("query_embedding"))
         )
         return users.join(never_broadcast(means), "user_id")
 
 
-def word_encoder(token_vectors: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> QueryEncoder:
-    """An encoder that averages the vectors of a text's known words; none known gives zeros.
+def attach_embeddings(searches: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each user's distinct queries, with their number of ``searches`` and the query's vector.
 
-    Its ``encode`` also adds ``known_words``. The table of ``token`` and ``embedding`` is measured
-    first: a small one is broadcast and a large one is joined.
+    Repeats are merged before the join, so a vector is copied once per user and not once per search.
     """
-    dimensions, size = token_vectors.agg(
-        F.max(F.size("embedding")), F.sum(8 * F.size("embedding") + F.octet_length("token"))
-    ).first()
-    if size is not None and size <= broadcast_bytes:
-        return _BroadcastWordEncoder(token_vectors)
-    return _JoinedWordEncoder(token_vectors, dimensions or DEFAULT_DIMENSIONS)
-
-
-class _JoinedWordEncoder(QueryEncoder):
-    def __init__(self, token_vectors: DataFrame, dimensions: int):
-        self._token_vectors = token_vectors
-        self.dimensions = dimensions
-
-    def encode(self, queries: DataFrame) -> DataFrame:
-        tokens = queries.select("search_query", F.explode(words("search_query")).alias("token"))
-        occurrences = tokens.groupBy("search_query", "token").count()
-        means = (
-            lookup(occurrences, self._token_vectors, ["token"], probe=tokens, has_vectors=True)
-            .groupBy("search_query")
-            .agg(
-                F.sum("count").cast("int").alias("known_words"),
-                _weighted_mean("embedding", "count").alias("embedding"),
-            )
-        )
-        return queries.join(never_broadcast(means), "search_query", "left").select(
-            *queries.columns,
-            F.coalesce("known_words", F.lit(0)).alias("known_words"),
-            F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.dimensions)).alias("embedding"),
-        )
-
-
-class _BroadcastWordEncoder(QueryEncoder):
-    def __init__(self, token_vectors: DataFrame):
-        fetched = token_vectors.select("token", "embedding").toArrow()
-        self._tokens = fetched["token"].combine_chunks()
-        table = to_matrix(fetched["embedding"].combine_chunks())
-        self._model = token_vectors.sparkSession.sparkContext.broadcast((self._tokens, table))
-        self.dimensions = table.shape[1]
-
-    def _known_words(self) -> Column:
-        """The words of ``search_query`` that have a vector, found by a hash set in the JVM."""
-        # One SQL list is far quicker to build than a literal per word. Hex needs no escaping.
-        listed = ", ".join(f"X'{token.encode().hex()}'" for token in self._tokens.to_pylist())
-        return F.expr(f"filter(_words, word -> CAST(word AS BINARY) IN ({listed}))")
-
-    def _with_known_words(self, frame: DataFrame) -> DataFrame:
-        split = frame.withColumn("_words", words("search_query"))
-        return split.withColumn("_words", computed_once(self._known_words()))
-
-    def _vector(self, tokens: Column, weights: Column, divisor: Column) -> Column:
-        """The weighted sum of the tokens' vectors, over ``divisor``."""
-        model = self._model
-
-        @F.arrow_udf("array<double>")
-        def combine_words(tokens: pa.Array, weights: pa.Array, divisors: pa.Array) -> pa.Array:
-            vocabulary, table = model.value
-            picks = pc.index_in(tokens.flatten(), vocabulary).to_numpy()
-            lengths = tokens.value_lengths().fill_null(0).to_numpy()
-            sums = combine_rows(table, picks, weights.flatten().to_numpy(), lengths)
-            return from_matrix(sums / np.maximum(divisors.to_numpy(), 1)[:, None])
+    uses = (
+        searches.dropna(subset=["user_id", "search_query"])
+        .groupBy("user_id", "search_query")
+        .agg(F.count("*").alias("searches"))
+    )
+    attached = lookup(uses, vectors, ["search_query"], probe=searches, has_vectors=True)
+    return attached.select("user_id", "search_query", "searches", "embedding")
 
-        return combine_words(tokens, weights, divisor)
 
-    def encode(self, queries: DataFrame) -> DataFrame:
-        known = F.size("_words")
-        mean = self._vector(F.sort_array("_words"), F.array_repeat(F.lit(1.0), known), known)
-        return self._with_known_words(spread_texts(queries)).select(
-            *queries.columns, known.alias("known_words"), mean.alias("embedding")
-        )
+def weighted_mean(vector: str, weight: str) -> Column:
+    """The element-wise mean of an array column, pre-aggregated on the map side."""
+    return vector_to_array(Summarizer.mean(array_to_vector(vector), F.col(weight).cast("double")))
 
-    def with_mean_vectors(self, users: DataFrame, searches: DataFrame) -> DataFrame:
-        """Add ``query_embedding`` without moving any vector through a shuffle.
 
-        A mean of word means is a weighted sum of word vectors. So only one weight per user and
-        word is aggregated, and the vectors are combined once per user at the very end. A user's
-        list of weights cannot be longer than the vocabulary, whose size has been checked.
-        """
-        weights = (
-            self._with_known_words(searches.dropna(subset=["user_id", "search_query"]))
-            .select("user_id", F.size("_words").alias("known"), F.explode("_words").alias("token"))
-            .groupBy("user_id", "token")
-            .agg(F.sum(1 / F.col("known")).alias("weight"))
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("_mix"))
-        )
-        mean = self._vector(F.col("_mix.token"), F.col("_mix.weight"), F.col("search_count"))
-        return users.join(weights, "user_id", "left").select(
-            *users.columns, mean.alias("query_embedding")
-        )
+def spread_texts(queries: DataFrame) -> DataFrame:
+    """Fix the number of tasks. Texts are small but costly, so Spark would merge them into few."""
+    return queries.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("search_query"))

@@ -16,38 +16,33 @@ def user_totals(searches: DataFrame, *more: Column) -> DataFrame:
     Only rows with a query are searches, but the clicks of all rows count. The ratio can exceed 1,
     and is null for a user without a query. Works on streams as well.
     """
-    searched = F.count("search_query")
-    clicked = F.sum(click_count())
-    return (
-        searches.dropna(subset="user_id")
-        .groupBy("user_id")
-        .agg(
-            searched.alias("search_count"),
-            clicked.alias("click_count"),
-            F.try_divide(clicked, searched).alias("search_click_ratio"),
-            *more,
-        )
-    )
+    totals = _behaviour(F.count("search_query"), F.sum(click_count()))
+    return searches.dropna(subset="user_id").groupBy("user_id").agg(*totals, *more)
 
 
 def main_category() -> Column:
     """The aggregate for a user's most searched category; the smallest wins a tie."""
-    return F.coalesce(F.mode("category", deterministic=True), F.lit(NO_CATEGORY)).alias(
-        "main_category"
-    )
+    commonest = F.mode("category", deterministic=True)
+    return F.coalesce(commonest, F.lit(NO_CATEGORY)).alias("main_category")
 
 
-def category_counts(searches: DataFrame) -> DataFrame:
-    """Each user's searches per category, in category order, and their main category."""
+def category_profiles(searches: DataFrame) -> DataFrame:
+    """``user_totals`` with ``category_counts``, in category order, and the main category."""
+    searched, clicked = F.sum("queries"), F.sum("clicks")
     named = F.col("category").isNotNull()
     entries = F.collect_list(F.when(named, F.struct("category", "searches")))
     best = F.min(F.when(named, F.struct((-F.col("searches")).alias("rank"), "category")))
     return (
         searches.dropna(subset="user_id")
         .groupBy("user_id", "category")
-        .agg(F.count("*").alias("searches"))
+        .agg(
+            F.count("*").alias("searches"),
+            F.count("search_query").alias("queries"),
+            F.sum(click_count()).alias("clicks"),
+        )
         .groupBy("user_id")
         .agg(
+            *_behaviour(searched, clicked),
             F.sort_array(entries).alias("category_counts"),
             F.coalesce(best["category"], F.lit(NO_CATEGORY)).alias("main_category"),
         )
@@ -59,12 +54,25 @@ def user_behaviour(searches: DataFrame) -> DataFrame:
     return user_totals(searches, main_category()).where(F.col("search_count") > 0)
 
 
-def user_features(searches: DataFrame, encoder: QueryEncoder) -> DataFrame:
-    """``user_behaviour`` and ``query_embedding``, the mean vector of the user's queries."""
-    return encoder.with_mean_vectors(user_behaviour(searches), searches)
+def packed_features(
+    searches: DataFrame, encoder: QueryEncoder, category_counts: bool = False
+) -> DataFrame:
+    """``user_behaviour`` and the user's mean ``query_embedding``, in the encoder's format."""
+    if category_counts:
+        users = category_profiles(searches).where(F.col("search_count") > 0)
+    else:
+        users = user_behaviour(searches)
+    return encoder.pack_user_means(users, searches)
+
+
+def user_features(
+    searches: DataFrame, encoder: QueryEncoder, category_counts: bool = False
+) -> DataFrame:
+    """``packed_features`` with ``query_embedding`` as a plain array."""
+    packed = packed_features(searches, encoder, category_counts)
+    return encoder.format.expand(packed, "query_embedding")
 
 
-def detailed_user_features(searches: DataFrame, encoder: QueryEncoder) -> DataFrame:
-    """``user_features`` with the ``category_counts`` behind each main category."""
-    totals = user_totals(searches).where(F.col("search_count") > 0)
-    return encoder.with_mean_vectors(totals.join(category_counts(searches), "user_id"), searches)
+def _behaviour(searched: Column, clicked: Column) -> list[Column]:
+    figures = searched, clicked, F.try_divide(clicked, searched)
+    return [figure.alias(name) for figure, name in zip(figures, BEHAVIOUR)]

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import from_matrix, to_matrix
+from aislewise.functions.vectors import from_matrix
+from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.partials import BatchSummer
 from aislewise.sources.memory import small_table
 
@@ -39,13 +40,14 @@ class Projection:
 
     @classmethod
     def fit(
-        cls, frame: DataFrame, column: str, dimensions: int, components: int = COMPONENTS
+        cls, frame: DataFrame, column: str, held: VectorFormat, components: int = COMPONENTS
     ) -> "Projection":
         """Find ``min(components, rows, dimensions)`` axes. ``frame`` should be stored."""
+        dimensions, unpack = held.dimensions, held.unpack
         upper = np.triu_indices(dimensions)
 
         def moments(batch: pa.RecordBatch) -> np.ndarray:
-            vectors = to_matrix(batch[column])
+            vectors = unpack(batch[column])
             products = (vectors.T @ vectors)[np.triu_indices(dimensions)]
             return np.concatenate([[len(vectors)], vectors.sum(axis=0), products])
 
@@ -66,13 +68,13 @@ class Projection:
     def names(self) -> list[str]:
         return component_names(len(self.axes))
 
-    def apply(self, frame: DataFrame, column: str) -> DataFrame:
+    def apply(self, frame: DataFrame, column: str, held: VectorFormat) -> DataFrame:
         """Replace a vector column by one column per component."""
-        mean, axes = self.mean, self.axes
+        mean, axes, unpack = self.mean, self.axes, held.unpack
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix((to_matrix(vectors) - mean) @ axes.T)
+            return from_matrix((unpack(vectors) - mean) @ axes.T)
 
         components = {name: F.col(column)[index] for index, name in enumerate(self.names)}
         return frame.withColumn(column, project(column)).withColumns(components).drop(column)

@@ -1,14 +1,14 @@
 """Reports on the search log. The log has no key, so repeated rows count unless stated otherwise."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.calendar import TimeWindow, day_of, wall_clock
+from aislewise.functions.calendar import TimeWindow, wall_clock, whole_periods
 from aislewise.functions.text import click_count, normalized_query
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources.schemas import SEARCHES
@@ -37,24 +37,26 @@ def flatten(searches: DataFrame) -> DataFrame:
     return searches.select("user_id", "search_query", "category", clicks, "search_time")
 
 
-def newest(searches: DataFrame, limit: int = 10_000) -> DataFrame:
-    """The latest searches, flattened. Ties go by the other columns, so the choice is repeatable.
+def newest(searches: DataFrame, window: TimeWindow, limit: int = 10_000) -> DataFrame:
+    """A window's latest searches, flattened. Ties go by the other columns, so reruns agree.
 
-    A plain sort and limit would send every task's best ``limit`` rows to one place. Counting rows
-    per minute first finds the oldest minute that is needed, and tasks send only rows from then on.
+    A plain sort and limit would send every task's best ``limit`` rows to one place. So rows are
+    first counted in bands of age, each a fifth wider than the last, of which a month has about 120.
+    That shows how far back the result reaches, and older rows are not sorted at all.
     """
-    minute = F.unix_date(day_of("search_time")).cast("bigint") * 1440
-    minute += F.hour("search_time") * 60 + F.minute("search_time")
-    newer = Window.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
-    first_minute = (
-        searches.groupBy(minute.alias("minute"))
-        .count()
-        .withColumn("newer_rows", F.coalesce(F.sum("count").over(newer), F.lit(0)))
-        .where(F.col("newer_rows") < limit)
-        .agg(F.min("minute"))
-    )
+    searches = recent(searches, window)
+    tick = timedelta(milliseconds=1)
+    age = whole_periods("search_time", wall_clock(window.end), tick) + 1
+    bands = searches.groupBy(F.floor(F.log(1.2, age))).agg(F.count("*"), F.max(age))
+
+    found = 0
+    for _, rows, oldest in sorted(bands.collect()):
+        found += rows
+        if found >= limit:
+            searches = between(searches, (window.end - oldest * tick, window.end))
+            break
     order = [F.desc("search_time"), "user_id", "search_query", "category", "clicked_products"]
-    return flatten(searches.where(minute >= first_minute.scalar())).orderBy(*order).limit(limit)
+    return flatten(searches).orderBy(*order).limit(limit)
 
 
 def query_texts(searches: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The fitted segmentation: principal components, z-scores and k-means centres."""
+"""The fitted segmentation: principal components, z-scores and k-means centres.
+
+Its input is a table of ``packed_features``, with the format in which their vectors are ``held``.
+"""
 
 import json
 from collections.abc import Sequence
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import kmeans
 from aislewise.operators.clusters import Clustering, Goal
+from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.pca import COMPONENTS, Projection
 from aislewise.operators.scaling import Scaler
@@ -33,17 +37,17 @@ class FeatureSpace:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, dimensions: int, components: int = COMPONENTS
+        cls, features: DataFrame, held: VectorFormat, components: int = COMPONENTS
     ) -> tuple["FeatureSpace", DataFrame]:
         """Learn the space from stored user features; return it and those users placed in it."""
-        projection = Projection.fit(features, "query_embedding", dimensions, components)
-        projected = checkpointed(projection.apply(features, "query_embedding"))
+        projection = Projection.fit(features, "query_embedding", held, components)
+        projected = checkpointed(projection.apply(features, "query_embedding", held))
         scaler = Scaler.fit(projected, [*BEHAVIOUR, *projection.names])
         return cls(projection, scaler), projected.withColumn("point", scaler.point())
 
-    def place(self, features: DataFrame) -> DataFrame:
+    def place(self, features: DataFrame, held: VectorFormat) -> DataFrame:
         """Replace ``query_embedding`` by its unscaled components, and add ``point``."""
-        projected = self.projection.apply(features, "query_embedding")
+        projected = self.projection.apply(features, "query_embedding", held)
         return projected.withColumn("point", self.scaler.point())
 
     def goal(self, clusters: int) -> Goal:
@@ -61,7 +65,7 @@ class SegmentModel:
     def fit(
         cls,
         features: DataFrame,
-        dimensions: int,
+        held: VectorFormat,
         components: int = COMPONENTS,
         clusters: int = SEGMENTS,
     ) -> tuple["SegmentModel", DataFrame]:
@@ -70,7 +74,7 @@ class SegmentModel:
         Returns the model and its users with their components, ``cluster`` and ``distance_sq``, the
         squared distance from their cluster's mean.
         """
-        space, users = FeatureSpace.fit(features, dimensions, components)
+        space, users = FeatureSpace.fit(features, held, components)
         [clustering] = kmeans.fit(users, [space.goal(clusters)], key=["user_id"])
         members = (
             users.withColumn("cluster", clustering.cluster("point"))
@@ -79,10 +83,10 @@ class SegmentModel:
         )
         return cls(space, clustering), members
 
-    def score(self, features: DataFrame) -> DataFrame:
+    def score(self, features: DataFrame, held: VectorFormat) -> DataFrame:
         """Give other users the ``cluster`` with the nearest mean. An empty model scores nobody."""
         by_mean = replace(self.clustering, centers=self.clustering.means)
-        scored = self.space.place(features).withColumn("cluster", by_mean.cluster("point"))
+        scored = self.space.place(features, held).withColumn("cluster", by_mean.cluster("point"))
         return scored.drop("point").where(F.lit(len(by_mean.centers) > 0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -102,13 +106,13 @@ class SegmentModel:
 
 
 def sweep_segment_counts(
-    features: DataFrame, dimensions: int, counts: Sequence[int] = range(2, 9)
+    features: DataFrame, held: VectorFormat, counts: Sequence[int] = range(2, 9)
 ) -> DataFrame:
     """Fit several numbers of segments in shared passes: each cluster's centre, size and inertia.
 
     A number that exceeds the distinct points is left out.
     """
-    space, users = FeatureSpace.fit(features, dimensions)
+    space, users = FeatureSpace.fit(features, held)
     fits = kmeans.fit(users, [space.goal(k) for k in counts], key=["user_id"])
     rows = (
         (k, cluster, center.tolist(), round(size), inertia, space.scaler.rows)

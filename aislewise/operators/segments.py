@@ -147,7 +147,7 @@ def box_plot(users: DataFrame, feature: str = "search_click_ratio") -> DataFrame
 
     Spark's exact ``percentile`` holds a group's values in one buffer. Here equal values are merged
     and ranked by a distributed running total, and a quartile is read off the ranks by an ordinary
-    aggregate, interpolating linearly between neighbours.
+    aggregate, interpolating linearly between neighbours. Only one row per cluster is broadcast.
     """
     values = checkpointed(
         users.groupBy("cluster", F.col(feature).cast("double").alias("value")).count()
@@ -164,14 +164,14 @@ def box_plot(users: DataFrame, feature: str = "search_click_ratio") -> DataFrame
         return below + (above - below) * (position - F.floor(position))
 
     boxes = (
-        ranked.join(sizes, "cluster")
+        ranked.join(F.broadcast(sizes), "cluster")
         .groupBy("cluster", "size")
         .agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
     )
     reach = 1.5 * (F.col("q3") - F.col("q1")) + 1e-9
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        values.join(boxes, "cluster")
+        values.join(F.broadcast(boxes), "cluster")
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

@@ -12,17 +12,22 @@ from aislewise.sources.scratch import checkpointed
 def query_topics(searches: DataFrame, encoder: QueryEncoder, topics: int = 12) -> DataFrame:
     """Each distinct query with its ``searches`` and its k-means ``topic``.
 
-    Every query weighs the same, however often it was typed. A query in which a word encoder knows
-    no word has no meaningful vector and gets a null topic.
+    Every query weighs the same, however often it was typed. Spellings that share a vector are
+    fitted as one weighted point. A query in which a word encoder knows no word has no meaningful
+    vector and gets a null topic.
     """
     queries = (
         searches.dropna(subset="search_query")
         .groupBy("search_query")
         .agg(F.count("*").alias("searches"))
     )
-    encoded = checkpointed(encoder.encode(queries))
-    understood = F.col("known_words") > 0 if "known_words" in encoded.columns else F.lit(True)
-    goal = Goal("embedding", encoder.dimensions, topics)
-    [clustering] = kmeans.fit(encoded.where(understood), [goal], key=["search_query"])
-    topic = F.when(understood, clustering.cluster("embedding"))
-    return encoded.select("search_query", "searches", topic.alias("topic"))
+    packed = checkpointed(encoder.pack(queries))
+    understood = F.col("known_words") > 0 if "known_words" in packed.columns else F.lit(True)
+
+    meanings = packed.where(understood).groupBy("embedding").count()
+    points = encoder.format.expand(meanings.withColumn("key", F.xxhash64("embedding")), "embedding")
+    goal = Goal("embedding", encoder.format.dimensions, topics)
+    [clustering] = kmeans.fit(points, [goal], key=["key"], weight="count")
+
+    topic = F.when(understood, clustering.cluster("embedding")).alias("topic")
+    return encoder.format.expand(packed, "embedding").select("search_query", "searches", topic)

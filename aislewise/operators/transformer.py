@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import from_matrix
-from aislewise.operators.embedding import QueryEncoder, spread_texts
+from aislewise.operators.embedding import QueryEncoder, VectorFormat, spread_texts
 
 
 class TransformerEncoder(QueryEncoder):
@@ -36,13 +36,13 @@ class TransformerEncoder(QueryEncoder):
         for file in (model_file, tokenizer_file):
             spark.sparkContext.addFile(file)
         self._files = (posixpath.basename(model_file), posixpath.basename(tokenizer_file))
-        self.dimensions = dimensions
+        self.format = VectorFormat(dimensions)
         self._window = window
         self._batch_tokens = batch_tokens
 
-    def encode(self, queries: DataFrame) -> DataFrame:
+    def pack(self, queries: DataFrame) -> DataFrame:
         model_file, tokenizer_file = self._files
-        dimensions = self.dimensions
+        dimensions = self.format.dimensions
         window = self._window
         batch_tokens = self._batch_tokens
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.calendar import TimeWindow
 from aislewise.operators import segments
-from aislewise.operators.embedding import QueryEncoder
-from aislewise.operators.features import detailed_user_features, user_features
+from aislewise.operators.embedding import QueryEncoder, VectorFormat
+from aislewise.operators.features import packed_features
 from aislewise.operators.pairs import PairClusters, scatter_points
 from aislewise.operators.pca import COMPONENTS
 from aislewise.operators.searches import flatten, recent
@@ -36,31 +36,35 @@ def segment_users(
 
     ``output`` receives CSV exports of the searches and features, the model, and the tables that
     are returned by name: assignments, the segment report, explained variance, chart data and the
-    pair-wise analysis. An empty window is no error: nothing is fitted and the tables are empty.
+    pair-wise analysis. If nobody searched, the job stops early, returns no tables and leaves the
+    earlier results in place.
     """
     spark = searches.sparkSession
     searches = recent(searches, TimeWindow(as_of, days))
-    features = checkpointed(detailed_user_features(searches, encoder))
+    features = checkpointed(packed_features(searches, encoder, category_counts=True))
+    if features.isEmpty():
+        _log.warning("nobody searched in the %d days up to %s", days, as_of)
+        return {}
+
+    expanded = encoder.format.expand(features, "query_embedding")
     with Journal(spark, output).step(f"segmentation as of {as_of}") as step:
         fitted, paired, *_ = side_by_side(
             spark,
-            lambda: _publish_segments(step, features, encoder.dimensions, components, clusters),
+            lambda: _publish_segments(step, features, encoder.format, components, clusters),
             lambda: publish_pair_clusters(step, features),
             lambda: export_searches(step, flatten(searches)),
-            lambda: export_features(step, features),
+            lambda: export_features(step, expanded),
         )
     return {**fitted, **paired}
 
 
 def _publish_segments(
-    step: Step, features: DataFrame, dimensions: int, components: int, clusters: int
+    step: Step, features: DataFrame, held: VectorFormat, components: int, clusters: int
 ) -> dict[str, DataFrame]:
     spark = features.sparkSession
     features = features.drop("category_counts")
-    model, users = SegmentModel.fit(features, dimensions, components, clusters)
+    model, users = SegmentModel.fit(features, held, components, clusters)
     projection = model.space.projection
-    if not model.space.scaler.rows:
-        _log.warning("nobody searched in the window, so there are no segments")
     _save(step, model)
     step.notes["variance kept"] = float(projection.variance_ratios.sum())
 
@@ -93,8 +97,8 @@ def train_model(
     searches: DataFrame, encoder: QueryEncoder, output: str, window: TimeWindow
 ) -> DataFrame:
     """Fit and save a model, and store and return the assignments of the users it was fitted on."""
-    features = checkpointed(user_features(recent(searches, window), encoder))
-    model, users = SegmentModel.fit(features, encoder.dimensions)
+    features = checkpointed(packed_features(recent(searches, window), encoder))
+    model, users = SegmentModel.fit(features, encoder.format)
     with Journal(searches.sparkSession, output).step(f"training as of {window.end}") as step:
         _save(step, model)
         return step.publish({"user_segments": users})["user_segments"]
@@ -105,7 +109,8 @@ def score_users(
 ) -> DataFrame:
     """Label a window's users with the model saved in ``output``; store and return the labels."""
     spark = searches.sparkSession
-    scored = load_model(spark, output).score(user_features(recent(searches, window), encoder))
+    features = packed_features(recent(searches, window), encoder)
+    scored = load_model(spark, output).score(features, encoder.format)
     with Journal(spark, output).step(f"scoring as of {window.end}") as step:
         return step.publish({"scored_users": scored})["scored_users"]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.embedding import QueryEncoder
+from aislewise.operators.embedding import QueryEncoder, VectorFormat
 from aislewise.sources.journal import Journal
 from aislewise.sources.schemas import Table
 
@@ -18,7 +18,7 @@ class VectorCache(QueryEncoder):
 
     def __init__(self, spark: SparkSession, folder: str, encoder: QueryEncoder):
         self.journal = Journal(spark, folder)
-        self.dimensions = encoder.dimensions
+        self.format = VectorFormat(encoder.format.dimensions)
         self._encoder = encoder
 
     def read(self) -> DataFrame:
@@ -32,6 +32,6 @@ class VectorCache(QueryEncoder):
         with self.journal.step(f"merge {origin} texts") as step:
             step.append(VECTORS, encoded.select(*VECTORS.columns))
 
-    def encode(self, queries: DataFrame) -> DataFrame:
+    def pack(self, queries: DataFrame) -> DataFrame:
         self.merge(queries)
         return queries.join(self.read().drop("origin"), "search_query")

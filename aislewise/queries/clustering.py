@@ -6,20 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow
-from aislewise.operators.embedding import word_encoder
 from aislewise.operators.features import user_behaviour
 from aislewise.operators.pairs import PairClusters
 from aislewise.operators.segment_model import SegmentModel, refine_archetypes, sweep_segment_counts
 from aislewise.operators.topics import query_topics
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import segmentation
 from aislewise.queries import AS_OF
 from aislewise.queries.features import stored_behaviour, stored_features
 from aislewise.queries.search_log import last_30_days
 from aislewise.sources.journal import Journal
+from aislewise.sources.memory import small_table
+from aislewise.sources.schemas import Table
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
 
 _USER = ("user_id", "search_count", "click_count")
+_SEGMENTED_USERS = Table(
+    "segmented_users",
+    {
+        "user_id": "string",
+        "search_count": "bigint",
+        "click_count": "bigint",
+        "main_category": "string",
+        "cluster": "int",
+        "segment_name": "string",
+        "segment_size": "bigint",
+        "avg_searches": "double",
+        "avg_clicks": "double",
+        "avg_click_ratio": "double",
+        "top_categories": "array<string>",
+        "semantic_profile": "array<double>",
+    },
+)
 
 
 def user_segmentation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -28,22 +47,12 @@ def user_segmentation(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     output = scratch_folder(spark, "segmentation")
     encoder = word_encoder(shop.token_vectors)
     tables = segmentation.segment_users(shop.searches, encoder, output, as_of)
-    return (
-        tables["user_segments"]
-        .join(tables["segment_report"], "cluster")
-        .select(
-            *_USER,
-            "main_category",
-            "cluster",
-            "segment_name",
-            F.col("size").alias("segment_size"),
-            "avg_searches",
-            "avg_clicks",
-            "avg_click_ratio",
-            "top_categories",
-            "semantic_profile",
-        )
-    )
+    if not tables:
+        return small_table(spark, [], _SEGMENTED_USERS.ddl)
+    report = tables["segment_report"].withColumnRenamed("size", "segment_size")
+    # The report has one row per cluster.
+    labelled = tables["user_segments"].join(F.broadcast(report), "cluster")
+    return labelled.select(*_SEGMENTED_USERS.columns)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

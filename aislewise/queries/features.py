@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import embedding, features
-from aislewise.operators.embedding import word_encoder
+from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.pca import COMPONENTS, Projection, component_names
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.searches import query_texts
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.queries import AS_OF
 from aislewise.queries.search_log import last_30_days
 from aislewise.sources import csv_exports
@@ -24,18 +25,18 @@ def stored_behaviour(shop: ShopData, as_of: datetime) -> DataFrame:
     return checkpointed(users.select("user_id", *features.BEHAVIOUR))
 
 
-def stored_features(shop: ShopData, as_of: datetime) -> tuple[DataFrame, int]:
-    """All user features, computed once, and the length of their vectors."""
+def stored_features(shop: ShopData, as_of: datetime) -> tuple[DataFrame, VectorFormat]:
+    """All user features, computed once, and the format of their vectors."""
     encoder = word_encoder(shop.token_vectors)
-    users = features.user_features(last_30_days(shop, as_of), encoder)
-    return checkpointed(users), encoder.dimensions
+    users = features.packed_features(last_30_days(shop, as_of), encoder)
+    return checkpointed(users), encoder.format
 
 
 def projected_features(shop: ShopData, as_of: datetime) -> tuple[DataFrame, Projection]:
     """The user features with principal components in place of the vector, and the projection."""
-    users, dimensions = stored_features(shop, as_of)
-    projection = Projection.fit(users, "query_embedding", dimensions)
-    return projection.apply(users, "query_embedding"), projection
+    users, held = stored_features(shop, as_of)
+    projection = Projection.fit(users, "query_embedding", held)
+    return projection.apply(users, "query_embedding", held), projection
 
 
 def user_search_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,7 +46,8 @@ def user_search_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def user_category_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's histogram of searched categories and their main category."""
-    return features.category_counts(last_30_days(ShopData(spark, data_dir), as_of))
+    profiles = features.category_profiles(last_30_days(ShopData(spark, data_dir), as_of))
+    return profiles.select("user_id", "category_counts", "main_category")
 
 
 def embed_queries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -71,7 +73,7 @@ def export_features_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS
     shop = ShopData(spark, data_dir)
     journal = Journal(spark, scratch_folder(spark, "export"))
     encoder = word_encoder(shop.token_vectors)
-    users = features.detailed_user_features(last_30_days(shop, as_of), encoder)
+    users = features.user_features(last_30_days(shop, as_of), encoder, category_counts=True)
     with journal.step("export features") as step:
         csv_exports.export_features(step, users)
     return csv_exports.read_exported_features(journal)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow, wall_clock
-from aislewise.operators.embedding import word_encoder
 from aislewise.operators.searches import query_texts
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans.catalogue import Catalogue, StoredRevenue
 from aislewise.plans.search_totals import StoredSearchTotals
 from aislewise.plans.stored_activity import StoredRetention, StoredWeeklyUsers

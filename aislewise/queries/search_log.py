@@ -55,7 +55,7 @@ def export_searches_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def latest_searches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 10,000 newest searches of the last 30 days, for inspection."""
-    return searches.newest(last_30_days(ShopData(spark, data_dir), as_of))
+    return searches.newest(ShopData(spark, data_dir).searches, TimeWindow(as_of))
 
 
 def distinct_queries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -7,10 +7,10 @@ from numpy.testing import assert_allclose
 
 from aislewise.operators import kmeans
 from aislewise.operators.clusters import Clustering, Goal
-from aislewise.operators.embedding import word_encoder
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.pairs import PAIRS
 from aislewise.operators.segment_model import BEHAVIOUR_ARCHETYPES
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import segmentation
 from aislewise.queries import AS_OF, clustering, features, features_sql, segments
 from aislewise.queries.search_log_sql import searches_between

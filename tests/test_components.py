@@ -5,12 +5,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from aislewise.functions.vectors import combine_rows
-from aislewise.operators.embedding import word_encoder
+from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.features import user_features
 from aislewise.operators.partials import BatchSummer
 from aislewise.operators.pca import Projection
 from aislewise.operators.searches import query_texts
 from aislewise.operators.segments import box_plot, silhouette, with_names
+from aislewise.operators.word_vectors import word_encoder
 from aislewise.queries import AS_OF, features, features_sql, segments
 from aislewise.queries.search_log import last_30_days
 from aislewise.sources.memory import small_table
@@ -79,11 +80,11 @@ def test_components_equal_those_of_a_singular_value_decomposition(spark, filled_
 
 def test_points_on_a_line_have_one_component_and_zeros_for_the_other(spark):
     points = small_table(spark, [([1.0, 2.0],), ([2.0, 4.0],), ([3.0, 6.0],)], "v array<double>")
-    projection = Projection.fit(points, "v", dimensions=2)
+    projection = Projection.fit(points, "v", VectorFormat(2))
     assert_allclose(projection.axes, [[5**-0.5, 2 * 5**-0.5], [0, 0]])
     assert projection.variance_ratios.tolist() == [1, 0]
     expected = [(-(5**0.5), 0.0), (0.0, 0.0), (5**0.5, 0.0)]
-    assert_same_rows(projection.apply(points, "v"), expected, ordered=True)
+    assert_same_rows(projection.apply(points, "v", VectorFormat(2)), expected, ordered=True)
 
 
 def test_users_with_one_vector_have_no_variance_and_no_more_components_than_users(spark, tmp_path):

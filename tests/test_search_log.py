@@ -163,6 +163,7 @@ def test_a_compacted_log_is_stable_and_windows_read_only_their_days(spark, awkwa
 
 @pytest.mark.parametrize("limit", [1, 9, 150])
 def test_the_newest_searches_are_cut_through_ties_in_a_fixed_order(spark, awkward_shop, limit):
-    june = recent(ShopData(spark, awkward_shop).searches, TimeWindow(at("2025-07-01")))
+    log = ShopData(spark, awkward_shop).searches.repartition(3)
+    latest = newest(log, TimeWindow(at("2025-07-01")), limit)
     statement = search_log_sql.LATEST_SEARCHES.replace("10000", str(limit))
-    assert_matches_sql(newest(june.repartition(3), limit), awkward_shop, statement, ordered=True)
+    assert_matches_sql(latest, awkward_shop, statement, ordered=True)
