@@ -24,7 +24,7 @@ from aislewise.plans.refresh import published_figures, refresh
 from aislewise.plans.sample_shop import write_sample_shop
 from aislewise.plans.search_log import SearchLog, compact, compaction_report
 from aislewise.plans.sql_reports import run_sql
-from aislewise.plans.store import Delivery, Store
+from aislewise.plans.store import EVENT, Delivery, Store
 from aislewise.plans.vector_cache import VectorCache
 from aislewise.session import build_session
 from aislewise.sources.database import Database
@@ -94,6 +94,13 @@ def _load_events(spark: SparkSession, args: Namespace) -> DataFrame:
     return event_load.batch_report(store, feed)
 
 
+def _retry_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the quarantined events whose user and product have arrived; count those that remain."""
+    store = Store(spark, args.output)
+    store.retry_rejected_events()
+    return store.rejected(EVENT).groupBy("outcome").count()
+
+
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy users, products and events from a live database into a store."""
     properties = {
@@ -202,6 +209,7 @@ _COMMANDS = {
     "refresh": (_refresh, "--data --output --run"),
     "reload": (_reload, "--data --output"),
     "load-events": (_load_events, "--data --output"),
+    "retry-events": (_retry_events, "--output"),
     "extract": (_extract, "--url --output --connections"),
     "ingest-searches": (_ingest_searches, "--data --output"),
     "compact-searches": (_compact_searches, "--data --output"),

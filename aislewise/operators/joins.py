@@ -1,4 +1,4 @@
-"""Joins from a large table to a keyed one that hold up when one key has a third of the rows."""
+"""Joins and splits of large tables that hold up when one key has a third of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from aislewise.sources.memory import small_table
 # The share of rows inspected to find hot keys. It steers where rows go, never which rows result.
 _PROBE_FRACTION = 0.02
 
+# A key that is met no more often than this is too small to matter, whatever its share.
+_FEW_HITS = 4
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -74,6 +77,18 @@ def lookup(
     return spread.join(strategy(replicated), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the rows of ordinary keys from those of hot keys, if there are any.
+
+    All of an ordinary key's rows fit into one task, so a plain window will do for them.
+    """
+    fingerprint = F.xxhash64(*keys)
+    hot = [key for key, _ in _hot_key_splits(frame, fingerprint.alias("_key"))]
+    if not hot:
+        return frame, None
+    return frame.where(~fingerprint.isin(hot)), frame.where(fingerprint.isin(hot))
+
+
 def _hot_key_splits(facts: DataFrame, fingerprint: Column) -> list[tuple[int, int]]:
     """The keys with more than a quarter of one task's fair share, and how many ways to split each.
 
@@ -84,4 +99,5 @@ def _hot_key_splits(facts: DataFrame, fingerprint: Column) -> list[tuple[int, in
     commonest = inspected.rollup("_key").count().orderBy(F.desc("count")).limit(slices + 1)
     counts = dict(commonest.collect())
     total = counts.pop(None, 0)
-    return [(key, math.ceil(n * slices / total)) for key, n in counts.items() if n * slices > total]
+    hot = {key: hits for key, hits in counts.items() if hits > max(total / slices, _FEW_HITS)}
+    return [(key, math.ceil(hits * slices / total)) for key, hits in hot.items()]

@@ -1,10 +1,11 @@
 """Analyses of the order of a user's actions: funnels, search bursts and purchase attribution.
 
-The textbook form of each is a window over all of a user's rows, which would send a shared guest
-account to one task. Here rows are first summarised per time slot, and only the summaries, whose
-number the calendar bounds, are ordered per user.
+A window over all of a user's rows takes one shuffle, but would send a shared guest account to one
+task. So only ordinary keys use it. The rows of hot keys are first summarised per time slot, and
+only the summaries, whose number the calendar bounds, are ordered per key. Both ways are exact.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import time_slot
 from aislewise.functions.events import CARTED, EVENT_TYPES, PURCHASED, VIEWED, is_type
 from aislewise.functions.text import click_count
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import lookup, split_hot
 from aislewise.operators.revenue import purchases
 from aislewise.sources.scratch import checkpointed
 
@@ -78,37 +79,50 @@ def category_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def search_bursts(searches: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Cut each user's searches into bursts wherever more than ``silence`` passes between two.
-
-    Slots are as wide as ``silence``, so a burst can only end between slots, never inside one.
-    """
-    slot = ["user_id", "slot"]
-    rows = searches.dropna(subset=["user_id", "search_time"]).withColumn(
-        "slot", time_slot("search_time", silence)
+    """Cut each user's searches into bursts wherever more than ``silence`` passes between two."""
+    spans = searches.dropna(subset=["user_id", "search_time"]).select(
+        "user_id",
+        "search_query",
+        F.col("search_time").alias("start_time"),
+        F.col("search_time").alias("end_time"),
+        F.lit(1).alias("searches"),
+        click_count().alias("clicks"),
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+    ordinary, hot = split_hot(spans, ["user_id"])
+    bursts = _burst_totals(_with_burst_numbers(ordinary, silence))
+    if hot is None:
+        return bursts
+    return bursts.union(_burst_totals(_with_burst_numbers_by_slot(hot, silence)))
+
+
+def _with_burst_numbers(spans: DataFrame, silence: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("start_time")
     continues = F.col("start_time") - F.lag("end_time").over(in_order) <= F.lit(silence)
-    slots = checkpointed(
-        rows.groupBy(*slot)
-        .agg(F.min("search_time").alias("start_time"), F.max("search_time").alias("end_time"))
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("burst_number", F.sum("opens").over(in_order))
-        .drop("opens")
-    )
-    queries = rows.groupBy(*slot, "search_query").agg(
-        F.count("*").alias("searches"), F.sum(click_count()).alias("clicks")
-    )
-    return (
-        lookup(queries, slots, slot, probe=rows)
-        .groupBy("user_id", "burst_number")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.sum("searches").alias("searches"),
-            F.count_distinct("search_query").alias("distinct_queries"),
-            F.sum("clicks").alias("clicks"),
-        )
-    )
+    marked = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("burst_number", F.sum("opens").over(in_order)).drop("opens")
+
+
+def _with_burst_numbers_by_slot(spans: DataFrame, silence: timedelta) -> DataFrame:
+    """Slots are as wide as ``silence``, so a burst can end between slots but never inside one."""
+    slot = ["user_id", "slot"]
+    slotted = spans.withColumn("slot", time_slot("start_time", silence))
+    slots = slotted.groupBy(*slot).agg(*_extent())
+    queries = slotted.groupBy(*slot, "search_query").agg(*_volume())
+    return lookup(queries, _with_burst_numbers(slots, silence), slot, probe=slotted)
+
+
+def _burst_totals(numbered: DataFrame) -> DataFrame:
+    searches, clicks = _volume()
+    different = F.count_distinct("search_query").alias("distinct_queries")
+    return numbered.groupBy("user_id", "burst_number").agg(*_extent(), searches, different, clicks)
+
+
+def _extent() -> tuple[Column, Column]:
+    return F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+
+
+def _volume() -> tuple[Column, Column]:
+    return F.sum("searches").alias("searches"), F.sum("clicks").alias("clicks")
 
 
 def attribute_purchases(
@@ -120,47 +134,56 @@ def attribute_purchases(
     """Credit each purchase to the buyer's latest search within ``lookback`` that clicked it.
 
     Of searches at the same time the smallest query wins. This is an as-of join: clicks and
-    purchase times are merged into one timeline per user and product, and the latest click is
-    carried forward along it, so purchases are never paired with all of their candidate searches.
+    purchases are merged into one timeline per user and product, and the latest click is carried
+    forward along it, so purchases are never paired with all of their candidate searches.
     """
     bought = purchases(events).select("event_id", *_PAIR, F.col("event_time").alias("time"))
     clicks = searches.dropna(subset=["user_id", "search_query", "search_time"]).select(
         "user_id",
-        F.explode(F.array_compact("clicked_product_ids")).alias("product_id"),
+        F.explode("clicked_product_ids").alias("product_id"),
         F.col("search_time").alias("time"),
         "search_query",
     )
-    click = F.struct(F.col("time").alias("search_time"), "search_query")
-    timeline = checkpointed(
-        clicks.unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_PAIR, "time")
-        .agg(F.min("search_query").alias("search_query"), F.count("event_id").alias("purchases"))
-        .select(
-            *_PAIR,
-            time_slot("time", timedelta(hours=1)).alias("slot"),
-            "time",
-            "purchases",
-            F.when(F.col("search_query").isNotNull(), click).alias("click"),
-        )
-    )
+    timeline = clicks.unionByName(bought, allowMissingColumns=True).dropna(subset="product_id")
+
+    ordinary, hot = split_hot(timeline, _PAIR)
+    matched = _carry_clicks(ordinary.withColumn("click", _click()), _PAIR).drop("search_query")
+    if hot is not None:
+        matched = matched.unionByName(_carry_clicks_by_slot(hot))
+    recent = F.col("time") - F.col("click.search_time") <= F.lit(lookback)
+    credited = matched.where(recent).select("event_id", *_PAIR, "click.*")
+    priced = lookup(credited, products.select("product_id", "price"), ["product_id"], probe=bought)
+    return priced.select("event_id", *_PAIR, "price", "search_query", "search_time")
+
 
+def _click() -> Column:
+    is_click = F.col("search_query").isNotNull()
+    return F.when(is_click, F.struct(F.col("time").alias("search_time"), "search_query"))
+
+
+def _carry_clicks(timeline: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The purchases of a timeline, each with its group's latest ``click`` up to that time."""
+    order = ["time", F.desc_nulls_last("search_query")]
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = timeline.withColumn("click", F.last("click", ignorenulls=True).over(so_far))
+    return carried.dropna(subset="event_id")
+
+
+def _carry_clicks_by_slot(timeline: DataFrame) -> DataFrame:
+    """Merge the rows of each instant, and hand each hour the last click of the hours before it."""
+    slot, instant = [*_PAIR, "slot"], [*_PAIR, "time"]
+    instants = checkpointed(
+        timeline.groupBy(*instant)
+        .agg(F.min("search_query").alias("search_query"), F.min("event_id").alias("event_id"))
+        .withColumns({"click": _click(), "slot": time_slot("time", timedelta(hours=1))})
+    )
     earlier = Window.partitionBy(*_PAIR).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*_PAIR, "slot")
-        .agg(F.max("click").alias("click"), F.sum("purchases").alias("purchases"))
+    handed_on = (
+        instants.groupBy(*slot)
+        .agg(F.max("click").alias("click"))
         .withColumn("click", F.max("click").over(earlier))
-        .where((F.col("purchases") > 0) & F.col("click").isNotNull())
-        .drop("purchases")
-    )
-    # A carried click has no time of its own and so sorts ahead of its slot's rows.
-    in_slot = Window.partitionBy(*_PAIR, "slot").orderBy("time")
-    credits = (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("click", F.max("click").over(in_slot.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("purchases") > 0)
-        .select(*_PAIR, "time", "click.*")
-        .where(F.col("time") - F.col("search_time") <= F.lit(lookback))
     )
-    credited = lookup(bought, credits, [*_PAIR, "time"])
-    priced = lookup(credited, products.select("product_id", "price"), ["product_id"], probe=bought)
-    return priced.select("event_id", *_PAIR, "price", "search_query", "search_time")
+    # A click that is handed on has no time of its own and so sorts ahead of its slot's rows.
+    matched = _carry_clicks(instants.unionByName(handed_on, allowMissingColumns=True), slot)
+    bought = timeline.dropna(subset="event_id").drop("search_query")
+    return lookup(bought, matched.select(*instant, "click"), instant)

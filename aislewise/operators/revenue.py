@@ -103,17 +103,24 @@ def _monthly_spend(users: DataFrame, products: DataFrame, events: DataFrame, *by
 def revenue_cube(users: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
     """Purchases, distinct buyers and revenue by month, country and category, with all subtotals.
 
-    A null dimension marks a subtotal over that dimension.
+    A null dimension marks a subtotal over that dimension. ``cube`` with a distinct count would
+    shuffle eight copies of every row. Here each buyer's own subtotals are formed where the join has
+    already put their rows, and as a buyer has one country, counting those rows counts buyers.
     """
+
+    def value_and_subtotal(dimension: Column | str) -> Column:
+        return F.explode(F.array(dimension, F.lit(None)))
+
+    bought, spent = F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     return (
         _monthly_spend(users, products, events, "category")
-        .withColumn("purchase_month", month_label("month"))
-        .cube("purchase_month", "country", "category")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            F.count_distinct("user_id").alias("buyers"),
-            F.sum("revenue").alias("revenue"),
-        )
+        .withColumn("purchase_month", value_and_subtotal(month_label("month")))
+        .withColumn("category", value_and_subtotal("category"))
+        .groupBy("user_id", "country", "purchase_month", "category")
+        .agg(bought, spent)
+        .withColumn("country", value_and_subtotal("country"))
+        .groupBy("purchase_month", "country", "category")
+        .agg(bought, F.count("*").alias("buyers"), spent)
     )
 
 

@@ -11,13 +11,14 @@ from aislewise.operators import cohorts
 from aislewise.operators.activity import count_weekly_users, user_weeks
 from aislewise.operators.constraints import LOADED, check_keyed_rows
 from aislewise.plans.merging import accumulate, remember_new
-from aislewise.sources.journal import Journal
+from aislewise.session import side_by_side
+from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import USERS, Table
 from aislewise.sources.scratch import checkpointed
 
-WEEKLY_USERS = Table("weekly_active_users", {"week": "timestamp_ntz", "active_users": "bigint"})
+WEEKLY_USERS = Table("merged_weekly_users", {"week": "timestamp_ntz", "active_users": "bigint"})
 RETENTION = Table(
-    "cohort_retention", {"cohort_month": "string", "week_number": "int", "active_users": "bigint"}
+    "merged_retention", {"cohort_month": "string", "week_number": "int", "active_users": "bigint"}
 )
 COHORT_SIZES = Table("cohort_sizes", {"cohort_month": "string", "total_users": "bigint"})
 
@@ -72,16 +73,28 @@ class StoredRetention:
         Activity of a user who is not known yet is held back and counted once they are.
         """
         with self.journal.step("merge users and events") as step:
-            newcomers = users.join(step.read(_MEMBERS), "user_id", "left_anti")
-            sizes = cohorts.cohort_sizes(step.append(_MEMBERS, newcomers.select(*USERS.columns)))
-            accumulate(step, COHORT_SIZES, ["cohort_month"], sizes)
-
-            members = step.read(_MEMBERS)
             held_back = step.read(_UNMATCHED_WEEKS)
-            weeks = checkpointed(_usable_weeks(events).union(held_back).distinct())
-            step.replace(_UNMATCHED_WEEKS, weeks.join(members, "user_id", "left_anti"))
-
-            retained = cohorts.number_weeks(members, weeks).where(cohorts.in_horizon())
-            added = remember_new(step, _RETAINED, retained.select(*_RETAINED.columns))
-            cells = cohorts.retention_cells(added)
-            accumulate(step, RETENTION, ["cohort_month", "week_number"], cells)
+            members, weeks = side_by_side(
+                step.spark,
+                lambda: _add_members(step, users),
+                lambda: checkpointed(_usable_weeks(events).union(held_back).distinct()),
+            )
+            side_by_side(
+                step.spark,
+                lambda: step.replace(_UNMATCHED_WEEKS, weeks.join(members, "user_id", "left_anti")),
+                lambda: _count_retained(step, cohorts.number_weeks(members, weeks)),
+            )
+
+
+def _add_members(step: Step, users: DataFrame) -> DataFrame:
+    """Store the new users and add them to their cohorts' sizes. Returns all members."""
+    newcomers = users.join(step.read(_MEMBERS), "user_id", "left_anti").select(*USERS.columns)
+    sizes = cohorts.cohort_sizes(step.append(_MEMBERS, newcomers))
+    accumulate(step, COHORT_SIZES, ["cohort_month"], sizes)
+    return step.read(_MEMBERS)
+
+
+def _count_retained(step: Step, numbered: DataFrame) -> None:
+    retained = numbered.where(cohorts.in_horizon()).select(*_RETAINED.columns)
+    cells = cohorts.retention_cells(remember_new(step, _RETAINED, retained))
+    accumulate(step, RETENTION, ["cohort_month", "week_number"], cells)

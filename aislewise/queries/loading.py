@@ -55,6 +55,23 @@ def event_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the events ahead of their users and products, then retry the quarantined ones.
+
+    Counts the events by their first and their final outcome.
+    """
+    shop = ShopData(spark, data_dir)
+    store = Store(spark, scratch_folder(spark, "store"))
+    store.load(shop.users, shop.products)
+    store.append(Delivery(events=shop.incoming_events))
+    first = store.outcomes(EVENT).select("load_seq", F.col("outcome").alias("first_outcome"))
+
+    store.append(Delivery(shop.incoming_users, shop.incoming_products))
+    store.retry_rejected_events()
+    both = first.join(store.outcomes(EVENT), "load_seq")
+    return both.groupBy("first_outcome", "outcome").agg(F.count("*").alias("events"))
+
+
 def store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the store's content by the feeds and count each table's rows before and after.
 

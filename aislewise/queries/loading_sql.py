@@ -62,6 +62,16 @@ SELECT (SELECT coalesce(max(event_id), 0) FROM shop_events) + row_number() OVER
 FROM checked_events WHERE outcome = 'loaded'
 """
 
+QUARANTINE_RETRY = f"""
+WITH {APPENDED}
+SELECT CASE WHEN outcome = 'null_field' THEN outcome
+            WHEN user_id NOT IN (SELECT user_id FROM shop_users) THEN 'unknown_user'
+            WHEN product_id NOT IN (SELECT product_id FROM shop_products) THEN 'unknown_product'
+            ELSE 'loaded' END AS first_outcome,
+       outcome, count(*) AS events
+FROM checked_events GROUP BY 1, 2
+"""
+
 _RELOAD_COUNTS = " UNION ALL ".join(
     f"""SELECT '{entity}' AS table_name, (SELECT count(*) FROM shop_{entity}) AS rows_before,
                count(*) AS rows_after,

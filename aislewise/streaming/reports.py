@@ -8,14 +8,16 @@ from aislewise.operators import cohorts
 from aislewise.operators.activity import count_weekly_users
 from aislewise.operators.features import main_category, user_totals
 from aislewise.operators.revenue import purchases, weekly_category_revenue
+from aislewise.plans import stored_activity
 from aislewise.plans.merging import accumulate
-from aislewise.plans.stored_activity import RETENTION, WEEKLY_USERS
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import EVENTS, SEARCHES, Table
 from aislewise.streaming.job import StreamJob, first_sightings
 
+WEEKLY_USERS = Table("streamed_weekly_users", stored_activity.WEEKLY_USERS.columns)
+RETENTION = Table("streamed_retention", stored_activity.RETENTION.columns)
 WEEKLY_REVENUE = Table(
-    "weekly_category_revenue",
+    "streamed_weekly_revenue",
     {
         "week": "timestamp_ntz",
         "category": "string",
@@ -31,7 +33,7 @@ _PROFILE = {
     "main_category": "string",
     "last_search_time": "timestamp_ntz",
 }
-PROFILES = Table("user_search_profiles", {"user_id": "string", **_PROFILE, "version": "int"})
+PROFILES = Table("streamed_search_profiles", {"user_id": "string", **_PROFILE, "version": "int"})
 
 
 def _new_user_weeks(events: DataFrame) -> DataFrame:

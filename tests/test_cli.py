@@ -46,6 +46,7 @@ def test_loading_commands(run, awkward_shop, tmp_path):
     figures = run("refresh", *folders, "--run=monday")
     assert_matches_sql(figures, awkward_shop, loading_sql.ANALYTICS_REFRESH)
     assert_matches_sql(run("load-events", *folders), awkward_shop, loading_sql.EVENT_LOAD_RESUME)
+    assert run("retry-events", "--output", tmp_path).count() == 3
     assert run("reload", *folders).count() == 11
     assert sum(count for _, count in rows(run("ingest-searches", *folders))) == 200
     assert not run("compact-searches", *folders).isEmpty()
