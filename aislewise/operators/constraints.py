@@ -3,6 +3,7 @@
 Ids compare exactly, without trimming or case folding. Empty text and NaN are values, not nulls.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -14,8 +15,7 @@ from aislewise.operators.joins import lookup
 LOADED = "loaded"
 NULL_FIELD = "null_field"
 DUPLICATE_KEY = "duplicate_key"
-UNKNOWN_USER = "unknown_user"
-UNKNOWN_PRODUCT = "unknown_product"
+UNKNOWN_KEY = {"user_id": "unknown_user", "product_id": "unknown_product"}
 
 
 def drop_redeliveries(feed: DataFrame) -> DataFrame:
@@ -53,16 +53,18 @@ def check_keyed_rows(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_events(feed: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Give each event row its ``outcome``: the first rule that it breaks, else 'loaded'."""
+def check_events(
+    feed: DataFrame, parents: Mapping[str, DataFrame], probe: DataFrame | None = None
+) -> DataFrame:
+    """Give each event row its ``outcome``: the first rule that it breaks, else 'loaded'.
+
+    ``parents`` holds the table that each foreign key is checked against. If the feed is costly to
+    compute, ``probe`` names the table that it comes from, in which to look for hot keys.
+    """
     checked = drop_redeliveries(feed)
-    for key, table in (("user_id", users), ("product_id", products)):
+    outcome = F.when(has_null(feed), NULL_FIELD)
+    for key, table in parents.items():
         known = table.select(key, F.lit(True).alias(f"{key}_known"))
-        checked = lookup(checked, known, [key], "left", probe=feed)
-    outcome = (
-        F.when(has_null(feed), NULL_FIELD)
-        .when(F.col("user_id_known").isNull(), UNKNOWN_USER)
-        .when(F.col("product_id_known").isNull(), UNKNOWN_PRODUCT)
-        .otherwise(LOADED)
-    )
-    return checked.select(*feed.columns, outcome.alias("outcome"))
+        checked = lookup(checked, known, [key], "left", probe=feed if probe is None else probe)
+        outcome = outcome.when(F.col(f"{key}_known").isNull(), UNKNOWN_KEY[key])
+    return checked.select(*feed.columns, outcome.otherwise(LOADED).alias("outcome"))

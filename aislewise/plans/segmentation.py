@@ -125,4 +125,4 @@ def load_model(spark: SparkSession, output: str) -> SegmentModel:
 
 def _save(step: Step, model: SegmentModel) -> None:
     step.clear(_MODEL)
-    model.save(step.journal.spark, step.new_path(_MODEL))
+    model.save(step.spark, step.new_path(_MODEL))

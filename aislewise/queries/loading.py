@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.audits import column_profile, replacement_counts
-from aislewise.operators.constraints import complete_rows, drop_redeliveries
 from aislewise.plans import event_load, layouts
 from aislewise.plans.layouts import Layouts
 from aislewise.plans.refresh import published_figures, refresh
 from aislewise.plans.store import ENTITIES, EVENT, PRODUCT, USER, Delivery, Store
 from aislewise.sources.journal import Journal
-from aislewise.sources.schemas import EVENTS
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
 
@@ -140,20 +138,19 @@ def layout_type_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both layouts after their base table has grown, and compare their weekly figures.
-
-    The base takes every complete incoming event as it is: unchecked, and without an id yet.
-    """
+    """Rebuild both layouts after the event feed is appended on trust; compare them week by week."""
     shop = ShopData(spark, data_dir)
-    journal = Journal(spark, scratch_folder(spark, "layouts"))
-    incoming = drop_redeliveries(complete_rows(shop.incoming_events))
-    unnumbered = incoming.withColumn("event_id", F.lit(None).cast("bigint")).select(*EVENTS.columns)
-    for events in (shop.events, unnumbered):
-        with journal.step("grow the base table") as step:
-            step.append(EVENTS, events)
-        with journal.step("rebuild the layouts") as step:
-            layouts.rebuild_layouts(step, journal.read(EVENTS))
-    return Layouts(journal).comparison()
+    store = Store(spark, scratch_folder(spark, "store"))
+    store.load(events=shop.events)
+
+    def rebuild() -> None:
+        with store.journal.step("rebuild the layouts") as step:
+            layouts.rebuild_layouts(step, store.events)
+
+    rebuild()
+    store.append(Delivery(events=shop.incoming_events, trusted=True))
+    rebuild()
+    return Layouts(store.journal).comparison()
 
 
 def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ class Tables:
         """A table's rows. A table that was never written is empty."""
         return self._read(table, self.paths(table.name))
 
+    def routed(self, table: Table, source: str) -> DataFrame:
+        """Only those rows of a table that ``Step.route`` brought from a source."""
+        own = f"{self.root.path}/from_{source}/"
+        return self._read(table, [path for path in self.paths(table.name) if path.startswith(own)])
+
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], table.ddl)
@@ -142,7 +147,7 @@ class Step(Tables):
 
     def route(self, source: str, frame: DataFrame, destination: Column) -> None:
         """In one pass, add each row of a source to the table that ``destination`` names for it."""
-        folder = self._unused_folder(source)
+        folder = self._unused_folder(f"from_{source}")
         addressed = frame.withColumn("to", destination)
         addressed.write.partitionBy("to").parquet(f"{self.root.path}/{folder}")
         for part in self.root.names(folder):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must return exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aislewise.cli import ready_made_queries
@@ -50,6 +52,28 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """Start the selected comparisons on one shop together, as each keeps only one core busy.
+
+    The awkward shop is also denied broadcasts, so that its joins take the path for large tables.
+    """
+    shop = request.getfixturevalue(f"{request.param}_shop")
+    session = spark.newSession()
+    if request.param == "awkward":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](session, shop), shop, STATEMENTS[name], name in ORDERED)
+
+    selected = dict.fromkeys(
+        test.callspec.params["name"] for test in request.session.items if test.path == request.path
+    )
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_shop, name):
-    assert_matches_sql(QUERIES[name](spark, any_shop), any_shop, STATEMENTS[name], name in ORDERED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
