@@ -1,6 +1,7 @@
 """NumPy helpers that tasks apply to one Arrow batch of vectors at a time."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Points whose squared distance is below this differ only by floating-point error.
 SAME_POINT = 1e-18
 
+# Turns a batch of a vector column, however it is stored, into a matrix with one row per vector.
+Unpack = Callable[[pa.Array], np.ndarray]
+
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """View a non-empty Arrow array of equally long lists as a matrix of doubles."""

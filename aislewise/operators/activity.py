@@ -1,8 +1,8 @@
 """Exact active-user counts over weeks and days.
 
-Events are first reduced to one row per user and period, which Spark does on the map side. After
-that no user has more rows than the calendar has periods, however busy they are. The windows
-without a partition run over finished per-period totals: one row per week or day.
+Events are first reduced per user and period, which Spark does on the map side. After that no user
+has more rows than the calendar has periods, however busy they are. The windows without a partition
+run over finished per-period totals: one row per week or day.
 """
 
 from collections.abc import Sequence
@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.calendar import day_of, midnight, week_of
+from aislewise.functions.calendar import midnight, week_of
 from aislewise.functions.events import CARTED, PURCHASED, VIEWED, is_type
 from aislewise.functions.ratios import percent
+from aislewise.operators.presence import DAYS, WEEKS, Grain
 from aislewise.operators.revenue import sales
 
 
 def user_weeks(events: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``week`` (the date of its Monday) in which they have an event."""
-    return events.select("user_id", week_of("event_time").alias("week")).distinct()
+    return WEEKS.unpack(WEEKS.pack(events))
 
 
 def count_weekly_users(weeks: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def growth_accounting(events: DataFrame) -> DataFrame:
     last_seen = F.lag("week").over(Window.partitionBy("user_id").orderBy("week"))
     absence = F.col("absence")
     weekly = (
-        user_weeks(events)
+        _histories(events, WEEKS)
         .withColumn("absence", F.datediff("week", last_seen))
         .groupBy("week")
         .agg(
@@ -98,8 +99,7 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
     """
     next_visit = F.lead("activity_day").over(Window.partitionBy("user_id").orderBy("activity_day"))
     stays = (
-        events.select("user_id", day_of("event_time").alias("activity_day"))
-        .distinct()
+        _histories(events, DAYS)
         .withColumn("gap", F.least(F.datediff(next_visit, "activity_day"), F.lit(max(spans))))
         .groupBy("activity_day", "gap")
         .count()
@@ -137,6 +137,11 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
     )
 
 
+def _histories(events: DataFrame, grain: Grain) -> DataFrame:
+    """Each user's active periods, brought together while packed, ready for a window per user."""
+    return grain.unpack(grain.pack(events).repartition("user_id"))
+
+
 def _fill_calendar(counts: DataFrame, period: str, step_days: int) -> DataFrame:
     """Insert rows of zeros for the dates missing between the first and the last ``period``."""
     following = F.lead(period).over(Window.orderBy(period))

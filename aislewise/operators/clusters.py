@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import nearest, squared_distances, to_matrix
+from aislewise.functions.vectors import Unpack, nearest, squared_distances, to_matrix
 
 # Centres with up to this many numbers in all are compiled into the query; larger ones use BLAS.
 _INLINE_NUMBERS = 256
@@ -15,11 +15,15 @@ _INLINE_NUMBERS = 256
 
 @dataclass(frozen=True)
 class Goal:
-    """A clustering to fit: the array column that holds its points, their length, and k."""
+    """A clustering to fit: the column that holds its points, their length, and k.
+
+    The points are plain arrays unless ``unpack`` says how to read them.
+    """
 
     column: str
     dimensions: int
     clusters: int
+    unpack: Unpack = to_matrix
 
 
 @dataclass(frozen=True)
@@ -49,16 +53,18 @@ class Clustering:
             self.centers[order], self.means[order], self.sizes[order], self.inertia[order]
         )
 
-    def cluster(self, point: str) -> Column:
-        """The number of the centre nearest to an array column."""
+    def cluster(self, point: str, unpack: Unpack = to_matrix) -> Column:
+        """The number of the centre nearest to the point in a column; null if there is no centre."""
         centers = self.centers
-        if centers.size <= _INLINE_NUMBERS:
+        if not len(centers):
+            return F.lit(None).cast("int")
+        if unpack is to_matrix and centers.size <= _INLINE_NUMBERS:
             distances = _distances(point, centers)
             return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
         @F.arrow_udf("int")
         def nearest_center(points: pa.Array) -> pa.Array:
-            return pa.array(nearest(to_matrix(points), centers), pa.int32())
+            return pa.array(nearest(unpack(points), centers), pa.int32())
 
         return nearest_center(point)
 

@@ -4,8 +4,8 @@ A user's week 0 is the first calendar week that begins at or after their signup.
 week in which they signed up is week -1 and does not count as retention. Percentages are relative
 to the cohort's users in week 0, not to its signups, and so can exceed 100.
 
-Events are reduced to one row per user and week before they meet the users table. The join then
-has no hot key, and counting its rows counts distinct users.
+Events are reduced to each user's active weeks before they meet the users table. The join then has
+no hot key, and counting user-weeks counts distinct users.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from aislewise.functions.calendar import (
     weeks_between,
 )
 from aislewise.functions.ratios import percent
-from aislewise.operators.activity import user_weeks
+from aislewise.operators.presence import WEEKS
 
 HORIZON_WEEKS = 8
 
@@ -56,8 +56,17 @@ def cohort_activation(users: DataFrame, events: DataFrame) -> DataFrame:
 
 def number_weeks(users: DataFrame, weeks: DataFrame) -> DataFrame:
     """Add cohort and ``week_number`` to rows of ``user_id`` and ``week`` of known users."""
-    joined = weeks.join(user_cohorts(users), "user_id")
-    return joined.withColumn("week_number", weeks_between("first_week", "week"))
+    return _with_week_number(weeks.join(user_cohorts(users), "user_id"))
+
+
+def numbered_user_weeks(users: DataFrame, events: DataFrame) -> DataFrame:
+    """``number_weeks`` for every week in which a known user has an event, once each."""
+    members = WEEKS.pack(events).join(user_cohorts(users), "user_id")
+    return _with_week_number(WEEKS.unpack(members))
+
+
+def _with_week_number(weeks: DataFrame) -> DataFrame:
+    return weeks.withColumn("week_number", weeks_between("first_week", "week"))
 
 
 def active_weeks(users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
@@ -80,7 +89,7 @@ def activity_counts(users: DataFrame, events: DataFrame) -> DataFrame:
     lets one pass over the events serve both the calendar view and the retention view.
     """
     return (
-        number_weeks(users, user_weeks(events))
+        numbered_user_weeks(users, events)
         .groupBy("cohort_month", midnight("week").alias("activity_week"), "week_number")
         .agg(F.count("*").alias("active_users"))
     )
@@ -89,7 +98,7 @@ def activity_counts(users: DataFrame, events: DataFrame) -> DataFrame:
 def cohort_activity(users: DataFrame, events: DataFrame) -> DataFrame:
     """Active users per cohort and calendar week, in that order, with no horizon."""
     return (
-        number_weeks(users, user_weeks(events))
+        numbered_user_weeks(users, events)
         .groupBy("cohort_month", midnight("week").alias("activity_week"))
         .agg(F.count("*").alias("active_users"))
         .orderBy("cohort_month", "activity_week")
@@ -109,7 +118,7 @@ def retention_cells(
 
 def cohort_retention(users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
     """Active users per cohort and week number, in that order, beside the cohort's size."""
-    cells = retention_cells(number_weeks(users, user_weeks(events)), weeks)
+    cells = retention_cells(numbered_user_weeks(users, events), weeks)
     return cells.join(cohort_sizes(users), "cohort_month").orderBy("cohort_month", "week_number")
 
 
@@ -128,7 +137,7 @@ def retention_matrix(
     users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cohort with activity in the horizon and one column of active users per week."""
-    numbered = number_weeks(users, user_weeks(events))
+    numbered = numbered_user_weeks(users, events)
     return pivot_weeks(numbered.withColumn("active_users", F.lit(1)), weeks, by)
 
 

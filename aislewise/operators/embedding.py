@@ -1,17 +1,15 @@
 """Vectors for search queries and for the users who typed them, with any kind of encoder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import from_matrix, to_matrix
+from aislewise.functions.vectors import Unpack, from_matrix, to_matrix
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.searches import query_texts
 from aislewise.session import shuffle_partitions
@@ -26,7 +24,7 @@ class VectorFormat:
     """
 
     dimensions: int
-    unpack: Callable[[pa.Array], np.ndarray] = to_matrix
+    unpack: Unpack = to_matrix
 
     def expand(self, frame: DataFrame, column: str) -> DataFrame:
         """Turn a column in this format into plain arrays of doubles."""

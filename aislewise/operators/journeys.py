@@ -105,10 +105,13 @@ def _with_burst_numbers(spans: DataFrame, silence: timedelta) -> DataFrame:
 def _with_burst_numbers_by_slot(spans: DataFrame, silence: timedelta) -> DataFrame:
     """Slots are as wide as ``silence``, so a burst can end between slots but never inside one."""
     slot = ["user_id", "slot"]
-    slotted = spans.withColumn("slot", time_slot("start_time", silence))
-    slots = slotted.groupBy(*slot).agg(*_extent())
-    queries = slotted.groupBy(*slot, "search_query").agg(*_volume())
-    return lookup(queries, _with_burst_numbers(slots, silence), slot, probe=slotted)
+    queries = checkpointed(
+        spans.withColumn("slot", time_slot("start_time", silence))
+        .groupBy(*slot, "search_query")
+        .agg(*_extent(), *_volume())
+    )
+    slots = _with_burst_numbers(queries.groupBy(*slot).agg(*_extent()), silence)
+    return lookup(queries, slots.select(*slot, "burst_number"), slot)
 
 
 def _burst_totals(numbered: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def attribute_purchases(
     ordinary, hot = split_hot(timeline, _PAIR)
     matched = _carry_clicks(ordinary.withColumn("click", _click()), _PAIR).drop("search_query")
     if hot is not None:
-        matched = matched.unionByName(_carry_clicks_by_slot(hot))
+        matched = matched.unionByName(_carry_clicks_by_slot(checkpointed(hot)))
     recent = F.col("time") - F.col("click.search_time") <= F.lit(lookback)
     credited = matched.where(recent).select("event_id", *_PAIR, "click.*")
     priced = lookup(credited, products.select("product_id", "price"), ["product_id"], probe=bought)
@@ -170,7 +173,10 @@ def _carry_clicks(timeline: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _carry_clicks_by_slot(timeline: DataFrame) -> DataFrame:
-    """Merge the rows of each instant, and hand each hour the last click of the hours before it."""
+    """Merge the rows of each instant, and hand each hour the last click of the hours before it.
+
+    ``timeline`` is read three times, so it should be checkpointed.
+    """
     slot, instant = [*_PAIR, "slot"], [*_PAIR, "time"]
     instants = checkpointed(
         timeline.groupBy(*instant)

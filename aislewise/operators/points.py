@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import (
     SAME_POINT,
+    Unpack,
     from_matrix,
     memberships,
     nearest,
@@ -21,10 +22,16 @@ from aislewise.operators.partials import BatchSummer
 
 
 class Points:
-    """Array columns with a weight and a uniform ``draw`` per row, cached in a ``with`` block."""
+    """Point columns with a weight and a uniform ``draw`` per row, cached in a ``with`` block.
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str], weight: str | None, draw: Column):
+    ``columns`` says for each column how a task reads it.
+    """
+
+    def __init__(
+        self, frame: DataFrame, columns: Mapping[str, Unpack], weight: str | None, draw: Column
+    ):
         weights = (F.col(weight) if weight else F.lit(1)).cast("double")
+        self._unpack = dict(columns)
         self._frame = frame.select(*columns, weights.alias("weight"), draw.alias("draw"))
 
     def __enter__(self) -> "Points":
@@ -42,11 +49,12 @@ class Points:
         Each gives the clustering by its centres and the weight of the rows that the earlier
         centres put into another cluster.
         """
+        unpack = self._unpack
 
         def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
             weights, sums = batch["weight"].to_numpy(), []
             for column, centers, earlier in requests:
-                points = to_matrix(batch[column])
+                points = unpack[column](batch[column])
                 labels = nearest(points, centers)
                 gaps = squared_distances(points, centers[labels])
                 moved = labels != nearest(points, earlier)
@@ -80,6 +88,7 @@ class Points:
         seed: int,
     ) -> list[np.ndarray]:
         """For each goal, the best restart on a coreset of about ``sample_size`` rows at most."""
+        unpack = self._unpack
         wanted = [(goal.column, goal.clusters) for goal in goals]
         spreads = {name: (w.sizes[0], w.means[0], w.variance) for name, w in wholes.items()}
 
@@ -88,7 +97,7 @@ class Points:
                 weights = batch["weight"].to_numpy()
                 draws = batch["draw"].to_numpy()
                 for goal, (column, _) in enumerate(wanted):
-                    points = to_matrix(batch[column])
+                    points = unpack[column](batch[column])
                     rows, mean, variance = spreads[column]
                     remoteness = squared_distances(points, mean) / max(variance, SAME_POINT)
                     chance = np.minimum(sample_size * weights * (1 + remoteness) / (2 * rows), 1)
@@ -122,12 +131,15 @@ class Points:
 
     def farthest_from(self, column: str, centers: np.ndarray) -> np.ndarray | None:
         """The point that lies farthest from its nearest centre; None if all lie on one."""
+        unpack = self._unpack[column]
 
         @F.arrow_udf("double")
         def gap(vectors: pa.Array) -> pa.Array:
-            points = to_matrix(vectors)
+            points = unpack(vectors)
             return pa.array(squared_distances(points, centers[nearest(points, centers)]))
 
         candidates = self._frame.select(gap(column).alias("gap"), "draw", column)
-        farthest = candidates.orderBy(F.desc("gap"), "draw").first()
-        return np.array(farthest[column]) if farthest["gap"] > SAME_POINT else None
+        farthest = candidates.orderBy(F.desc("gap"), "draw").limit(1).toArrow()
+        if farthest["gap"][0].as_py() <= SAME_POINT:
+            return None
+        return unpack(farthest[column].combine_chunks())[0]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow, wall_clock, whole_periods
+from aislewise.functions.planning import computed_once
 from aislewise.functions.text import click_count, normalized_query
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources.schemas import SEARCHES
@@ -83,7 +84,7 @@ def top_queries(searches: DataFrame, places: int = 10) -> DataFrame:
     usage = (
         searches.select(
             F.coalesce("category", F.lit("unknown")).alias("category"),
-            normalized_query("search_query").alias("query"),
+            computed_once(normalized_query("search_query")).alias("query"),
             "user_id",
             click_count().alias("clicks"),
         )

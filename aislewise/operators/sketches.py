@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import day_of, midnight, month_of, week_of
 from aislewise.functions.events import PURCHASED, is_type
 from aislewise.functions.ratios import percent
-from aislewise.operators.cohorts import HORIZON_WEEKS, cohort_sizes, in_horizon, number_weeks
+from aislewise.operators import cohorts
 from aislewise.operators.joins import fits_broadcast, lookup
 
 # 2**14 HyperLogLog registers take at most 16 KiB and have a standard error of 0.8%, which puts an
@@ -76,22 +76,25 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_retention(
-    users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS
+    users: DataFrame, events: DataFrame, weeks: int = cohorts.HORIZON_WEEKS
 ) -> DataFrame:
-    """The retention table with estimated active users; its cells and cohort sizes are exact."""
-    visits = events.select("user_id", week_of("event_time").alias("week"))
-    if not fits_broadcast(users):
-        visits = visits.distinct()
+    """The retention table with estimated active users; its cells and cohort sizes are exact.
+
+    If the users can be broadcast, nothing but sketches is shuffled.
+    """
+    if fits_broadcast(users):
+        visits = cohorts.number_weeks(users, events.withColumn("week", week_of("event_time")))
+    else:
+        visits = cohorts.numbered_user_weeks(users, events)
     cells = (
-        number_weeks(users, visits)
-        .where(in_horizon(weeks))
+        visits.where(cohorts.in_horizon(weeks))
         .groupBy("cohort_month", "week_number")
         .agg(_distinct(_user()).alias("active_users"))
     )
     active = F.col("active_users")
     cohort = Window.partitionBy("cohort_month")
     week_0 = F.max(F.when(F.col("week_number") == 0, active)).over(cohort)
-    return cells.join(cohort_sizes(users), "cohort_month").select(
+    return cells.join(cohorts.cohort_sizes(users), "cohort_month").select(
         "cohort_month",
         "week_number",
         "total_users",

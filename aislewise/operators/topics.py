@@ -14,7 +14,7 @@ def query_topics(searches: DataFrame, encoder: QueryEncoder, topics: int = 12) -
 
     Every query weighs the same, however often it was typed. Spellings that share a vector are
     fitted as one weighted point. A query in which a word encoder knows no word has no meaningful
-    vector and gets a null topic.
+    vector and gets a null topic. Vectors stay in the encoder's packed form between tasks.
     """
     queries = (
         searches.dropna(subset="search_query")
@@ -25,9 +25,9 @@ def query_topics(searches: DataFrame, encoder: QueryEncoder, topics: int = 12) -
     understood = F.col("known_words") > 0 if "known_words" in packed.columns else F.lit(True)
 
     meanings = packed.where(understood).groupBy("embedding").count()
-    points = encoder.format.expand(meanings.withColumn("key", F.xxhash64("embedding")), "embedding")
-    goal = Goal("embedding", encoder.format.dimensions, topics)
-    [clustering] = kmeans.fit(points, [goal], key=["key"], weight="count")
+    held = encoder.format
+    goal = Goal("embedding", held.dimensions, topics, held.unpack)
+    [clustering] = kmeans.fit(meanings, [goal], key=["embedding"], weight="count")
 
-    topic = F.when(understood, clustering.cluster("embedding")).alias("topic")
-    return encoder.format.expand(packed, "embedding").select("search_query", "searches", topic)
+    topic = F.when(understood, clustering.cluster("embedding", held.unpack))
+    return packed.select("search_query", "searches", topic.alias("topic"))
