@@ -18,13 +18,16 @@ from aislewise.operators.embedding import QueryEncoder
 from aislewise.operators.transformer import TransformerEncoder
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import event_load, segmentation
+from aislewise.plans.catalogue import Catalogue, StoredRevenue
 from aislewise.plans.cohort_report import publish_cohort_report
 from aislewise.plans.extract import extract_snapshot
 from aislewise.plans.refresh import published_figures, refresh
 from aislewise.plans.sample_shop import write_sample_shop
 from aislewise.plans.search_log import SearchLog, compact, compaction_report
-from aislewise.plans.sql_reports import run_sql
+from aislewise.plans.search_totals import StoredSearchTotals
+from aislewise.plans.sql_reports import run_sql, with_database_names
 from aislewise.plans.store import EVENT, Delivery, Store
+from aislewise.plans.stored_activity import StoredRetention, StoredWeeklyUsers
 from aislewise.plans.vector_cache import VectorCache
 from aislewise.session import build_session
 from aislewise.sources.database import Database
@@ -69,13 +72,14 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the tables."""
-    return run_sql(spark, ShopData(spark, args.data).present_tables(), args.text)
+    """Run Spark SQL over the tables of a data folder or of a job's output folder."""
+    tables = ShopData(spark, args.data).present_tables()
+    return run_sql(spark, with_database_names(tables), args.text)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the feeds, rebuild the layouts and publish the main reports; resumes after a stop."""
-    refresh(spark, args.data, args.output, args.run)
+    refresh(spark, args.data, args.output, args.run, extend=args.extend)
     return published_figures(spark, args.output)
 
 
@@ -125,6 +129,45 @@ def _compact_searches(spark: SparkSession, args: Namespace) -> DataFrame:
     return compaction_report(searches, compact(searches, args.output))
 
 
+def _merge_products(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the product feed into a stored catalogue; count what happened to the products."""
+    shop, catalogue = ShopData(spark, args.data), Catalogue(spark, args.output)
+    catalogue.start(shop.products)
+    catalogue.merge(shop.incoming_products)
+    return catalogue.read().groupBy("action").count()
+
+
+def _merge_revenue(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restate the stored revenue per category for the feeds' purchases and product changes."""
+    shop, revenue = ShopData(spark, args.data), StoredRevenue(spark, args.output)
+    revenue.start(shop.products, shop.events)
+    revenue.merge(shop.incoming_products, shop.incoming_events)
+    return revenue.read().orderBy("revenue", ascending=False)
+
+
+def _merge_weekly_users(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the event feed into the stored weekly active users."""
+    shop, weekly = ShopData(spark, args.data), StoredWeeklyUsers(spark, args.output)
+    weekly.start(shop.events)
+    weekly.merge(shop.incoming_events)
+    return weekly.read().orderBy("week")
+
+
+def _merge_retention(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the user and event feeds into the stored retention table."""
+    shop, retention = ShopData(spark, args.data), StoredRetention(spark, args.output)
+    retention.start(shop.users, shop.events)
+    retention.merge_feeds(shop.incoming_users, shop.incoming_events)
+    return retention.read().orderBy("cohort_month", "week_number")
+
+
+def _advance_totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Slide the users' stored search totals to a new time; count what happened to the users."""
+    totals = StoredSearchTotals(spark, args.output)
+    totals.advance(ShopData(spark, args.data).searches, TimeWindow(args.as_of, args.days))
+    return totals.changes().groupBy("action").count()
+
+
 def _cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the cohort analysis."""
     shop = ShopData(spark, args.data)
@@ -141,11 +184,13 @@ def _encoder(shop: ShopData, args: Namespace) -> QueryEncoder:
     return VectorCache(shop.spark, args.vector_cache, encoder) if args.vector_cache else encoder
 
 
-def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
+def _segment(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Fit user segments, and publish their model, report and chart data."""
     shop = ShopData(spark, args.data)
     settings = (args.as_of, args.days, args.components, args.clusters)
     tables = segmentation.segment_users(shop.searches, _encoder(shop, args), args.output, *settings)
+    if not tables:
+        return None
     return tables["segment_report"].drop("semantic_profile").orderBy("cluster")
 
 
@@ -187,6 +232,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder in which the job keeps its tables"},
     "--as-of": {"type": datetime.fromisoformat, "help": "wall-clock time (default: now)"},
     "--run": {"required": True, "help": "name of this refresh, such as its date"},
+    "--extend": {"action": "store_true", "help": "add to the layouts instead of rebuilding them"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--connections": {"type": int, "default": 8, "help": "parallel connections per table"},
     "--weeks": {"type": int, "default": 8, "help": "weeks of retention"},
@@ -206,13 +252,18 @@ _ARGUMENTS = {
 _COMMANDS = {
     "query": (_query, "name --data --as-of"),
     "sql": (_sql, "text --data"),
-    "refresh": (_refresh, "--data --output --run"),
+    "refresh": (_refresh, "--data --output --run --extend"),
     "reload": (_reload, "--data --output"),
     "load-events": (_load_events, "--data --output"),
     "retry-events": (_retry_events, "--output"),
     "extract": (_extract, "--url --output --connections"),
     "ingest-searches": (_ingest_searches, "--data --output"),
     "compact-searches": (_compact_searches, "--data --output"),
+    "merge-products": (_merge_products, "--data --output"),
+    "merge-revenue": (_merge_revenue, "--data --output"),
+    "merge-weekly-users": (_merge_weekly_users, "--data --output"),
+    "merge-retention": (_merge_retention, "--data --output"),
+    "advance-totals": (_advance_totals, "--data --output --as-of --days"),
     "cohorts": (_cohorts, "--data --output --weeks"),
     "segment": (
         _segment,
@@ -251,6 +302,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislewise").setLevel(logging.INFO)
     result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    if result is None:
+        return
     if args.explain:
         result.explain("formatted")
     if args.save:

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import lookup, narrowed
 
 LOADED = "loaded"
 NULL_FIELD = "null_field"
@@ -42,7 +42,7 @@ def check_keyed_rows(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         complete_rows(feed)
         .groupBy(key)
         .agg(F.min("load_seq").alias("load_seq"))
-        .join(stored, key, "left_anti")
+        .join(narrowed(stored.select(key), feed, [key]), key, "left_anti")
         .select("load_seq", F.lit(LOADED).alias("outcome"))
     )
     rejection = F.when(has_null(feed), NULL_FIELD).otherwise(DUPLICATE_KEY)
@@ -61,10 +61,11 @@ def check_events(
     ``parents`` holds the table that each foreign key is checked against. If the feed is costly to
     compute, ``probe`` names the table that it comes from, in which to look for hot keys.
     """
+    probe = feed if probe is None else probe
     checked = drop_redeliveries(feed)
     outcome = F.when(has_null(feed), NULL_FIELD)
     for key, table in parents.items():
         known = table.select(key, F.lit(True).alias(f"{key}_known"))
-        checked = lookup(checked, known, [key], "left", probe=feed if probe is None else probe)
+        checked = lookup(checked, narrowed(known, probe, [key]), [key], "left", probe=probe)
         outcome = outcome.when(F.col(f"{key}_known").isNull(), UNKNOWN_KEY[key])
     return checked.select(*feed.columns, outcome.otherwise(LOADED).alias("outcome"))

@@ -40,6 +40,17 @@ def counted_join(facts: DataFrame, table: DataFrame, key: str, count: str) -> Da
     return counted.join(table, key)
 
 
+def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table to join with ``facts``, cut down to their keys if they are few and it is large.
+
+    A small delivery then costs one scan of a large table's keys instead of a shuffle of them all.
+    """
+    wanted = facts.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

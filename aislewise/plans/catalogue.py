@@ -57,9 +57,11 @@ class StoredRevenue:
 
     def start(self, products: DataFrame, events: DataFrame) -> None:
         """Store the revenue of the events so far, unless that has happened before."""
-        if not self.journal.has(CATALOGUE):
+        if not self.journal.has(REVENUE):
             with self.journal.step("start") as step:
-                _restate(step, _write_initial(step, products), purchases(events))
+                if not step.has(CATALOGUE):
+                    _write_initial(step, products)
+                _restate(step, step.read(CATALOGUE), purchases(events))
 
     def merge(self, product_feed: DataFrame, event_feed: DataFrame) -> None:
         """Apply product changes and add the complete purchases that were not counted before."""
@@ -68,9 +70,9 @@ class StoredRevenue:
             _restate(step, _write_merged(step, product_feed), remember_new(step, _COUNTED, bought))
 
 
-def _write_initial(step: Step, products: DataFrame) -> DataFrame:
+def _write_initial(step: Step, products: DataFrame) -> None:
     history = {"version": F.lit(None).cast("bigint"), "action": F.lit("inserted")}
-    return step.replace(CATALOGUE, products.withColumns(history))
+    step.replace(CATALOGUE, products.withColumns(history))
 
 
 def _write_merged(step: Step, feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ where a bucket would have to hold all of it.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import midnight, week_of
 from aislewise.functions.events import EVENT_TYPES, PURCHASED, is_type
 from aislewise.operators.activity import count_weekly_users
+from aislewise.operators.cohorts import cohort_retention
 from aislewise.operators.revenue import revenue_per_category
 from aislewise.session import side_by_side
 from aislewise.sources.journal import Journal, Step
@@ -24,6 +26,8 @@ TYPE_PRODUCT = Table(
 )
 PRODUCTS_BY_ID = Table("products_by_id", PRODUCTS.columns)
 
+_COVERED = "event folders in the layouts"
+
 
 def _type_key(event_type: Column) -> Column:
     """A type's folder name. Odd types get a digest, because folder names lose blanks and case."""
@@ -36,32 +40,55 @@ def _arranged(frame: DataFrame, *order: str) -> DataFrame:
 
 
 def write_week_user(step: Step, events: DataFrame) -> None:
-    """One folder per week, in which each user's events lie together."""
+    """Add events to one folder per week, in which each user's events lie together."""
     weekly = events.withColumn("week", week_of("event_time"))
-    step.replace(WEEK_USER, _arranged(weekly, "week", "user_id", "event_time", "event_id"))
+    step.append(WEEK_USER, _arranged(weekly, "week", "user_id", "event_time", "event_id"))
 
 
-def write_type_product(step: Step, events: DataFrame, products: DataFrame | None = None) -> None:
-    """One folder per event type, in which each product's events lie together; products by id."""
+def write_type_product(step: Step, events: DataFrame) -> None:
+    """Add events to one folder per type, in which each product's events lie together."""
     typed = events.withColumn("type_key", _type_key(F.col("event_type")))
-    step.replace(TYPE_PRODUCT, _arranged(typed, "type_key", "product_id", "event_time", "event_id"))
-    if products is not None:
-        step.replace(PRODUCTS_BY_ID, _arranged(products, "product_id"))
+    step.append(TYPE_PRODUCT, _arranged(typed, "type_key", "product_id", "event_time", "event_id"))
+
+
+def write_products_by_id(step: Step, products: DataFrame) -> None:
+    """Store the whole catalogue in order of id."""
+    step.replace(PRODUCTS_BY_ID, _arranged(products, "product_id"))
 
 
 def drop_layouts(step: Step) -> None:
     """Drop the derived copies, whether or not they exist, and nothing else."""
     step.drop(WEEK_USER.name, TYPE_PRODUCT.name, PRODUCTS_BY_ID.name)
+    step.notes.pop(_COVERED, None)
 
 
-def rebuild_layouts(step: Step, events: DataFrame, products: DataFrame | None = None) -> None:
-    """Drop and rebuild both layouts. Readers see the old ones until the step commits."""
+def rebuild_layouts(step: Step) -> None:
+    """Drop a store's layouts and build them anew. Readers see the old ones until the commit."""
     drop_layouts(step)
+    extend_layouts(step)
+
+
+def extend_layouts(step: Step) -> None:
+    """Arrange only the events that a store has taken in since its layouts were last written.
+
+    That costs as much as the new events do, not the whole history. A user's week then lies in one
+    stretch per extension until the next rebuild. If stored events have been replaced meanwhile,
+    the layouts are built anew.
+    """
+    stored = step.folders[EVENTS.name]
+    covered = set(step.notes.get(_COVERED, ()))
+    if not covered or not covered.issubset(stored):
+        drop_layouts(step)
+        covered = set()
+
+    events = step.read_folders(EVENTS, [folder for folder in stored if folder not in covered])
     side_by_side(
-        events.sparkSession,
-        lambda: write_week_user(step, events),
-        lambda: write_type_product(step, events, products),
+        step.spark,
+        partial(write_week_user, step, events),
+        partial(write_type_product, step, events),
+        partial(write_products_by_id, step, step.read(PRODUCTS)),
     )
+    step.notes[_COVERED] = list(stored)
 
 
 class Layouts:
@@ -91,7 +118,13 @@ class Layouts:
         weeks = self.by_week().select("week", "user_id").distinct()
         return count_weekly_users(weeks).orderBy("week")
 
+    def cohort_retention(self, users: DataFrame) -> DataFrame:
+        """The folder tells an event's week, so only the user ids are read from the files."""
+        visits = self.by_week().select("user_id", midnight("week").alias("event_time"))
+        return cohort_retention(users, visits)
+
     def revenue_per_category(self) -> DataFrame:
+        """Only the product ids of the purchases are read."""
         return revenue_per_category(self.by_type(PURCHASED), self.products)
 
     def week_summary(self) -> DataFrame:

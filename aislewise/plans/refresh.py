@@ -6,8 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.cohorts import cohort_retention
-from aislewise.plans.layouts import Layouts, rebuild_layouts
+from aislewise.plans.layouts import Layouts, extend_layouts, rebuild_layouts
 from aislewise.plans.store import Delivery, Store, write_delivery
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.tables import ShopData
@@ -18,18 +17,24 @@ _log = logging.getLogger(__name__)
 
 
 def refresh(
-    spark: SparkSession, source: str, output: str, run: str = "first", until: str = "reports"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run: str = "first",
+    until: str = "reports",
+    extend: bool = False,
 ) -> list[str]:
     """Do the stages of a ``run`` up to ``until`` that are not yet done, and return their names.
 
     Start the same run again to resume it after a stop, and name a new run for each new delivery.
-    The first run also copies the shop tables of ``source`` into a store in ``output``.
+    The first run also copies the shop tables of ``source`` into a store in ``output``. With
+    ``extend``, the new events are added to the layouts, which spares rewriting all the old ones.
     """
     shop = ShopData(spark, source)
     store = Store.copy_of(shop, output)
     work: dict[str, Callable[[Step], object]] = {
         "load": lambda step: write_delivery(step, Delivery.of(shop)),
-        "layouts": lambda step: rebuild_layouts(step, store.events, store.products),
+        "layouts": extend_layouts if extend else rebuild_layouts,
         "reports": lambda step: step.publish(_reports(store)),
     }
     done = []
@@ -51,7 +56,7 @@ def _reports(store: Store) -> dict[str, DataFrame]:
     return {
         "weekly_active_users": layouts.weekly_active_users(),
         "revenue_per_category": layouts.revenue_per_category(),
-        "cohort_retention": cohort_retention(store.users, layouts.by_week()),
+        "cohort_retention": layouts.cohort_retention(store.users),
     }
 
 
@@ -60,7 +65,7 @@ def published_figures(spark: SparkSession, output: str) -> DataFrame:
     journal = Journal(spark, output)
 
     def figures(report: str, label: Column, value: str) -> DataFrame:
-        return spark.read.parquet(*journal.paths(report)).select(
+        return journal.table(report).select(
             F.lit(report).alias("report"),
             label.alias("label"),
             F.col(value).cast("double").alias("value"),

@@ -40,20 +40,20 @@ class SearchLog:
         return loaded.select("doc_seq", "status", *SEARCHES.columns)
 
     def ingest(self, documents: DataFrame) -> dict[str, int]:
-        """Load raw documents and return how many were 'indexed' and how many 'failed'."""
+        """Load raw documents and return how many were 'indexed' and how many 'failed'.
+
+        Searches have no key, so loading a delivery again adds its rows again; see ``compact``.
+        """
         with self.journal.step("ingest") as step:
             return write_documents(step, documents)
 
 
 def write_documents(step: Step, documents: DataFrame) -> dict[str, int]:
     """Parse documents once, send each to the log or the quarantine, and note both counts."""
-    failed = F.col("status") != INDEXED
+    indexed = F.col("status") == INDEXED
     parsed = parse_documents(INCOMING_SEARCHES.require(documents))
-    step.route(
-        INCOMING_SEARCHES.name,
-        parsed.withColumn("body", F.when(failed, F.col("body"))),
-        F.when(failed, FAILED.name).otherwise(LOG.name),
-    )
+    trimmed = parsed.withColumn("body", F.when(~indexed, F.col("body")))
+    step.route(INCOMING_SEARCHES.name, trimmed, indexed, LOG, FAILED)
     counts = {"indexed": step.written(LOG).count(), "failed": step.written(FAILED).count()}
     step.notes["documents"] = counts
     _log.info("indexed %(indexed)d documents, %(failed)d failed", counts)

@@ -1,8 +1,9 @@
 """Each user's search totals over a trailing window that slides without being recounted."""
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow
@@ -19,11 +20,14 @@ _TOTALS = Table(
 )
 _DELETED = "deleted"
 
+_log = logging.getLogger(__name__)
+
 
 class StoredSearchTotals:
     """The totals of every user with a search in the window, kept in an output folder.
 
-    Searches must not reach the log for times that a stored window has already covered.
+    A move aggregates only the searches that enter or expire. If rows have reached or left the log
+    within the stored window since, through late loads or a compaction, it recounts instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,7 +51,8 @@ class StoredSearchTotals:
         if window == self.window:
             return
         stored = self.journal.read(_TOTALS).where(F.col("action") != _DELETED)
-        both = stored.join(self._differences(searches, window), "user_id", "full")
+        differences = self._differences(searches.dropna(subset="user_id"), stored, window)
+        both = stored.join(differences, "user_id", "full")
         totals = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_change") for name in _FIGURES}
         remains = totals["rows"] > 0
         action = (
@@ -66,21 +71,38 @@ class StoredSearchTotals:
             step.replace(_TOTALS, moved)
             step.notes["window"] = {"as_of": window.end.isoformat(), "days": window.days}
 
-    def _differences(self, searches: DataFrame, new: TimeWindow) -> DataFrame:
-        """Per user, the change in each figure. Only the stretches where a bound moved are read."""
+    def _differences(self, searches: DataFrame, stored: DataFrame, new: TimeWindow) -> DataFrame:
+        """Per user, the change in each figure."""
         old = self.window
-        if old is None:
-            changed, sign = recent(searches, new), F.lit(1)
-        else:
-            changed = between(searches, sorted([old.start, new.start]), sorted([old.end, new.end]))
+        if old and _is_current(stored, recent(searches, old)):
+            moved = between(searches, sorted([old.start, new.start]), sorted([old.end, new.end]))
             sign = new.contains("search_time").cast("int") - old.contains("search_time").cast("int")
-        return (
-            changed.dropna(subset="user_id")
-            .where(sign != 0)
-            .groupBy("user_id")
-            .agg(
-                F.sum(sign).alias("rows_change"),
-                F.sum(F.when(F.col("search_query").isNotNull(), sign)).alias("search_count_change"),
-                F.sum(sign * click_count()).alias("click_count_change"),
-            )
-        )
+            changes = _figures(moved.where(sign != 0), sign)
+        else:
+            _log.info("counting the whole window up to %s", new.end)
+            withdrawn = stored.select("user_id", *(-F.col(name) for name in _FIGURES))
+            changes = _figures(recent(searches, new), F.lit(1)).union(withdrawn)
+        sums = (F.sum(name).alias(f"{name}_change") for name in _FIGURES)
+        return changes.groupBy("user_id").agg(*sums)
+
+
+def _is_current(stored: DataFrame, covered: DataFrame) -> bool:
+    """Whether the users still have the rows in the stored window that the totals account for.
+
+    This is a checksum, which needs no shuffle. Rows that only arrive or only leave always change
+    it; as many of each for one and the same user do not.
+    """
+    found = covered.select("user_id", F.lit(-1).alias("rows"))
+    balance = found.union(stored.select("user_id", "rows"))
+    weight = 1 + F.pmod(F.xxhash64("user_id"), 1 << 16)
+    return not balance.agg(F.sum(F.col("rows") * weight)).first()[0]
+
+
+def _figures(searches: DataFrame, sign: Column) -> DataFrame:
+    """What each search adds to its user's figures, or with a ``sign`` of -1 takes away."""
+    return searches.select(
+        "user_id",
+        sign.alias("rows"),
+        F.when(F.col("search_query").isNotNull(), sign).alias("search_count"),
+        (sign * click_count()).alias("click_count"),
+    )

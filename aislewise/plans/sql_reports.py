@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.sources.database import SOURCE_TABLES
 from aislewise.sources.journal import Journal
 
 # Each KPI as one query block and as a rewrite that pre-aggregates in a common table expression.
@@ -43,6 +44,19 @@ KPI_STATEMENTS = {
 }
 
 
+def with_database_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Offer the store's tables under the live database's table and column names as well.
+
+    Statements that were written for that database then need no renaming.
+    """
+    aliases = {
+        source.name: tables[source.target.name].select(*source.target.columns).toDF(*source.columns)
+        for source in SOURCE_TABLES
+        if source.target.name in tables
+    }
+    return {**aliases, **tables}
+
+
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -> DataFrame:
     """Make the tables available as temporary views under their names, and run a statement."""
     for name, table in tables.items():

@@ -46,6 +46,11 @@ class StoredWeeklyUsers:
     def read(self) -> DataFrame:
         return self.journal.read(WEEKLY_USERS)
 
+    def start(self, events: DataFrame) -> None:
+        """Count the events so far, unless that has happened before."""
+        if not self.journal.has(WEEKLY_USERS):
+            self.merge(events)
+
     def merge(self, events: DataFrame) -> None:
         """Count the events that have a user and a time, each in its own week."""
         with self.journal.step("merge events") as step:
@@ -62,6 +67,11 @@ class StoredRetention:
     def read(self) -> DataFrame:
         return self.journal.read(RETENTION).join(self.journal.read(COHORT_SIZES), "cohort_month")
 
+    def start(self, users: DataFrame, events: DataFrame) -> None:
+        """Count the users and events so far, unless that has happened before."""
+        if not self.journal.has(RETENTION):
+            self.merge(users, events)
+
     def merge_feeds(self, incoming_users: DataFrame, incoming_events: DataFrame) -> None:
         """Merge raw feeds. A new user is taken from their first complete row."""
         checked = check_keyed_rows(incoming_users, self.journal.read(_MEMBERS), "user_id")

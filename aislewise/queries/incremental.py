@@ -30,7 +30,7 @@ def weekly_active_users_incremental(spark: SparkSession, data_dir: str) -> DataF
     """Each week's active users before and after merging the new and late events of the feed."""
     shop = ShopData(spark, data_dir)
     weekly = StoredWeeklyUsers(spark, scratch_folder(spark, "weekly-users"))
-    weekly.merge(shop.events)
+    weekly.start(shop.events)
     before = weekly.read().withColumnRenamed("active_users", "users_before")
     weekly.merge(shop.incoming_events)
     return before.join(weekly.read(), "week", "right").fillna({"users_before": 0})
@@ -56,7 +56,7 @@ def cohort_retention_incremental(spark: SparkSession, data_dir: str) -> DataFram
     shop = ShopData(spark, data_dir)
     retention = StoredRetention(spark, scratch_folder(spark, "retention"))
     cell = ["cohort_month", "week_number"]
-    retention.merge(shop.users, shop.events)
+    retention.start(shop.users, shop.events)
     before = retention.read().select(*cell, F.col("active_users").alias("active_before"))
     retention.merge_feeds(shop.incoming_users, shop.incoming_events)
     return before.join(retention.read(), cell, "right").fillna({"active_before": 0})

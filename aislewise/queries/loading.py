@@ -1,6 +1,6 @@
 """Loading the store and arranging its events, each run on a fresh copy of the shop tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from aislewise.plans import event_load, layouts
 from aislewise.plans.layouts import Layouts
 from aislewise.plans.refresh import published_figures, refresh
 from aislewise.plans.store import ENTITIES, EVENT, PRODUCT, USER, Delivery, Store
-from aislewise.sources.journal import Journal
+from aislewise.sources.journal import Journal, Step
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
 
@@ -133,26 +133,33 @@ def layout_type_product(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     journal = Journal(spark, scratch_folder(spark, "layouts"))
     with journal.step("arrange by type and product") as step:
-        layouts.write_type_product(step, shop.events, shop.products)
+        layouts.write_type_product(step, shop.events)
+        layouts.write_products_by_id(step, shop.products)
     return Layouts(journal).type_summary()
 
 
-def layout_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both layouts after the event feed is appended on trust; compare them week by week."""
-    shop = ShopData(spark, data_dir)
-    store = Store(spark, scratch_folder(spark, "store"))
+def _layouts_after_growth(shop: ShopData, catch_up: Callable[[Step], None]) -> DataFrame:
+    """Build the layouts, append the event feed on trust, catch up, and compare them by week."""
+    store = Store(shop.spark, scratch_folder(shop.spark, "store"))
     store.load(events=shop.events)
-
-    def rebuild() -> None:
-        with store.journal.step("rebuild the layouts") as step:
-            layouts.rebuild_layouts(step, store.events)
-
-    rebuild()
+    with store.journal.step("build the layouts") as step:
+        layouts.rebuild_layouts(step)
     store.append(Delivery(events=shop.incoming_events, trusted=True))
-    rebuild()
+    with store.journal.step("bring the layouts up to date") as step:
+        catch_up(step)
     return Layouts(store.journal).comparison()
 
 
+def layout_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and rebuild both layouts after the events have grown; each one's weekly figures."""
+    return _layouts_after_growth(ShopData(spark, data_dir), layouts.rebuild_layouts)
+
+
+def layout_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add only the newly loaded events to both layouts; the same weekly figures as a rebuild."""
+    return _layouts_after_growth(ShopData(spark, data_dir), layouts.extend_layouts)
+
+
 def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh in two sittings, pausing after the load, and list what it publishes."""
     output = scratch_folder(spark, "refresh")

@@ -8,11 +8,13 @@ folder; no file is ever removed. One job at a time may write to an output folder
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.session import side_by_side
 from aislewise.sources.files import Folder
@@ -23,12 +25,23 @@ _RECORDS = "_journal"
 
 
 class Tables:
-    """One state of an output folder: each table's data folders, and the jobs' small JSON notes."""
+    """One state of an output folder.
 
-    def __init__(self, root: Folder, folders: Mapping[str, list[str]], notes: Mapping[str, Any]):
+    ``folders`` lists the data of every table, export and model, ``declared`` has the schemas of
+    the Parquet tables among them, and ``notes`` holds the jobs' small JSON values.
+    """
+
+    def __init__(
+        self,
+        root: Folder,
+        folders: Mapping[str, list[str]],
+        declared: Mapping[str, Table],
+        notes: Mapping[str, Any],
+    ):
         self.spark = root.spark
         self.root = root
         self.folders = {name: list(parts) for name, parts in folders.items()}
+        self.declared = dict(declared)
         self.notes = dict(notes)
 
     def has(self, table: Table) -> bool:
@@ -43,6 +56,16 @@ class Tables:
         """A table's rows. A table that was never written is empty."""
         return self._read(table, self.paths(table.name))
 
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``, such as those added since a job last ran."""
+        return self._read(table, [f"{self.root.path}/{folder}" for folder in folders])
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a table that exists, with the schema that it was written with."""
+        if name not in self.declared:
+            raise LookupError(f"{self.root.path} has no table {name}, only {sorted(self.declared)}")
+        return self.read(self.declared[name])
+
     def routed(self, table: Table, source: str) -> DataFrame:
         """Only those rows of a table that ``Step.route`` brought from a source."""
         own = f"{self.root.path}/from_{source}/"
@@ -64,7 +87,11 @@ class Journal(Tables):
         root = Folder(spark, folder)
         records = root.names(_RECORDS)
         latest = json.loads(root.read(f"{_RECORDS}/{records[-1]}")) if records else {}
-        super().__init__(root, latest.get("folders", {}), latest.get("notes", {}))
+        declared = {
+            entry["name"]: Table(entry["name"], entry["columns"], tuple(entry["partition_by"]))
+            for entry in latest.get("tables", [])
+        }
+        super().__init__(root, latest.get("folders", {}), declared, latest.get("notes", {}))
         self.commits = latest.get("commit", 0)
 
     def step(self, name: str) -> "Step":
@@ -74,11 +101,8 @@ class Journal(Tables):
         """Record new tables with their schemas, and refuse any that exists with another schema."""
         step = self.step("create tables")
         for table in tables:
-            step.folders.setdefault(table.name, [])
-            recorded = step.notes.setdefault(f"schema of {table.name}", table.ddl)
-            if recorded != table.ddl:
-                raise SchemaMismatch(f"{table.name} has ({recorded}), not ({table.ddl})")
-        if step.notes != self.notes:
+            step.declare(table)
+        if step.declared != self.declared:
             step.commit()
 
     def unused_paths(self) -> list[str]:
@@ -100,7 +124,7 @@ class Step(Tables):
     """
 
     def __init__(self, journal: Journal, name: str):
-        super().__init__(journal.root, journal.folders, journal.notes)
+        super().__init__(journal.root, journal.folders, journal.declared, journal.notes)
         self.journal = journal
         self.name = name
         self.number = journal.commits + 1
@@ -114,16 +138,33 @@ class Step(Tables):
 
     def commit(self) -> None:
         """File the record. Fails if another step has committed since this one began."""
-        state = {"commit": self.number, "folders": self.folders, "notes": self.notes}
-        record = json.dumps({"step": self.name, **state}, indent=1)
+        record = {
+            "step": self.name,
+            "commit": self.number,
+            "tables": [asdict(table) for table in self.declared.values()],
+            "folders": self.folders,
+            "notes": self.notes,
+        }
         self.root.make(_RECORDS)
-        self.root.create(f"{_RECORDS}/{self.number:010d}.json", record.encode())
-        self.journal.commits, self.journal.folders, self.journal.notes = state.values()
+        text = json.dumps(record, indent=1)
+        self.root.create(f"{_RECORDS}/{self.number:010d}.json", text.encode())
+
+        journal = self.journal
+        journal.folders, journal.declared, journal.notes = self.folders, self.declared, self.notes
+        journal.commits = self.number
+
+    def declare(self, table: Table) -> None:
+        """Create an empty table unless it exists, in which case it must have this schema."""
+        recorded = self.declared.setdefault(table.name, table)
+        if recorded != table:
+            raise SchemaMismatch(f"{table.name} has ({recorded.ddl}), not ({table.ddl})")
+        self.folders.setdefault(table.name, [])
 
     def drop(self, *names: str) -> None:
         """Forget tables and their rows. Unknown tables are no error."""
         for name in names:
             self.folders.pop(name, None)
+            self.declared.pop(name, None)
 
     def clear(self, *names: str) -> None:
         """Make tables empty."""
@@ -136,22 +177,30 @@ class Step(Tables):
 
     def append(self, table: Table, frame: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read from the written files."""
+        self.declare(table)
         path = self.new_path(table.name)
         table.require(frame).write.partitionBy(*table.partition_by).parquet(path)
         return self._read(table, [path])
 
     def replace(self, table: Table, frame: DataFrame) -> DataFrame:
         """Make ``frame``, which may read the table itself, the table's whole content."""
-        self.clear(table.name)
+        self.drop(table.name)
         return self.append(table, frame)
 
-    def route(self, source: str, frame: DataFrame, destination: Column) -> None:
-        """In one pass, add each row of a source to the table that ``destination`` names for it."""
+    def route(
+        self, source: str, frame: DataFrame, accepted: Column, table: Table, quarantine: Table
+    ) -> None:
+        """In one pass, add a source's ``accepted`` rows to a table and quarantine the others.
+
+        The files of both hold all of ``frame``'s columns; each table shows those that it declares.
+        """
+        self.declare(table)
+        self.declare(quarantine)
         folder = self._unused_folder(f"from_{source}")
-        addressed = frame.withColumn("to", destination)
+        addressed = frame.withColumn("to", F.when(accepted, table.name).otherwise(quarantine.name))
         addressed.write.partitionBy("to").parquet(f"{self.root.path}/{folder}")
         for part in self.root.names(folder):
-            self.folders.setdefault(part.removeprefix("to="), []).append(f"{folder}/{part}")
+            self.folders[part.removeprefix("to=")].append(f"{folder}/{part}")
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this step has added to a table."""

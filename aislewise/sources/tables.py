@@ -24,28 +24,33 @@ class ShopData:
     def _journal(self) -> Journal:
         return Journal(self.spark, self.folder)
 
-    def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+    def paths(self, table: Table) -> list[str]:
+        """The files or folders that hold a table."""
+        if self._journal.has(table):
+            return self._journal.paths(table.name)
+        return [f"{self.folder}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared schema, which spares Spark the job that infers one."""
+        """Read a table with its declared schema, which spares Spark the job that infers one.
+
+        Further columns, such as those of partition folders, are left out.
+        """
         if self._journal.has(table):
             return self._journal.read(table)
-        return self.spark.read.schema(table.ddl).parquet(self._path(table))
+        return self.spark.read.schema(table.ddl).parquet(*self.paths(table)).select(*table.columns)
 
     def read_strictly(self, table: Table) -> DataFrame:
         """Read a table after checking that its files have exactly the declared schema."""
         if self._journal.has(table):
             return self._journal.read(table)
-        return table.require(self.spark.read.parquet(self._path(table)))
+        return table.require(self.spark.read.parquet(*self.paths(table)))
 
     def present_tables(self) -> dict[str, DataFrame]:
-        """Those of the shop's tables that the folder has, by name."""
+        """The input tables that the folder has and those that jobs have stored in it, by name."""
         files = self._journal.root.names()
+        inputs = (table for table in schemas.ALL_TABLES if f"{table.name}.parquet" in files)
         return {
-            table.name: self.read(table)
-            for table in schemas.ALL_TABLES
-            if self._journal.has(table) or f"{table.name}.parquet" in files
+            table.name: self.read(table) for table in (*inputs, *self._journal.declared.values())
         }
 
     @property

@@ -55,6 +55,18 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run_one_batch(self, stream: DataFrame) -> None:
+        """Resume from the checkpoint, take in the next batch if there is one, and stop.
+
+        A query starts its first batch at once, so it can be stopped while it waits for the second.
+        """
+        query = self.start(stream, every="1000 days")
+        try:
+            while not query.lastProgress and not query.awaitTermination(0.05):
+                pass
+        finally:
+            query.stop()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it has been applied before."""
         if self.stateful:

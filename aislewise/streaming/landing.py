@@ -1,11 +1,10 @@
-"""File streams: reading a landing folder, and replaying a stored table through one."""
+"""File streams: reading a landing folder, and replaying a stored table as if it were one."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aislewise.sources.files import Folder
 from aislewise.sources.schemas import Table
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
@@ -20,28 +19,36 @@ def read_landing(
     return reader.schema(table.ddl).parquet(folder)
 
 
-def replay(
-    shop: ShopData, open_job: Callable[[], StreamJob], runs: Sequence[int] = (2, 1)
-) -> DataFrame:
-    """Feed a whole table to a stream job in several scheduled runs, and return the job's result.
+def replay(shop: ShopData, open_job: Callable[[], StreamJob], batches: int = 3) -> DataFrame:
+    """Feed a whole table to a stream job in up to ``batches`` batches, and return its result.
+
+    The job is stopped after its first batch, opened afresh and resumed from its checkpoint. Use
+    this to check a job against its batch counterpart, or to rehearse its recovery.
+    """
+    first = open_job()
+    stream = _table_as_stream(shop, first.source, batches)
+    first.run_one_batch(stream)
+
+    resumed = open_job()
+    resumed.start(stream).awaitTermination()
+    return resumed.read()
+
+
+def _table_as_stream(shop: ShopData, table: Table, batches: int) -> DataFrame:
+    """Stream a table's files where they lie.
 
-    The rows are dealt out into deliveries regardless of their time, so most arrive out of order.
-    Each entry of ``runs`` is a number of deliveries that land before the job is opened afresh,
-    resumes from its checkpoint, catches up and stops. Use it to backfill a job, or to check one
-    against its batch counterpart.
+    A file stream follows one folder and never splits a file between batches, so a table in several
+    folders or in too few files is copied first.
     """
-    spark, table = shop.spark, open_job().source
-    area = Folder(spark, scratch_folder(spark, f"replay-{table.name}"))
-    dealt = shop.read(table).withColumn("delivery", F.monotonically_increasing_id() % sum(runs))
-    dealt.write.partitionBy("delivery").parquet(f"{area.path}/waiting")
-
-    waiting = area.names("waiting")
-    files = max((len(area.names(f"waiting/{delivery}")) for delivery in waiting), default=1)
-    stream = read_landing(spark, area.make("landing"), table, files)
-    for deliveries in runs:
-        landing, waiting = waiting[:deliveries], waiting[deliveries:]
-        for delivery in landing:
-            area.move(f"waiting/{delivery}", f"landing/{delivery.replace('=', '-')}")
-        job = open_job()
-        job.start(stream).awaitTermination()
-    return job.read()
+    spark, rows = shop.spark, shop.read(table)
+    folders = shop.paths(table)
+    if len(folders) == 1 and len(rows.inputFiles()) >= batches:
+        [folder] = folders
+    else:
+        folder = scratch_folder(spark, f"replay-{table.name}")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = spark.read.schema(table.ddl).parquet(folder)
+
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*table.columns)

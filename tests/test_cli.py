@@ -3,9 +3,9 @@
 import pytest
 
 from aislewise.cli import main
-from aislewise.queries import loading_sql, streams_sql
+from aislewise.queries import incremental_sql, loading_sql, streams_sql
 from aislewise.sources.tables import ShopData
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
 
 
 @pytest.fixture
@@ -39,6 +39,54 @@ def test_a_generated_shop_can_be_analysed(run, tmp_path):
     assert run("score", "--data", shop, "--output", out, cache, as_of).count() == 150
     tables = {table for table, _ in rows(run("tables", "--output", out))}
     assert tables >= {"retention_summary", "segment_report", "scored_users"}
+    assert rows(run("sql", "SELECT sum(size) AS n FROM segment_report", "--data", out)) == [(150,)]
+
+
+def test_sql_may_use_the_names_of_the_live_database(run, awkward_shop):
+    statement = """
+        SELECT country, category, min(e.{id}) AS first_id, max(e.{time}) AS last_time
+        FROM {prefix}events e JOIN {prefix}users USING (user_id)
+        JOIN {prefix}products USING (product_id) GROUP BY ALL
+    """
+    ours = statement.format(prefix="shop_", id="event_id", time="event_time")
+    theirs = statement.format(prefix="", id="id", time="timestamp")
+    assert_matches_sql(run("sql", theirs, "--data", awkward_shop), awkward_shop, ours)
+
+
+def test_segmenting_an_empty_window_stops_without_an_error(spark, awkward_shop, tmp_path, caplog):
+    main(["segment", "--data", awkward_shop, "--output", str(tmp_path), "--as-of=2001-01-01"])
+    assert "nobody searched" in caplog.text
+    assert not list(tmp_path.iterdir())
+
+
+MERGES = {
+    "merge-weekly-users": f"""
+        SELECT week, active_users FROM ({incremental_sql.WEEKLY_ACTIVE_USERS_INCREMENTAL})
+    """,
+    "merge-retention": f"""
+        SELECT * EXCLUDE (active_before) FROM ({incremental_sql.COHORT_RETENTION_INCREMENTAL})
+    """,
+    "merge-revenue": f"""
+        SELECT category, revenue_after, purchases
+        FROM ({incremental_sql.REVENUE_RESTATEMENT}) WHERE purchases > 0
+    """,
+    "merge-products": f"SELECT 'unchanged', count(*) FROM ({incremental_sql.PRODUCT_UPSERT})",
+}
+
+
+@pytest.mark.parametrize("command", MERGES)
+def test_a_merge_can_be_run_twice(run, awkward_shop, tmp_path, command):
+    for _ in range(2):
+        merged = run(command, "--data", awkward_shop, "--output", tmp_path)
+    assert_same_rows(merged, run_sql(awkward_shop, MERGES[command]))
+
+
+def test_search_totals_advance(run, awkward_shop, tmp_path):
+    for day in ("2025-06-24", "2025-07-01"):
+        moved = run("advance-totals", "--data", awkward_shop, "--output", tmp_path, "--as-of", day)
+    changes = incremental_sql.USER_TOTALS_WINDOW_ADVANCE
+    expected = run_sql(awkward_shop, f"SELECT action, count(*) FROM ({changes}) GROUP BY action")
+    assert_same_rows(moved, expected)
 
 
 def test_loading_commands(run, awkward_shop, tmp_path):

@@ -55,3 +55,12 @@ def test_schemas_are_enforced_on_creating_and_on_writing(spark, tmp_path):
         journal.create_if_absent(Table("numbers", {"id": "string"}))
     with pytest.raises(SchemaMismatch):
         journal.step("fill").append(NUMBERS, spark.range(1).selectExpr("CAST(id AS INT)"))
+
+
+def test_a_published_table_is_read_by_name_even_if_its_columns_change(spark, tmp_path):
+    for report in (spark.range(1), spark.range(1).selectExpr("array(id) AS ids", "'x' AS label")):
+        with Journal(spark, str(tmp_path)).step("publish") as step:
+            step.publish({"report": report})
+        assert rows(Journal(spark, str(tmp_path)).table("report")) == rows(report)
+    with pytest.raises(LookupError, match="report"):
+        Journal(spark, str(tmp_path)).table("another")

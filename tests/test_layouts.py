@@ -8,20 +8,33 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.plans.layouts import TYPE_PRODUCT, WEEK_USER, Layouts, drop_layouts, rebuild_layouts
+from aislewise.plans.layouts import (
+    TYPE_PRODUCT,
+    WEEK_USER,
+    Layouts,
+    drop_layouts,
+    extend_layouts,
+    rebuild_layouts,
+)
+from aislewise.plans.store import EVENT, Delivery, Store
 from aislewise.sources.journal import Journal
 from aislewise.sources.schemas import EVENTS
 from aislewise.sources.tables import ShopData
 from tests.compare import assert_same_rows, files_read
 
 
+def store_with_layouts(spark, data_dir: str, folder: Path) -> Store:
+    store = Store.copy_of(ShopData(spark, data_dir), str(folder))
+    with store.journal.step("build") as step:
+        rebuild_layouts(step)
+    return store
+
+
 @pytest.fixture(scope="module")
 def journal(spark, awkward_shop, tmp_path_factory) -> Journal:
-    shop = ShopData(spark, awkward_shop)
-    journal = Journal(spark, str(tmp_path_factory.mktemp("out")))
-    for _ in range(2):
-        with journal.step("rebuild") as step:
-            rebuild_layouts(step, shop.events, shop.products)
+    journal = store_with_layouts(spark, awkward_shop, tmp_path_factory.mktemp("out")).journal
+    with journal.step("rebuild") as step:
+        rebuild_layouts(step)
     return journal
 
 
@@ -52,9 +65,7 @@ def test_a_hot_key_spans_neighbouring_files_that_are_in_key_order(
     spark, awkward_shop, tmp_path, configure, table, key
 ):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    journal = Journal(spark, str(tmp_path))
-    with journal.step("rebuild") as step:
-        rebuild_layouts(step, ShopData(spark, awkward_shop).events)
+    journal = store_with_layouts(spark, awkward_shop, tmp_path).journal
 
     sizes = []
     for partition in Path(*journal.paths(table.name)).glob("*=*"):
@@ -66,11 +77,29 @@ def test_a_hot_key_spans_neighbouring_files_that_are_in_key_order(
 
 def test_dropping_touches_only_the_copies_and_may_be_repeated(spark, awkward_shop, tmp_path):
     events = ShopData(spark, awkward_shop).events
-    journal = Journal(spark, str(tmp_path))
-    with journal.step("fill") as step:
-        rebuild_layouts(step, step.append(EVENTS, events))
+    journal = store_with_layouts(spark, awkward_shop, tmp_path).journal
     for _ in range(2):
         with journal.step("drop") as step:
             drop_layouts(step)
     assert Layouts(journal).by_week().isEmpty() and Layouts(journal).by_type().isEmpty()
     assert_same_rows(journal.read(EVENTS), events)
+
+
+def test_extending_writes_only_new_events_unless_old_ones_are_gone(spark, awkward_shop, tmp_path):
+    store = store_with_layouts(spark, awkward_shop, tmp_path)
+    delivery = Delivery.of(ShopData(spark, awkward_shop))
+
+    def events_written_by_extending() -> int:
+        with store.journal.step("extend") as step:
+            extend_layouts(step)
+            written = step.written(WEEK_USER).count()
+        assert_same_rows(Layouts(store.journal).by_week().drop("week"), store.events)
+        assert_same_rows(Layouts(store.journal).by_type(), store.events)
+        assert_same_rows(Layouts(store.journal).products, store.products)
+        return written
+
+    store.append(delivery)
+    assert events_written_by_extending() == store.appended(EVENT).count() > 0
+    assert events_written_by_extending() == 0
+    store.reload(delivery)
+    assert events_written_by_extending() == store.events.count() > 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import fits_broadcast, lookup
+from aislewise.operators.joins import fits_broadcast, lookup, narrowed
 from aislewise.operators.ranking import with_running_total
 from aislewise.queries import cohorts, features, kpis, search_log, segments
 from aislewise.sources.memory import small_table
@@ -53,6 +53,14 @@ def test_broadcasting_depends_on_size(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_large_table_is_cut_down_to_a_few_facts_without_a_shuffle(spark):
+    table, facts = spark.range(10**7), spark.range(-2, 6).select((F.col("id") % 3).alias("id"))
+    few = narrowed(table, facts, ["id"])
+    assert "hashpartitioning" not in plan(few)
+    assert sorted(rows(few)) == [(0,), (1,), (2,)]
+    assert narrowed(table, spark.range(10**7), ["id"]) is table
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_running_totals_are_exact_for_keys_that_doubles_cannot_tell_apart(spark, partitions):
     keys = [-(2**63), *range(-20, 20), *range(2**62, 2**62 + 300), 2**63 - 1]

@@ -35,6 +35,7 @@ STATEMENTS = {
     for name in QUERIES
     if hasattr(module, name.upper())
 } | {
+    "layout_extend": loading_sql.LAYOUT_REBUILD,
     "stream_event_load": streams_sql.EVENT_OUTCOMES_PER_DAY,
     "stream_search_ingest": streams_sql.DOCUMENTS_PER_DAY,
     "stream_weekly_active_users": kpis_sql.WEEKLY_ACTIVE_USERS,

@@ -9,8 +9,7 @@ from aislewise.queries import cohorts_sql, kpis_sql, streams_sql
 from aislewise.queries.loading import store_awaiting_events
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.tables import ShopData
-from aislewise.streaming import loads, reports
-from aislewise.streaming.landing import read_landing, replay
+from aislewise.streaming import landing, loads, reports
 from tests.compare import assert_matches_sql
 
 JOBS = {
@@ -50,9 +49,9 @@ def test_crashes_just_before_and_just_after_a_commit_change_nothing(
     shop = ShopData(spark, awkward_shop)
     folder = store_awaiting_events(shop) if name == "event load" else str(tmp_path / "out")
     source = open_job(shop, folder).source
-    landing = str(tmp_path / "landing")
-    shop.read(source).repartition(3).write.parquet(landing)
-    stream = read_landing(spark, landing, source, files_per_batch=1)
+    arrivals = str(tmp_path / "landing")
+    shop.read(source).repartition(3).write.parquet(arrivals)
+    stream = landing.read_landing(spark, arrivals, source, files_per_batch=1)
 
     commit = Step.commit
     crashes = ["before", "after"]
@@ -76,7 +75,27 @@ def test_profiles_survive_compaction_and_restarts(spark, awkward_shop, tmp_path)
     def open_job():
         return reports.SearchProfileStream(Journal(spark, str(tmp_path)), compact_every=2)
 
-    profiles = replay(ShopData(spark, awkward_shop), open_job, runs=(3, 1))
+    profiles = landing.replay(ShopData(spark, awkward_shop), open_job, batches=4)
     assert_matches_sql(profiles, awkward_shop, streams_sql.USER_SEARCH_PROFILES)
     journal = open_job().journal
     assert journal.commits == 4 and len(journal.paths(reports.PROFILES.name)) == 2
+
+
+@pytest.mark.parametrize("folders", [[], ["day"]], ids=["flat", "partitioned"])
+def test_a_table_of_many_files_is_replayed_without_a_copy(
+    spark, awkward_shop, tmp_path, monkeypatch, folders
+):
+    events = ShopData(spark, awkward_shop).events.selectExpr("*", "weekday(event_time) AS day")
+    events.repartition(6).write.partitionBy(folders).parquet(f"{tmp_path}/shop_events.parquet")
+    monkeypatch.delattr(landing, "scratch_folder")
+    commits_on_opening = []
+
+    def open_job():
+        journal = Journal(spark, str(tmp_path / "out"))
+        commits_on_opening.append(journal.commits)
+        return reports.WeeklyUsersStream(journal)
+
+    weekly = landing.replay(ShopData(spark, str(tmp_path)), open_job)
+    assert_matches_sql(weekly, awkward_shop, kpis_sql.WEEKLY_ACTIVE_USERS)
+    open_job()
+    assert commits_on_opening == [0, 1, 3]
