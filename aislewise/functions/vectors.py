@@ -1,7 +1,7 @@
 """NumPy helpers that tasks apply to one Arrow batch of vectors at a time."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Points whose squared distance is below this differ only by floating-point error.
 SAME_POINT = 1e-18
 
-# Turns a batch of a vector column, however it is stored, into a matrix with one row per vector.
-Unpack = Callable[[pa.Array], np.ndarray]
+# Two megabytes of doubles.
+_BLOCK_NUMBERS = 1 << 18
+
+
+def blocks[Rows: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Rows], dimensions: int
+) -> Iterator[Rows]:
+    """Cut batches, without copying, into non-empty pieces whose vectors make a small matrix.
+
+    Spark limits a batch by its rows, so one of wide vectors unpacks to tens of megabytes. Getting
+    that much fresh memory from the system for every batch can cost more than the arithmetic.
+    """
+    rows = max(1, _BLOCK_NUMBERS // dimensions)
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import Unpack, nearest, squared_distances, to_matrix
+from aislewise.functions.vectors import nearest, squared_distances
+from aislewise.operators.vector_format import VectorFormat
 
 # Centres with up to this many numbers in all are compiled into the query; larger ones use BLAS.
 _INLINE_NUMBERS = 256
@@ -15,15 +16,11 @@ _INLINE_NUMBERS = 256
 
 @dataclass(frozen=True)
 class Goal:
-    """A clustering to fit: the column that holds its points, their length, and k.
-
-    The points are plain arrays unless ``unpack`` says how to read them.
-    """
+    """A clustering to fit: the column of points, the format in which they are held, and k."""
 
     column: str
-    dimensions: int
+    held: VectorFormat
     clusters: int
-    unpack: Unpack = to_matrix
 
 
 @dataclass(frozen=True)
@@ -53,20 +50,19 @@ class Clustering:
             self.centers[order], self.means[order], self.sizes[order], self.inertia[order]
         )
 
-    def cluster(self, point: str, unpack: Unpack = to_matrix) -> Column:
-        """The number of the centre nearest to the point in a column; null if there is no centre."""
+    def cluster(self, point: str, held: VectorFormat | None = None) -> Column:
+        """The number of the centre nearest to a point, which by default is a plain array.
+
+        Null if there is no centre.
+        """
         centers = self.centers
         if not len(centers):
             return F.lit(None).cast("int")
-        if unpack is to_matrix and centers.size <= _INLINE_NUMBERS:
+        held = held or VectorFormat(centers.shape[1])
+        if held.is_plain and centers.size <= _INLINE_NUMBERS:
             distances = _distances(point, centers)
             return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-        @F.arrow_udf("int")
-        def nearest_center(points: pa.Array) -> pa.Array:
-            return pa.array(nearest(unpack(points), centers), pa.int32())
-
-        return nearest_center(point)
+        return held.apply(lambda block: pa.array(nearest(block, centers), pa.int32()), point, "int")
 
     def distance_to_mean(self, point: str, cluster: str) -> Column:
         """The squared distance of a short array column from the mean of its cluster."""

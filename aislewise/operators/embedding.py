@@ -1,44 +1,18 @@
 """Vectors for search queries and for the users who typed them, with any kind of encoder."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import Unpack, from_matrix, to_matrix
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.searches import query_texts
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.session import shuffle_partitions
 
 
-@dataclass(frozen=True)
-class VectorFormat:
-    """How a column holds vectors: their length, and how a task turns a batch into a matrix.
-
-    Written out in full, the users' vectors are ten times the size of the log that they come from.
-    An encoder may therefore keep them packed, so that they only ever exist inside a task.
-    """
-
-    dimensions: int
-    unpack: Unpack = to_matrix
-
-    def expand(self, frame: DataFrame, column: str) -> DataFrame:
-        """Turn a column in this format into plain arrays of doubles."""
-        unpack = self.unpack
-        if unpack is to_matrix:
-            return frame
-
-        @F.arrow_udf("array<double>")
-        def expand_vectors(packed: pa.Array) -> pa.Array:
-            return from_matrix(unpack(packed))
-
-        return frame.withColumn(column, expand_vectors(column))
-
-
 class QueryEncoder(ABC):
     """Maps a text to a vector that depends on that text alone."""
 

@@ -1,6 +1,5 @@
 """Joins and splits of large tables that hold up when one key has a third of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -106,9 +105,7 @@ def _hot_key_splits(facts: DataFrame, fingerprint: Column) -> list[tuple[int, in
     There can be at most four such keys per shuffle partition, which bounds what is collected.
     """
     slices = 4 * shuffle_partitions(facts.sparkSession)
-    inspected = facts.select(fingerprint).sample(_PROBE_FRACTION, seed=0)
-    commonest = inspected.rollup("_key").count().orderBy(F.desc("count")).limit(slices + 1)
-    counts = dict(commonest.collect())
-    total = counts.pop(None, 0)
-    hot = {key: hits for key, hits in counts.items() if hits > max(total / slices, _FEW_HITS)}
-    return [(key, math.ceil(hits * slices / total)) for key, hits in hot.items()]
+    hits = facts.select(fingerprint).sample(_PROBE_FRACTION, seed=0).groupBy("_key").count()
+    per_slice = hits.agg(F.sum("count") / slices).scalar()
+    hot = hits.where(F.col("count") > F.greatest(per_slice, F.lit(_FEW_HITS)))
+    return hot.select("_key", F.ceil(F.col("count") / per_slice)).collect()

@@ -16,7 +16,7 @@ from aislewise.functions.events import CARTED, EVENT_TYPES, PURCHASED, VIEWED, i
 from aislewise.functions.text import click_count
 from aislewise.operators.joins import lookup, split_hot
 from aislewise.operators.revenue import purchases
-from aislewise.sources.scratch import checkpointed
+from aislewise.sources.scratch import checkpointed, staged
 
 _PAIR = ["user_id", "product_id"]
 _FUNNEL = ("viewed", "carted", "purchased")
@@ -59,8 +59,9 @@ def category_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     carts = events.where(is_type(CARTED)).select("event_id", *_PAIR, "event_time")
+    doubts = staged(tallies.dropna(subset="doubt").select("product_id", "doubt.*"))
     confirmed = (
-        lookup(carts, tallies.dropna(subset="doubt").select("product_id", "doubt.*"), _PAIR)
+        lookup(carts, doubts, _PAIR)
         .where(in_span("event_time"))
         .groupBy("product_id")
         .agg(F.count_distinct("user_id").alias("purchased"))

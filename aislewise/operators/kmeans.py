@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import uniform
-from aislewise.functions.vectors import SAME_POINT, to_matrix
+from aislewise.functions.vectors import SAME_POINT
 from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.points import Points
+from aislewise.operators.vector_format import VectorFormat
 
 SEED = 42
 
@@ -44,8 +45,8 @@ def fit(
 
     ``key`` identifies a row, and a row counts ``weight`` times. No rows give no clusters.
     """
-    columns = {goal.column: goal.unpack for goal in goals}
-    with Points(frame, columns, weight, uniform(seed, "coreset", *key)) as points:
+    held = {goal.column: goal.held for goal in goals}
+    with Points(frame, held, weight, uniform(seed, "coreset", *key)) as points:
         wholes = points.as_one_cluster(goals)
         if not wholes[goals[0].column].sizes.any():
             return [wholes[goal.column].tidied() for goal in goals]
@@ -68,7 +69,7 @@ def refine(
 
     Clusters keep their numbers, and a centre without rows stays where it is.
     """
-    with Points(frame, {column: to_matrix}, weight, draw=F.lit(0.0)) as points:
+    with Points(frame, {column: VectorFormat(start.shape[1])}, weight, draw=F.lit(0.0)) as points:
         [(first, _)] = points.assign([(column, start, start)])
         history, reassigned = [first], True
         while reassigned and len(history) < iterations:

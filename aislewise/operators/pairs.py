@@ -13,6 +13,7 @@ from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.segment_model import behaviour_histogram
 from aislewise.operators.segments import HIGH_CLICK_RATIO, MANY_SEARCHES, top_category_lists
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.sources.scratch import checkpointed
 
 PAIR_CLUSTERS = 3
@@ -86,7 +87,7 @@ class PairClusters:
         users = checkpointed(users.select("user_id", "main_category", *BEHAVIOUR))
         scaler = Scaler.fit(users, BEHAVIOUR)
         points = {name: scaler.point(features) for name, features in PAIRS.items()}
-        goals = [Goal(name, 2, clusters) for name in PAIRS]
+        goals = [Goal(name, VectorFormat(2), clusters) for name in PAIRS]
         weighted = behaviour_histogram(users).withColumns(points)
         fits = dict(zip(PAIRS, kmeans.fit(weighted, goals, key=BEHAVIOUR, weight="users")))
 

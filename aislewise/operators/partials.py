@@ -7,25 +7,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.vectors import blocks
+
 # Up to this many numbers, over all tasks, are fetched directly; more are added up by a shuffle.
 DIRECT_CELLS = 2_000_000
 
 
 class BatchSummer:
-    """Adds up a statistic of each Arrow batch of a stored table, in one pass per call."""
+    """Adds up a statistic of each block of a stored table's rows, in one pass per call.
+
+    The longer the ``dimensions`` of the table's vectors, the fewer rows make up a block.
+    """
 
-    def __init__(self, frame: DataFrame, direct_cells: int = DIRECT_CELLS):
+    def __init__(self, frame: DataFrame, direct_cells: int = DIRECT_CELLS, dimensions: int = 1):
         self._frame = frame
+        self._dimensions = dimensions
         self._direct_size = direct_cells // max(1, frame.rdd.getNumPartitions())
 
     def total(self, statistic: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
         """The sum of ``statistic``, which returns ``size`` numbers; zeros for an empty table."""
+        dimensions = self._dimensions
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = np.zeros(size)
-            for batch in batches:
-                if batch.num_rows:
-                    values += statistic(batch)
+            for block in blocks(batches, dimensions):
+                values += statistic(block)
             cells = np.flatnonzero(values)
             yield pa.record_batch({"cell": cells, "value": values[cells]})
 

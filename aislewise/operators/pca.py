@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import from_matrix
-from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.partials import BatchSummer
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.sources.memory import small_table
 
 COMPONENTS = 5
@@ -44,14 +44,15 @@ class Projection:
     ) -> "Projection":
         """Find ``min(components, rows, dimensions)`` axes. ``frame`` should be stored."""
         dimensions, unpack = held.dimensions, held.unpack
-        upper = np.triu_indices(dimensions)
+        upper = np.triu(np.ones((dimensions, dimensions), dtype=bool))
 
         def moments(batch: pa.RecordBatch) -> np.ndarray:
             vectors = unpack(batch[column])
-            products = (vectors.T @ vectors)[np.triu_indices(dimensions)]
+            products = (vectors.T @ vectors)[upper]
             return np.concatenate([[len(vectors)], vectors.sum(axis=0), products])
 
-        totals = BatchSummer(frame.select(column)).total(moments, 1 + dimensions + len(upper[0]))
+        summer = BatchSummer(frame.select(column), dimensions=dimensions)
+        totals = summer.total(moments, 1 + dimensions + int(upper.sum()))
         rows = int(totals[0])
         mean, products = np.split(totals[1:] / max(rows, 1), [dimensions])
         second_moments = np.zeros((dimensions, dimensions))
@@ -70,14 +71,14 @@ class Projection:
 
     def apply(self, frame: DataFrame, column: str, held: VectorFormat) -> DataFrame:
         """Replace a vector column by one column per component."""
-        mean, axes, unpack = self.mean, self.axes, held.unpack
+        mean, axes = self.mean, self.axes
 
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix((unpack(vectors) - mean) @ axes.T)
+        def project(vectors: np.ndarray) -> pa.Array:
+            return from_matrix((vectors - mean) @ axes.T)
 
+        projected = frame.withColumn(column, held.apply(project, column, "array<double>"))
         components = {name: F.col(column)[index] for index, name in enumerate(self.names)}
-        return frame.withColumn(column, project(column)).withColumns(components).drop(column)
+        return projected.withColumns(components).drop(column)
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """Each component's share of the variance and the running total; empty without variance."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import (
     SAME_POINT,
-    Unpack,
+    blocks,
     from_matrix,
     memberships,
     nearest,
@@ -19,23 +19,26 @@ from aislewise.functions.vectors import (
 )
 from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.partials import BatchSummer
+from aislewise.operators.vector_format import VectorFormat
 
 
 class Points:
     """Point columns with a weight and a uniform ``draw`` per row, cached in a ``with`` block.
 
-    ``columns`` says for each column how a task reads it.
+    ``held`` names the columns and the format of each.
     """
 
     def __init__(
-        self, frame: DataFrame, columns: Mapping[str, Unpack], weight: str | None, draw: Column
+        self, frame: DataFrame, held: Mapping[str, VectorFormat], weight: str | None, draw: Column
     ):
         weights = (F.col(weight) if weight else F.lit(1)).cast("double")
-        self._unpack = dict(columns)
-        self._frame = frame.select(*columns, weights.alias("weight"), draw.alias("draw"))
+        self._held = held
+        self._unpack = {column: layout.unpack for column, layout in held.items()}
+        self._dimensions = max(layout.dimensions for layout in held.values())
+        self._frame = frame.select(*held, weights.alias("weight"), draw.alias("draw"))
 
     def __enter__(self) -> "Points":
-        self._summer = BatchSummer(self._frame.persist())
+        self._summer = BatchSummer(self._frame.persist(), dimensions=self._dimensions)
         return self
 
     def __exit__(self, *error) -> None:
@@ -75,7 +78,7 @@ class Points:
 
     def as_one_cluster(self, goals: Sequence[Goal]) -> dict[str, Clustering]:
         """The total weight, mean and variance of each goal's column."""
-        origins = {goal.column: np.zeros((1, goal.dimensions)) for goal in goals}
+        origins = {goal.column: np.zeros((1, goal.held.dimensions)) for goal in goals}
         results = self.assign([(column, origin, origin) for column, origin in origins.items()])
         return {column: whole for column, (whole, _) in zip(origins, results)}
 
@@ -88,12 +91,12 @@ class Points:
         seed: int,
     ) -> list[np.ndarray]:
         """For each goal, the best restart on a coreset of about ``sample_size`` rows at most."""
-        unpack = self._unpack
+        unpack, dimensions = self._unpack, self._dimensions
         wanted = [(goal.column, goal.clusters) for goal in goals]
         spreads = {name: (w.sizes[0], w.means[0], w.variance) for name, w in wholes.items()}
 
         def draw_coresets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            for batch in blocks(batches, dimensions):
                 weights = batch["weight"].to_numpy()
                 draws = batch["draw"].to_numpy()
                 for goal, (column, _) in enumerate(wanted):
@@ -131,15 +134,13 @@ class Points:
 
     def farthest_from(self, column: str, centers: np.ndarray) -> np.ndarray | None:
         """The point that lies farthest from its nearest centre; None if all lie on one."""
-        unpack = self._unpack[column]
 
-        @F.arrow_udf("double")
-        def gap(vectors: pa.Array) -> pa.Array:
-            points = unpack(vectors)
+        def gaps(points: np.ndarray) -> pa.Array:
             return pa.array(squared_distances(points, centers[nearest(points, centers)]))
 
-        candidates = self._frame.select(gap(column).alias("gap"), "draw", column)
+        gap = self._held[column].apply(gaps, column, "double")
+        candidates = self._frame.select(gap.alias("gap"), "draw", column)
         farthest = candidates.orderBy(F.desc("gap"), "draw").limit(1).toArrow()
         if farthest["gap"][0].as_py() <= SAME_POINT:
             return None
-        return unpack(farthest[column].combine_chunks())[0]
+        return self._unpack[column](farthest[column].combine_chunks())[0]

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from aislewise.session import shuffle_partitions
 
+# The rows inspected to place each cut between two ranges.
+_ROWS_PER_CUT = 100
+
 
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
@@ -29,7 +32,7 @@ def with_running_total(
     ``order`` must be unique within a group and begin with a numeric column that has no nulls.
     That column is cut into ranges of similar size. Each range is summed by its own task and then
     shifted by the totals of the ranges before it; where the cuts fall does not affect the result.
-    ``frame`` is read three times, so it should be stored or checkpointed.
+    ``frame`` is read several times, so it should be stored or checkpointed.
     """
     ranged = _with_range(frame, order[0])
     block = [*within, "_range"]
@@ -50,7 +53,10 @@ def with_running_total(
 
 
 def _with_range(frame: DataFrame, column: str) -> DataFrame:
-    ranges = max(2, 2 * shuffle_partitions(frame.sparkSession))
-    cuts = frame.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    """Add ``_range``. As in Spark's own sort, the cuts come from a sample of bounded size."""
+    wanted = _ROWS_PER_CUT * 2 * shuffle_partitions(frame.sparkSession)
+    values = frame.select(F.col(column).cast("double"))
+    inspected = values.sample(wanted / max(frame.count(), wanted), seed=0).toArrow()
+    cuts = sorted(inspected[0].to_pylist())[::_ROWS_PER_CUT]
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(frame)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import kmeans
 from aislewise.operators.clusters import Clustering, Goal
-from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.pca import COMPONENTS, Projection
 from aislewise.operators.scaling import Scaler
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.sources.files import Folder
 from aislewise.sources.memory import small_table
 from aislewise.sources.scratch import checkpointed
@@ -51,7 +51,7 @@ class FeatureSpace:
         return projected.withColumn("point", self.scaler.point())
 
     def goal(self, clusters: int) -> Goal:
-        return Goal("point", len(self.scaler.means), clusters)
+        return Goal("point", VectorFormat(len(self.scaler.means)), clusters)
 
 
 @dataclass(frozen=True)

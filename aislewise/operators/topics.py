@@ -25,9 +25,8 @@ def query_topics(searches: DataFrame, encoder: QueryEncoder, topics: int = 12) -
     understood = F.col("known_words") > 0 if "known_words" in packed.columns else F.lit(True)
 
     meanings = packed.where(understood).groupBy("embedding").count()
-    held = encoder.format
-    goal = Goal("embedding", held.dimensions, topics, held.unpack)
+    goal = Goal("embedding", encoder.format, topics)
     [clustering] = kmeans.fit(meanings, [goal], key=["embedding"], weight="count")
 
-    topic = F.when(understood, clustering.cluster("embedding", held.unpack))
+    topic = F.when(understood, clustering.cluster("embedding", encoder.format))
     return packed.select("search_query", "searches", topic.alias("topic"))

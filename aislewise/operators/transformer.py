@@ -13,8 +13,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import from_matrix
-from aislewise.operators.embedding import QueryEncoder, VectorFormat, spread_texts
+from aislewise.functions.vectors import blocks, from_matrix
+from aislewise.operators.embedding import QueryEncoder, spread_texts
+from aislewise.operators.vector_format import VectorFormat
 
 
 class TransformerEncoder(QueryEncoder):
@@ -84,7 +85,7 @@ class TransformerEncoder(QueryEncoder):
             tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
             tokenizer.no_padding()
             tokenizer.enable_truncation(window)
-            for texts in batches:
+            for texts in blocks(batches, dimensions):
                 yield from_matrix(mean_states(model, tokenizer, texts.to_pylist()))
 
         return spread_texts(queries).withColumn("embedding", embed("search_query"))

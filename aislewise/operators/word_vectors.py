@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from aislewise.functions.planning import computed_once
 from aislewise.functions.text import words
 from aislewise.functions.vectors import combine_rows, to_matrix
-from aislewise.operators.embedding import QueryEncoder, VectorFormat, spread_texts, weighted_mean
+from aislewise.operators.embedding import QueryEncoder, spread_texts, weighted_mean
 from aislewise.operators.joins import lookup, never_broadcast
+from aislewise.operators.vector_format import VectorFormat
 
 # The largest word table, in bytes, that is sent to every executor.
 BROADCAST_BYTES = 64 << 20

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.operators.constraints import LOADED
 from aislewise.plans.store import EVENT, Store, check_new_events, number_events, write_events
 from aislewise.sources.journal import Step
-from aislewise.sources.scratch import scratch_folder
+from aislewise.sources.scratch import staged
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,12 @@ def pending_batches(store: Store, feed: DataFrame) -> list[Batch]:
     The feed is checked and numbered once and staged by day, so a batch reads only its own rows.
     Rows that reach a finished day later make up a further batch of that day.
     """
-    spark = feed.sparkSession
     checked = check_new_events(store.journal, feed)
     days = checked.groupBy("batch_date").agg(F.count_if(F.col("outcome") == LOADED)).collect()
     if not days:
         return []
-    numbered = number_events(checked, within=["batch_date"])
-    folder = scratch_folder(spark, "event-batches")
-    numbered.write.partitionBy("batch_date").parquet(folder)
-    staged = spark.read.schema(numbered.schema).parquet(folder)
-    return [Batch(day, staged.where(F.col("batch_date") == day), n) for day, n in sorted(days)]
+    numbered = staged(number_events(checked, within=["batch_date"]), "batch_date")
+    return [Batch(day, numbered.where(F.col("batch_date") == day), n) for day, n in sorted(days)]
 
 
 def write_batch(store: Store, batch: Batch) -> Step:

@@ -11,9 +11,11 @@ from aislewise.operators.documents import INDEXED, parse_documents
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import INCOMING_SEARCHES, SEARCHES, SEARCHES_BY_DAY, Table
 
-LOG = Table(SEARCHES.name, {"doc_seq": "bigint", **SEARCHES.columns})
 FAILED = Table("failed_documents", {**INCOMING_SEARCHES.columns, "status": "string"})
 
+# A search that came from a document keeps the document's position in the files.
+_TRACED = Table(SEARCHES.name, {"doc_seq": "bigint", **SEARCHES.columns})
+
 _log = logging.getLogger(__name__)
 
 
@@ -22,7 +24,7 @@ class SearchLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.journal = Journal(spark, folder)
-        self.journal.create_if_absent(LOG, FAILED)
+        self.journal.create_if_absent(SEARCHES, FAILED)
 
     @property
     def searches(self) -> DataFrame:
@@ -35,7 +37,8 @@ class SearchLog:
 
     def documents(self) -> DataFrame:
         """Every loaded document with its status and, if it was indexed, its search."""
-        indexed = self.journal.read(LOG).withColumn("status", F.lit(INDEXED))
+        searches = self.journal.routed(_TRACED, INCOMING_SEARCHES.name)
+        indexed = searches.withColumn("status", F.lit(INDEXED))
         loaded = indexed.unionByName(self.failed, allowMissingColumns=True)
         return loaded.select("doc_seq", "status", *SEARCHES.columns)
 
@@ -53,8 +56,8 @@ def write_documents(step: Step, documents: DataFrame) -> dict[str, int]:
     indexed = F.col("status") == INDEXED
     parsed = parse_documents(INCOMING_SEARCHES.require(documents))
     trimmed = parsed.withColumn("body", F.when(~indexed, F.col("body")))
-    step.route(INCOMING_SEARCHES.name, trimmed, indexed, LOG, FAILED)
-    counts = {"indexed": step.written(LOG).count(), "failed": step.written(FAILED).count()}
+    step.route(INCOMING_SEARCHES.name, trimmed, indexed, SEARCHES, FAILED)
+    counts = {"indexed": step.written(SEARCHES).count(), "failed": step.written(FAILED).count()}
     step.notes["documents"] = counts
     _log.info("indexed %(indexed)d documents, %(failed)d failed", counts)
     return counts

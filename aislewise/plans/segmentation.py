@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.calendar import TimeWindow
 from aislewise.operators import segments
-from aislewise.operators.embedding import QueryEncoder, VectorFormat
+from aislewise.operators.embedding import QueryEncoder
 from aislewise.operators.features import packed_features
 from aislewise.operators.pairs import PairClusters, scatter_points
 from aislewise.operators.pca import COMPONENTS
 from aislewise.operators.searches import flatten, recent
 from aislewise.operators.segment_model import SEGMENTS, SegmentModel
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.session import side_by_side
 from aislewise.sources.csv_exports import export_features, export_searches
 from aislewise.sources.journal import Journal, Step

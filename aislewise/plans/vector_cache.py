@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.embedding import QueryEncoder, VectorFormat
+from aislewise.operators.embedding import QueryEncoder
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.sources.journal import Journal
 from aislewise.sources.schemas import Table
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import embedding, features
-from aislewise.operators.embedding import VectorFormat
 from aislewise.operators.pca import COMPONENTS, Projection, component_names
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.searches import query_texts
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.queries import AS_OF
 from aislewise.queries.search_log import last_30_days

@@ -33,9 +33,9 @@ FEATURES_CSV = Table(
     },
 )
 
-# Spark's defaults trim blanks, escape with backslashes and cut times to milliseconds. A fixed line
-# separator stops the reader from rewriting the line breaks inside a value, and naming the escape
-# twice stops it from dropping NUL characters.
+# Spark's defaults trim blanks and escape with backslashes. A fixed line separator stops the reader
+# from rewriting the line breaks inside a value, and naming the escape twice stops it from dropping
+# NUL characters.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -44,9 +44,11 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default Spark writes only milliseconds. It reads ISO times fastest when given no pattern.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # A file with line breaks inside values cannot be split among readers, so files are kept small.
 _SEARCHES_PER_FILE = 2_000_000
 _USERS_PER_FILE = 30_000
@@ -80,8 +82,8 @@ def _write(step: Step, table: Table, frame: DataFrame, rows_per_file: int) -> No
     as_json = {name: F.to_json(name) for name in _nested(table)}
     cells = frame.select(*table.columns).withColumns(as_json)
     step.clear(table.name)
-    writer = cells.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file)
-    writer.csv(step.new_path(table.name))
+    writer = cells.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=_TIME_FORMAT)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(step.new_path(table.name))
 
 
 def _read(journal: Journal, table: Table) -> DataFrame:

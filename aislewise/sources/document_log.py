@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources.schemas import SEARCHES
 
-_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# By default Spark writes only milliseconds. Without a pattern it reads any number of digits.
+_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def append_documents(searches: DataFrame, folder: str) -> None:
@@ -14,4 +15,4 @@ def append_documents(searches: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read every document as a search, failing on any that is damaged."""
-    return spark.read.schema(SEARCHES.ddl).options(**_FORMAT, mode="FAILFAST").json(folder)
+    return spark.read.schema(SEARCHES.ddl).option("mode", "FAILFAST").json(folder)

@@ -33,24 +33,16 @@ class Folder:
             stream.close()
 
     def create(self, name: str, content: bytes) -> None:
-        """Create a file that appears complete or not at all."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._at(draft), False)
+        """Create a file that appears complete or not at all, refusing to replace another."""
+        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
+        stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
 
-    def make(self, subfolder: str) -> str:
-        """Create a subfolder if it is absent and return its path."""
-        self._system.mkdirs(self._at(subfolder))
-        return f"{self.path}/{subfolder}"
-
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry, refusing to replace another."""
-        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
         if self._system.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name} exists already")
-        if not self._system.rename(self._at(name), target):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        if not self._system.rename(draft, target):
+            raise OSError(f"could not create {name} in {self.path}")

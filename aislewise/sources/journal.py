@@ -54,11 +54,7 @@ class Tables:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. A table that was never written is empty."""
-        return self._read(table, self.paths(table.name))
-
-    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's ``folders``, such as those added since a job last ran."""
-        return self._read(table, [f"{self.root.path}/{folder}" for folder in folders])
+        return self.read_folders(table, self.folders.get(table.name, []))
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table that exists, with the schema that it was written with."""
@@ -68,15 +64,18 @@ class Tables:
 
     def routed(self, table: Table, source: str) -> DataFrame:
         """Only those rows of a table that ``Step.route`` brought from a source."""
-        own = f"{self.root.path}/from_{source}/"
-        return self._read(table, [path for path in self.paths(table.name) if path.startswith(own)])
+        folders = self.folders.get(table.name, [])
+        own = [folder for folder in folders if folder.startswith(f"from_{source}/")]
+        return self.read_folders(table, own)
 
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``, such as those added since a job last ran."""
+        if not folders:
             return small_table(self.spark, [], table.ddl)
         reader = self.spark.read.schema(table.ddl)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root.path}/{table.name}")
+        paths = (f"{self.root.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*table.columns)
 
 
@@ -145,7 +144,6 @@ class Step(Tables):
             "folders": self.folders,
             "notes": self.notes,
         }
-        self.root.make(_RECORDS)
         text = json.dumps(record, indent=1)
         self.root.create(f"{_RECORDS}/{self.number:010d}.json", text.encode())
 
@@ -180,7 +178,7 @@ class Step(Tables):
         self.declare(table)
         path = self.new_path(table.name)
         table.require(frame).write.partitionBy(*table.partition_by).parquet(path)
-        return self._read(table, [path])
+        return self.read_folders(table, self.folders[table.name][-1:])
 
     def replace(self, table: Table, frame: DataFrame) -> DataFrame:
         """Make ``frame``, which may read the table itself, the table's whole content."""
@@ -204,8 +202,8 @@ class Step(Tables):
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this step has added to a table."""
-        earlier = set(self.journal.paths(table.name))
-        return self._read(table, [path for path in self.paths(table.name) if path not in earlier])
+        added = set(self.folders[table.name]).difference(self.journal.folders.get(table.name, []))
+        return self.read_folders(table, sorted(added))
 
     def publish(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent report tables, writing them side by side."""

@@ -32,3 +32,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, into the shared folder, for results that are read repeatedly."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table.
+
+    Prefer it for large results of which later steps read only some columns or partitions, and for
+    join sides, because Spark then knows their real size.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "staged")
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)

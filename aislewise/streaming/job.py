@@ -69,11 +69,18 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it has been applied before."""
+        progress = f"last batch of {self.name}"
+        applied = self.journal.notes.get(progress, -1)
+        if batch_id < applied:
+            # Spark replays only its latest batch. Skipping older ids would lose their new rows.
+            raise RuntimeError(
+                f"the checkpoint of {self.name} is at batch {batch_id}, behind its tables at "
+                f"{applied}; restore it or start again in a new output folder"
+            )
         if self.stateful:
             # Spark advances the state only by computing the batch in full, even a replayed one.
             batch = checkpointed(batch)
-        progress = f"last batch of {self.name}"
-        if batch_id > self.journal.notes.get(progress, -1):
+        if batch_id > applied:
             with self.journal.step(f"{self.name} batch {batch_id}") as step:
                 self.apply(step, batch)
                 step.notes[progress] = batch_id

@@ -10,6 +10,7 @@ from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.pairs import PAIRS
 from aislewise.operators.segment_model import BEHAVIOUR_ARCHETYPES
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import segmentation
 from aislewise.queries import AS_OF, clustering, features, features_sql, segments
@@ -47,7 +48,7 @@ def test_a_small_coreset_finds_outliers_and_gives_one_answer_on_any_partitioning
     spark, long_tailed_points
 ):
     table = point_table(spark, long_tailed_points)
-    goals = [Goal("point", 3, 6)]
+    goals = [Goal("point", VectorFormat(3), 6)]
     [fit], [again] = (
         kmeans.fit(table.repartition(parts), goals, ["id"], sample_size=400) for parts in (1, 5)
     )
@@ -57,7 +58,7 @@ def test_a_small_coreset_finds_outliers_and_gives_one_answer_on_any_partitioning
 
 def test_a_rare_point_outside_the_coreset_still_gets_a_cluster(spark):
     points = np.array([[-1.0], [1.0]] * 2000 + [[0.01]])
-    goals = [Goal("point", 1, 5)]
+    goals = [Goal("point", VectorFormat(1), 5)]
     [fit] = kmeans.fit(point_table(spark, points), goals, ["id"], sample_size=20)
     assert fit.sizes.tolist() == [2000, 1, 2000]
 

@@ -1,16 +1,17 @@
 """Query vectors, principal components and the reports built on them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from aislewise.functions.vectors import combine_rows
-from aislewise.operators.embedding import VectorFormat
+from aislewise.functions.vectors import blocks, combine_rows
 from aislewise.operators.features import user_features
 from aislewise.operators.partials import BatchSummer
 from aislewise.operators.pca import Projection
 from aislewise.operators.searches import query_texts
 from aislewise.operators.segments import box_plot, silhouette, with_names
+from aislewise.operators.vector_format import VectorFormat
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.queries import AS_OF, features, features_sql, segments
 from aislewise.queries.search_log import last_30_days
@@ -59,6 +60,14 @@ def test_combining_rows_in_blocks_equals_summing_them_one_by_one():
     assert_allclose(combine_rows(table, picks, weights, lengths), [p.sum(axis=0) for p in parts])
 
 
+@pytest.mark.parametrize(("dimensions", "count"), [(1, 2), (384, 4), (10**6, 1503)])
+def test_blocks_hold_every_row_once_and_shrink_for_long_vectors(dimensions, count):
+    batches = [pa.array(range(1500)), pa.array([], pa.int64()), pa.array(range(1500, 1503))]
+    pieces = list(blocks(batches, dimensions))
+    assert pa.concat_arrays(pieces).to_pylist() == list(range(1503))
+    assert len(pieces) == count
+
+
 @pytest.mark.parametrize("direct_cells", [0, 1000], ids=["shuffled", "direct"])
 def test_partial_sums_cover_all_tasks(spark, direct_cells):
     summer = BatchSummer(spark.range(25_000, numPartitions=2), direct_cells)

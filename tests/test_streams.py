@@ -99,3 +99,11 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(
     assert_matches_sql(weekly, awkward_shop, kpis_sql.WEEKLY_ACTIVE_USERS)
     open_job()
     assert commits_on_opening == [0, 1, 3]
+
+
+def test_a_checkpoint_that_is_behind_the_tables_is_refused(spark, awkward_shop, tmp_path):
+    shop = ShopData(spark, awkward_shop)
+    job = reports.RevenueStream(Journal(spark, str(tmp_path)), shop.products)
+    job.process(shop.events, batch_id=5)
+    with pytest.raises(RuntimeError, match="behind its tables"):
+        job.process(shop.events, batch_id=0)
