@@ -132,7 +132,8 @@ def _compact_searches(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_products(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the product feed into a stored catalogue; count what happened to the products."""
     shop, catalogue = ShopData(spark, args.data), Catalogue(spark, args.output)
-    catalogue.start(shop.products)
+    if catalogue.is_new:
+        catalogue.start(shop.products)
     catalogue.merge(shop.incoming_products)
     return catalogue.read().groupBy("action").count()
 
@@ -140,7 +141,8 @@ def _merge_products(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_revenue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restate the stored revenue per category for the feeds' purchases and product changes."""
     shop, revenue = ShopData(spark, args.data), StoredRevenue(spark, args.output)
-    revenue.start(shop.products, shop.events)
+    if revenue.is_new:
+        revenue.start(shop.products, shop.events)
     revenue.merge(shop.incoming_products, shop.incoming_events)
     return revenue.read().orderBy("revenue", ascending=False)
 
@@ -148,7 +150,8 @@ def _merge_revenue(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_weekly_users(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the event feed into the stored weekly active users."""
     shop, weekly = ShopData(spark, args.data), StoredWeeklyUsers(spark, args.output)
-    weekly.start(shop.events)
+    if weekly.is_new:
+        weekly.start(shop.events)
     weekly.merge(shop.incoming_events)
     return weekly.read().orderBy("week")
 
@@ -156,7 +159,8 @@ def _merge_weekly_users(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_retention(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the user and event feeds into the stored retention table."""
     shop, retention = ShopData(spark, args.data), StoredRetention(spark, args.output)
-    retention.start(shop.users, shop.events)
+    if retention.is_new:
+        retention.start(shop.users, shop.events)
     retention.merge_feeds(shop.incoming_users, shop.incoming_events)
     return retention.read().orderBy("cohort_month", "week_number")
 

@@ -54,9 +54,9 @@ def with_running_total(
 
 def _with_range(frame: DataFrame, column: str) -> DataFrame:
     """Add ``_range``. As in Spark's own sort, the cuts come from a sample of bounded size."""
-    wanted = _ROWS_PER_CUT * 2 * shuffle_partitions(frame.sparkSession)
-    values = frame.select(F.col(column).cast("double"))
-    inspected = values.sample(wanted / max(frame.count(), wanted), seed=0).toArrow()
-    cuts = sorted(inspected[0].to_pylist())[::_ROWS_PER_CUT]
+    ranges = 2 * shuffle_partitions(frame.sparkSession)
+    wanted = _ROWS_PER_CUT * ranges
+    inspected = frame.select(column).sample(wanted / max(frame.count(), wanted), seed=0)
+    cuts = inspected.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(frame)

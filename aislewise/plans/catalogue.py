@@ -1,12 +1,12 @@
 """The stored product catalogue, and the category revenue that its changes restate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.constraints import complete_rows, drop_redeliveries, has_null
 from aislewise.operators.revenue import purchases
-from aislewise.plans.merging import accumulate, remember_new
-from aislewise.sources.journal import Journal, Step
+from aislewise.plans.merging import StoredTable, accumulate, remember_new
+from aislewise.sources.journal import Step
 from aislewise.sources.schemas import DELIVERY, INCOMING_PRODUCTS, PRODUCTS, Table
 
 # ``version`` is the load_seq that a product's values came from, null for the initial catalogue, and
@@ -21,18 +21,17 @@ _UNITS = Table("units_sold", {"product_id": "string", "purchases": "bigint"})
 _COUNTED = Table("counted_purchases", {**DELIVERY, "product_id": "string"}, ("batch_date",))
 
 
-class Catalogue:
+class Catalogue(StoredTable):
     """The latest version of every product, kept in an output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.journal = Journal(spark, folder)
+    table = CATALOGUE
 
     def read(self) -> DataFrame:
-        return self.journal.read(CATALOGUE).drop("version")
+        return super().read().drop("version")
 
     def start(self, products: DataFrame) -> None:
         """Store the initial catalogue, unless that has happened before."""
-        if not self.journal.has(CATALOGUE):
+        if self.is_new:
             with self.journal.step("start") as step:
                 _write_initial(step, products)
 
@@ -42,22 +41,18 @@ class Catalogue:
             _write_merged(step, feed)
 
 
-class StoredRevenue:
+class StoredRevenue(StoredTable):
     """Revenue per category, kept in an output folder together with its catalogue.
 
     Purchases are worth the current price, so a price change restates all history. Keeping the units
     sold per product allows that without reading any old event again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.journal = Journal(spark, folder)
-
-    def read(self) -> DataFrame:
-        return self.journal.read(REVENUE)
+    table = REVENUE
 
     def start(self, products: DataFrame, events: DataFrame) -> None:
         """Store the revenue of the events so far, unless that has happened before."""
-        if not self.journal.has(REVENUE):
+        if self.is_new:
             with self.journal.step("start") as step:
                 if not step.has(CATALOGUE):
                     _write_initial(step, products)

@@ -1,15 +1,34 @@
-"""The two moves of every incremental job: find what is new, and add it to stored totals."""
+"""What all incremental jobs share: a stored table, finding what is new, and adding to totals."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.sources.journal import Step
+from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import Table
 from aislewise.sources.scratch import checkpointed
 
 
+class StoredTable:
+    """A table that is kept in an output folder together with whatever its next update needs."""
+
+    #: The table that readers see.
+    table: Table
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.journal = Journal(spark, folder)
+
+    @property
+    def is_new(self) -> bool:
+        """Whether the table has yet to be built."""
+        return not self.journal.has(self.table)
+
+    def read(self) -> DataFrame:
+        """The table as of its latest update."""
+        return self.journal.read(self.table)
+
+
 def remember_new(step: Step, table: Table, rows: DataFrame) -> DataFrame:
     """Append those of the distinct ``rows`` that the table lacks, and return them.
 

@@ -3,13 +3,13 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow
 from aislewise.functions.text import click_count
 from aislewise.operators.searches import between, recent
-from aislewise.sources.journal import Journal
+from aislewise.plans.merging import StoredTable
 from aislewise.sources.schemas import Table
 
 # ``rows`` also counts rows without a query or a click, and so tells when a user has none left.
@@ -23,15 +23,14 @@ _DELETED = "deleted"
 _log = logging.getLogger(__name__)
 
 
-class StoredSearchTotals:
+class StoredSearchTotals(StoredTable):
     """The totals of every user with a search in the window, kept in an output folder.
 
     A move aggregates only the searches that enter or expire. If rows have reached or left the log
     within the stored window since, through late loads or a compaction, it recounts instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.journal = Journal(spark, folder)
+    table = _TOTALS
 
     @property
     def window(self) -> TimeWindow | None:

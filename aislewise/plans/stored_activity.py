@@ -4,15 +4,15 @@ Distinct counts cannot simply be added. Each report therefore also keeps the use
 counted, and a merge adds only the ones that are new. Merging the same rows again changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import cohorts
 from aislewise.operators.activity import count_weekly_users, user_weeks
 from aislewise.operators.constraints import LOADED, check_keyed_rows
-from aislewise.plans.merging import accumulate, remember_new
+from aislewise.plans.merging import StoredTable, accumulate, remember_new
 from aislewise.session import side_by_side
-from aislewise.sources.journal import Journal, Step
+from aislewise.sources.journal import Step
 from aislewise.sources.schemas import USERS, Table
 from aislewise.sources.scratch import checkpointed
 
@@ -37,18 +37,14 @@ def _usable_weeks(events: DataFrame) -> DataFrame:
     return user_weeks(events.dropna(subset=["user_id", "event_time"]))
 
 
-class StoredWeeklyUsers:
+class StoredWeeklyUsers(StoredTable):
     """Exact weekly active users, kept in an output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.journal = Journal(spark, folder)
-
-    def read(self) -> DataFrame:
-        return self.journal.read(WEEKLY_USERS)
+    table = WEEKLY_USERS
 
     def start(self, events: DataFrame) -> None:
         """Count the events so far, unless that has happened before."""
-        if not self.journal.has(WEEKLY_USERS):
+        if self.is_new:
             self.merge(events)
 
     def merge(self, events: DataFrame) -> None:
@@ -58,18 +54,17 @@ class StoredWeeklyUsers:
             accumulate(step, WEEKLY_USERS, ["week"], count_weekly_users(added))
 
 
-class StoredRetention:
+class StoredRetention(StoredTable):
     """The eight-week retention table, kept in an output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.journal = Journal(spark, folder)
+    table = RETENTION
 
     def read(self) -> DataFrame:
-        return self.journal.read(RETENTION).join(self.journal.read(COHORT_SIZES), "cohort_month")
+        return super().read().join(self.journal.read(COHORT_SIZES), "cohort_month")
 
     def start(self, users: DataFrame, events: DataFrame) -> None:
         """Count the users and events so far, unless that has happened before."""
-        if not self.journal.has(RETENTION):
+        if self.is_new:
             self.merge(users, events)
 
     def merge_feeds(self, incoming_users: DataFrame, incoming_events: DataFrame) -> None:

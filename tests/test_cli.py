@@ -1,5 +1,7 @@
 """The command line, with one job's output serving as the next one's input."""
 
+import shutil
+
 import pytest
 
 from aislewise.cli import main
@@ -75,9 +77,11 @@ MERGES = {
 
 
 @pytest.mark.parametrize("command", MERGES)
-def test_a_merge_can_be_run_twice(run, awkward_shop, tmp_path, command):
-    for _ in range(2):
-        merged = run(command, "--data", awkward_shop, "--output", tmp_path)
+def test_a_merge_can_be_repeated_with_only_the_feeds_at_hand(run, awkward_shop, tmp_path, command):
+    feeds = tmp_path / "feeds"
+    shutil.copytree(awkward_shop, feeds, ignore=shutil.ignore_patterns("shop_*"))
+    for data in (awkward_shop, feeds):
+        merged = run(command, "--data", data, "--output", tmp_path / "out")
     assert_same_rows(merged, run_sql(awkward_shop, MERGES[command]))
 
 
@@ -93,6 +97,8 @@ def test_loading_commands(run, awkward_shop, tmp_path):
     folders = ("--data", awkward_shop, "--output", tmp_path)
     figures = run("refresh", *folders, "--run=monday")
     assert_matches_sql(figures, awkward_shop, loading_sql.ANALYTICS_REFRESH)
+    figures = run("refresh", *folders, "--run=tuesday", "--extend")
+    assert_matches_sql(figures, awkward_shop, loading_sql.ANALYTICS_REFRESH)
     assert_matches_sql(run("load-events", *folders), awkward_shop, loading_sql.EVENT_LOAD_RESUME)
     assert run("retry-events", "--output", tmp_path).count() == 3
     assert run("reload", *folders).count() == 11
