@@ -182,7 +182,7 @@ def _cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
 def _encoder(shop: ShopData, args: Namespace) -> QueryEncoder:
     if args.model:
         files = (f"{args.model}/{name}" for name in ("model.onnx", "tokenizer.json"))
-        encoder = TransformerEncoder(shop.spark, *files)
+        encoder = TransformerEncoder(shop.spark, *files, dimensions=args.dimensions)
     else:
         encoder = word_encoder(shop.token_vectors)
     return VectorCache(shop.spark, args.vector_cache, encoder) if args.vector_cache else encoder
@@ -228,6 +228,18 @@ def _tables(spark: SparkSession, args: Namespace) -> DataFrame:
     return small_table(spark, rows, "table string, path string")
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number of 0 or more")
+    return int(text)
+
+
+def _positive(text: str) -> int:
+    if not _count(text):
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 _ARGUMENTS = {
     "name": {"help": "a query named by the list command", "metavar": "NAME"},
     "text": {"help": "a Spark SQL statement"},
@@ -238,21 +250,23 @@ _ARGUMENTS = {
     "--run": {"required": True, "help": "name of this refresh, such as its date"},
     "--extend": {"action": "store_true", "help": "add to the layouts instead of rebuilding them"},
     "--url": {"required": True, "help": "JDBC address of the database"},
-    "--connections": {"type": int, "default": 8, "help": "parallel connections per table"},
-    "--weeks": {"type": int, "default": 8, "help": "weeks of retention"},
-    "--days": {"type": int, "default": 30, "help": "length of the search window"},
-    "--components": {"type": int, "default": 5, "help": "principal components to keep"},
-    "--clusters": {"type": int, "default": 5, "help": "segments to find"},
+    "--connections": {"type": _positive, "default": 8, "help": "parallel connections per table"},
+    "--weeks": {"type": _positive, "default": 8, "help": "weeks of retention"},
+    "--days": {"type": _positive, "default": 30, "help": "length of the search window"},
+    "--components": {"type": _count, "default": 5, "help": "principal components to keep"},
+    "--clusters": {"type": _positive, "default": 5, "help": "segments to find"},
     "--model": {"help": "folder with model.onnx and tokenizer.json (default: word vectors)"},
+    "--dimensions": {"type": _positive, "default": 384, "help": "length of the model's vectors"},
     "--vector-cache": {"help": "folder in which encoded queries are kept between runs"},
     "--landing": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--every": {"help": "trigger interval, such as '1 minute' (default: catch up and stop)"},
-    "--users": {"type": int, "default": 10_000, "help": "number of users"},
-    "--products": {"type": int, "default": 5_000, "help": "number of products"},
+    "--users": {"type": _positive, "default": 10_000, "help": "number of users"},
+    "--products": {"type": _positive, "default": 5_000, "help": "number of products"},
     "--churn": {"action": "store_true", "help": "let activity fade over eight weeks"},
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same rows"},
 }
 
+_ENCODER = "--model --dimensions --vector-cache"
 _COMMANDS = {
     "query": (_query, "name --data --as-of"),
     "sql": (_sql, "text --data"),
@@ -269,11 +283,8 @@ _COMMANDS = {
     "merge-retention": (_merge_retention, "--data --output"),
     "advance-totals": (_advance_totals, "--data --output --as-of --days"),
     "cohorts": (_cohorts, "--data --output --weeks"),
-    "segment": (
-        _segment,
-        "--data --output --as-of --days --components --clusters --model --vector-cache",
-    ),
-    "score": (_score, "--data --output --as-of --days --model --vector-cache"),
+    "segment": (_segment, f"--data --output --as-of --days --components --clusters {_ENCODER}"),
+    "score": (_score, f"--data --output --as-of --days {_ENCODER}"),
     "stream": (_stream, "job --data --landing --output --every"),
     "generate": (_generate, "--output --as-of --users --products --churn --seed"),
     "tables": (_tables, "--output"),
@@ -297,6 +308,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, on the active Spark session if there is one."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.draws import uniform
 from aislewise.functions.vectors import SAME_POINT
 from aislewise.operators.clusters import Clustering, Goal
-from aislewise.operators.points import Points
+from aislewise.operators.points import Points, Trial
 from aislewise.operators.vector_format import VectorFormat
 
 SEED = 42
@@ -57,7 +57,7 @@ def fit(
             unsettled = [one for one in fits if not one.settled]
             if not unsettled:
                 break
-            for one, result in zip(unsettled, points.assign([one.request for one in unsettled])):
+            for one, result in zip(unsettled, points.assign([one.trial for one in unsettled])):
                 one.advance(points, *result)
     return [one.latest.tidied() for one in fits]
 
@@ -70,11 +70,11 @@ def refine(
     Clusters keep their numbers, and a centre without rows stays where it is.
     """
     with Points(frame, {column: VectorFormat(start.shape[1])}, weight, draw=F.lit(0.0)) as points:
-        [(first, _)] = points.assign([(column, start, start)])
+        [(first, _)] = points.assign([Trial(column, start, start)])
         history, reassigned = [first], True
         while reassigned and len(history) < iterations:
             last = history[-1]
-            [(current, reassigned)] = points.assign([(column, last.means, last.centers)])
+            [(current, reassigned)] = points.assign([Trial(column, last.means, last.centers)])
             history.append(current)
     return history
 
@@ -90,8 +90,9 @@ class _Fit:
     settled: bool = False
 
     @property
-    def request(self) -> tuple[str, np.ndarray, np.ndarray]:
-        return self.goal.column, self.centers, self.latest.centers if self.latest else self.centers
+    def trial(self) -> Trial:
+        earlier = self.latest.centers if self.latest else self.centers
+        return Trial(self.goal.column, self.centers, earlier)
 
     def advance(self, points: Points, current: Clustering, reassigned: float) -> None:
         """Take in the clustering by ``centers`` and the weight that it moved."""

@@ -24,6 +24,7 @@ _NO_VARIANCE = 1e-12
 
 
 def component_names(count: int) -> list[str]:
+    """The column names of the first ``count`` components."""
     return [f"embedding_pc_{number}" for number in range(1, count + 1)]
 
 

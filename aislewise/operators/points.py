@@ -1,6 +1,7 @@
 """The Spark jobs behind k-means, each one pass over a cached table of weighted points."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,21 @@ from aislewise.operators.partials import BatchSummer
 from aislewise.operators.vector_format import VectorFormat
 
 
+class Trial(NamedTuple):
+    """Centres to try on a column of points, and the centres that were tried before them."""
+
+    column: str
+    centers: np.ndarray
+    earlier: np.ndarray
+
+
+class Assignment(NamedTuple):
+    """A trial's clustering, and the weight of the rows that have changed cluster."""
+
+    clustering: Clustering
+    reassigned: float
+
+
 class Points:
     """Point columns with a weight and a uniform ``draw`` per row, cached in a ``with`` block.
 
@@ -44,15 +60,13 @@ class Points:
     def __exit__(self, *error) -> None:
         self._frame.unpersist()
 
-    def assign(
-        self, requests: Sequence[tuple[str, np.ndarray, np.ndarray]]
-    ) -> list[tuple[Clustering, float]]:
-        """Answer requests of column, centres and earlier centres together.
+    def assign(self, trials: Sequence[Trial]) -> list[Assignment]:
+        """Assign every row to its nearest centre, for all trials in one pass.
 
-        Each gives the clustering by its centres and the weight of the rows that the earlier
-        centres put into another cluster.
+        For each cluster, tasks sum its rows' weight, squared distances, moved weight and points.
         """
-        unpack = self._unpack
+        # Plain tuples, because executors do not have this module.
+        unpack, requests = self._unpack, [tuple(trial) for trial in trials]
 
         def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
             weights, sums = batch["weight"].to_numpy(), []
@@ -66,12 +80,13 @@ class Points:
                 sums.append(np.column_stack(figures).ravel())
             return np.concatenate(sums)
 
-        def result(centers: np.ndarray, total: np.ndarray) -> tuple[Clustering, float]:
+        def result(centers: np.ndarray, total: np.ndarray) -> Assignment:
             sizes, inertia, moved, sums = np.hsplit(total.reshape(len(centers), -1), [1, 2, 3])
             means = np.divide(sums, sizes, out=centers.astype(float), where=sizes > 0)
-            return Clustering(centers, means, sizes.ravel(), inertia.ravel()), moved.sum()
+            clustering = Clustering(centers, means, sizes.ravel(), inertia.ravel())
+            return Assignment(clustering, moved.sum())
 
-        asked = [centers for _, centers, _ in requests]
+        asked = [trial.centers for trial in trials]
         ends = np.cumsum([centers.size + 3 * len(centers) for centers in asked])
         totals = np.split(self._summer.total(cluster_sums, ends[-1]), ends[:-1])
         return list(map(result, asked, totals))
@@ -79,8 +94,8 @@ class Points:
     def as_one_cluster(self, goals: Sequence[Goal]) -> dict[str, Clustering]:
         """The total weight, mean and variance of each goal's column."""
         origins = {goal.column: np.zeros((1, goal.held.dimensions)) for goal in goals}
-        results = self.assign([(column, origin, origin) for column, origin in origins.items()])
-        return {column: whole for column, (whole, _) in zip(origins, results)}
+        results = self.assign([Trial(column, origin, origin) for column, origin in origins.items()])
+        return {column: result.clustering for column, result in zip(origins, results)}
 
     def start_centers(
         self,

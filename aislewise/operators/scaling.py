@@ -17,6 +17,8 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
+        """Measure all features in one pass."""
+
         def moments(name: str) -> Column:
             deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
             return F.array(F.coalesce(F.avg(name), F.lit(0.0)), deviation)
@@ -31,6 +33,7 @@ class Scaler:
         return 1 / deviation if deviation else 0.0
 
     def z_score(self, feature: str) -> Column:
+        """A feature's distance from its mean in deviations; 0 for a constant feature."""
         if not self.deviations[feature]:
             return F.lit(0.0)
         return (F.col(feature) - self.means[feature]) / self.deviations[feature]

@@ -51,6 +51,7 @@ class FeatureSpace:
         return projected.withColumn("point", self.scaler.point())
 
     def goal(self, clusters: int) -> Goal:
+        """What to ask k-means for to group placed users into so many clusters."""
         return Goal("point", VectorFormat(len(self.scaler.means)), clusters)
 
 
@@ -96,6 +97,8 @@ class SegmentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentModel":
+        """Read the model that ``save`` wrote into a folder."""
+
         def arrays(fields: dict) -> dict[str, np.ndarray]:
             return {name: np.array(values) for name, values in fields.items()}
 

@@ -104,7 +104,7 @@ class _BroadcastWordEncoder(QueryEncoder):
         )
 
     def _with_known_words(self, frame: DataFrame) -> DataFrame:
-        """Add ``_words``, the query's words that have a vector, found by a hash set in the JVM."""
+        """Add ``_words``, the query's words that have a vector, looked up in a set in the JVM."""
         # One SQL list is far quicker to build than a literal per word. Hex needs no escaping.
         listed = ", ".join(f"X'{token.encode().hex()}'" for token in self._vocabulary)
         known = F.expr(f"filter(_words, word -> CAST(word AS BINARY) IN ({listed}))")

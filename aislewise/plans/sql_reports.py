@@ -10,7 +10,8 @@ from aislewise.sources.database import SOURCE_TABLES
 from aislewise.sources.journal import Journal
 
 # Each KPI as one query block and as a rewrite that pre-aggregates in a common table expression.
-# Publishing both side by side shows that the rewrite gives the same figures.
+# Publishing both side by side shows that the rewrite gives the same figures. The plain revenue
+# form joins single purchases, so it relies on Spark's adaptive skew join to split a hot product.
 KPI_STATEMENTS = {
     ("weekly_active_users", "plain"): """
         SELECT trunc(CAST(event_time AS DATE), 'week') AS label, count(DISTINCT user_id) AS value

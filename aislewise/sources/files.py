@@ -26,6 +26,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read(self, name: str) -> bytes:
+        """A file's whole content."""
         stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes())

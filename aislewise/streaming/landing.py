@@ -20,7 +20,7 @@ def read_landing(
 
 
 def replay(shop: ShopData, open_job: Callable[[], StreamJob], batches: int = 3) -> DataFrame:
-    """Feed a whole table to a stream job in up to ``batches`` batches, and return its result.
+    """Feed a whole table to a stream job in about ``batches`` batches, and return its result.
 
     The job is stopped after its first batch, opened afresh and resumed from its checkpoint. Use
     this to check a job against its batch counterpart, or to rehearse its recovery.
@@ -49,6 +49,6 @@ def _table_as_stream(shop: ShopData, table: Table, batches: int) -> DataFrame:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(table.ddl).parquet(folder)
 
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*table.columns)

@@ -27,6 +27,13 @@ def test_the_list_describes_each_query(capsys):
     assert "revenue_per_category: Purchase revenue per product category" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("option", ["--clusters=0", "--days=-1", "--components=few"])
+def test_impossible_numbers_are_refused_before_any_work(capsys, option):
+    with pytest.raises(SystemExit):
+        main(["segment", "--data=unused", "--output=unused", option])
+    assert f"argument {option.partition('=')[0]}" in capsys.readouterr().err
+
+
 def test_a_generated_shop_can_be_analysed(run, tmp_path):
     shop = tmp_path / "shop"
     out = tmp_path / "out"

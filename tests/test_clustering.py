@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from aislewise.functions.calendar import TimeWindow
 from aislewise.operators import kmeans
 from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.features import BEHAVIOUR
@@ -121,6 +122,20 @@ def test_the_segmentation_job_publishes_exports_model_and_charts(spark, awkward_
     assert 0 < journal.notes["variance kept"] == projection.variance_ratios.sum() < 1
 
 
+def test_without_components_users_are_segmented_by_behaviour_alone(spark, awkward_shop, tmp_path):
+    shop = ShopData(spark, awkward_shop)
+    job = (shop.searches, word_encoder(shop.token_vectors), str(tmp_path))
+    tables = segmentation.segment_users(*job, AS_OF, components=0)
+
+    behaviour = brute_force.user_features(awkward_shop)[list(BEHAVIOUR)].to_numpy(float)
+    labels = by_user(tables["user_segments"])["cluster"]
+    assert_good_clustering(brute_force.z_scores(behaviour), labels, 5)
+    for row in tables["segment_report"].collect():
+        figures = (row.cluster, row.avg_searches, row.avg_click_ratio, [])
+        assert (row.segment_name, row.semantic_profile) == (brute_force.segment_name(*figures), [])
+    assert by_user(segmentation.score_users(*job, TimeWindow(AS_OF)))["cluster"].equals(labels)
+
+
 def test_the_sweep_reports_settled_clusters_for_each_count(spark, filled_shop):
     points = brute_force.segment_points(brute_force.user_features(filled_shop))
     sweep = clustering.segment_count_sweep(spark, filled_shop).toPandas()
