@@ -26,6 +26,10 @@ from aislewise.sources.scratch import staged
 # A flight stops at this many undecided documents; the landing weighs all their roundings.
 LANDING_SIZE = 12
 
+# A block leaves its longest documents to the pool, where others as long can make up for them.
+_DEFERRED = 48
+_LEFT_OVER = _DEFERRED + LANDING_SIZE
+
 # Landings that miss a source's target by less than this share of it are all good enough.
 _TOLERANCE = 1e-4
 
@@ -61,8 +65,8 @@ def plan_mix(
     rows with null or repeated ids are documents like any other. A document is taken whole, however
     long. No documents give no rows.
     """
-    if block_size < 2 * LANDING_SIZE:
-        raise ValueError(f"block_size must be at least {2 * LANDING_SIZE}")
+    if block_size < 2 * _LEFT_OVER:
+        raise ValueError(f"block_size must be at least {2 * _LEFT_OVER}")
     stratum = F.xxhash64("source").alias("stratum")
     texts = docs.select("doc_id", *key_columns(), "source", stratum, "text")
     sizes = staged(map_texts(texts, lambda texts: [Words(texts).counts], "size bigint"))
@@ -73,7 +77,7 @@ def plan_mix(
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = lookup(with_lot(sizes, KEY, seed), targets, ["stratum"]).withColumn("copies", expected)
     most_blocks = targets.agg(F.max("blocks")).first()[0] or 1
-    sample = _balanced_sample(units, most_blocks, block_size // LANDING_SIZE)
+    sample = _balanced_sample(units, most_blocks, block_size // _LEFT_OVER)
     return sample.select(
         "doc_id", *KEY, "source", "size", "source_size", "target", F.col("copies").cast("int")
     )
@@ -94,7 +98,7 @@ def mix(
 
 
 def source_targets(sizes: DataFrame, weight: Column, budget: float, max_copies: int) -> DataFrame:
-    """Share out ``budget`` times the sum of ``size`` among the sources, in proportion to ``weight``.
+    """Share out ``budget`` times the sum of ``size`` among the sources by their ``weight``.
 
     ``weight`` is an expression over ``source``, ``source_size`` and ``documents``; null and
     negative weights count as 0. No target exceeds ``max_copies`` times its source's size, and the
@@ -126,7 +130,7 @@ def source_targets(sizes: DataFrame, weight: Column, budget: float, max_copies:
 
 
 def _balanced_sample(units: DataFrame, most_blocks: int, pooled: int) -> DataFrame:
-    """Round ``copies`` block by block; ``pooled`` blocks pass their rest to one of the next level."""
+    """Round ``copies`` block by block; ``pooled`` blocks pool their rest for the next level."""
     flown = (
         units.withColumn("block", F.pmod("lot", "blocks"))
         .groupBy("stratum", "block")
@@ -147,22 +151,64 @@ def _round_block(block: pa.Table) -> pa.Table:
     sizes = block["size"].to_numpy().astype(float)
     chances, certain = np.modf(block["copies"].to_numpy())
 
-    chances = flight(chances, sizes, random)
-    if blocks == 1:
-        chances = landing(chances, sizes, _TOLERANCE * block["target"][0].as_py(), random)
+    if blocks > 1:
+        chances[_DEFERRED:] = flight(chances[_DEFERRED:], sizes[_DEFERRED:], random)
+    else:
+        chances = _fly_and_land(chances, sizes, _TOLERANCE * block["target"][0].as_py(), random)
     return block.set_column(block.column_names.index("copies"), "copies", [certain + chances])
 
 
+def _fly_and_land(
+    chances: np.ndarray, sizes: np.ndarray, tolerance: float, random: np.random.Generator
+) -> np.ndarray:
+    """Decide all chances of a source's last block.
+
+    In a small source, a few documents can be too long for any landing to make up for. Then the
+    target comes before their exact chances: they are rounded first, and the others fly again.
+    """
+    wanted, attempts = chances @ sizes, []
+
+    def miss(attempt: np.ndarray) -> float:
+        return abs(attempt @ sizes - wanted)
+
+    for _ in range(LANDING_SIZE):
+        attempts.append(landing(flight(chances, sizes, random), sizes, tolerance, random))
+        if miss(attempts[-1]) <= tolerance or np.count_nonzero(chances % 1 * sizes) <= LANDING_SIZE:
+            break
+        chances = _with_longest_rounded(chances, sizes)
+    return min(attempts, key=miss)
+
+
+def _with_longest_rounded(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Decide the first undecided chance the way that the others can make up for more easily.
+
+    The next longest documents make up for it, which changes the number of documents least.
+    """
+    longest, *others = np.flatnonzero(chances % 1 * sizes)
+    taken, left = chances * sizes, (1 - chances) * sizes
+    is_taken = left[longest] / taken[others].sum() < taken[longest] / left[others].sum()
+    change, room = (left[longest], taken[others]) if is_taken else (taken[longest], left[others])
+    used = np.clip((change - room.cumsum()) / room + 1, 0, 1)
+
+    decided = chances.copy()
+    decided[longest] = is_taken
+    decided[others] += used * (1 - decided[longest] - chances[others])
+    return _snapped(decided)
+
+
 def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_SIZE`` chances, keeping their sum, weighted sum and expectations.
 
     Three documents and two constraints leave a null space: the cross product of their sizes with
     (1, 1, 1). Many triples move along theirs at once, each until one of its chances is decided.
+    With the documents in order of falling size, the longest are decided while there are still many
+    to make up for them, and short ones are left for the landing.
     """
     chances = _snapped(chances)
     while len(undecided := np.flatnonzero(chances % 1)) > LANDING_SIZE:
-        moves = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
-        triples = undecided[: 3 * moves].reshape(-1, 3)
+        long_pairs = np.count_nonzero(2 * sizes[undecided] >= sizes[undecided[1]]) // 2
+        moves = max(1, min(long_pairs, len(undecided) // 3, len(undecided) - LANDING_SIZE))
+        triples = np.c_[undecided[: 2 * moves].reshape(-1, 2), undecided[-moves:]]
         direction = np.cross(sizes[triples], np.ones(3))
         direction[~direction.any(axis=1)] = (1, -1, 0)
 
