@@ -33,8 +33,13 @@ class BlockMaxIndex:
         self._terms, self._blocks = terms[self._starts], block[self._starts]
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` items with the largest positive dot products, and those; ties go to the first."""
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` items with the largest positive dot products, and those products.
+
+        Of items that tie, the earlier ones come first.
+        """
         first = np.searchsorted(self._terms, terms)
         counts = np.searchsorted(self._terms, terms, "right") - first
         runs, factors = ranges(first, counts), np.repeat(weights, counts)
@@ -44,7 +49,8 @@ class BlockMaxIndex:
         turn = np.argsort(promising)[blocks]
 
         items, scores, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < (worthwhile := np.sum(bounds >= scores[-1] if len(scores) == k else bounds > 0)):
+        worthwhile = np.count_nonzero(bounds)
+        while done < worthwhile:
             until = min(4 * done + 2, worthwhile)
             now = (done <= turn) & (turn < until)
             sizes = self._sizes[runs[now]]
@@ -59,4 +65,6 @@ class BlockMaxIndex:
             scores = np.concatenate([scores, sums[hit].round(_DECIMALS)])
             best = np.lexsort((items, -scores))[:k]
             items, scores, done = items[best], scores[best], until
+            if len(scores) == k:
+                worthwhile = np.count_nonzero(bounds >= scores[-1])
         return items, scores

@@ -23,7 +23,8 @@ def with_group_minimum(nodes: DataFrame, links: DataFrame, column: str) -> DataF
     linked = staged(components(links).join(nodes.select("node", column), "node"))
     least = linked.groupBy("component").agg(F.min(column).alias("least"))
     found = lookup(linked.drop(column), least, ["component"]).drop("component")
-    return nodes.join(found, "node", "left").withColumn(column, F.coalesce("least", column)).drop("least")
+    joined = nodes.join(found, "node", "left")
+    return joined.withColumn(column, F.coalesce("least", column)).drop("least")
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -76,7 +77,7 @@ def _renamed(frame: DataFrame, column: str, names: DataFrame, probe: DataFrame)
     """Replace the nodes in ``column`` by their components in ``names``, where they have one."""
     new_names = names.select(F.col("node").alias(column), F.col("component").alias("name"))
     joined = lookup(frame, new_names, [column], "left", probe)
-    return joined.withColumn(column, F.coalesce("name", column)).drop("name")
+    return joined.withColumn(column, F.coalesce("name", column)).select(*frame.columns)
 
 
 def _solve(batches: Batches) -> Iterator[list]:

@@ -35,8 +35,10 @@ _CHECKPOINTS = (0.25, 0.375, 0.5, 0.75, 1.0)
 _ROUNDING = 1e-9
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tile_size: int = 2048) -> DataFrame:
-    """Link the vectors (``vec_id``, ``embedding``) of each ``label`` from a cosine of ``threshold``.
+def near_duplicates(
+    vectors: DataFrame, threshold: float = 0.93, tile_size: int = 2048
+) -> DataFrame:
+    """Link vectors (``vec_id``, ``embedding``) of each ``label`` from a cosine of ``threshold``.
 
     Returns a row for each row: ``vec_id``, ``n_links``, the number of other rows linked directly,
     ``component_id``, the smallest id reachable, and whether that is its own and so it is ``kept``.
@@ -105,7 +107,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 
 def _tiles(distinct: DataFrame, first_axis: np.ndarray, tile_size: int) -> DataFrame:
-    """Each group's vectors in tiles, with the ``low`` and ``high`` end of each on the first axis."""
+    """Each group's vectors in tiles, with their ``low`` and ``high`` ends on the first axis."""
 
     def project(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -127,7 +129,7 @@ def _tiles(distinct: DataFrame, first_axis: np.ndarray, tile_size: int) -> DataF
 
 
 def _meetings(tiles: DataFrame, threshold: float) -> DataFrame:
-    """The members of each two tiles that may hold a link; ``left`` is empty for a tile by itself."""
+    """The members of each two tiles that may hold a link; ``left`` is empty for a tile alone."""
     reach = math.sqrt(2 - 2 * threshold + _ROUNDING)
     ends = tiles.select("group", "tile", "high")
     starts = tiles.select("group", F.col("tile").alias("partner"), "low")
@@ -157,7 +159,8 @@ def _compare_tiles(
         return [np.arange(at, min(at + _SQUARE, stop)) for at in range(start, stop, _SQUARE)]
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for rows, columns in product(squares(0, len(left) or len(nodes)), squares(len(left), len(nodes))):
+    sides = squares(0, len(left) or len(nodes)), squares(len(left), len(nodes))
+    for rows, columns in product(*sides):
         if rows[0] > columns[0]:
             continue
         rows, columns = _within_bound(rotated, suffix, rows, columns, threshold - _ROUNDING)

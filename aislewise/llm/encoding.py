@@ -30,7 +30,7 @@ _CHUNKS_AT_ONCE = 2048
 _OTHER_SPACES = [chr(code).encode() for code in range(0x1C, 0x3001) if chr(code).isspace()]
 
 # A tokenizer that encodes this differently in chunks than as a whole is refused.
-_TRIAL = "It's  a trial,\n\n\tof 12 words   and cafés.\r\nEnd \n"
+_TRIAL = "It's  a trial,\n\n\tof 12 words\u00a0  and cafés.\r\nEnd \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -120,9 +120,9 @@ def score_documents(
 
     ``score`` is the log10 probability of the whole text under ``model``. The baseline comes from
     ``word_counts``: ``n_tokens`` words and one end, ``n_known`` of them among the ``train_tokens``,
-    and their log10 probability ``base_score``. Null and empty texts are just an end. Texts and words
-    may have any length. Null ids and repeated rows are scored like any other, and no documents give
-    no rows.
+    and their log10 probability ``base_score``. Null and empty texts are just an end. Texts and
+    words may have any length. Null ids and repeated rows are scored like any other, and no
+    documents give no rows.
 
     At most ``common_words`` frequent words are broadcast. The rest are counted through a join, so
     that number changes no result.
@@ -174,7 +174,7 @@ def _expected_uses(model: PieceModel, counts: DataFrame) -> np.ndarray:
 
 
 def _common_words(counts: DataFrame, model: PieceModel, most: int) -> tuple[int, int, pa.Table]:
-    """The number of all tokens and of distinct ones, and at most ``most`` words with their scores."""
+    """The numbers of all and of distinct tokens, and at most ``most`` words with their scores."""
     band = F.floor(8 * F.log2("count"))
     bands = counts.groupBy(band.alias("band")).agg(F.count("*"), F.sum("count")).collect()
     tokens, types, lowest = 0, 0, math.inf
@@ -201,7 +201,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return with_ends, pa.concat_arrays([distinct, pa.array([END])]), bounds
 
 
-def _lattices(words: pa.Array, model: PieceModel, trie: PieceTrie) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(
+    words: pa.Array, model: PieceModel, trie: PieceTrie
+) -> Iterator[tuple[slice, Lattice]]:
     for rows in budgeted(pc.binary_length(words).to_numpy() + 2, _LATTICE_BYTES):
         yield rows, Lattice(words[rows], trie, model.log_probs)
 
@@ -226,11 +228,12 @@ def _score(texts: pa.Array, common: pa.Table, model: PieceModel, trie: PieceTrie
     likelihoods[is_rare] = _log_likelihoods(distinct.filter(is_rare), model, trie)
 
     pairs, times = np.unique((owner * len(distinct) + codes)[is_rare[codes]], return_counts=True)
-    rare = pa.StructArray.from_arrays([distinct.take(pairs % len(distinct)), times], ["word", "times"])
+    rare_owner, rare_code = np.divmod(pairs, len(distinct))
+    rare = pa.StructArray.from_arrays([distinct.take(rare_code), times], ["word", "times"])
     return [
         np.diff(bounds),
         run_sums(~is_rare[codes], bounds),
         np.bincount(owner, np.log10(counts + 1)[codes]),
         np.bincount(owner, likelihoods[codes]) / math.log(10),
-        as_lists(rare, np.bincount(pairs // len(distinct), minlength=len(texts))),
+        as_lists(rare, np.bincount(rare_owner, minlength=len(texts))),
     ]

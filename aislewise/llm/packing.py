@@ -97,11 +97,8 @@ def sequences(placed: DataFrame) -> DataFrame:
     """Assemble packed pieces: each sequence's ``ids``, ``length`` and document ``boundaries``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(F.sum("length").alias("length"), parts)
-        .select("sequence_id", "length", F.col("parts.offset").alias("boundaries"), ids.alias("ids"))
-    )
+    gathered = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
+    return gathered.withColumns({"boundaries": F.col("parts.offset"), "ids": ids}).drop("parts")
 
 
 def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:

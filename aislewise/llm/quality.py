@@ -1,4 +1,4 @@
-"""Quality rules: remove the lines that a host repeats across its documents, and reject what is thin.
+"""Quality rules: remove the lines that a host repeats across documents, and reject thin ones.
 
 Menus, footers and notices give themselves away by appearing in many documents of one host.
 """
@@ -69,7 +69,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
 
     words, removed = F.col("n_words"), F.col("removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    thinned = (words - removed < rules.min_words) | (100 * removed > rules.max_removed_percent * words)
+    mostly_removed = 100 * removed > rules.max_removed_percent * words
+    thinned = mostly_removed | (words - removed < rules.min_words)
     return (
         lookup(profiles.drop("lines"), losses, ["host", "digest"], "left")
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array()))

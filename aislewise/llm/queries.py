@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and applies an operator to a whole table."""
+"""Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and works on a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

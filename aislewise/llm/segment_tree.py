@@ -25,7 +25,7 @@ class SegmentTree:
         return self.nodes[1]
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that covers a position, or the nearest that covers any, with its start and end."""
+        """The leaf that covers a position, or the nearest filled one, with its start and end."""
         position = max(0, min(position, self.total - 1))
         width, node, start = len(self.nodes) // 2, 1, 0
         while node < width:

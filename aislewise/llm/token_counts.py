@@ -30,9 +30,9 @@ _CHANGES = "tokens_before bigint, n_edits bigint, reencoded_chars bigint"
 def index_documents(docs: DataFrame, encoder: SharedEncoder) -> DataFrame:
     """Count the tokens of documents (``doc_id``, ``text``) and build their trees, row for row.
 
-    Returns ``doc_id``, ``text``, ``char_tree``, ``token_tree`` and ``n_tokens``. A null text becomes
-    the empty text, which has no tokens. Texts of any length are counted whole, rows with null or
-    repeated ids like any other. No documents give no rows.
+    Returns ``doc_id``, ``text``, ``char_tree``, ``token_tree`` and ``n_tokens``. A null text
+    becomes the empty text, which has no tokens. Texts of any length are counted whole, rows with
+    null or repeated ids like any other. No documents give no rows.
     """
     return map_texts(docs.select("doc_id", readable_text()), partial(_index, encoder), _INDEX)
 
@@ -107,10 +107,13 @@ def _edit(encoder: SharedEncoder, *columns: pa.Array) -> list:
         for tree, values in zip(trees[row], new_leaves):
             tree.replace(leaves, values)
         reencoded[row] += len(text)
-    return [texts, *_tree_columns(trees), before, [len(patch or ()) for patch in patches], reencoded]
+    applied = [len(patch or ()) for patch in patches]
+    return [texts, *_tree_columns(trees), before, applied, reencoded]
 
 
-def _patched(text: str, chars: SegmentTree, patch: list[dict]) -> tuple[str, list[tuple[range, slice]]]:
+def _patched(
+    text: str, chars: SegmentTree, patch: list[dict]
+) -> tuple[str, list[tuple[range, slice]]]:
     """The edited text, and for each touched region its old leaves and its place in the new text.
 
     A region includes a character of context on each side of its edits. The characters around its

@@ -111,9 +111,7 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
     matched = texts.join(F.broadcast(drawn), "doc_id")
     one_per_id = matched.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return staged(
-        one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    )
+    return staged(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), toxic))
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
@@ -140,8 +138,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         return F.coalesce(2 * F.col(label) * F.log(excess(label, total)), F.lit(0.0))
 
     significance = surprise("toxic", toxic) + surprise("harmless", harmless)
-    telling = counts.where((excess("toxic", toxic) > 1) & (significance >= settings.min_significance))
-    best = telling.orderBy(significance.desc(), "term").limit(settings.max_terms)
+    telling = (excess("toxic", toxic) > 1) & (significance >= settings.min_significance)
+    best = counts.where(telling).orderBy(significance.desc(), "term").limit(settings.max_terms)
     return best.toArrow()["term"].combine_chunks()
 
 

@@ -19,7 +19,7 @@ class Words:
     """Where the words of some texts lie. Words are numbered through all the texts.
 
     ``data`` holds the texts' bytes, each followed by a line feed. Word ``i`` is
-    ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``.
+    ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``.
     """
 
     def __init__(self, texts: pa.Array, separators: np.ndarray = WHITE_SPACE):
