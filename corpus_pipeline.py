@@ -15,7 +15,7 @@ from aislewise.sources.scratch import staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop null, short, repetitive and depleted texts."""
+    """Remove each source's boilerplate, and drop null, short, repetitive and depleted texts."""
     return quality.clean(docs)
 
 
