@@ -81,15 +81,15 @@ def memberships(labels: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
     return (labels == np.arange(clusters)[:, None]) * weights
 
 
-def seed_centers(
+def restart_centers(
     points: np.ndarray, weights: np.ndarray, clusters: int, restarts: int, seed: int
-) -> np.ndarray:
-    """The best centres that several k-means++ runs find on a small weighted sample.
+) -> list[np.ndarray]:
+    """The different sets of centres that several k-means++ runs find among weighted candidates.
 
-    There are fewer than ``clusters`` centres if the sample has fewer distinct points.
+    A set has fewer than ``clusters`` centres if there are fewer distinct candidates.
     """
     random = np.random.default_rng(seed)
-    best_cost, best = np.inf, None
+    costs, found = [], []
     for _ in range(restarts):
         centers = [points[random.choice(len(points), p=weights / weights.sum())]]
         gaps = squared_distances(points, centers[0])
@@ -110,6 +110,7 @@ def seed_centers(
             np.divide(members @ points, sizes, out=centers, where=sizes > 0)
 
         cost = weights @ squared_distances(points, centers[labels])
-        if cost < best_cost * (1 - 1e-9):
-            best_cost, best = cost, centers
-    return best
+        if not np.isclose(cost, costs, rtol=1e-9, atol=SAME_POINT).any():
+            costs.append(cost)
+            found.append(centers)
+    return found

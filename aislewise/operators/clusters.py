@@ -38,10 +38,10 @@ class Clustering:
         return np.sqrt(squared_distances(self.means, self.centers).max())
 
     @property
-    def variance(self) -> float:
-        """The mean squared distance of all rows from their cluster's mean."""
+    def cost(self) -> float:
+        """The summed squared distances of all rows from their cluster's mean."""
         off_center = self.sizes @ squared_distances(self.means, self.centers)
-        return max(self.inertia.sum() - off_center, 0.0) / self.sizes.sum()
+        return max(self.inertia.sum() - off_center, 0.0)
 
     def tidied(self) -> "Clustering":
         """Drop empty clusters, and number the rest by their means and not by how they began."""

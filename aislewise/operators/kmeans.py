@@ -2,33 +2,33 @@
 
 MLlib's k-means makes one attempt per fit, cannot start from given centres, and changes its answer
 with the partitioning. Shop data has extreme outliers, on which one attempt can end far from the
-best grouping. So a fit works in two phases:
+best grouping. So a fit works in three phases, each of which reads all rows:
 
-1. Restarts compete on a lightweight coreset (Bachem, Lucic and Krause, KDD 2018): a weighted sample
-   of fixed size that favours far-out points. Rows are drawn by a hash of their key.
-2. The winner is refined by Lloyd iterations over all rows. An iteration is one pass that returns
-   only per-cluster sums, and it serves every clustering that is being fitted on the table.
+1. Rounds of k-means|| (Bahmani et al., VLDB 2012) find candidate centres, each the weighted mean of
+   the rows nearest to it. Rows are drawn by a hash of their key.
+2. Every restart reduces the candidates to k centres, and the one that costs least on all rows wins.
+3. Lloyd iterations refine the winner until its centres are the means of their clusters.
+
+A pass returns only per-cluster sums, and it serves every clustering that is being fitted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.draws import uniform
-from aislewise.functions.vectors import SAME_POINT
+from aislewise.functions.vectors import SAME_POINT, restart_centers
 from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.points import Points, Trial
 from aislewise.operators.vector_format import VectorFormat
 
 SEED = 42
 
-# A fit has settled when moving its centres to their means would shift none of them by more than
-# this share of the data's radius and would reassign at most this share of the rows.
-_SETTLED_SHIFT = 0.01
-_SETTLED_SHARE = 0.005
+# Each round of seeding draws about this many candidates for every cluster that is asked for.
+_SEEDING_ROUNDS, _OVERSAMPLING = 3, 20
 
 
 def fit(
@@ -37,7 +37,6 @@ def fit(
     key: Sequence[str],
     weight: str | None = None,
     seed: int = SEED,
-    sample_size: int = 2000,
     restarts: int = 10,
     max_iterations: int = 300,
 ) -> list[Clustering]:
@@ -46,19 +45,20 @@ def fit(
     ``key`` identifies a row, and a row counts ``weight`` times. No rows give no clusters.
     """
     held = {goal.column: goal.held for goal in goals}
-    with Points(frame, held, weight, uniform(seed, "coreset", *key)) as points:
-        wholes = points.as_one_cluster(goals)
-        if not wholes[goals[0].column].sizes.any():
-            return [wholes[goal.column].tidied() for goal in goals]
+    with Points(frame, held, weight, lot=F.xxhash64(F.lit(seed), *key)) as points:
+        candidates = _candidates(points, goals)
+        if not len(candidates[goals[0].column].sizes):
+            return [candidates[goal.column] for goal in goals]
 
-        starts = points.start_centers(goals, wholes, sample_size, restarts, seed)
-        fits = [_Fit(goal, wholes[goal.column], start) for goal, start in zip(goals, starts)]
+        fits = [_Fit(goal) for goal in goals]
+        unsettled, results = fits, _best_restarts(points, goals, candidates, restarts, seed)
         for _ in range(max_iterations):
+            for one, result in zip(unsettled, results):
+                one.advance(points, result)
             unsettled = [one for one in fits if not one.settled]
             if not unsettled:
                 break
-            for one, result in zip(unsettled, points.assign([one.trial for one in unsettled])):
-                one.advance(points, *result)
+            results = points.cluster([Trial(one.goal.column, one.centers) for one in unsettled])
     return [one.latest.tidied() for one in fits]
 
 
@@ -69,8 +69,8 @@ def refine(
 
     Clusters keep their numbers, and a centre without rows stays where it is.
     """
-    with Points(frame, {column: VectorFormat(start.shape[1])}, weight, draw=F.lit(0.0)) as points:
-        [(first, _)] = points.assign([Trial(column, start, start)])
+    with Points(frame, {column: VectorFormat(start.shape[1])}, weight, lot=F.lit(0)) as points:
+        [(first, _)] = points.assign([Trial(column, start)])
         history, reassigned = [first], True
         while reassigned and len(history) < iterations:
             last = history[-1]
@@ -79,41 +79,64 @@ def refine(
     return history
 
 
+def _candidates(points: Points, goals: Sequence[Goal]) -> dict[str, Clustering]:
+    """Summarise each column by many small clusters, adding centres where rows are served worst."""
+    wanted = _OVERSAMPLING * max(goal.clusters for goal in goals)
+
+    def around(centers: dict[str, np.ndarray]) -> dict[str, Clustering]:
+        found = points.cluster([Trial(*entry) for entry in centers.items()])
+        return {column: clustering.tidied() for column, clustering in zip(centers, found)}
+
+    summaries = around({goal.column: np.zeros((1, goal.held.dimensions)) for goal in goals})
+    for turn in range(_SEEDING_ROUNDS):
+        rough = {column: one for column, one in summaries.items() if one.cost > SAME_POINT}
+        if not rough:
+            break
+        drawn = points.draw_far_rows(rough, wanted, turn)
+        summaries |= around({name: np.vstack([rough[name].means, *drawn[name]]) for name in rough})
+    return summaries
+
+
+def _best_restarts(
+    points: Points,
+    goals: Sequence[Goal],
+    candidates: dict[str, Clustering],
+    restarts: int,
+    seed: int,
+) -> list[Clustering]:
+    """For each goal, the clustering of all rows by the restart that leaves the lowest cost."""
+
+    def trials(goal: Goal) -> list[Trial]:
+        summary = candidates[goal.column]
+        starts = restart_centers(summary.means, summary.sizes, goal.clusters, restarts, seed)
+        return [Trial(goal.column, centers) for centers in starts]
+
+    def cheapest(tried: list[Clustering]) -> Clustering:
+        lowest = min(one.cost for one in tried)
+        return next(one for one in tried if one.cost <= lowest * (1 + 1e-9))
+
+    entries = [trials(goal) for goal in goals]
+    results = iter(points.cluster([trial for own in entries for trial in own]))
+    return [cheapest(list(islice(results, len(own)))) for own in entries]
+
+
 @dataclass
 class _Fit:
     """The progress of one goal: its latest clustering and the centres to try next."""
 
     goal: Goal
-    whole: Clustering
-    centers: np.ndarray
+    centers: np.ndarray | None = None
     latest: Clustering | None = None
     settled: bool = False
 
-    @property
-    def trial(self) -> Trial:
-        earlier = self.latest.centers if self.latest else self.centers
-        return Trial(self.goal.column, self.centers, earlier)
-
-    def advance(self, points: Points, current: Clustering, reassigned: float) -> None:
-        """Take in the clustering by ``centers`` and the weight that it moved."""
-        if self._latest_had_settled(reassigned):
-            self.settled = True
-            return
-
+    def advance(self, points: Points, current: Clustering) -> None:
+        """Take in the latest clustering and move the centres to its means."""
         self.latest = current
         self.centers = current.means[current.sizes > 0]
         self.settled = current.shift**2 <= SAME_POINT
         if len(self.centers) < self.goal.clusters and current.inertia.sum() > SAME_POINT:
-            # A cluster ran empty, or the coreset missed a rare point.
+            # A cluster ran empty, or no round drew a rare point.
             outlier = points.farthest_from(self.goal.column, self.centers)
             if outlier is not None:
                 self.centers = np.vstack([self.centers, outlier])
                 self.settled = False
-
-    def _latest_had_settled(self, reassigned: float) -> bool:
-        return (
-            self.latest is not None
-            and np.array_equal(self.centers, self.latest.means)
-            and self.latest.shift <= _SETTLED_SHIFT * np.sqrt(self.whole.variance)
-            and reassigned <= _SETTLED_SHARE * self.whole.sizes.sum()
-        )

@@ -8,27 +8,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.draws import uniform
 from aislewise.functions.vectors import (
     SAME_POINT,
     blocks,
     from_matrix,
     memberships,
     nearest,
-    seed_centers,
     squared_distances,
-    to_matrix,
 )
 from aislewise.operators.clusters import Clustering, Goal
 from aislewise.operators.partials import BatchSummer
 from aislewise.operators.vector_format import VectorFormat
 
+# Blocks of rows are sized as if points were at least this long, to leave room for many centres.
+_LEAST_WIDTH = 256
+
 
 class Trial(NamedTuple):
-    """Centres to try on a column of points, and the centres that were tried before them."""
+    """Centres to try on a column of points, and any centres that were tried before them."""
 
     column: str
     centers: np.ndarray
-    earlier: np.ndarray
+    earlier: np.ndarray | None = None
 
 
 class Assignment(NamedTuple):
@@ -39,19 +41,19 @@ class Assignment(NamedTuple):
 
 
 class Points:
-    """Point columns with a weight and a uniform ``draw`` per row, cached in a ``with`` block.
+    """Point columns with a weight and a hash, ``lot``, per row, cached in a ``with`` block.
 
     ``held`` names the columns and the format of each.
     """
 
     def __init__(
-        self, frame: DataFrame, held: Mapping[str, VectorFormat], weight: str | None, draw: Column
+        self, frame: DataFrame, held: Mapping[str, VectorFormat], weight: str | None, lot: Column
     ):
         weights = (F.col(weight) if weight else F.lit(1)).cast("double")
         self._held = held
         self._unpack = {column: layout.unpack for column, layout in held.items()}
-        self._dimensions = max(layout.dimensions for layout in held.values())
-        self._frame = frame.select(*held, weights.alias("weight"), draw.alias("draw"))
+        self._dimensions = max(_LEAST_WIDTH, *(layout.dimensions for layout in held.values()))
+        self._frame = frame.select(*held, weights.alias("weight"), lot.alias("lot"))
 
     def __enter__(self) -> "Points":
         self._summer = BatchSummer(self._frame.persist(), dimensions=self._dimensions)
@@ -74,7 +76,7 @@ class Points:
                 points = unpack[column](batch[column])
                 labels = nearest(points, centers)
                 gaps = squared_distances(points, centers[labels])
-                moved = labels != nearest(points, earlier)
+                moved = labels != (labels if earlier is None else nearest(points, earlier))
                 members = memberships(labels, weights, len(centers))
                 figures = members.sum(axis=1), members @ gaps, members @ moved, members @ points
                 sums.append(np.column_stack(figures).ravel())
@@ -91,61 +93,34 @@ class Points:
         totals = np.split(self._summer.total(cluster_sums, ends[-1]), ends[:-1])
         return list(map(result, asked, totals))
 
-    def as_one_cluster(self, goals: Sequence[Goal]) -> dict[str, Clustering]:
-        """The total weight, mean and variance of each goal's column."""
-        origins = {goal.column: np.zeros((1, goal.held.dimensions)) for goal in goals}
-        results = self.assign([Trial(column, origin, origin) for column, origin in origins.items()])
-        return {column: result.clustering for column, result in zip(origins, results)}
-
-    def start_centers(
-        self,
-        goals: Sequence[Goal],
-        wholes: Mapping[str, Clustering],
-        sample_size: int,
-        restarts: int,
-        seed: int,
-    ) -> list[np.ndarray]:
-        """For each goal, the best restart on a coreset of about ``sample_size`` rows at most."""
+    def cluster(self, trials: Sequence[Trial]) -> list[Clustering]:
+        """The clusterings that ``assign`` finds."""
+        return [result.clustering for result in self.assign(trials)]
+
+    def draw_far_rows(
+        self, summaries: Mapping[str, Clustering], wanted: int, turn: int
+    ) -> dict[str, list[list[float]]]:
+        """For each column, draw rows in proportion to their squared distance from the nearest mean.
+
+        The chances of a column's rows add up to at most ``wanted``.
+        """
         unpack, dimensions = self._unpack, self._dimensions
-        wanted = [(goal.column, goal.clusters) for goal in goals]
-        spreads = {name: (w.sizes[0], w.means[0], w.variance) for name, w in wholes.items()}
+        requests = [(column, one.means, one.cost) for column, one in summaries.items()]
 
-        def draw_coresets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches, dimensions):
-                weights = batch["weight"].to_numpy()
-                draws = batch["draw"].to_numpy()
-                for goal, (column, _) in enumerate(wanted):
+                for column, means, cost in requests:
                     points = unpack[column](batch[column])
-                    rows, mean, variance = spreads[column]
-                    remoteness = squared_distances(points, mean) / max(variance, SAME_POINT)
-                    chance = np.minimum(sample_size * weights * (1 + remoteness) / (2 * rows), 1)
-                    drawn = draws < chance
-                    yield pa.record_batch(
-                        {
-                            "goal": np.full(drawn.sum(), goal),
-                            "draw": draws[drawn],
-                            "weight": weights[drawn] / chance[drawn],
-                            "point": from_matrix(points[drawn]),
-                        }
-                    )
-
-        def best_centers(coreset: pa.Table) -> pa.Table:
-            coreset = coreset.sort_by("draw")
-            points = to_matrix(coreset["point"].combine_chunks())
-            goal = coreset["goal"][0].as_py()
-            weights = coreset["weight"].to_numpy()
-            centers = seed_centers(points, weights, wanted[goal][1], restarts, seed)
-            return pa.table({"goal": [goal], "centers": [centers.tolist()]})
-
-        coresets = self._frame.mapInArrow(
-            draw_coresets, "goal bigint, draw double, weight double, point array<double>"
-        )
-        seeded = dict(
-            coresets.groupBy("goal")
-            .applyInArrow(best_centers, "goal bigint, centers array<array<double>>")
-            .collect()
-        )
-        return [np.array(seeded.get(i, wholes[goal.column].means)) for i, goal in enumerate(goals)]
+                    gaps = squared_distances(points, means[nearest(points, means)])
+                    chances = wanted * batch["weight"].to_numpy() * gaps / cost
+                    drawn = points[(batch["draw"].to_numpy() < chances) & (gaps > SAME_POINT)]
+                    if len(drawn):
+                        names = [column] * len(drawn)
+                        yield pa.record_batch({"name": names, "point": from_matrix(drawn)})
+
+        rows = self._frame.withColumn("draw", uniform(turn, "seeding", "lot"))
+        found = sorted(rows.mapInArrow(draw, "name string, point array<double>").collect())
+        return {column: [row.point for row in found if row.name == column] for column in summaries}
 
     def farthest_from(self, column: str, centers: np.ndarray) -> np.ndarray | None:
         """The point that lies farthest from its nearest centre; None if all lie on one."""
@@ -154,8 +129,8 @@ class Points:
             return pa.array(squared_distances(points, centers[nearest(points, centers)]))
 
         gap = self._held[column].apply(gaps, column, "double")
-        candidates = self._frame.select(gap.alias("gap"), "draw", column)
-        farthest = candidates.orderBy(F.desc("gap"), "draw").limit(1).toArrow()
+        candidates = self._frame.select(gap.alias("gap"), "lot", column)
+        farthest = candidates.orderBy(F.desc("gap"), "lot").limit(1).toArrow()
         if farthest["gap"][0].as_py() <= SAME_POINT:
             return None
         return self._unpack[column](farthest[column].combine_chunks())[0]

@@ -5,7 +5,7 @@ Its input is a table of ``packed_features``, with the format in which their vect
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +84,14 @@ class SegmentModel:
         )
         return cls(space, clustering), members
 
+    def label(self, features: DataFrame, held: VectorFormat) -> DataFrame:
+        """Give users the ``cluster`` with the nearest centre, as in the fit; null without any."""
+        placed = self.space.place(features, held)
+        return placed.withColumn("cluster", self.clustering.cluster("point")).drop("point")
+
     def score(self, features: DataFrame, held: VectorFormat) -> DataFrame:
-        """Give other users the ``cluster`` with the nearest mean. An empty model scores nobody."""
-        by_mean = replace(self.clustering, centers=self.clustering.means)
-        scored = self.space.place(features, held).withColumn("cluster", by_mean.cluster("point"))
-        return scored.drop("point").where(F.lit(len(by_mean.centers) > 0))
+        """Like ``label``, but an empty model scores nobody."""
+        return self.label(features, held).where(F.lit(len(self.clustering.centers) > 0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as ``model.json`` into a folder that has none yet."""
