@@ -1,5 +1,6 @@
 """Loading an event feed one daily batch at a time, so that a long load can resume after a stop."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.operators.constraints import LOADED
 from aislewise.plans.store import EVENT, Store, check_new_events, number_events, write_events
 from aislewise.sources.journal import Step
-from aislewise.sources.scratch import staged
+from aislewise.sources.scratch import staged, staging
 
 
 @dataclass(frozen=True)
@@ -21,17 +22,19 @@ class Batch:
     valid: int
 
 
-def pending_batches(store: Store, feed: DataFrame) -> list[Batch]:
+def pending_batches(
+    store: Store, feed: DataFrame, stage: Callable[..., DataFrame] = staged
+) -> list[Batch]:
     """The batches that the store has not finished, oldest first.
 
     The feed is checked and numbered once and staged by day, so a batch reads only its own rows.
     Rows that reach a finished day later make up a further batch of that day.
     """
-    checked = check_new_events(store.journal, feed)
+    checked = stage(check_new_events(store.journal, feed))
     days = checked.groupBy("batch_date").agg(F.count_if(F.col("outcome") == LOADED)).collect()
     if not days:
         return []
-    numbered = staged(number_events(checked, within=["batch_date"]), "batch_date")
+    numbered = stage(number_events(checked, within=["batch_date"]), "batch_date")
     return [Batch(day, numbered.where(F.col("batch_date") == day), n) for day, n in sorted(days)]
 
 
@@ -44,9 +47,10 @@ def write_batch(store: Store, batch: Batch) -> Step:
 
 def load_batches(store: Store, feed: DataFrame) -> list[date]:
     """Load every unfinished batch and return their days."""
-    batches = pending_batches(store, feed)
-    for batch in batches:
-        write_batch(store, batch).commit()
+    with staging(feed.sparkSession) as stage:
+        batches = pending_batches(store, feed, stage)
+        for batch in batches:
+            write_batch(store, batch).commit()
     return [batch.day for batch in batches]
 
 

@@ -1,7 +1,7 @@
 """CSV exports of searches and user features that read back intact.
 
-The files follow RFC 4180 and are UTF-8 with a header. A new export replaces the earlier one when
-its step commits; ``Journal.paths`` names the folder that holds the current one.
+The files follow RFC 4180 and are UTF-8 with a header. They lie in the subfolders ``searches_csv``
+and ``user_features_csv``, where a new export replaces the earlier one when its step commits.
 """
 
 from pyspark.sql import DataFrame
@@ -81,9 +81,8 @@ def _nested(table: Table) -> dict[str, str]:
 def _write(step: Step, table: Table, frame: DataFrame, rows_per_file: int) -> None:
     as_json = {name: F.to_json(name) for name in _nested(table)}
     cells = frame.select(*table.columns).withColumns(as_json)
-    step.clear(table.name)
     writer = cells.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=_TIME_FORMAT)
-    writer.option("maxRecordsPerFile", rows_per_file).csv(step.new_path(table.name))
+    writer.option("maxRecordsPerFile", rows_per_file).csv(step.export_path(table.name))
 
 
 def _read(journal: Journal, table: Table) -> DataFrame:

@@ -1,18 +1,25 @@
 """Small-file access on whatever file system Spark can reach: local, HDFS or an object store."""
 
+import os
 import uuid
+from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder addressed through Hadoop's file system API. Nothing here deletes or overwrites."""
+    """A folder addressed through Hadoop's file system API.
+
+    Nothing here overwrites, and only what this object has itself named with ``fresh`` is removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -33,17 +40,55 @@ class Folder:
         finally:
             stream.close()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._at(name))
+
+    def fresh(self, prefix: str) -> str:
+        """A name that nothing has used yet, for the caller to write to."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def remove_own(self, keep: Collection[str] = ()) -> list[str]:
+        """Remove what was written under ``fresh`` names other than ``keep``, and list it."""
+        return [name for name in sorted(self._made.difference(keep)) if self._remove(name)]
+
+    def _remove(self, name: str) -> bool:
+        removed = self._system.delete(self._at(name), True)
+        self._made.remove(name)
+        return removed
+
+    def remove_own_at_exit(self) -> None:
+        """Have what was written under ``fresh`` names removed when the application ends."""
+        for name in self._made:
+            self._system.deleteOnExit(self._at(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        self._system.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"could not create {new_name} in {self.path}")
+
     def create(self, name: str, content: bytes) -> None:
-        """Create a file that appears complete or not at all, refusing to replace another."""
-        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
-        stream = self._system.create(draft, False)
+        """Create a file that appears complete or not at all, refusing to replace another.
+
+        Of simultaneous attempts exactly one succeeds, locally and on HDFS. Object stores without an
+        atomic rename only refuse a name that was taken before the attempt began.
+        """
+        draft = self.fresh(".draft")
         try:
-            stream.write(content)
+            with closing(self._system.create(self._at(draft), False)) as stream:
+                stream.write(content)
+            if self._system.getScheme() == "file":
+                # A local rename would overwrite, but making a link fails if its name exists.
+                self._system.mkdirs(self._at(name).getParent())
+                os.link(self._local_path(draft), self._local_path(name))
+            else:
+                self.rename(draft, name)
         finally:
-            stream.close()
+            self._remove(draft)
 
-        self._system.mkdirs(target.getParent())
-        if self._system.exists(target):
-            raise FileExistsError(f"{self.path}/{name} exists already")
-        if not self._system.rename(draft, target):
-            raise OSError(f"could not create {name} in {self.path}")
+    def _local_path(self, name: str) -> str:
+        return self._system.makeQualified(self._at(name)).toUri().getPath()

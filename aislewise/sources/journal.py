@@ -3,11 +3,10 @@
 A job writes plain Parquet to fresh folders and then files one small JSON record that says which
 folders now make up each table. Readers follow the latest record, so a job that dies halfway leaves
 nothing visible, and a restarted job can see what is done. Replacing a table points it at a new
-folder; no file is ever removed. One job at a time may write to an output folder.
+folder and removes nothing. One job at a time may write to an output folder.
 """
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -23,6 +22,9 @@ from aislewise.sources.schemas import SchemaMismatch, Table
 
 _RECORDS = "_journal"
 
+# Holds exports while they are written and after they have been replaced.
+_EXPORTS = "other_exports"
+
 
 class Tables:
     """One state of an output folder.
@@ -106,14 +108,36 @@ class Journal(Tables):
 
     def unused_paths(self) -> list[str]:
         """The data folders that no table uses, which may be deleted while no job is running."""
-        used = {"/".join(part.split("/")[:2]) for parts in self.folders.values() for part in parts}
-        written = (
+        used = self._used_folders()
+        return [f"{self.root.path}/{name}" for name in self._data_folders() if name not in used]
+
+    def free_replaced(self) -> list[str]:
+        """Remove the folders that this object's steps wrote and no table uses; return their paths.
+
+        Call it between steps, once nothing reads the replaced data any more. Folders of earlier
+        runs are never removed, only listed by ``unused_paths``.
+        """
+        latest = Journal(self.spark, self.root.path)
+        removed = self.root.remove_own(keep=latest._used_folders())
+        return [f"{self.root.path}/{folder}" for folder in removed]
+
+    def read_all_versions(self, table: Table) -> DataFrame:
+        """The rows in all files that were written for a table and still exist, current or not."""
+        written = self._data_folders()
+        direct = [folder for folder in written if folder.startswith(f"{table.name}/")]
+        routed = filter(self.root.exists, (f"{folder}/to={table.name}" for folder in written))
+        return self.read_folders(table, [*direct, *routed])
+
+    def _used_folders(self) -> set[str]:
+        return {"/".join(part.split("/")[:2]) for parts in self.folders.values() for part in parts}
+
+    def _data_folders(self) -> list[str]:
+        return [
             f"{name}/{part}"
             for name in self.root.names()
             for part in self.root.names(name)
             if part.startswith("step=")
-        )
-        return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
+        ]
 
 
 class Step(Tables):
@@ -127,6 +151,7 @@ class Step(Tables):
         self.journal = journal
         self.name = name
         self.number = journal.commits + 1
+        self._exports: dict[str, str] = {}
 
     def __enter__(self) -> "Step":
         return self
@@ -150,6 +175,10 @@ class Step(Tables):
         journal = self.journal
         journal.folders, journal.declared, journal.notes = self.folders, self.declared, self.notes
         journal.commits = self.number
+        for name, draft in self._exports.items():
+            if self.root.exists(name):
+                self.root.rename(name, f"{_EXPORTS}/step={self.number:06d}-earlier-{name}")
+            self.root.rename(draft, name)
 
     def declare(self, table: Table) -> None:
         """Create an empty table unless it exists, in which case it must have this schema."""
@@ -173,6 +202,15 @@ class Step(Tables):
         self.folders.setdefault(name, []).append(self._unused_folder(name))
         return self.paths(name)[-1]
 
+    def export_path(self, name: str) -> str:
+        """Where to write files that other tools will read from the subfolder ``name``.
+
+        On commit they take the place of the earlier export, which is set aside.
+        """
+        self.folders[name] = [name]
+        self._exports[name] = self._unused_folder(_EXPORTS)
+        return f"{self.root.path}/{self._exports[name]}"
+
     def append(self, table: Table, frame: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read from the written files."""
         self.declare(table)
@@ -214,4 +252,4 @@ class Step(Tables):
         return dict(zip(reports, side_by_side(self.spark, *writes)))
 
     def _unused_folder(self, name: str) -> str:
-        return f"{name}/step={self.number:06d}-{uuid.uuid4().hex[:12]}"
+        return self.root.fresh(f"{name}/step={self.number:06d}")

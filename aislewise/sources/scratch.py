@@ -3,9 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,9 +43,25 @@ def staged(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table.
 
     Prefer it for large results of which later steps read only some columns or partitions, and for
-    join sides, because Spark then knows their real size.
+    join sides, because Spark then knows their real size. It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "staged")
+    shared = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    table = _stage(shared, frame, *partition_by)
+    shared.remove_own_at_exit()
+    return table
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Provide a function like ``staged`` whose tables are removed at the end of the block."""
+    shared = Folder(spark, shared_folder(spark))
+    try:
+        yield partial(_stage, shared)
+    finally:
+        shared.remove_own()
+
+
+def _stage(shared: Folder, frame: DataFrame, *partition_by: str) -> DataFrame:
+    folder = f"{shared.path}/{shared.fresh('staged')}"
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)

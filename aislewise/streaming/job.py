@@ -16,7 +16,8 @@ class StreamJob(ABC):
 
     Each micro-batch is one journal step that records its id. If Spark replays a batch after a
     failure, the journal shows whether it was committed already, so nothing is applied twice.
-    No job uses a watermark: a row counts however late it comes.
+    No job uses a watermark: a row counts however late it comes. What a running job has written and
+    replaced is removed at the start of its next batch, which gives readers one interval to finish.
     """
 
     #: Names the job's checkpoint and steps, so it must not change once the job has run.
@@ -81,6 +82,7 @@ class StreamJob(ABC):
             # Spark advances the state only by computing the batch in full, even a replayed one.
             batch = checkpointed(batch)
         if batch_id > applied:
+            self.journal.free_replaced()
             with self.journal.step(f"{self.name} batch {batch_id}") as step:
                 self.apply(step, batch)
                 step.notes[progress] = batch_id

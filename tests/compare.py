@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+# What any reader of RFC 4180 files with a header needs to be told.
+PLAIN_CSV = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in the folder."""

@@ -1,6 +1,8 @@
-"""The commit record: all-or-nothing steps that never destroy a file."""
+"""The commit record: all-or-nothing steps that never destroy a live or foreign file."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -46,6 +48,40 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
         second.step("loses").commit()
 
 
+def test_of_two_simultaneous_commits_exactly_one_succeeds(spark, tmp_path):
+    barrier = Barrier(2)
+
+    def commit(writer: str) -> str | None:
+        step = Journal(spark, str(tmp_path)).step("race")
+        step.notes["winner"] = writer
+        barrier.wait(timeout=60)
+        try:
+            step.commit()
+        except FileExistsError:
+            return None
+        return writer
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(100):
+            winners = list(filter(None, pool.map(commit, "ab")))
+            assert winners == [Journal(spark, str(tmp_path)).notes["winner"]]
+    assert [path.name for path in tmp_path.iterdir()] == ["_journal"]
+
+
+def test_freeing_leaves_the_folders_of_an_earlier_run_to_their_owner(spark, tmp_path):
+    def replace(journal: Journal) -> str:
+        with journal.step("replace") as step:
+            step.replace(NUMBERS, spark.range(3))
+        return journal.paths(NUMBERS.name)[0]
+
+    earlier = replace(Journal(spark, str(tmp_path)))
+    journal = Journal(spark, str(tmp_path))
+    replaced, _ = replace(journal), replace(journal)
+    assert journal.free_replaced() == [replaced]
+    assert journal.unused_paths() == [earlier]
+    assert numbers(spark, tmp_path) == [0, 1, 2]
+
+
 def test_schemas_are_enforced_on_creating_and_on_writing(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for _ in range(2):

@@ -46,6 +46,28 @@ def test_after_two_rebuilds_each_copy_holds_every_row_once(spark, awkward_shop,
     assert_same_rows(layouts.products, shop.products)
 
 
+def test_freeing_leaves_one_copy_of_each_layout_and_all_else_untouched(
+    spark, awkward_shop, tmp_path
+):
+    store = store_with_layouts(spark, awkward_shop, tmp_path)
+    store.append(Delivery.of(ShopData(spark, awkward_shop)))
+    for _ in range(2):
+        with store.journal.step("rebuild") as step:
+            rebuild_layouts(step)
+    foreign = tmp_path / WEEK_USER.name / "notes.txt"
+    foreign.write_text("not the store's")
+    events, rejected = store.events.toArrow(), store.rejected(EVENT).toArrow()
+    assert store.storage_report(WEEK_USER, "user_id").first().rows_on_disk > 2 * len(events)
+
+    assert len(store.free_replaced()) == 6 and store.free_replaced() == []
+    for table in (EVENTS, WEEK_USER, TYPE_PRODUCT):
+        report = store.storage_report(table, "event_id").first()
+        assert tuple(report) == (len(events),) * 3
+    assert_same_rows(store.events, events)
+    assert_same_rows(store.rejected(EVENT), rejected)
+    assert foreign.exists()
+
+
 def test_one_week_is_read_alone(journal):
     [folder] = journal.paths(WEEK_USER.name)
     own_files = list(Path(folder).glob("week=2025-06-02/*.parquet"))
