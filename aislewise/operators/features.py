@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.text import click_count
 from aislewise.operators.embedding import QueryEncoder
+from aislewise.operators.searches import clicks_of
 
 BEHAVIOUR = ("search_count", "click_count", "search_click_ratio")
 NO_CATEGORY = "unknown"
@@ -16,7 +16,7 @@ def user_totals(searches: DataFrame, *more: Column) -> DataFrame:
     Only rows with a query are searches, but the clicks of all rows count. The ratio can exceed 1,
     and is null for a user without a query. Works on streams as well.
     """
-    totals = _behaviour(F.count("search_query"), F.sum(click_count()))
+    totals = _behaviour(F.count("search_query"), F.sum(clicks_of(searches)))
     return searches.dropna(subset="user_id").groupBy("user_id").agg(*totals, *more)
 
 
@@ -38,7 +38,7 @@ def category_profiles(searches: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("searches"),
             F.count("search_query").alias("queries"),
-            F.sum(click_count()).alias("clicks"),
+            F.sum(clicks_of(searches)).alias("clicks"),
         )
         .groupBy("user_id")
         .agg(

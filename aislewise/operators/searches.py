@@ -1,11 +1,8 @@
 """Reports on the search log. The log has no key, so repeated rows count unless stated otherwise."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow, wall_clock, whole_periods
@@ -15,26 +12,29 @@ from aislewise.operators.ranking import top_per_group
 from aislewise.sources.schemas import SEARCHES
 
 
-def between(searches: DataFrame, *spans: Sequence[datetime]) -> DataFrame:
-    """The searches within any of the inclusive ``(start, end)`` spans.
+def between(searches: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The searches from ``start`` to ``end``, both included.
 
     Of a log that is partitioned by ``search_day``, only the days concerned are read.
     """
     if "search_day" in searches.columns:
-        days = (F.col("search_day").between(start.date(), end.date()) for start, end in spans)
-        searches = searches.where(reduce(or_, days))
-    times = (F.col("search_time").between(*map(wall_clock, span)) for span in spans)
-    return searches.where(reduce(or_, times))
+        searches = searches.where(F.col("search_day").between(start.date(), end.date()))
+    return searches.where(F.col("search_time").between(wall_clock(start), wall_clock(end)))
 
 
 def recent(searches: DataFrame, window: TimeWindow) -> DataFrame:
     """The searches in a trailing window."""
-    return between(searches, (window.start, window.end))
+    return between(searches, window.start, window.end)
+
+
+def clicks_of(searches: DataFrame) -> Column:
+    """The number of each search's clicks, whether or not the searches have been flattened."""
+    return F.col("clicked_products") if "clicked_products" in searches.columns else click_count()
 
 
 def flatten(searches: DataFrame) -> DataFrame:
     """Replace each search's click list by its length, ``clicked_products``."""
-    clicks = click_count().alias("clicked_products")
+    clicks = clicks_of(searches).alias("clicked_products")
     return searches.select("user_id", "search_query", "category", clicks, "search_time")
 
 
@@ -54,7 +54,7 @@ def newest(searches: DataFrame, window: TimeWindow, limit: int = 10_000) -> Data
     for _, rows, oldest in sorted(bands.collect()):
         found += rows
         if found >= limit:
-            searches = between(searches, (window.end - oldest * tick, window.end))
+            searches = between(searches, window.end - oldest * tick, window.end)
             break
     order = [F.desc("search_time"), "user_id", "search_query", "category", "clicked_products"]
     return flatten(searches).orderBy(*order).limit(limit)

@@ -41,7 +41,7 @@ def segment_users(
     earlier results in place.
     """
     spark = searches.sparkSession
-    searches = recent(searches, TimeWindow(as_of, days))
+    searches = checkpointed(flatten(recent(searches, TimeWindow(as_of, days))))
     features = checkpointed(packed_features(searches, encoder, category_counts=True))
     if features.isEmpty():
         _log.warning("nobody searched in the %d days up to %s", days, as_of)
@@ -53,7 +53,7 @@ def segment_users(
             spark,
             lambda: _publish_segments(step, features, encoder.format, components, clusters),
             lambda: publish_pair_clusters(step, features),
-            lambda: export_searches(step, flatten(searches)),
+            lambda: export_searches(step, searches),
             lambda: export_features(step, expanded),
         )
     return {**fitted, **paired}
@@ -95,11 +95,16 @@ def publish_pair_clusters(step: Step, users: DataFrame) -> dict[str, DataFrame]:
 
 
 def train_model(
-    searches: DataFrame, encoder: QueryEncoder, output: str, window: TimeWindow
+    searches: DataFrame,
+    encoder: QueryEncoder,
+    output: str,
+    window: TimeWindow,
+    components: int = COMPONENTS,
+    clusters: int = SEGMENTS,
 ) -> DataFrame:
     """Fit and save a model, and store and return the assignments of the users it was fitted on."""
     features = checkpointed(packed_features(recent(searches, window), encoder))
-    model, users = SegmentModel.fit(features, encoder.format)
+    model, users = SegmentModel.fit(features, encoder.format, components, clusters)
     with Journal(searches.sparkSession, output).step(f"training as of {window.end}") as step:
         _save(step, model)
         return step.publish({"user_segments": users})["user_segments"]

@@ -22,7 +22,7 @@ from aislewise.sources.memory import small_table
 from aislewise.sources.tables import ShopData
 from tests import brute_force
 from tests.brute_force import assert_good_clustering, cluster_means, distances
-from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.compare import PLAIN_CSV, assert_matches_sql, assert_same_rows, rows, run_sql
 from tests.shops import at, token_vectors, write_shop
 
 
@@ -45,22 +45,40 @@ def long_tailed_points() -> np.ndarray:
     return np.vstack([random.lognormal(size=(6000, 3)), [[900, 700, 1], [2, 400, 300]]])
 
 
-def test_a_small_coreset_finds_outliers_and_gives_one_answer_on_any_partitioning(
-    spark, long_tailed_points
-):
+def test_a_fit_finds_outliers_and_gives_one_answer_on_any_partitioning(spark, long_tailed_points):
     table = point_table(spark, long_tailed_points)
     goals = [Goal("point", VectorFormat(3), 6)]
-    [fit], [again] = (
-        kmeans.fit(table.repartition(parts), goals, ["id"], sample_size=400) for parts in (1, 5)
-    )
+    [fit], [again] = (kmeans.fit(table.repartition(parts), goals, ["id"]) for parts in (1, 5))
     assert_good_clustering(long_tailed_points, labels_of(table, fit), 6)
     assert_allclose(again.centers, fit.centers)
 
 
-def test_a_rare_point_outside_the_coreset_still_gets_a_cluster(spark):
+def test_a_small_distant_group_among_many_points_is_found_and_no_row_is_left_moving(spark):
+    random = np.random.default_rng(5)
+    crowds = random.normal(size=(120_000, 2)) + 5 * random.integers(2, size=(120_000, 2))
+    points = np.vstack([crowds, random.normal(size=(12, 2)) + 400])
+    table, goals = point_table(spark, points), [Goal("point", VectorFormat(2), 5)]
+    [fit], [again] = (kmeans.fit(table.repartition(parts), goals, ["id"]) for parts in (3, 8))
+
+    labels = np.array(labels_of(table, fit))
+    assert_good_clustering(points, labels, 5)
+    assert fit.sizes[-1] == 12
+    assert np.array_equal(distances(points, cluster_means(points, labels)).argmin(axis=1), labels)
+    assert_allclose(again.centers, fit.centers)
+
+
+def test_scoring_the_training_users_reproduces_their_labels(spark, sample_shop, tmp_path):
+    shop = ShopData(spark, sample_shop)
+    job = (shop.searches, word_encoder(shop.token_vectors), str(tmp_path), TimeWindow(AS_OF))
+    fitted = by_user(segmentation.train_model(*job, components=3, clusters=7))
+    assert fitted["cluster"].nunique() == 7 and "embedding_pc_4" not in fitted
+    assert by_user(segmentation.score_users(*job))["cluster"].equals(fitted["cluster"])
+
+
+def test_a_rare_point_near_the_mean_still_gets_a_cluster(spark):
     points = np.array([[-1.0], [1.0]] * 2000 + [[0.01]])
     goals = [Goal("point", VectorFormat(1), 5)]
-    [fit] = kmeans.fit(point_table(spark, points), goals, ["id"], sample_size=20)
+    [fit] = kmeans.fit(point_table(spark, points), goals, ["id"])
     assert fit.sizes.tolist() == [2000, 1, 2000]
 
 
@@ -98,8 +116,10 @@ def test_the_segmentation_job_publishes_exports_model_and_charts(spark, awkward_
     output = str(tmp_path)
     encoder = word_encoder(shop.token_vectors)
     users = len(brute_force.user_features(awkward_shop))
-    segmentation.segment_users(shop.searches, encoder, output, AS_OF, components=2, clusters=3)
+    for days in (20, 30):
+        segmentation.segment_users(shop.searches, encoder, output, AS_OF, days, 2, 3)
 
+    assert spark.read.csv(f"{output}/user_features_csv", **PLAIN_CSV).count() == users
     journal = Journal(spark, output)
     expected_rows = {
         "user_segments": users,
