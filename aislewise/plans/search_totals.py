@@ -1,33 +1,29 @@
-"""Each user's search totals over a trailing window that slides without being recounted."""
+"""Each user's search totals over a trailing window, and how each of its moves changes them."""
 
-import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import TimeWindow
-from aislewise.functions.text import click_count
-from aislewise.operators.searches import between, recent
+from aislewise.operators.features import user_totals
+from aislewise.operators.searches import recent
 from aislewise.plans.merging import StoredTable
 from aislewise.sources.schemas import Table
 
-# ``rows`` also counts rows without a query or a click, and so tells when a user has none left.
-_FIGURES = ("rows", "search_count", "click_count")
+_FIGURES = ("search_count", "click_count")
 _TOTALS = Table(
     "user_search_totals",
     {"user_id": "string", **dict.fromkeys(_FIGURES, "bigint"), "action": "string"},
 )
 _DELETED = "deleted"
 
-_log = logging.getLogger(__name__)
-
 
 class StoredSearchTotals(StoredTable):
     """The totals of every user with a search in the window, kept in an output folder.
 
-    A move aggregates only the searches that enter or expire. If rows have reached or left the log
-    within the stored window since, through late loads or a compaction, it recounts instead.
+    Late loads and compactions change the log inside the stored window, and nothing in a search
+    tells when it arrived. A move therefore counts the new window and compares it with the old.
     """
 
     table = _TOTALS
@@ -43,65 +39,22 @@ class StoredSearchTotals(StoredTable):
 
     def changes(self) -> DataFrame:
         """The totals with the ``action`` of the latest move; users it deleted have null totals."""
-        return self.journal.read(_TOTALS).drop("rows")
+        return self.journal.read(_TOTALS)
 
     def advance(self, searches: DataFrame, window: TimeWindow) -> None:
-        """Move to ``window``: add the searches that enter and subtract those that expire."""
+        """Move to ``window``, taking in the searches that enter and retiring those that expire."""
         if window == self.window:
             return
-        stored = self.journal.read(_TOTALS).where(F.col("action") != _DELETED)
-        differences = self._differences(searches.dropna(subset="user_id"), stored, window)
-        both = stored.join(differences, "user_id", "full")
-        totals = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_change") for name in _FIGURES}
-        remains = totals["rows"] > 0
+        figures, old, new = F.struct(*_FIGURES), F.col("old"), F.col("new")
+        stored = self.read().select("user_id", figures.alias("old"))
+        counted = user_totals(recent(searches, window)).select("user_id", figures.alias("new"))
         action = (
-            F.when(~remains, _DELETED)
-            .when(F.col("rows").isNull(), "inserted")
-            .when(F.col("search_count_change") != 0, "updated")
-            .when(F.col("click_count_change") != 0, "updated")
+            F.when(new.isNull(), _DELETED)
+            .when(old.isNull(), "inserted")
+            .when(old != new, "updated")
             .otherwise("unchanged")
         )
-        moved = both.select(
-            "user_id",
-            *(F.when(remains, total).alias(name) for name, total in totals.items()),
-            action.alias("action"),
-        )
+        both = stored.join(counted, "user_id", "full")
         with self.journal.step(f"advance to {window.end}") as step:
-            step.replace(_TOTALS, moved)
+            step.replace(_TOTALS, both.select("user_id", "new.*", action.alias("action")))
             step.notes["window"] = {"as_of": window.end.isoformat(), "days": window.days}
-
-    def _differences(self, searches: DataFrame, stored: DataFrame, new: TimeWindow) -> DataFrame:
-        """Per user, the change in each figure."""
-        old = self.window
-        if old and _is_current(stored, recent(searches, old)):
-            moved = between(searches, sorted([old.start, new.start]), sorted([old.end, new.end]))
-            sign = new.contains("search_time").cast("int") - old.contains("search_time").cast("int")
-            changes = _figures(moved.where(sign != 0), sign)
-        else:
-            _log.info("counting the whole window up to %s", new.end)
-            withdrawn = stored.select("user_id", *(-F.col(name) for name in _FIGURES))
-            changes = _figures(recent(searches, new), F.lit(1)).union(withdrawn)
-        sums = (F.sum(name).alias(f"{name}_change") for name in _FIGURES)
-        return changes.groupBy("user_id").agg(*sums)
-
-
-def _is_current(stored: DataFrame, covered: DataFrame) -> bool:
-    """Whether the users still have the rows in the stored window that the totals account for.
-
-    This is a checksum, which needs no shuffle. Rows that only arrive or only leave always change
-    it; as many of each for one and the same user do not.
-    """
-    found = covered.select("user_id", F.lit(-1).alias("rows"))
-    balance = found.union(stored.select("user_id", "rows"))
-    weight = 1 + F.pmod(F.xxhash64("user_id"), 1 << 16)
-    return not balance.agg(F.sum(F.col("rows") * weight)).first()[0]
-
-
-def _figures(searches: DataFrame, sign: Column) -> DataFrame:
-    """What each search adds to its user's figures, or with a ``sign`` of -1 takes away."""
-    return searches.select(
-        "user_id",
-        sign.alias("rows"),
-        F.when(F.col("search_query").isNotNull(), sign).alias("search_count"),
-        (sign * click_count()).alias("click_count"),
-    )
