@@ -14,6 +14,7 @@ from aislewise.functions.calendar import midnight, week_of
 from aislewise.functions.events import CARTED, PURCHASED, VIEWED, is_type
 from aislewise.functions.ratios import percent
 from aislewise.operators.presence import DAYS, WEEKS, Grain
+from aislewise.operators.ranking import in_order
 from aislewise.operators.revenue import sales
 
 
@@ -30,7 +31,7 @@ def count_weekly_users(weeks: DataFrame) -> DataFrame:
 
 def weekly_active_users(events: DataFrame) -> DataFrame:
     """The distinct users with an event of any type in each week that has one, oldest first."""
-    return count_weekly_users(user_weeks(events)).orderBy("week")
+    return in_order(count_weekly_users(user_weeks(events)), "week")
 
 
 def weekly_dashboard(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from aislewise.functions.calendar import (
 )
 from aislewise.functions.ratios import percent
 from aislewise.operators.presence import WEEKS
+from aislewise.operators.ranking import in_order
 
 HORIZON_WEEKS = 8
 
@@ -65,6 +66,13 @@ def numbered_user_weeks(users: DataFrame, events: DataFrame) -> DataFrame:
     return _with_week_number(WEEKS.unpack(members))
 
 
+def retained_weeks(users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Like ``numbered_user_weeks``, but only the horizon's weeks are looked up in the masks."""
+    members = WEEKS.pack(events).join(user_cohorts(users), "user_id")
+    numbered = members.withColumn("week_number", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    return numbered.where(WEEKS.is_active(F.date_add("first_week", 7 * F.col("week_number"))))
+
+
 def _with_week_number(weeks: DataFrame) -> DataFrame:
     return weeks.withColumn("week_number", weeks_between("first_week", "week"))
 
@@ -97,12 +105,12 @@ def activity_counts(users: DataFrame, events: DataFrame) -> DataFrame:
 
 def cohort_activity(users: DataFrame, events: DataFrame) -> DataFrame:
     """Active users per cohort and calendar week, in that order, with no horizon."""
-    return (
+    cells = (
         numbered_user_weeks(users, events)
         .groupBy("cohort_month", midnight("week").alias("activity_week"))
         .agg(F.count("*").alias("active_users"))
-        .orderBy("cohort_month", "activity_week")
     )
+    return in_order(cells, "cohort_month", "activity_week")
 
 
 def retention_cells(
@@ -118,8 +126,8 @@ def retention_cells(
 
 def cohort_retention(users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
     """Active users per cohort and week number, in that order, beside the cohort's size."""
-    cells = retention_cells(numbered_user_weeks(users, events), weeks)
-    return cells.join(cohort_sizes(users), "cohort_month").orderBy("cohort_month", "week_number")
+    cells = retention_cells(retained_weeks(users, events, weeks), weeks)
+    return in_order(cells.join(cohort_sizes(users), "cohort_month"), "cohort_month", "week_number")
 
 
 def pivot_weeks(cells: DataFrame, weeks: int = HORIZON_WEEKS, by: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +145,7 @@ def retention_matrix(
     users: DataFrame, events: DataFrame, weeks: int = HORIZON_WEEKS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cohort with activity in the horizon and one column of active users per week."""
-    numbered = numbered_user_weeks(users, events)
+    numbered = retained_weeks(users, events, weeks)
     return pivot_weeks(numbered.withColumn("active_users", F.lit(1)), weeks, by)
 
 

@@ -8,7 +8,7 @@ one row per period only after the last shuffle by user, and counting those rows
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import day_of
@@ -39,6 +39,11 @@ class Grain:
             .agg(F.bit_or(bit).alias("mask"))
         )
 
+    def is_active(self, period: Column) -> Column:
+        """Whether a packed row covers the period that begins on a date, and has its bit set."""
+        bit = (F.datediff(period, "mask_start") / self.days).cast("int")
+        return F.when(bit.between(0, _MASK_BITS - 1), F.bit_get("mask", bit) == 1).otherwise(False)
+
     def unpack(self, packed: DataFrame) -> DataFrame:
         """Replace each mask by one row per active period, keeping all other columns."""
         return (

@@ -13,6 +13,14 @@ from aislewise.session import shuffle_partitions
 _ROWS_PER_CUT = 100
 
 
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort an aggregate with a row per period or category, without a shuffle by range.
+
+    One task merges the partial aggregates and sorts the few rows that result.
+    """
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from aislewise.functions.calendar import (
 from aislewise.functions.events import PURCHASED, is_type
 from aislewise.functions.ratios import percent
 from aislewise.operators.joins import counted_join, lookup
-from aislewise.operators.ranking import top_per_group
+from aislewise.operators.ranking import in_order, top_per_group
 from aislewise.sources.scratch import checkpointed
 
 
@@ -34,12 +34,9 @@ def sales(events: DataFrame, products: DataFrame, *dimensions: Column) -> DataFr
 
 def revenue_per_category(events: DataFrame, products: DataFrame) -> DataFrame:
     """The revenue of each category that has a purchase, highest first."""
-    return (
-        sales(events, products)
-        .groupBy("category")
-        .agg(F.sum("revenue").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), "category")
-    )
+    revenue = F.sum("revenue").alias("total_revenue")
+    totals = sales(events, products).groupBy("category").agg(revenue)
+    return in_order(totals, F.desc("total_revenue"), "category")
 
 
 def weekly_category_revenue(events: DataFrame, products: DataFrame) -> DataFrame:

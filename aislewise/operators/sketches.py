@@ -80,17 +80,18 @@ def estimate_retention(
 ) -> DataFrame:
     """The retention table with estimated active users; its cells and cohort sizes are exact.
 
-    If the users can be broadcast, nothing but sketches is shuffled.
+    If the users can be broadcast, nothing but sketches is shuffled. Otherwise each user's activity
+    has to be merged to meet their signup, and counting those rows is cheaper than sketching them.
     """
     if fits_broadcast(users):
-        visits = cohorts.number_weeks(users, events.withColumn("week", week_of("event_time")))
+        cells = (
+            cohorts.number_weeks(users, events.withColumn("week", week_of("event_time")))
+            .where(cohorts.in_horizon(weeks))
+            .groupBy("cohort_month", "week_number")
+            .agg(_distinct(_user()).alias("active_users"))
+        )
     else:
-        visits = cohorts.numbered_user_weeks(users, events)
-    cells = (
-        visits.where(cohorts.in_horizon(weeks))
-        .groupBy("cohort_month", "week_number")
-        .agg(_distinct(_user()).alias("active_users"))
-    )
+        cells = cohorts.retention_cells(cohorts.retained_weeks(users, events, weeks), weeks)
     active = F.col("active_users")
     cohort = Window.partitionBy("cohort_month")
     week_0 = F.max(F.when(F.col("week_number") == 0, active)).over(cohort)

@@ -15,6 +15,7 @@ from aislewise.functions.calendar import midnight, week_of
 from aislewise.functions.events import EVENT_TYPES, PURCHASED, is_type
 from aislewise.operators.activity import count_weekly_users
 from aislewise.operators.cohorts import cohort_retention
+from aislewise.operators.ranking import in_order
 from aislewise.operators.revenue import revenue_per_category
 from aislewise.session import side_by_side
 from aislewise.sources.journal import Journal, Step
@@ -116,7 +117,7 @@ class Layouts:
     def weekly_active_users(self) -> DataFrame:
         """A user's week is one stretch of a file, so the map side removes nearly all repeats."""
         weeks = self.by_week().select("week", "user_id").distinct()
-        return count_weekly_users(weeks).orderBy("week")
+        return in_order(count_weekly_users(weeks), "week")
 
     def cohort_retention(self, users: DataFrame) -> DataFrame:
         """The folder tells an event's week, so only the user ids are read from the files."""

@@ -11,7 +11,7 @@ from aislewise.sources.journal import Journal
 
 # Each KPI as one query block and as a rewrite that pre-aggregates in a common table expression.
 # Publishing both side by side shows that the rewrite gives the same figures. The plain revenue
-# form joins single purchases, so it relies on Spark's adaptive skew join to split a hot product.
+# form joins single purchases, so it spreads each product's purchases over 32 salts.
 KPI_STATEMENTS = {
     ("weekly_active_users", "plain"): """
         SELECT trunc(CAST(event_time AS DATE), 'week') AS label, count(DISTINCT user_id) AS value
@@ -27,7 +27,9 @@ KPI_STATEMENTS = {
     """,
     ("revenue_per_category", "plain"): """
         SELECT category AS label, sum(price) AS value
-        FROM shop_events JOIN shop_products USING (product_id)
+        FROM shop_products p
+        JOIN LATERAL explode(sequence(0, 31)) AS salts(salt)
+        JOIN shop_events e ON e.product_id = p.product_id AND pmod(xxhash64(event_id), 32) = salt
         WHERE event_type = 'purchased'
         GROUP BY category
     """,

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.joins import fits_broadcast, lookup, narrowed
 from aislewise.operators.ranking import with_running_total
-from aislewise.queries import cohorts, features, kpis, search_log, segments
+from aislewise.plans.sql_reports import KPI_STATEMENTS, run_sql
+from aislewise.queries import cohorts, estimates, features, kpis, search_log, segments
 from aislewise.sources.memory import small_table
 from aislewise.sources.scratch import shared_folder
 from tests.compare import assert_same_rows, rows
@@ -48,6 +49,28 @@ def test_a_salted_lookup_spreads_hot_keys_evenly(spark, no_broadcast, configure,
     assert largest_task_share(lookup(skewed_facts, table, ["key"], "left")) < 0.1
 
 
+def test_the_plain_revenue_statement_spreads_a_hot_product(spark, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    product = "if(id % 3 = 0, 0, id % 997) AS product_id"
+    tables = {
+        "shop_events": spark.range(30_000).selectExpr(
+            "id AS event_id", "'purchased' AS event_type", product
+        ),
+        "shop_products": spark.range(997).selectExpr("id product_id", "'a' category", "2D price"),
+    }
+    statement = KPI_STATEMENTS["revenue_per_category", "plain"]
+    assert rows(run_sql(spark, tables, statement)) == [("a", 60_000.0)]
+    joined = "SELECT * " + statement[statement.index("FROM") : statement.index("GROUP BY")]
+    assert largest_task_share(run_sql(spark, tables, joined)) < 0.12
+
+
+def test_the_retention_estimate_shuffles_no_sketches_for_large_user_tables(
+    spark, sample_shop, no_broadcast
+):
+    assert "hll" not in plan(estimates.approx_cohort_retention(spark, sample_shop))
+
+
 def test_broadcasting_depends_on_size(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -81,6 +104,7 @@ def test_the_headline_queries_read_only_what_they_need(spark, sample_shop, confi
     revenue = plan(kpis.revenue_per_category(spark, sample_shop))
     assert "ReadSchema: struct<event_type:string,product_id:string>" in revenue
     assert "EqualTo(event_type,purchased)" in revenue
+    assert "rangepartitioning" not in weekly + revenue
 
 
 @pytest.mark.parametrize(
