@@ -15,10 +15,15 @@ _PROBE_FRACTION = 0.02
 _FEW_HITS = 4
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size; for a stored table, the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def never_broadcast(vectors: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import narrowed
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import Table
-from aislewise.sources.scratch import checkpointed
+from aislewise.sources.scratch import staged
 
 
 class StoredTable:
@@ -37,10 +38,10 @@ def remember_new(step: Step, table: Table, rows: DataFrame) -> DataFrame:
     """
     [period] = table.partition_by
     if step.has(table):
-        rows = checkpointed(rows)
+        rows, columns = staged(rows), list(table.columns)
         touched = [value for (value,) in rows.select(period).distinct().collect()]
         stored = step.read(table).where(F.col(period).isin(touched))
-        rows = rows.join(stored, list(table.columns), "left_anti")
+        rows = rows.join(narrowed(stored, rows, columns), columns, "left_anti")
     return step.append(table, rows.hint("rebalance", period))
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from aislewise.operators import cohorts
 from aislewise.operators.activity import count_weekly_users, user_weeks
 from aislewise.operators.constraints import LOADED, check_keyed_rows
+from aislewise.operators.joins import narrowed
 from aislewise.plans.merging import StoredTable, accumulate, remember_new
 from aislewise.session import side_by_side
 from aislewise.sources.journal import Step
 from aislewise.sources.schemas import USERS, Table
-from aislewise.sources.scratch import checkpointed
+from aislewise.sources.scratch import staged
 
 WEEKLY_USERS = Table("merged_weekly_users", {"week": "timestamp_ntz", "active_users": "bigint"})
 RETENTION = Table(
@@ -70,7 +71,7 @@ class StoredRetention(StoredTable):
     def merge_feeds(self, incoming_users: DataFrame, incoming_events: DataFrame) -> None:
         """Merge raw feeds. A new user is taken from their first complete row."""
         checked = check_keyed_rows(incoming_users, self.journal.read(_MEMBERS), "user_id")
-        self.merge(checked.where(F.col("outcome") == LOADED), incoming_events)
+        self.merge(staged(checked.where(F.col("outcome") == LOADED)), incoming_events)
 
     def merge(self, users: DataFrame, events: DataFrame) -> None:
         """Add those of the distinct users that are new, then the events. Stored users never change.
@@ -82,8 +83,9 @@ class StoredRetention(StoredTable):
             members, weeks = side_by_side(
                 step.spark,
                 lambda: _add_members(step, users),
-                lambda: checkpointed(_usable_weeks(events).union(held_back).distinct()),
+                lambda: staged(_usable_weeks(events).union(held_back).distinct()),
             )
+            members = narrowed(members, weeks, ["user_id"])
             side_by_side(
                 step.spark,
                 lambda: step.replace(_UNMATCHED_WEEKS, weeks.join(members, "user_id", "left_anti")),
@@ -93,7 +95,8 @@ class StoredRetention(StoredTable):
 
 def _add_members(step: Step, users: DataFrame) -> DataFrame:
     """Store the new users and add them to their cohorts' sizes. Returns all members."""
-    newcomers = users.join(step.read(_MEMBERS), "user_id", "left_anti").select(*USERS.columns)
+    known = narrowed(step.read(_MEMBERS), users, ["user_id"])
+    newcomers = users.join(known, "user_id", "left_anti").select(*USERS.columns)
     sizes = cohorts.cohort_sizes(step.append(_MEMBERS, newcomers))
     accumulate(step, COHORT_SIZES, ["cohort_month"], sizes)
     return step.read(_MEMBERS)

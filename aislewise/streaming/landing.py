@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.operators.joins import estimated_bytes
 from aislewise.sources.schemas import Table
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
@@ -19,14 +20,17 @@ def read_landing(
     return reader.schema(table.ddl).parquet(folder)
 
 
-def replay(shop: ShopData, open_job: Callable[[], StreamJob], batches: int = 3) -> DataFrame:
-    """Feed a whole table to a stream job in about ``batches`` batches, and return its result.
+def replay(
+    shop: ShopData, open_job: Callable[[], StreamJob], batches: int = 3, batch_bytes: int = 8 << 30
+) -> DataFrame:
+    """Feed a whole table to a stream job and return its result.
 
-    The job is stopped after its first batch, opened afresh and resumed from its checkpoint. Use
-    this to check a job against its batch counterpart, or to rehearse its recovery.
+    There are about ``batches`` batches, or as many more as keep each within ``batch_bytes``. The
+    job is stopped after its first batch, opened afresh and resumed from its checkpoint. Use this
+    to check a job against its batch counterpart, or to rehearse its recovery.
     """
     first = open_job()
-    stream = _table_as_stream(shop, first.source, batches)
+    stream = _table_as_stream(shop, first.source, batches, batch_bytes)
     first.run_one_batch(stream)
 
     resumed = open_job()
@@ -34,7 +38,7 @@ def replay(shop: ShopData, open_job: Callable[[], StreamJob], batches: int = 3)
     return resumed.read()
 
 
-def _table_as_stream(shop: ShopData, table: Table, batches: int) -> DataFrame:
+def _table_as_stream(shop: ShopData, table: Table, batches: int, batch_bytes: int) -> DataFrame:
     """Stream a table's files where they lie.
 
     A file stream follows one folder and never splits a file between batches, so a table in several
@@ -42,6 +46,8 @@ def _table_as_stream(shop: ShopData, table: Table, batches: int) -> DataFrame:
     """
     spark, rows = shop.spark, shop.read(table)
     folders = shop.paths(table)
+    needed = math.ceil(estimated_bytes(rows) / batch_bytes)
+    batches = max(batches, needed)
     if len(folders) == 1 and len(rows.inputFiles()) >= batches:
         [folder] = folders
     else:
@@ -49,6 +55,10 @@ def _table_as_stream(shop: ShopData, table: Table, batches: int) -> DataFrame:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(table.ddl).parquet(folder)
 
-    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.ddl)
+    if batches == needed:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    else:
+        files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*table.columns)

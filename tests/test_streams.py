@@ -1,5 +1,7 @@
 """Stream jobs apply every batch exactly once, wherever they are interrupted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,7 @@ from aislewise.plans.store import Store
 from aislewise.queries import cohorts_sql, kpis_sql, streams_sql
 from aislewise.queries.loading import store_awaiting_events
 from aislewise.sources.journal import Journal, Step
+from aislewise.sources.scratch import shared_folder
 from aislewise.sources.tables import ShopData
 from aislewise.streaming import landing, loads, reports
 from tests.compare import assert_matches_sql
@@ -101,6 +104,24 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(
     assert commits_on_opening == [0, 1, 3]
 
 
+def test_a_larger_table_takes_more_batches_and_leaves_no_pile_of_copies(
+    spark, awkward_shop, tmp_path
+):
+    shop = ShopData(spark, awkward_shop)
+    folder, shared = store_awaiting_events(shop), Path(shared_folder(spark).removeprefix("file:"))
+    shop.incoming_events.repartition(5).write.parquet(f"{tmp_path}/incoming_events.parquet")
+    largest = max(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    commits, copies = Journal(spark, folder).commits, set(shared.glob("staged-*"))
+
+    def open_job():
+        return loads.EventLoadStream(Store(spark, folder))
+
+    loaded = landing.replay(ShopData(spark, str(tmp_path)), open_job, batch_bytes=largest)
+    assert_matches_sql(loaded, awkward_shop, streams_sql.EVENT_OUTCOMES_PER_DAY)
+    assert Journal(spark, folder).commits == commits + 5
+    assert set(shared.glob("staged-*")) == copies
+
+
 def test_a_checkpoint_that_is_behind_the_tables_is_refused(spark, awkward_shop, tmp_path):
     shop = ShopData(spark, awkward_shop)
     job = reports.RevenueStream(Journal(spark, str(tmp_path)), shop.products)
