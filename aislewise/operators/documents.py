@@ -21,10 +21,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     The body is an object whose ``_source`` object holds the search. Missing and null fields give
     null, unknown fields are ignored, an integer stands for its digits and a lone clicked id for a
-    list of one. A body that is not complete JSON with unique keys, lacks the source or has a field
-    of another type is 'malformed'. One whose timestamp is not a real ISO time without a zone is
-    'bad_time'. Only 'indexed' rows carry values.
+    list of one. A body that is not complete JSON, lacks the source or has a field of another type
+    is 'malformed'. One whose timestamp is not a real ISO time without a zone is 'bad_time'. Only
+    'indexed' rows carry values.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting, which this
+    function turns on for the documents' session.
     """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     values = {name: _text(name) for name in _TEXT_FIELDS}
     values |= {_CLICKS: _clicks(), "search_time": _time()}
     read = (

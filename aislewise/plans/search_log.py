@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.calendar import day_of
 from aislewise.functions.text import click_count
 from aislewise.operators.documents import INDEXED, parse_documents
+from aislewise.sources.document_log import read_raw_documents
 from aislewise.sources.journal import Journal, Step
 from aislewise.sources.schemas import INCOMING_SEARCHES, SEARCHES, SEARCHES_BY_DAY, Table
 
@@ -36,11 +37,11 @@ class SearchLog:
         return self.journal.read(FAILED)
 
     def documents(self) -> DataFrame:
-        """Every loaded document with its status and, if it was indexed, its search."""
+        """Every loaded document with its status, and its search or, if it failed, its body."""
         searches = self.journal.routed(_TRACED, INCOMING_SEARCHES.name)
         indexed = searches.withColumn("status", F.lit(INDEXED))
         loaded = indexed.unionByName(self.failed, allowMissingColumns=True)
-        return loaded.select("doc_seq", "status", *SEARCHES.columns)
+        return loaded.select("doc_seq", "status", *SEARCHES.columns, "body")
 
     def ingest(self, documents: DataFrame) -> dict[str, int]:
         """Load raw documents and return how many were 'indexed' and how many 'failed'.
@@ -50,6 +51,10 @@ class SearchLog:
         with self.journal.step("ingest") as step:
             return write_documents(step, documents)
 
+    def ingest_files(self, folder: str) -> dict[str, int]:
+        """Like ``ingest``, for a folder of JSON-lines files with one raw document on each line."""
+        return self.ingest(read_raw_documents(self.journal.spark, folder))
+
 
 def write_documents(step: Step, documents: DataFrame) -> dict[str, int]:
     """Parse documents once, send each to the log or the quarantine, and note both counts."""

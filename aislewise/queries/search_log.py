@@ -23,7 +23,7 @@ def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw search documents into a new log and list each one's status and values."""
     log = SearchLog(spark, scratch_folder(spark, "search-log"))
     log.ingest(ShopData(spark, data_dir).incoming_searches)
-    return log.documents()
+    return log.documents().drop("body")
 
 
 def search_log_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

@@ -1,6 +1,7 @@
 """Searches as a folder of JSON documents, one per line, for exchange with document stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.sources.schemas import SEARCHES
 
@@ -14,5 +15,18 @@ def append_documents(searches: DataFrame, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every document as a search, failing on any that is damaged."""
+    """Read what ``append_documents`` wrote, failing on any document that is damaged."""
     return spark.read.schema(SEARCHES.ddl).option("mode", "FAILFAST").json(folder)
+
+
+def read_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of the text files below a folder, unless blank, as the ``body`` of a raw document.
+
+    Lines are not parsed here, so a broken one cannot affect another. They have no place in a feed.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.where(F.col("value").rlike(r"[^ \t]")).select(
+        F.lit(None).cast("bigint").alias("doc_seq"),
+        F.lit(None).cast("date").alias("batch_date"),
+        F.col("value").alias("body"),
+    )

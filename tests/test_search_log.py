@@ -17,7 +17,9 @@ from aislewise.sources.journal import Journal
 from aislewise.sources.schemas import INCOMING_SEARCHES, SEARCHES
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
-from tests.compare import assert_matches_sql, assert_same_rows, files_read, rows
+from aislewise.streaming.landing import read_landing
+from aislewise.streaming.loads import SearchIngestStream
+from tests.compare import PLAIN_CSV, assert_matches_sql, assert_same_rows, files_read, rows
 from tests.shops import AWKWARD_TEXTS, at, frame
 
 
@@ -28,6 +30,9 @@ def source(fields: str) -> str:
 INDEXED = {
     source(""): {},
     " \n" + source('"extra": {"user_id": [1.5]}, "category": null') + "\t": {},
+    source('"user_id": "a", "x": 1, "x": 2'): {"user_id": "a"},
+    source('"user_id": "a", "user_id": "b"'): {"user_id": "b"},
+    '{"meta": {"k": 1, "k": 2}, "_source": {"user_id": "a"}}': {"user_id": "a"},
     source('"user_id": 70001, "category": -3'): {"user_id": "70001", "category": "-3"},
     source('"user_id": ' + "9" * 45): {"user_id": "9" * 45},
     source(r'"search_query": " caf\u00e9 \ud83c\udf81\n\"\\"'): {"search_query": ' café 🎁\n"\\'},
@@ -116,6 +121,30 @@ def test_ingest_appends_counts_and_keeps_failed_bodies(spark, tmp_path):
     assert rows(log.failed.select("body", "status")) == [("{", "malformed")] * 2
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_repeated_keys_are_indexed_on_a_callers_own_session(spark, tmp_path, streamed):
+    own, landing = spark.newSession(), str(tmp_path / "landing")
+    documents(own, [source('"user_id": "a", "x": 1, "x": 2')]).write.parquet(landing)
+    log = SearchLog(own, str(tmp_path / "log"))
+    if streamed:
+        stream = read_landing(own, landing, INCOMING_SEARCHES)
+        SearchIngestStream(log).start(stream).awaitTermination()
+    else:
+        log.ingest(own.read.parquet(landing))
+    assert rows(log.searches.select("user_id")) == [("a",)]
+
+
+def test_each_line_of_the_files_is_a_document_unless_blank(spark, tmp_path):
+    good = source('"user_id": "a", "timestamp": "2025-03-09T02:30:00.000001"')
+    (tmp_path / "in" / "later").mkdir(parents=True)
+    (tmp_path / "in" / "one.jsonl").write_bytes(f" {{ \r\n{good}\r\n\r\n \t\n".encode())
+    (tmp_path / "in" / "later" / "two.jsonl").write_text(good)
+    log = SearchLog(spark, str(tmp_path / "log"))
+    assert log.ingest_files(str(tmp_path / "in")) == {"indexed": 2, "failed": 1}
+    assert rows(log.searches.select("search_time")) == [(at("2025-03-09T02:30:00.000001"),)] * 2
+    assert rows(log.failed.select("body", "status")) == [(" { ", "malformed")]
+
+
 @few_large_examples
 @given(searches)
 @example([*AWKWARD_SEARCHES, (None,) * 5])
@@ -146,6 +175,8 @@ def test_an_export_replaces_the_earlier_one_and_has_a_header(spark, tmp_path):
         with journal.step("export") as step:
             csv_exports.export_searches(step, flatten(searched))
     assert rows(csv_exports.read_exported_searches(journal).select("user_id")) == [("later",)]
+    plainly_read = spark.read.csv(f"{tmp_path}/searches_csv", **PLAIN_CSV)
+    assert rows(plainly_read.select("user_id")) == [("later",)]
     [file] = Path(*journal.paths("searches_csv")).glob("*.csv")
     assert file.read_text().startswith('"user_id","search_query",')
 
