@@ -1,20 +1,14 @@
 """The regular refresh: load the feeds, rebuild the layouts and publish the headline reports."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.plans.layouts import Layouts, extend_layouts, rebuild_layouts
+from aislewise.plans.stages import run_stages
 from aislewise.plans.store import Delivery, Store, write_delivery
-from aislewise.sources.journal import Journal, Step
+from aislewise.sources.journal import Journal
 from aislewise.sources.tables import ShopData
 
-STAGES = ("load", "layouts", "reports")
-
-_log = logging.getLogger(__name__)
-
 
 def refresh(
     spark: SparkSession,
@@ -32,23 +26,12 @@ def refresh(
     """
     shop = ShopData(spark, source)
     store = Store.copy_of(shop, output)
-    work: dict[str, Callable[[Step], object]] = {
+    work = {
         "load": lambda step: write_delivery(step, Delivery.of(shop)),
         "layouts": extend_layouts if extend else rebuild_layouts,
         "reports": lambda step: step.publish(_reports(store)),
     }
-    done = []
-    for stage in STAGES[: STAGES.index(until) + 1]:
-        name = f"{stage} of run {run}"
-        if store.journal.notes.get(name) == "finished":
-            _log.info("skipping the finished %s", name)
-            continue
-        with store.journal.step(name) as step:
-            work[stage](step)
-            step.notes[name] = "finished"
-        _log.info("finished the %s", name)
-        done.append(stage)
-    return done
+    return run_stages(store.journal, run, work, until)
 
 
 def _reports(store: Store) -> dict[str, DataFrame]:

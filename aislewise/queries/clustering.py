@@ -1,6 +1,6 @@
 """Segments and topics found by k-means. Every fit is seeded, so reruns agree."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ from aislewise.operators.segment_model import SegmentModel, refine_archetypes, s
 from aislewise.operators.topics import query_topics
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.plans import segmentation
+from aislewise.plans.search_log import SearchLog
+from aislewise.plans.segment_refresh import CURRENT_SEGMENTS, refresh_segments
 from aislewise.queries import AS_OF
 from aislewise.queries.features import stored_behaviour, stored_features
 from aislewise.queries.search_log import last_30_days
 from aislewise.sources.journal import Journal
 from aislewise.sources.memory import small_table
-from aislewise.sources.schemas import Table
+from aislewise.sources.schemas import SEARCHES, Table
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.tables import ShopData
 
@@ -84,6 +86,30 @@ def segment_model_scoring(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
+def segmentation_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Fit segments, keep them current through two weekly deliveries, and compare then with now.
+
+    The second refresh is paused after its load and started again.
+    """
+    shop = ShopData(spark, data_dir)
+    folder, model = scratch_folder(spark, "search-log"), scratch_folder(spark, "segment-model")
+    encoder = word_encoder(shop.token_vectors)
+    with SearchLog(spark, folder).journal.step("initial load") as step:
+        logged = step.append(SEARCHES, shop.searches.select(*SEARCHES.columns))
+    fitted = segmentation.train_model(logged, encoder, model, TimeWindow(as_of))
+
+    first, second = (TimeWindow(as_of + timedelta(weeks=weeks)) for weeks in (1, 2))
+    early = F.col("batch_date") < first.end.date()
+    runs = ((early, first, "segments"), (~early, second, "append"), (~early, second, "segments"))
+    for delivered, window, until in runs:
+        delivery, log = shop.incoming_searches.where(delivered), SearchLog(spark, folder)
+        refresh_segments(delivery, log, model, encoder, window, str(window.end), until)
+
+    before = fitted.select("user_id", F.col("cluster").alias("cluster_before"))
+    both = log.journal.table(CURRENT_SEGMENTS).join(before, "user_id", "full")
+    return both.select(*_USER, "main_category", "cluster_before", "cluster")
+
+
 def _behaviour(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return user_behaviour(last_30_days(ShopData(spark, data_dir), as_of))
 
