@@ -1,10 +1,11 @@
-"""Query vectors from a pretrained sentence transformer, such as all-MiniLM-L6-v2, in ONNX form.
+"""Query vectors from a sentence transformer, such as all-MiniLM-L6-v2.
 
-Executors need the ``onnxruntime`` and ``tokenizers`` packages; nothing else in the library does.
+The model is either an ONNX file or a BERT encoder whose weights lie in two tables. Executors need
+the ``tokenizers`` package, and for the first form ``onnxruntime``.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -13,50 +14,110 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import blocks, from_matrix
+from aislewise.functions.bert import POSITIONS, WORDS, last_hidden_state, word_piece_tokenizer
+from aislewise.functions.vectors import blocks, from_matrix, to_matrix
 from aislewise.operators.embedding import QueryEncoder, spread_texts
 from aislewise.operators.vector_format import VectorFormat
 
+# The largest model, in bytes, that is read from tables and sent to every executor.
+MODEL_BYTES = 512 << 20
+
 
 class TransformerEncoder(QueryEncoder):
     """Encodes a text as the mean of the model's last hidden state over all of its tokens.
 
     A text longer than ``window`` tokens is read window by window, never cut. Only windows of equal
     length are batched, so there is no padding and no vector depends on the rest of its batch.
+
+    Each task calls ``open_model`` once, for a function from token ids to states and a tokenizer.
     """
 
     def __init__(
-        self,
+        self, open_model: Callable[[], tuple], dimensions: int, window: int, batch_tokens: int
+    ):
+        self.format = VectorFormat(dimensions)
+        self._open_model = open_model
+        self._window = window
+        self._batch_tokens = batch_tokens
+
+    @classmethod
+    def from_onnx(
+        cls,
         spark: SparkSession,
         model_file: str,
         tokenizer_file: str,
         dimensions: int = 384,
         window: int = 512,
         batch_tokens: int = 8192,
-    ):
+    ) -> "TransformerEncoder":
+        """Use a model that was exported as an ONNX file and a ``tokenizers`` file."""
         for file in (model_file, tokenizer_file):
             spark.sparkContext.addFile(file)
-        self._files = (posixpath.basename(model_file), posixpath.basename(tokenizer_file))
-        self.format = VectorFormat(dimensions)
-        self._window = window
-        self._batch_tokens = batch_tokens
+        model_name, tokenizer_name = map(posixpath.basename, (model_file, tokenizer_file))
+
+        def open_model() -> tuple:
+            import onnxruntime
+            from tokenizers import Tokenizer
+
+            # Spark already runs one task per core.
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            model = onnxruntime.InferenceSession(SparkFiles.get(model_name), options)
+
+            def states(ids: np.ndarray) -> np.ndarray:
+                offered = {
+                    "input_ids": ids,
+                    "attention_mask": np.ones_like(ids),
+                    "token_type_ids": np.zeros_like(ids),
+                }
+                inputs = {wanted.name: offered[wanted.name] for wanted in model.get_inputs()}
+                return model.run(None, inputs)[0]
+
+            return states, Tokenizer.from_file(SparkFiles.get(tokenizer_name))
+
+        return cls(open_model, dimensions, window, batch_tokens)
+
+    @classmethod
+    def from_tables(
+        cls,
+        vocabulary: DataFrame,
+        weights: DataFrame,
+        heads: int = 12,
+        batch_tokens: int = 512,
+        max_bytes: int = MODEL_BYTES,
+    ) -> "TransformerEncoder":
+        """Use an uncased BERT encoder: each ``piece`` and each other ``tensor`` with its weights.
+
+        Every task needs the whole model, so it is measured first and refused above ``max_bytes``.
+        """
+        sizes = vocabulary.select(F.octet_length("piece") + 4 * F.size("weights")).toDF("bytes")
+        sizes = sizes.union(weights.select(4 * F.size("weights").cast("bigint")))
+        size = sizes.agg(F.sum("bytes")).first()[0] or 0
+        if not 0 < size <= max_bytes:
+            raise ValueError(f"the model has {size} bytes of weights, not from 1 to {max_bytes}")
+
+        words, others = vocabulary.toArrow(), weights.select("tensor", "shape", "weights").toArrow()
+        tensors = {
+            name.as_py(): values.values.to_numpy().reshape(shape.as_py())
+            for name, shape, values in zip(*others.columns)
+        }
+        tensors[WORDS] = to_matrix(words["weights"].combine_chunks()).astype(np.float32)
+        model = weights.sparkSession.sparkContext.broadcast((words["piece"].to_pylist(), tensors))
+
+        def open_model() -> tuple:
+            pieces, received = model.value
+            return lambda ids: last_hidden_state(received, heads, ids), word_piece_tokenizer(pieces)
+
+        window, dimensions = tensors[POSITIONS].shape
+        return cls(open_model, dimensions, window, batch_tokens)
 
     def pack(self, queries: DataFrame) -> DataFrame:
-        model_file, tokenizer_file = self._files
+        open_model = self._open_model
         dimensions = self.format.dimensions
         window = self._window
         batch_tokens = self._batch_tokens
 
-        def hidden_sums(model, ids: np.ndarray) -> np.ndarray:
-            offered = {
-                "input_ids": ids,
-                "attention_mask": np.ones_like(ids),
-                "token_type_ids": np.zeros_like(ids),
-            }
-            inputs = {wanted.name: offered[wanted.name] for wanted in model.get_inputs()}
-            return model.run(None, inputs)[0].sum(axis=1, dtype=np.float64)
-
-        def mean_states(model, tokenizer, texts: list[str]) -> np.ndarray:
+        def mean_states(states, tokenizer, texts: list[str]) -> np.ndarray:
             pieces = sorted(
                 (len(piece), row, piece.ids)
                 for row, first in enumerate(tokenizer.encode_batch(texts))
@@ -69,23 +130,16 @@ class TransformerEncoder(QueryEncoder):
                 _, rows, ids = map(np.array, zip(*alike))
                 size = max(1, batch_tokens // length)
                 for batch in (slice(start, start + size) for start in range(0, len(rows), size)):
-                    np.add.at(sums, rows[batch], hidden_sums(model, ids[batch]))
+                    np.add.at(sums, rows[batch], states(ids[batch]).sum(axis=1, dtype=np.float64))
                 np.add.at(tokens, rows, length)
             return sums / np.maximum(tokens, 1)
 
         @F.arrow_udf("array<double>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            import onnxruntime
-            from tokenizers import Tokenizer
-
-            # Spark already runs one task per core.
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            model = onnxruntime.InferenceSession(SparkFiles.get(model_file), options)
-            tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
+            states, tokenizer = open_model()
             tokenizer.no_padding()
             tokenizer.enable_truncation(window)
             for texts in blocks(batches, dimensions):
-                yield from_matrix(mean_states(model, tokenizer, texts.to_pylist()))
+                yield from_matrix(mean_states(states, tokenizer, texts.to_pylist()))
 
         return spread_texts(queries).withColumn("embedding", embed("search_query"))

@@ -9,6 +9,7 @@ from aislewise.operators import embedding, features
 from aislewise.operators.pca import COMPONENTS, Projection, component_names
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.searches import query_texts
+from aislewise.operators.transformer import TransformerEncoder
 from aislewise.operators.vector_format import VectorFormat
 from aislewise.operators.word_vectors import word_encoder
 from aislewise.queries import AS_OF
@@ -56,6 +57,15 @@ def embed_queries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return word_encoder(shop.token_vectors).encode(query_texts(last_30_days(shop, as_of)))
 
 
+def embed_queries_transformer(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each distinct query, encoded once as the sentence transformer's mean last hidden state."""
+    shop = ShopData(spark, data_dir)
+    encoder = TransformerEncoder.from_tables(shop.encoder_vocab, shop.encoder_weights)
+    return encoder.encode(query_texts(last_30_days(shop, as_of)))
+
+
 def attach_embeddings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's distinct queries, with how often they typed each and its vector."""
     vectors = embed_queries(spark, data_dir, as_of)

@@ -56,6 +56,10 @@ SEARCHES_BY_DAY = Table(
     "searches_by_day", {**SEARCHES.columns, "search_day": "date"}, ("search_day",)
 )
 TOKEN_VECTORS = Table("token_vectors", {"token": "string", "embedding": "array<float>"})
+ENCODER_VOCAB = Table("encoder_vocab", {"piece": "string", "weights": "array<float>"})
+ENCODER_WEIGHTS = Table(
+    "encoder_weights", {"tensor": "string", "shape": "array<bigint>", "weights": "array<float>"}
+)
 
 # A feed row's position in its feed and the daily delivery that first carried it. Rows that share a
 # load_seq are copies of each other.
@@ -74,6 +78,8 @@ ALL_TABLES = (
     SEARCHES,
     SEARCHES_BY_DAY,
     TOKEN_VECTORS,
+    ENCODER_VOCAB,
+    ENCODER_WEIGHTS,
     INCOMING_USERS,
     INCOMING_PRODUCTS,
     INCOMING_EVENTS,

@@ -77,6 +77,14 @@ class ShopData:
     def token_vectors(self) -> DataFrame:
         return self.read(schemas.TOKEN_VECTORS)
 
+    @property
+    def encoder_vocab(self) -> DataFrame:
+        return self.read(schemas.ENCODER_VOCAB)
+
+    @property
+    def encoder_weights(self) -> DataFrame:
+        return self.read(schemas.ENCODER_WEIGHTS)
+
     @property
     def incoming_users(self) -> DataFrame:
         return self.read(schemas.INCOMING_USERS)

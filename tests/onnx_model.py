@@ -1,26 +1,20 @@
-"""Runs the transformer encoder on a stand-in model, because no pretrained one is available offline.
+"""A made-up ONNX model with a sentence transformer's inputs and output, for testing that path.
 
-The stand-in is a real ONNX file with the pretrained model's inputs and output: an embedding layer
-whose weights are ``token_vectors``, and one self-attention layer with a residual connection. The
-vectors are therefore not those of all-MiniLM-L6-v2, but the library code that runs is the same.
+It has an embedding layer whose weights are ``token_vectors``, and one self-attention layer with a
+residual connection.
 """
 
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from aislewise.functions.vectors import to_matrix
-from aislewise.operators.searches import query_texts
 from aislewise.operators.transformer import TransformerEncoder
-from aislewise.queries import AS_OF
-from aislewise.queries.search_log import last_30_days
 from aislewise.sources.files import Folder
 from aislewise.sources.scratch import scratch_folder
-from aislewise.sources.tables import ShopData
 
 SPECIAL_TOKENS = ("[UNK]", "[CLS]", "[SEP]")
-_MAX_VOCABULARY = 50_000
 
 # ONNX's codes for element types.
 _FLOAT, _INT64 = 1, 7
@@ -87,8 +81,6 @@ def _tokenizer_json(tokens: list[str]) -> str:
 def stand_in_encoder(token_vectors: DataFrame, **options) -> TransformerEncoder:
     """Write the stand-in model and its tokenizer to the shared folder, and open them."""
     spark = token_vectors.sparkSession
-    if token_vectors.count() > _MAX_VOCABULARY:
-        raise ValueError(f"a model file holds at most {_MAX_VOCABULARY} tokens")
     table = token_vectors.toArrow().sort_by("token")
     known = to_matrix(table["embedding"].combine_chunks()) if len(table) else np.empty((0, 384))
     weights = np.vstack([np.zeros((len(SPECIAL_TOKENS), known.shape[1])), known])
@@ -98,10 +90,4 @@ def stand_in_encoder(token_vectors: DataFrame, **options) -> TransformerEncoder:
     folder.create(f"{name}.onnx", _attention_model(weights))
     folder.create(f"{name}.json", _tokenizer_json(table["token"].to_pylist()).encode())
     files = (f"{folder.path}/{name}.{suffix}" for suffix in ("onnx", "json"))
-    return TransformerEncoder(spark, *files, dimensions=weights.shape[1], **options)
-
-
-def embed_queries_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct query of the last 30 days with its mean last hidden state."""
-    shop = ShopData(spark, sf_dir)
-    return stand_in_encoder(shop.token_vectors).encode(query_texts(last_30_days(shop, AS_OF)))
+    return TransformerEncoder.from_onnx(spark, *files, dimensions=weights.shape[1], **options)

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from _checks.queries.transformer import embed_queries_transformer, stand_in_encoder
+from aislewise.operators.searches import query_texts
 from aislewise.plans.segmentation import segment_users
 from aislewise.queries import AS_OF
+from aislewise.queries.search_log import last_30_days
 from aislewise.queries.search_log_sql import DISTINCT_QUERIES
 from aislewise.sources.memory import small_table
 from aislewise.sources.schemas import TOKEN_VECTORS
 from aislewise.sources.tables import ShopData
 from tests.compare import assert_matches_sql, rows
+from tests.onnx_model import stand_in_encoder
 from tests.shops import frame, token_vectors
 
 TEXTS = ["", "lamp", "RED desk", "desk red", "zzz mug", "lamp desk " * 40 + "tent"]
@@ -43,7 +45,8 @@ def test_whole_texts_get_the_same_vector_in_any_batch(spark, configure, tasks, b
 @pytest.mark.parametrize("name", ["sample_shop", "awkward_shop", "empty_shop"])
 def test_every_query_is_encoded_once(spark, request, name):
     folder = request.getfixturevalue(name)
-    encoded = embed_queries_transformer(spark, folder)
+    shop = ShopData(spark, folder)
+    encoded = stand_in_encoder(shop.token_vectors).encode(query_texts(last_30_days(shop, AS_OF)))
     expected = f"SELECT search_query, 384 AS length FROM ({DISTINCT_QUERIES})"
     lengths = encoded.selectExpr("search_query", "size(embedding) AS length")
     assert_matches_sql(lengths, folder, expected)

@@ -2,7 +2,6 @@
 
 import numpy as np
 
-from _checks.queries.transformer import stand_in_encoder
 from aislewise.operators.features import user_features
 from aislewise.operators.searches import query_texts
 from aislewise.operators.topics import query_topics
@@ -11,6 +10,7 @@ from aislewise.queries import AS_OF
 from aislewise.queries.search_log import last_30_days
 from aislewise.sources.tables import ShopData
 from tests.brute_force import assert_good_clustering, segment_points
+from tests.onnx_model import stand_in_encoder
 
 
 def test_the_segmentation_runs_on_a_transformer(spark, awkward_shop, tmp_path):
