@@ -22,15 +22,16 @@ from aislewise.plans.catalogue import Catalogue, StoredRevenue
 from aislewise.plans.cohort_report import publish_cohort_report
 from aislewise.plans.extract import extract_snapshot
 from aislewise.plans.refresh import published_figures, refresh
-from aislewise.plans.sample_shop import write_sample_shop
 from aislewise.plans.search_log import SearchLog, compact, compaction_report
 from aislewise.plans.search_totals import StoredSearchTotals
+from aislewise.plans.segment_refresh import CURRENT_SEGMENTS, refresh_segments
 from aislewise.plans.sql_reports import run_sql, with_database_names
 from aislewise.plans.store import EVENT, Delivery, Store
 from aislewise.plans.stored_activity import StoredRetention, StoredWeeklyUsers
 from aislewise.plans.vector_cache import VectorCache
 from aislewise.session import build_session
 from aislewise.sources.database import Database
+from aislewise.sources.document_log import read_raw_documents
 from aislewise.sources.journal import Journal
 from aislewise.sources.memory import small_table
 from aislewise.sources.tables import ShopData
@@ -116,10 +117,15 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return column_profile(extract_snapshot(database, args.output).tables())
 
 
+def _raw_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files:
+        return read_raw_documents(spark, args.files)
+    return ShopData(spark, args.data).incoming_searches
+
+
 def _ingest_searches(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load raw search documents into a search log."""
-    log = SearchLog(spark, args.output)
-    counts = log.ingest(ShopData(spark, args.data).incoming_searches)
+    """Load raw search documents, from a table or from JSON-lines files, into a search log."""
+    counts = SearchLog(spark, args.output).ingest(_raw_documents(spark, args))
     return small_table(spark, counts.items(), "result string, documents bigint")
 
 
@@ -182,7 +188,9 @@ def _cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
 def _encoder(shop: ShopData, args: Namespace) -> QueryEncoder:
     if args.model:
         files = (f"{args.model}/{name}" for name in ("model.onnx", "tokenizer.json"))
-        encoder = TransformerEncoder(shop.spark, *files, dimensions=args.dimensions)
+        encoder = TransformerEncoder.from_onnx(shop.spark, *files, dimensions=args.dimensions)
+    elif args.transformer:
+        encoder = TransformerEncoder.from_tables(shop.encoder_vocab, shop.encoder_weights)
     else:
         encoder = word_encoder(shop.token_vectors)
     return VectorCache(shop.spark, args.vector_cache, encoder) if args.vector_cache else encoder
@@ -205,6 +213,14 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return segmentation.score_users(shop.searches, _encoder(shop, args), args.output, window)
 
 
+def _refresh_segments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load search documents and relabel recent users by a saved model; resumes after a stop."""
+    log, encoder = SearchLog(spark, args.output), _encoder(ShopData(spark, args.data), args)
+    window = TimeWindow(args.as_of, args.days)
+    refresh_segments(_raw_documents(spark, args), log, args.segments, encoder, window, args.run)
+    return log.journal.table(CURRENT_SEGMENTS)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a stream job over the Parquet files that land in a folder."""
     job = _STREAMS[args.job](ShopData(spark, args.data), args.output)
@@ -212,13 +228,6 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
-def _generate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a made-up shop that the other commands can read."""
-    sizes = (args.users, args.products)
-    write_sample_shop(spark, args.output, args.as_of, *sizes, churn=args.churn, seed=args.seed)
-    return _tables(spark, args)
-
-
 def _tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the data folders of each table in an output folder; those of no table are unused."""
     journal = Journal(spark, args.output)
@@ -256,17 +265,16 @@ _ARGUMENTS = {
     "--components": {"type": _count, "default": 5, "help": "principal components to keep"},
     "--clusters": {"type": _positive, "default": 5, "help": "segments to find"},
     "--model": {"help": "folder with model.onnx and tokenizer.json (default: word vectors)"},
+    "--transformer": {"action": "store_true", "help": "use the encoder in the data's tables"},
     "--dimensions": {"type": _positive, "default": 384, "help": "length of the model's vectors"},
     "--vector-cache": {"help": "folder in which encoded queries are kept between runs"},
     "--landing": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--every": {"help": "trigger interval, such as '1 minute' (default: catch up and stop)"},
-    "--users": {"type": _positive, "default": 10_000, "help": "number of users"},
-    "--products": {"type": _positive, "default": 5_000, "help": "number of products"},
-    "--churn": {"action": "store_true", "help": "let activity fade over eight weeks"},
-    "--seed": {"type": int, "default": 0, "help": "the same seed gives the same rows"},
+    "--files": {"help": "folder of JSON-lines files to load instead of the table of documents"},
+    "--segments": {"required": True, "help": "output folder of the segment command"},
 }
 
-_ENCODER = "--model --dimensions --vector-cache"
+_ENCODER = "--model --transformer --dimensions --vector-cache"
 _COMMANDS = {
     "query": (_query, "name --data --as-of"),
     "sql": (_sql, "text --data"),
@@ -275,7 +283,7 @@ _COMMANDS = {
     "load-events": (_load_events, "--data --output"),
     "retry-events": (_retry_events, "--output"),
     "extract": (_extract, "--url --output --connections"),
-    "ingest-searches": (_ingest_searches, "--data --output"),
+    "ingest-searches": (_ingest_searches, "--data|--files --output"),
     "compact-searches": (_compact_searches, "--data --output"),
     "merge-products": (_merge_products, "--data --output"),
     "merge-revenue": (_merge_revenue, "--data --output"),
@@ -285,12 +293,26 @@ _COMMANDS = {
     "cohorts": (_cohorts, "--data --output --weeks"),
     "segment": (_segment, f"--data --output --as-of --days --components --clusters {_ENCODER}"),
     "score": (_score, f"--data --output --as-of --days {_ENCODER}"),
+    "refresh-segments": (
+        _refresh_segments,
+        f"--data --files --segments --output --run --as-of --days {_ENCODER}",
+    ),
     "stream": (_stream, "job --data --landing --output --every"),
-    "generate": (_generate, "--output --as-of --users --products --churn --seed"),
     "tables": (_tables, "--output"),
 }
 
 
+def _add_argument(command: argparse.ArgumentParser, argument: str) -> None:
+    """Add one argument, or several separated by bars of which exactly one must be given."""
+    if "|" in argument:
+        group = command.add_mutually_exclusive_group(required=True)
+        for option in argument.split("|"):
+            group.add_argument(option, **_ARGUMENTS[option] | {"required": False})
+    else:
+        choices = {"choices": ready_made_queries()} if argument == "name" else {}
+        command.add_argument(argument, **_ARGUMENTS[argument], **choices)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislewise", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -298,8 +320,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for argument in arguments.split():
-            choices = {"choices": ready_made_queries()} if argument == "name" else {}
-            command.add_argument(argument, **_ARGUMENTS[argument], **choices)
+            _add_argument(command, argument)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--save", help="write the whole result to this new Parquet folder")
         command.add_argument("--explain", action="store_true", help="print the result's plan")

@@ -3,9 +3,6 @@
 Unlike ``rand``, a draw does not depend on the partitioning and is the same when a task is retried.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +11,3 @@ def uniform(seed: int, label: str, *key: Column | str) -> Column:
     """A number in [0, 1). Draws with different labels are independent."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{label}"), *key), 11)
     return bits / float(1 << 53)
-
-
-def below(draw: Column, limit: Column | int) -> Column:
-    """Turn a uniform draw into a whole number from 0 to ``limit`` - 1."""
-    return F.floor(draw * limit)
-
-
-def choice(draw: Column, values: Sequence) -> Column:
-    """Turn a uniform draw into one of the values, each equally likely."""
-    return F.lit(list(values))[below(draw, len(values))]
-
-
-def weighted_choice(draw: Column, chances: Mapping) -> Column:
-    """Turn a uniform draw into one of the keys of ``chances``, whose values sum to 1."""
-    *others, (last, _) = zip(chances, accumulate(chances.values()))
-    return F.coalesce(*(F.when(draw < limit, value) for value, limit in others), F.lit(last))

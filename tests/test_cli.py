@@ -8,6 +8,8 @@ from aislewise.cli import main
 from aislewise.queries import incremental_sql, loading_sql, streams_sql
 from aislewise.sources.tables import ShopData
 from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.generated_shop import write_sample_shop
+from tests.shops import at
 
 
 @pytest.fixture
@@ -34,11 +36,11 @@ def test_impossible_numbers_are_refused_before_any_work(capsys, option):
     assert f"argument {option.partition('=')[0]}" in capsys.readouterr().err
 
 
-def test_a_generated_shop_can_be_analysed(run, tmp_path):
+def test_a_generated_shop_can_be_analysed(spark, run, tmp_path):
     shop = tmp_path / "shop"
     out = tmp_path / "out"
     as_of = "--as-of=2031-02-03"
-    run("generate", "--output", shop, "--users=150", "--products=20", "--churn", as_of)
+    write_sample_shop(spark, str(shop), at("2031-02-03"), users=150, products=20, churn=True)
     assert rows(run("sql", "SELECT count(*) AS n FROM shop_users", "--data", shop)) == [(150,)]
     assert run("query", "user_search_totals", "--data", shop, as_of).count() == 150
     assert run("cohorts", "--data", shop, "--output", out, "--weeks=4").count() == 4 + 3
@@ -113,6 +115,21 @@ def test_loading_commands(run, awkward_shop, tmp_path):
     assert not run("compact-searches", *folders).isEmpty()
 
 
+def test_searches_are_loaded_from_files_and_their_users_labelled(run, awkward_shop, tmp_path):
+    # The second line is deliberately broken for the test.
+    search = '{"user_id": "new", "search_query": "lamp", "timestamp": "2025-07-02T10:00:00"}'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "day.jsonl").write_text(f'{{"_source": {search}}}\n{{"_sou\n')
+    loaded = run("ingest-searches", "--files", tmp_path / "in", "--output", tmp_path / "log")
+    assert dict(rows(loaded)) == {"indexed": 1, "failed": 1}
+
+    run("segment", "--data", awkward_shop, "--output", tmp_path / "fit", "--as-of=2025-07-01")
+    folders = ("--files", tmp_path / "in", "--segments", tmp_path / "fit", "--data", awkward_shop)
+    options = ("--output", tmp_path / "log", "--run=first", "--as-of=2025-07-03")
+    users = run("refresh-segments", *folders, *options).where("cluster IS NOT NULL")
+    assert rows(users.select("user_id", "search_count")) == [("new", 2)]
+
+
 def test_a_stream_catches_up_with_a_landing_folder(spark, run, awkward_shop, tmp_path):
     landing = tmp_path / "landing"
     ShopData(spark, awkward_shop).events.write.parquet(str(landing))

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from aislewise.functions.calendar import TimeWindow
-from aislewise.queries import AS_OF, load_testing
-from aislewise.sources import synthetic
+from aislewise.queries import AS_OF
 from aislewise.sources.schemas import EVENTS, PRODUCTS, SEARCHES, USERS
 from aislewise.sources.tables import ShopData
+from tests import synthetic
 from tests.compare import assert_same_rows
 
 
@@ -85,15 +85,15 @@ def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark, awkward_shop
 
 
 @pytest.mark.parametrize(
-    "query",
+    "generate",
     [
-        load_testing.generate_events,
-        load_testing.generate_churn_events,
-        load_testing.generate_searches,
+        lambda shop: synthetic.generate_events(shop.users, shop.products, AS_OF),
+        lambda shop: synthetic.generate_churn_events(shop.users, shop.products, AS_OF),
+        lambda shop: synthetic.generate_searches(shop.users, TimeWindow(AS_OF)),
     ],
 )
-def test_traffic_belongs_to_the_real_accounts(spark, any_shop, query):
-    traffic = query(spark, any_shop)
+def test_traffic_belongs_to_the_real_accounts(spark, any_shop, generate):
+    traffic = generate(ShopData(spark, any_shop))
     accounts = ShopData(spark, any_shop).users
     assert traffic.isEmpty() == accounts.isEmpty()
     assert traffic.join(accounts, "user_id", "left_anti").isEmpty()
