@@ -17,7 +17,7 @@ from aislewise.functions.vectors import (
     nearest,
     squared_distances,
 )
-from aislewise.operators.clusters import Clustering, Goal
+from aislewise.operators.clusters import Clustering
 from aislewise.operators.partials import BatchSummer
 from aislewise.operators.vector_format import VectorFormat
 
