@@ -63,7 +63,7 @@ def plan_mix(
     with its ``size`` and its source's ``source_size`` and ``target``. The same seed gives the same
     mix on any partitioning. Null and empty texts have size 0, null sources form one source, and
     rows with null or repeated ids are documents like any other. A document is taken whole, however
-    long. No documents give no rows.
+    long. No documents give no rows. Other columns are ignored, whatever their names.
     """
     if block_size < 2 * _LEFT_OVER:
         raise ValueError(f"block_size must be at least {2 * _LEFT_OVER}")
@@ -102,7 +102,8 @@ def source_targets(sizes: DataFrame, weight: Column, budget: float, max_copies:
 
     ``weight`` is an expression over ``source``, ``source_size`` and ``documents``; null and
     negative weights count as 0. No target exceeds ``max_copies`` times its source's size, and the
-    excess goes to the other sources by weight, as far as they can take it.
+    excess goes to the other sources by weight, as far as they can take it. The windows here run
+    over finished totals, one row a source.
     """
     if budget < 0 or max_copies < 1 or max_copies % 1:
         raise ValueError("budget must not be negative, and max_copies must be a positive integer")
@@ -163,36 +164,39 @@ def _fly_and_land(
 ) -> np.ndarray:
     """Decide all chances of a source's last block.
 
-    In a small source, a few documents can be too long for any landing to make up for. Then the
-    target comes before their exact chances: they are rounded first, and the others fly again.
+    A flight can leave a document that is too long for the landing to make up for. Then the balance
+    comes before that document's exact chance: it is rounded first, and the others fly again.
     """
-    wanted, attempts = chances @ sizes, []
+    expected, attempts = chances, []
 
-    def miss(attempt: np.ndarray) -> float:
-        return abs(attempt @ sizes - wanted)
+    def misses(attempt: np.ndarray) -> tuple[float, float]:
+        """By how much an attempt misses the words and the documents, beyond what is negligible."""
+        change = attempt - expected
+        return max(abs(change @ sizes) - tolerance, 0), max(abs(change.sum()) - 1, 0)
 
     for _ in range(LANDING_SIZE):
         attempts.append(landing(flight(chances, sizes, random), sizes, tolerance, random))
-        if miss(attempts[-1]) <= tolerance or np.count_nonzero(chances % 1 * sizes) <= LANDING_SIZE:
+        if not any(misses(attempts[-1])) or np.count_nonzero(chances % 1 * sizes) <= LANDING_SIZE:
             break
         chances = _with_longest_rounded(chances, sizes)
-    return min(attempts, key=miss)
+    return min(attempts, key=misses)
 
 
 def _with_longest_rounded(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Decide the first undecided chance the way that the others can make up for more easily.
 
-    The next longest documents make up for it, which changes the number of documents least.
+    The next longest documents restore the words, and the shortest ones the number of documents.
     """
     longest, *others = np.flatnonzero(chances % 1 * sizes)
     taken, left = chances * sizes, (1 - chances) * sizes
-    is_taken = left[longest] / taken[others].sum() < taken[longest] / left[others].sum()
-    change, room = (left[longest], taken[others]) if is_taken else (taken[longest], left[others])
-    used = np.clip((change - room.cumsum()) / room + 1, 0, 1)
-
     decided = chances.copy()
-    decided[longest] = is_taken
-    decided[others] += used * (1 - decided[longest] - chances[others])
+    decided[longest] = left[longest] / taken[others].sum() < taken[longest] / left[others].sum()
+
+    for amounts, order in ((sizes, others), (np.ones(len(sizes)), others[::-1]), (sizes, others)):
+        excess = (decided - chances) @ amounts
+        room = amounts[order] * (decided[order] if excess > 0 else 1 - decided[order])
+        moved = np.clip(abs(excess) - (room.cumsum() - room), 0, room)
+        decided[order] -= np.sign(excess) * moved / amounts[order]
     return _snapped(decided)
 
 
