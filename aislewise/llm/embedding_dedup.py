@@ -44,8 +44,9 @@ def near_duplicates(
     ``component_id``, the smallest id reachable, and whether that is its own and so it is ``kept``.
     No link is missed, and a cosine equal to the threshold links. A null label and a vector that is
     null, empty or zero or has a null or non-finite element link with nothing, nor do vectors of
-    different lengths. Repeated rows link with each other and get equal results. Rows with a null
-    id link like any other but are never kept. No vectors give no rows.
+    different lengths. Repeated rows link with each other and get equal results. Rows with a null id
+    link like any other but are never kept. No vectors give no rows. Other columns are ignored,
+    whatever their names.
     """
     if not -1 <= threshold <= 1 or tile_size < 1:
         raise ValueError("threshold must be a cosine, and tile_size must be positive")

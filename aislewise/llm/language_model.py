@@ -125,7 +125,7 @@ def score_documents(
     documents give no rows.
 
     At most ``common_words`` frequent words are broadcast. The rest are counted through a join, so
-    that number changes no result.
+    that number changes no result. Other columns are ignored, whatever their names.
     """
     tokens, types, common = _common_words(counts, model, common_words)
     shared = docs.sparkSession.sparkContext.broadcast(common)

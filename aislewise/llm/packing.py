@@ -39,7 +39,8 @@ def cut_pieces(docs: DataFrame, encoder: SharedEncoder, capacity: int, end_id: i
 
     Returns a row for each ``piece``, numbered from 0, with the ``start`` and ``length`` of its
     tokens in the document and their ``ids`` as little-endian unsigned 32-bit numbers. Null and
-    empty texts are just ``end_id``. Every row is a document, even with a null or repeated id.
+    empty texts are just ``end_id``. Every row is a document, even with a null or repeated id. No
+    documents give no rows. Other columns are ignored, whatever their names.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -64,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int, shard_size: int = 4096) -> DataFrame:
     Pieces are dealt by hash into shards of about ``shard_size``, which are packed independently;
     that costs at most one part-filled sequence a shard. Among pieces of equal length the hash
     decides, so the result does not depend on the partitioning. Repeated rows each get their own
-    place, and other columns are carried along. No pieces give no rows.
+    place, and other columns are carried along. No pieces give no rows. Columns that are called
+    ``sequence_id`` or ``offset`` already are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = staged(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from aislewise.functions.planning import computed_once
 from aislewise.llm.batches import as_lists, covered, map_texts, ranges, run_sums
 from aislewise.llm.corpus import KEY, boxed, key_columns, readable_text, unboxed
 from aislewise.llm.words import Words
@@ -61,7 +62,7 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
     Documents are distinct if their texts are: repeated rows and exact copies count once and share
     their verdict, so a page that was merely fetched often is left for deduplication. A null text
     has no words and fails. Null hosts form one host, and ids play no part. Texts of any length are
-    read whole. No documents give no rows.
+    read whole. No documents give no rows. Other columns are ignored, whatever their names.
     """
     texts = docs.select("doc_id", *key_columns(), F.xxhash64(host).alias("host"), readable_text())
     profiles = staged(map_texts(texts, partial(_profile, rules.repeat_window), _PROFILE))
@@ -87,9 +88,11 @@ def clean(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
     kept = staged(judge(docs, rules, host).where("kept").select(*key, "removed_lines").distinct())
     rows = boxed(docs).withColumn("host", F.xxhash64(F.col("row")[host])).join(kept, key)
 
-    text, removed = F.col("row.text"), F.col("removed_lines")
-    lines = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(removed, number))
-    return unboxed(rows, F.when(F.size(removed) == 0, text).otherwise(F.array_join(lines, "\n")))
+    text, removed, lines = F.col("row.text"), F.col("removed_lines"), F.col("lines")
+    split = computed_once(F.when(F.size(removed) > 0, F.split(text, "\n")))
+    numbers = F.array_except(F.transform(lines, lambda _, number: number), removed)
+    rest = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    return unboxed(rows.withColumn("lines", split), F.coalesce(rest, text))
 
 
 def _losses(profiles: DataFrame, rules: QualityRules) -> DataFrame:

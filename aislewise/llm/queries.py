@@ -78,13 +78,25 @@ def packed_pieces(
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The token ids of each training sequence, and where its documents begin."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, and list the pieces with a checksum in place of their token ids."""
-    encoder = SharedEncoder(docs.sparkSession, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
-    pieces = packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
+    return packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses, and whether it is kept."""
     return quality.judge(read_table(spark, data_dir, "documents")).select(

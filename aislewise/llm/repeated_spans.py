@@ -64,7 +64,8 @@ def deduplicate(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     id. Null ids come last, and between equal ids a hash of the text decides. Rows that agree in id
     and text are one document and get equal results. Texts without a repeat, null and empty ones
     among them, stay exactly as they are; a text that only repeats others becomes empty. Texts of
-    any length are read whole. No documents give no rows.
+    any length are read whole. No documents give no rows. Other columns are ignored, whatever their
+    names.
     """
     result = _without_repeats(docs.select("doc_id", "text"), rule)
     return result.select("row.doc_id", *result.drop("row").columns)

@@ -47,6 +47,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``component_id``, the smallest id in its group. Null texts and texts without words have the
     fingerprint zero and are linked like any other. Repeated rows get equal results. Null ids sort
     last, so ``component_id`` is null only for a group without any id. No documents give no rows.
+    Texts of any length are read whole, and a tied bit is 0. Other columns are ignored, whatever
+    their names.
     """
     prints = staged(fingerprints(docs, shingle_words))
     groups = staged(_first_documents(prints, max_distance))

@@ -32,7 +32,8 @@ def index_documents(docs: DataFrame, encoder: SharedEncoder) -> DataFrame:
 
     Returns ``doc_id``, ``text``, ``char_tree``, ``token_tree`` and ``n_tokens``. A null text
     becomes the empty text, which has no tokens. Texts of any length are counted whole, rows with
-    null or repeated ids like any other. No documents give no rows.
+    null or repeated ids like any other. No documents give no rows. Other columns are ignored,
+    whatever their names.
     """
     return map_texts(docs.select("doc_id", readable_text()), partial(_index, encoder), _INDEX)
 
@@ -47,7 +48,8 @@ def apply_edits(index: DataFrame, edits: DataFrame, encoder: SharedEncoder) -> D
     Of edits with the same start only one is applied: the longest, then the one whose replacement
     sorts last. An edit ends where the next one starts, if not before, and positions outside the
     text are moved to its ends. A null length is 0 and a null replacement is empty. Edits with a
-    null start or without a document are ignored. Rows with the same id all get its edits.
+    null start or without a document are ignored. Rows with the same id all get its edits. Other
+    columns are ignored, whatever their names.
     """
     change = F.struct(
         F.greatest(F.col("length").cast("bigint"), F.lit(0)).alias("length"),

@@ -63,7 +63,8 @@ def score_documents(
 
     Null labels and labels of null ids are ignored, and of conflicting labels the toxic one counts.
     Copies of a text are one example. Null ids and repeated rows are scored like any other, and no
-    documents give no rows. Document frequencies are counted over all of ``docs``.
+    documents give no rows. Document frequencies are counted over all of ``docs``. Other columns are
+    ignored, whatever their names.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())

@@ -40,6 +40,7 @@ def judge_urls(
     longest rule wins, then the one with the longer host, then one that blocks. A null path in a
     rule fits all paths; rules without a host or with another verdict are ignored. Null ids and
     repeated rows are judged like any other, URLs may have any length, and no pages give no rows.
+    Other columns are ignored, whatever their names.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
