@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from aislewise.llm.batches import (
     Batches,
@@ -35,7 +36,8 @@ _CLOSERS = list(b"\"')]")
 # A task matches this many spans among themselves before it sends them on.
 _SPANS_AT_ONCE = 500_000
 
-_SPANS = "span bigint, sort_id bigint, digest bigint, first int, length int, seen boolean"
+# Hashes have 128 bits, because among a trillion spans thousands would share 64 by chance.
+_SPANS = "high long, low long, sort_id long, digest long, first int, length int, seen boolean"
 _RESULT = "text string, n_sentences bigint, removed_sentences bigint, removed_words bigint"
 
 
@@ -96,7 +98,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
             yield _mark_seen(np.hstack(waiting))
 
     spans = map_batches(docs.select(*key_columns(), "text"), hash_spans, _SPANS)
-    place = F.rank().over(Window.partitionBy("span").orderBy(*KEY, "first"))
+    place = F.rank().over(Window.partitionBy("high", "low").orderBy(*KEY, "first"))
     later = spans.withColumn("place", place).where(F.col("seen") | (F.col("place") > 1))
     return later.select(*KEY, "first", "length")
 
@@ -140,9 +142,10 @@ def _spans(part: pa.RecordBatch, rule: SpanRule) -> np.ndarray:
     inside = np.flatnonzero((first >= bounds[owner]) & (stop <= bounds[owner + 1]))
     distinct = inside[np.unique((first * len(offsets) + stop)[inside], return_index=True)[1]]
     first, stop, owner = first[distinct], stop[distinct], owner[distinct]
-    hashes = words.hash_runs(offsets[first], offsets[stop])
+    digests = b"".join(map(xxh3_128_digest, words.runs(offsets[first], offsets[stop])))
+    halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     keys = [part[name].to_numpy()[owner] for name in KEY]
-    return np.stack([hashes, *keys, first - bounds[owner], stop - first])
+    return np.stack([*halves, *keys, first - bounds[owner], stop - first])
 
 
 def _mark_seen(spans: np.ndarray) -> list[np.ndarray]:
@@ -150,10 +153,10 @@ def _mark_seen(spans: np.ndarray) -> list[np.ndarray]:
     differs = np.ones(spans.shape, bool)
     differs[:, 1:] = spans[:, 1:] != spans[:, :-1]
     distinct = differs.any(axis=0)
-    hashes, sort_id, digest, first, length = spans[:, distinct]
-    seen = ~differs[0, distinct]
-    scattered = (hashes ^ digest) + (sort_id << 24) + first
-    return [np.where(seen, scattered, hashes), sort_id, digest, first, length, seen]
+    high, low, sort_id, digest, first, length = spans[:, distinct]
+    seen = ~differs[:2, distinct].any(axis=0)
+    scattered = (low ^ digest) + (sort_id << 24) + first
+    return [high, np.where(seen, scattered, low), sort_id, digest, first, length, seen]
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list:

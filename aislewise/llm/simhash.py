@@ -11,13 +11,14 @@ every close pair meets in at least one cell.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, combinations
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from aislewise.llm.batches import (
     Batches,
@@ -36,6 +37,9 @@ from aislewise.sources.scratch import staged
 
 _POSITIONS = 8
 
+# Shingles are hashed with the seed of Spark's own ``xxhash64``.
+_SEED = 42
+
 # A task tallies about this many index hits at once.
 _HITS_AT_ONCE = 1 << 20
 
@@ -133,7 +137,8 @@ def _simhash(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owner, first = owners_of(shingles), ranges(words.bounds[:-1], shingles)
-    hashes = words.hash_runs(first, np.minimum(first + shingle_words, words.bounds[owner + 1]))
+    runs = words.runs(first, np.minimum(first + shingle_words, words.bounds[owner + 1]))
+    hashes = np.fromiter(map(xxh64_intdigest, runs, repeat(_SEED)), np.uint64, len(first))
 
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
     votes = [

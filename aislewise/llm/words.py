@@ -1,19 +1,15 @@
 """The words of a slice of texts. A word is a run of anything but ASCII white space."""
 
-from itertools import repeat
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh64_intdigest
 
 from aislewise.llm.batches import as_binary, offsets_of, owners_of, raw_bytes
 
 # For each byte, whether it is a tab, line feed, vertical tab, form feed, carriage return or space.
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-# The seed of Spark's own ``xxhash64``, so that hashes made in tasks equal those made in SQL.
-_SEED = 42
-
 
 class Words:
     """Where the words of some texts lie. Words are numbered through all the texts.
@@ -45,12 +41,11 @@ class Words:
         coded = words.dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
 
-    def hash_runs(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The XXH64 of the words from each ``first`` up to its ``stop``, joined by spaces."""
+    def runs(self, first: np.ndarray, stop: np.ndarray) -> Iterator[bytes]:
+        """The words from each ``first`` up to its ``stop``, joined by spaces."""
         kept = self._inside.copy()
         kept[self.ends] = True
         spaced = np.where(self._inside, self.data, np.uint8(ord(" ")))[kept].tobytes()
         offsets = offsets_of(self.ends - self.starts + 1)
         places = map(slice, memoryview(offsets[first]), memoryview(offsets[stop] - 1))
-        hashes = map(xxh64_intdigest, map(spaced.__getitem__, places), repeat(_SEED))
-        return np.fromiter(hashes, np.uint64, len(first)).view(np.int64)
+        return map(spaced.__getitem__, places)
