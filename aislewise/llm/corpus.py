@@ -15,6 +15,7 @@ from aislewise.operators.joins import split_hot
 KEY = ["sort_id", "digest"]
 
 _LAST_ID = 2**63 - 1
+_COPIES_AT_ONCE = 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,8 +62,11 @@ def with_lot(frame: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame:
 
 def repeated(frame: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column."""
-    copies = F.explode(F.sequence(F.lit(1), F.col(times)))
-    return frame.where(F.col(times) > 0).withColumn(times, copies).drop(times)
+    # In runs of bounded length, so that no array is as long as the number of copies.
+    runs = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    copies = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(_COPIES_AT_ONCE))))
+    wanted = frame.where(F.col(times) > 0)
+    return wanted.withColumn(times, runs).withColumn(times, copies).drop(times)
 
 
 def in_fold(fold: int, folds: int) -> Column:
