@@ -12,7 +12,12 @@ from aislewise.operators.clusters import Goal
 from aislewise.operators.features import BEHAVIOUR
 from aislewise.operators.scaling import Scaler
 from aislewise.operators.segment_model import behaviour_histogram
-from aislewise.operators.segments import HIGH_CLICK_RATIO, MANY_SEARCHES, top_category_lists
+from aislewise.operators.segments import (
+    HIGH_CLICK_RATIO,
+    MANY_SEARCHES,
+    head_count,
+    top_category_lists,
+)
 from aislewise.operators.vector_format import VectorFormat
 from aislewise.sources.scratch import checkpointed
 
@@ -43,7 +48,8 @@ def _per_pair(
         )
         for name, (x, y) in pairs.items()
     )
-    return users.select("user_id", "main_category", F.inline(F.array(*rows)))
+    carried = (name for name in ("user_id", "users", "main_category") if name in users.columns)
+    return users.select(*carried, F.inline(F.array(*rows)))
 
 
 def scatter_points(users: DataFrame, components: Sequence[str]) -> DataFrame:
@@ -61,21 +67,33 @@ def rule_members(users: DataFrame) -> DataFrame:
 
 def cluster_statistics(members: DataFrame) -> DataFrame:
     """The size, means and population deviations of each cluster of each pair, in raw units."""
+    users = head_count(members)
+
+    def mean(values: Column) -> Column:
+        return F.sum(users * values) / F.sum(users)
+
+    def deviation(values: Column) -> Column:
+        variance = F.greatest(mean(values * values) - mean(values) ** 2, F.lit(0.0))
+        return F.when(F.min(values) < F.max(values), F.sqrt(variance)).otherwise(0.0)
+
     return members.groupBy("pair", "cluster").agg(
-        F.count("*").alias("size"),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        F.stddev_pop("x").alias("std_x"),
-        F.stddev_pop("y").alias("std_y"),
+        F.sum(users).alias("size"),
+        *(mean(F.col(axis)).alias(f"mean_{axis}") for axis in "xy"),
+        *(deviation(F.col(axis)).alias(f"std_{axis}") for axis in "xy"),
     )
 
 
 @dataclass(frozen=True)
 class PairClusters:
-    """K-means clusters on each z-scored pair: ``members`` has one row per pair and user."""
+    """K-means clusters on each z-scored pair.
+
+    ``members`` has one row per pair and user. ``kinds`` has one per pair and distinct behaviour and
+    main category, which is all that the fit and the report need.
+    """
 
     scaler: Scaler
     members: DataFrame
+    kinds: DataFrame
 
     @classmethod
     def fit(cls, users: DataFrame, clusters: int = PAIR_CLUSTERS) -> "PairClusters":
@@ -88,15 +106,16 @@ class PairClusters:
         scaler = Scaler.fit(users, BEHAVIOUR)
         points = {name: scaler.point(features) for name, features in PAIRS.items()}
         goals = [Goal(name, VectorFormat(2), clusters) for name in PAIRS]
-        weighted = behaviour_histogram(users).withColumns(points)
-        fits = dict(zip(PAIRS, kmeans.fit(weighted, goals, key=BEHAVIOUR, weight="users")))
-
-        assigned = users.withColumns(points).withColumns(
-            {name: fit.cluster(name) for name, fit in fits.items()}
-        )
-        members = _per_pair(assigned, PAIRS, {name: F.col(name) for name in PAIRS})
+        kinds, key = behaviour_histogram(users, "main_category"), [*BEHAVIOUR, "main_category"]
+        fits = dict(zip(PAIRS, kmeans.fit(kinds.withColumns(points), goals, key, weight="users")))
         clustered = [name for name, fit in fits.items() if fit.sizes.sum() >= clusters]
-        return cls(scaler, members.where(F.col("pair").isin(clustered)))
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            labels = {name: fit.cluster(name) for name, fit in fits.items()}
+            paired = _per_pair(rows.withColumns(points), PAIRS, labels)
+            return paired.where(F.col("pair").isin(clustered))
+
+        return cls(scaler, labelled(users), labelled(kinds))
 
     def assignments(self) -> DataFrame:
         """Each user's raw values and cluster for each pair."""
@@ -112,12 +131,12 @@ class PairClusters:
             columns[f"center_{axis}"] = (F.col(f"mean_{axis}") - mean) * factor
             spread += (F.col(f"std_{axis}") * factor) ** 2
         columns["inertia"] = F.sum(F.col("size") * spread).over(Window.partitionBy("pair"))
-        return cluster_statistics(self.members).withColumns(columns)
+        return cluster_statistics(self.kinds).withColumns(columns)
 
     def report(self) -> DataFrame:
         """``centers`` with each cluster's top main categories."""
         group = ["pair", "cluster"]
-        return self.centers().join(top_category_lists(self.members, group), group)
+        return self.centers().join(top_category_lists(self.kinds, group), group)
 
 
 def _by_pair(values: Mapping[str, float]) -> Column:

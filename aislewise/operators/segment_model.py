@@ -133,13 +133,13 @@ def sweep_segment_counts(
     )
 
 
-def behaviour_histogram(users: DataFrame) -> DataFrame:
-    """The number of ``users`` with each distinct behaviour.
+def behaviour_histogram(users: DataFrame, *by: str) -> DataFrame:
+    """The number of ``users`` with each distinct behaviour and values of ``by``.
 
     Behaviour is two small counts, so billions of users share few values. Clustering these with
     weights gives the same result as clustering the users.
     """
-    return checkpointed(users.groupBy(*BEHAVIOUR).agg(F.count("*").alias("users")))
+    return checkpointed(users.groupBy(*BEHAVIOUR, *by).agg(F.count("*").alias("users")))
 
 
 def refine_archetypes(

@@ -94,12 +94,17 @@ def with_names(profiles: DataFrame) -> DataFrame:
     )
 
 
+def head_count(users: DataFrame) -> Column:
+    """How many users a row stands for: one, or in a histogram its number of ``users``."""
+    return F.col("users") if "users" in users.columns else F.lit(1)
+
+
 def top_categories(
     users: DataFrame, group: Sequence[str] = ("cluster",), places: int = 3
 ) -> DataFrame:
     """The commonest main categories of each group, counting users; ties go by category."""
     counts = users.groupBy(*group, F.col("main_category").alias("category")).agg(
-        F.count("*").alias("users")
+        F.sum(head_count(users)).alias("users")
     )
     best = top_per_group(counts, group, [F.desc("users"), "category"], places)
     return best.select(*group, "position", "category", "users")
