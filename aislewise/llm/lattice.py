@@ -1,12 +1,11 @@
 """The lattices of all the ways to spell some words with a vocabulary's pieces."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from aislewise.llm.batches import offsets_of, ranges, raw_bytes
+from aislewise.llm.batches import covered, offsets_of, ranges, raw_bytes
 
 
 class PieceTrie:
@@ -43,9 +42,11 @@ class PieceTrie:
 class Lattice:
     """The segmentations of at least one word, each with a leading space, and their forward sums.
 
-    A node is a position between bytes and an edge is a piece. ``forward`` holds, in log space, the
-    summed probability of all paths from a word's start to each node. All words advance together,
-    one byte a step.
+    A node is a position between bytes and an edge is a piece. A *joint* is a node that no piece
+    reaches across, so that all paths go through it; the ends of a word are joints. ``forward``
+    holds, in log space, the summed probability of all paths to each node from the joint before it.
+    The stretches between joints advance together, one byte a step, which keeps the steps few even
+    for scripts that are written without spaces.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie, log_probs: np.ndarray):
@@ -55,34 +56,40 @@ class Lattice:
         data = np.full(bounds[-1], ord("\n"), np.uint8)
         data[bounds[:-1]] = ord(" ")
         data[ranges(bounds[:-1] + 1, lengths)] = letters
-        self._last, self._log_probs = bounds[1:] - 1, log_probs
+        self._bounds, self._log_probs = bounds, log_probs
 
         source, target, piece = trie.matches(data)
-        step = ranges(np.zeros_like(lengths), lengths + 2)[target]
+        self._is_joint = ~covered(source + 1, target, len(data))
+        step = target - np.maximum.accumulate(np.arange(len(data)) * self._is_joint)[source]
+        # Node 0, whose sum is the logarithm of 1, stands for every joint that a stretch starts at.
+        source[self._is_joint[source]] = 0
         order = np.argsort(step * len(data) + target)
         self._source, self._target, self._piece = source[order], target[order], piece[order]
-        self._steps = [slice(*ends) for ends in pairwise(np.cumsum(np.bincount(step)).tolist())]
+        self._steps = np.cumsum(np.bincount(step))
 
-        self.forward = np.zeros(len(data))
-        new_target = np.diff(self._target, prepend=-1) != 0
-        for edges in self._steps:
-            firsts = np.flatnonzero(new_target[edges])
-            sums = np.logaddexp.reduceat(self._through(edges), firsts)
-            self.forward[self._target[edges][firsts]] = sums
+        # The edges of one step lie together, and among them those that lead to one node.
+        firsts = np.flatnonzero(np.diff(self._target, prepend=-1))
+        reached = self._target[firsts]
+        weights, self.forward = log_probs[self._piece], np.zeros(len(data))
+        for edges, nodes in zip(_runs(self._steps), _runs(np.searchsorted(firsts, self._steps))):
+            through = self.forward[self._source[edges]] + weights[edges]
+            sums = np.logaddexp.reduceat(through, firsts[nodes] - edges.start)
+            self.forward[reached[nodes]] = sums
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over its segmentations."""
-        return self.forward[self._last]
+        return np.add.reduceat(self.forward * self._is_joint, self._bounds[:-1])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average, if each word occurs ``counts`` times."""
-        visits, uses = np.zeros(len(self.forward)), np.zeros(len(self._piece))
-        visits[self._last] = counts
-        for edges in reversed(self._steps):
-            target = self._target[edges]
-            uses[edges] = visits[target] * np.exp(self._through(edges) - self.forward[target])
+        through = self.forward[self._source] + self._log_probs[self._piece]
+        uses = np.exp(through - self.forward[self._target])
+        visits = np.repeat(counts.astype(float), np.diff(self._bounds)) * self._is_joint
+        for edges in map(slice, self._steps[-2::-1], self._steps[::-1]):
+            uses[edges] *= visits[self._target[edges]]
             visits[self._source[edges]] += uses[edges]
         return np.bincount(self._piece, uses, len(self._log_probs))
 
-    def _through(self, edges: slice) -> np.ndarray:
-        return self.forward[self._source[edges]] + self._log_probs[self._piece[edges]]
+
+def _runs(offsets: np.ndarray) -> Iterator[slice]:
+    return map(slice, memoryview(offsets), memoryview(offsets[1:]))
