@@ -1,12 +1,13 @@
 """Encoding texts with a ``tokenizers`` file, in chunks that can be encoded independently.
 
-A *chunk* is a word with the white space before it. The pre-tokenizers of byte-level and word-level
-vocabularies never reach across the end of a chunk, so a text's ids are those of its chunks. Most
-chunks recur and are encoded only once by each worker.
+A *chunk* is a word with the white space before it, or the punctuation after a word's letters.
+The pre-tokenizers of byte-level and word-level vocabularies never reach across the end of a chunk,
+so a text's ids are those of its chunks. Most chunks recur and are encoded only once by each worker.
 """
 
 import os
-from itertools import chain
+import string
+from array import array
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +27,10 @@ _SLOTS, _IDS_PER_SLOT = 1 << 21, 8
 # The tokenizer's result objects are large, so it is given this many chunks at a time.
 _CHUNKS_AT_ONCE = 2048
 
+# For each byte, whether it is an ASCII letter, and whether it is a mark that ends a clause.
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+
 # White space beyond that of ASCII. A pre-token may join it to the blanks after it.
 _OTHER_SPACES = [chr(code).encode() for code in range(0x1C, 0x3001) if chr(code).isspace()]
 
@@ -80,15 +85,14 @@ class ChunkEncoder:
         keys, slots = digests[:, 0], (digests[:, 1] % _SLOTS).astype(np.int64)
         known = self._keys[slots] == keys
         new = np.flatnonzero(~known)
-        encoded = self._tokenize(chunks[new])
 
         counts = self._counts[slots].astype(np.int64)
-        counts[new] = [len(ids) for ids in encoded]
+        counts[new], new_ids = self._tokenize(chunks[new])
         places = offsets_of(counts)[:-1]
         pool = np.empty(counts.sum(), np.uint32)
         remembered = self._ids[ranges(slots[known] * _IDS_PER_SLOT, counts[known])]
         pool[ranges(places[known], counts[known])] = remembered
-        pool[ranges(places[new], counts[new])] = np.fromiter(chain(*encoded), np.uint32)
+        pool[ranges(places[new], counts[new])] = new_ids
 
         short = new[counts[new] <= _IDS_PER_SLOT]
         kept = short[np.unique(slots[short], return_index=True)[1]]
@@ -97,13 +101,14 @@ class ChunkEncoder:
         self._ids[ranges(slots[kept] * _IDS_PER_SLOT, counts[kept])] = learnt
         return counts, pool
 
-    def _tokenize(self, chunks: np.ndarray) -> list[tuple[int, ...]]:
-        encoded = []
+    def _tokenize(self, chunks: np.ndarray) -> tuple[array, array]:
+        counts, ids = array("I"), array("I")
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
             texts = [chunk.decode() for chunk in chunks[start : start + _CHUNKS_AT_ONCE]]
-            results = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded += [tuple(result.ids) for result in results]
-        return encoded
+            for result in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                counts.append(len(result))
+                ids.fromlist(result.ids)
+        return counts, ids
 
 
 class SharedEncoder:
@@ -112,8 +117,10 @@ class SharedEncoder:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         trial = ChunkEncoder(definition)
-        whole = trial.tokenizer.encode(_TRIAL, add_special_tokens=False).ids
-        if trial.encode(pa.array([_TRIAL])).ids().tolist() != whole:
+        added = trial.tokenizer.get_added_tokens_decoder().values()
+        text = " ".join([*(token.content for token in added), _TRIAL])
+        whole = trial.tokenizer.encode(text, add_special_tokens=False).ids
+        if trial.encode(pa.array([text])).ids().tolist() != whole:
             raise ValueError(f"the pre-tokens of {path} depend on text beyond the end of a word")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -122,12 +129,14 @@ class SharedEncoder:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memory.
         shared = self._shared.value
         if "encoder" not in shared:
+            # Spark already runs one task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["encoder"] = ChunkEncoder(shared["definition"])
         return shared["encoder"].encode(texts)
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of all chunks: those of the texts, and wherever white space follows a word."""
+    """The offsets of all chunks. Within a text, the two characters around a place decide."""
     blank = WHITE_SPACE.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = blank[1:] & ~blank[:-1]
@@ -137,5 +146,6 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         before = data[np.maximum(doubtful[:, None] + np.arange(-width, 0), 0)]
         spaces = [space for space in _OTHER_SPACES if len(space) == width]
         is_cut[doubtful[np.isin(before.view(f"S{width}").ravel(), spaces)]] = False
+    is_cut[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

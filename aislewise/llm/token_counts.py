@@ -19,8 +19,8 @@ from aislewise.llm.corpus import readable_text
 from aislewise.llm.encoding import SharedEncoder
 from aislewise.llm.segment_tree import SegmentTree
 
-# A leaf holds this many words. The last one of a text or an edited region holds up to twice that.
-_LEAF_WORDS = 32
+# A leaf holds this many chunks. The last one of a text or an edited region holds up to twice that.
+_LEAF_CHUNKS = 32
 
 _STATE = ["text", "char_tree", "token_tree"]
 _INDEX = "text string, char_tree array<int>, token_tree array<int>, n_tokens bigint"
@@ -69,8 +69,8 @@ def apply_edits(index: DataFrame, edits: DataFrame, encoder: SharedEncoder) -> D
 def _leaves(encoder: SharedEncoder, texts: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
     """For each text, the characters and the tokens in each of its leaves."""
     chunks = encoder.encode(texts)
-    counts = np.maximum(np.diff(chunks.bounds) // _LEAF_WORDS, 1)
-    starts = chunks.bounds[owners_of(counts)] + _LEAF_WORDS * ranges(np.zeros_like(counts), counts)
+    counts = np.maximum(np.diff(chunks.bounds) // _LEAF_CHUNKS, 1)
+    starts = chunks.bounds[owners_of(counts)] + _LEAF_CHUNKS * ranges(np.zeros_like(counts), counts)
     offsets = np.r_[starts, chunks.bounds[-1]]
     chars, tokens = (run_sums(sizes, offsets).tolist() for sizes in (chunks.chars, chunks.tokens))
     bounds = offsets_of(counts).tolist()
