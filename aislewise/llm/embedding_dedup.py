@@ -11,7 +11,7 @@ close. A meeting reports link counts and a spanning forest, never the linked pai
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,12 @@ from aislewise.llm.batches import Batches, map_batches
 from aislewise.llm.components import merge_sets, with_group_minimum
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.ranking import with_running_total
+from aislewise.session import shuffle_partitions
 from aislewise.sources.scratch import staged
 
+# Larger tiles are sent to fewer meetings. One holds at most this many numbers, 8 MB of floats.
+_TILE_NUMBERS = 1 << 21
+
 # Tiles are compared in squares of this many vectors a side, which fit a processor's cache.
 _SQUARE = 256
 
@@ -36,7 +40,7 @@ _ROUNDING = 1e-9
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, tile_size: int = 2048
+    vectors: DataFrame, threshold: float = 0.93, tile_size: int | None = None
 ) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``) of each ``label`` from a cosine of ``threshold``.
 
@@ -47,8 +51,11 @@ def near_duplicates(
     different lengths. Repeated rows link with each other and get equal results. Rows with a null id
     link like any other but are never kept. No vectors give no rows. Other columns are ignored,
     whatever their names.
+
+    ``tile_size`` changes no result. By default a tile holds one shuffle partition's share of the
+    vectors, as far as a task's memory allows.
     """
-    if not -1 <= threshold <= 1 or tile_size < 1:
+    if not -1 <= threshold <= 1 or (tile_size is not None and tile_size < 1):
         raise ValueError("threshold must be a cosine, and tile_size must be positive")
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -62,6 +69,9 @@ def near_duplicates(
     )
 
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(distinct))
+    if tile_size is None:
+        share = distinct.count() // shuffle_partitions(vectors.sparkSession)
+        tile_size = max(_SQUARE, min(share, _TILE_NUMBERS // max(len(axes.value), 1)))
 
     def compare(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -129,9 +139,14 @@ def _tiles(distinct: DataFrame, first_axis: np.ndarray, tile_size: int) -> DataF
     )
 
 
+def _reach(threshold: float) -> float:
+    """How far apart two linked unit vectors can be, along any axis."""
+    return math.sqrt(2 - 2 * threshold + _ROUNDING)
+
+
 def _meetings(tiles: DataFrame, threshold: float) -> DataFrame:
     """The members of each two tiles that may hold a link; ``left`` is empty for a tile alone."""
-    reach = math.sqrt(2 - 2 * threshold + _ROUNDING)
+    reach = _reach(threshold)
     ends = tiles.select("group", "tile", "high")
     starts = tiles.select("group", F.col("tile").alias("partner"), "low")
     near = (F.col("tile") <= F.col("partner")) & (F.col("low") - F.col("high") <= reach)
@@ -154,19 +169,23 @@ def _compare_tiles(
     nodes, copies, embeddings = pa.concat_arrays([left, right.cast(left.type)]).flatten()
     nodes, copies, vectors = nodes.to_numpy(), copies.to_numpy(), _matrix(embeddings)
     rotated, norms = _rotated(_unit(vectors), axes), np.linalg.norm(vectors, axis=1)
-    suffix = np.sqrt(np.c_[np.zeros(len(nodes)), rotated[:, ::-1] ** 2].cumsum(axis=1))[:, ::-1]
+    stops = sorted({math.ceil(share * rotated.shape[1]) for share in _CHECKPOINTS})
+    suffix = {stop: np.linalg.norm(rotated[:, stop:], axis=1) for stop in stops}
+    lead = rotated[:, 0]
 
-    def squares(start: int, stop: int) -> list[np.ndarray]:
-        return [np.arange(at, min(at + _SQUARE, stop)) for at in range(start, stop, _SQUARE)]
+    def runs(start: int, stop: int) -> list[np.ndarray]:
+        return np.split(start + np.argsort(lead[start:stop]), range(_SQUARE, stop - start, _SQUARE))
 
+    own = runs(len(left), len(nodes))
+    squares = product(runs(0, len(left)), own) if left else combinations_with_replacement(own, 2)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    sides = squares(0, len(left) or len(nodes)), squares(len(left), len(nodes))
-    for rows, columns in product(*sides):
-        if rows[0] > columns[0]:
+    for rows, columns in squares:
+        if lead[columns[0]] - lead[rows[-1]] > _reach(threshold):
             continue
+        apart = rows is not columns
         rows, columns = _within_bound(rotated, suffix, rows, columns, threshold - _ROUNDING)
         cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-        linked = (cosines >= threshold) & (rows[:, None] < columns)
+        linked = (cosines >= threshold) & (apart | (rows[:, None] < columns))
         if linked.any():
             links[rows] += linked @ copies[columns]
             links[columns] += copies[rows] @ linked
@@ -176,14 +195,20 @@ def _compare_tiles(
 
 
 def _within_bound(
-    rotated: np.ndarray, suffix: np.ndarray, rows: np.ndarray, columns: np.ndarray, floor: float
+    rotated: np.ndarray,
+    suffix: dict[int, np.ndarray],
+    rows: np.ndarray,
+    columns: np.ndarray,
+    floor: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Accumulate a square's products, dropping rows and columns that cannot reach ``floor``."""
-    stops = sorted({math.ceil(share * rotated.shape[1]) for share in _CHECKPOINTS})
+    """Accumulate a square's products, dropping rows and columns that cannot reach ``floor``.
+
+    ``suffix`` holds the vectors' norms from each dimension on at which the bound is tested.
+    """
     products = 0.0
-    for start, stop in pairwise([0, *stops]):
+    for start, stop in pairwise([0, *suffix]):
         products += rotated[rows, start:stop] @ rotated[columns, start:stop].T
-        possible = products + np.outer(suffix[rows, stop], suffix[columns, stop]) >= floor
+        possible = products + np.outer(suffix[stop][rows], suffix[stop][columns]) >= floor
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
         if not len(rows):
