@@ -39,7 +39,8 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, name, sta
 
 
 def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path):
-    clean = {i: prose(i, 12) for i in range(90)} | {90: prose(90, 400)}
+    # Lengths vary, so that whole documents can add up to the targets of the mix.
+    clean = {i: prose(i, 6 + i % 17) for i in range(90)} | {90: prose(90, 400)}
     planted = {
         **{i: f"{clean[i]}\n{FOOTER}" for i in range(30)},
         **{i: f"{clean[i]} {PASSAGE}" for i in (40, 41, 42)},
