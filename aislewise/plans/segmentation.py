@@ -17,7 +17,7 @@ from aislewise.operators.vector_format import VectorFormat
 from aislewise.session import side_by_side
 from aislewise.sources.csv_exports import export_features, export_searches
 from aislewise.sources.journal import Journal, Step
-from aislewise.sources.scratch import checkpointed
+from aislewise.sources.scratch import checkpointed, staged
 
 _MODEL = "segment_model"
 
@@ -41,7 +41,7 @@ def segment_users(
     earlier results in place.
     """
     spark = searches.sparkSession
-    searches = checkpointed(flatten(recent(searches, TimeWindow(as_of, days))))
+    searches = staged(flatten(recent(searches, TimeWindow(as_of, days))))
     features = checkpointed(packed_features(searches, encoder, category_counts=True))
     if features.isEmpty():
         _log.warning("nobody searched in the %d days up to %s", days, as_of)
