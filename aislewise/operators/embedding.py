@@ -7,6 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.features import category_profiles, user_behaviour
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.searches import query_texts
 from aislewise.operators.vector_format import VectorFormat
@@ -26,11 +27,12 @@ class QueryEncoder(ABC):
         """Like ``pack``, with ``embedding`` as a plain array."""
         return self.format.expand(self.pack(queries), "embedding")
 
-    def pack_user_means(self, users: DataFrame, searches: DataFrame) -> DataFrame:
-        """Add ``query_embedding``, in ``format``: the mean over a user's queries, repeats included.
+    def pack_users(self, searches: DataFrame, category_counts: bool = False) -> DataFrame:
+        """The ``user_behaviour`` of each user who typed a query, and their ``query_embedding``.
 
-        ``users`` has a ``user_id`` and a positive ``search_count`` taken from the same searches.
+        That is the mean over their queries, repeats included, in ``format``.
         """
+        users = category_profiles(searches) if category_counts else user_behaviour(searches)
         means = (
             attach_embeddings(searches, self.encode(query_texts(searches)))
             .groupBy("user_id")
@@ -38,6 +40,10 @@ class QueryEncoder(ABC):
         )
         return users.join(never_broadcast(means), "user_id")
 
+    def encode_users(self, searches: DataFrame, category_counts: bool = False) -> DataFrame:
+        """Like ``pack_users``, with ``query_embedding`` as a plain array."""
+        return self.format.expand(self.pack_users(searches, category_counts), "query_embedding")
+
 
 def attach_embeddings(searches: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each user's distinct queries, with their number of ``searches`` and the query's vector.

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.embedding import QueryEncoder
 from aislewise.operators.searches import clicks_of
 
 BEHAVIOUR = ("search_count", "click_count", "search_click_ratio")
@@ -28,25 +27,25 @@ def main_category() -> Column:
 
 def category_profiles(searches: DataFrame) -> DataFrame:
     """``user_totals`` with ``category_counts``, in category order, and the main category."""
-    searched, clicked = F.sum("queries"), F.sum("clicks")
-    named = F.col("category").isNotNull()
-    entries = F.collect_list(F.when(named, F.struct("category", "searches")))
-    best = F.min(F.when(named, F.struct((-F.col("searches")).alias("rank"), "category")))
-    return (
-        searches.dropna(subset="user_id")
-        .groupBy("user_id", "category")
-        .agg(
-            F.count("*").alias("searches"),
-            F.count("search_query").alias("queries"),
-            F.sum(clicks_of(searches)).alias("clicks"),
-        )
-        .groupBy("user_id")
-        .agg(
-            *_behaviour(searched, clicked),
-            F.sort_array(entries).alias("category_counts"),
-            F.coalesce(best["category"], F.lit(NO_CATEGORY)).alias("main_category"),
-        )
-    )
+    by_category = searches.dropna(subset="user_id").groupBy("user_id", "category")
+    return _profiles(by_category.agg(*_category_sums(searches, F.lit(True))))
+
+
+def word_profiles(searches: DataFrame, words: str) -> DataFrame:
+    """``category_profiles`` and each user's ``word_weights``, from one pass and without a join.
+
+    Every search shares a weight of 1 among the entries of its list ``words``. The weights are
+    summed per ``token`` and listed in token order, so the vocabulary bounds their number.
+    """
+    # A search is counted on a row without a token, and each of its words on a further row.
+    tokens = F.array_prepend(F.coalesce(words, F.array()), None)
+    rows = searches.dropna(subset="user_id").withColumn("token", F.explode(tokens))
+    is_search = F.col("token").isNull()
+    category = F.when(is_search, F.col("category")).alias("category")
+    weight = F.sum(F.try_divide(F.lit(1), F.array_size(words))).alias("weight")
+    sums = rows.groupBy("user_id", category, "token").agg(weight, *_category_sums(rows, is_search))
+    weights = F.collect_list(F.when(~is_search, F.struct("token", "weight")))
+    return _profiles(sums, F.sort_array(weights).alias("word_weights"))
 
 
 def user_behaviour(searches: DataFrame) -> DataFrame:
@@ -54,23 +53,25 @@ def user_behaviour(searches: DataFrame) -> DataFrame:
     return user_totals(searches, main_category()).where(F.col("search_count") > 0)
 
 
-def packed_features(
-    searches: DataFrame, encoder: QueryEncoder, category_counts: bool = False
-) -> DataFrame:
-    """``user_behaviour`` and the user's mean ``query_embedding``, in the encoder's format."""
-    if category_counts:
-        users = category_profiles(searches).where(F.col("search_count") > 0)
-    else:
-        users = user_behaviour(searches)
-    return encoder.pack_user_means(users, searches)
+def _category_sums(rows: DataFrame, is_search: Column) -> list[Column]:
+    return [
+        F.count_if(is_search).alias("searches"),
+        F.count(F.when(is_search, F.col("search_query"))).alias("queries"),
+        F.sum(F.when(is_search, clicks_of(rows))).alias("clicks"),
+    ]
 
 
-def user_features(
-    searches: DataFrame, encoder: QueryEncoder, category_counts: bool = False
-) -> DataFrame:
-    """``packed_features`` with ``query_embedding`` as a plain array."""
-    packed = packed_features(searches, encoder, category_counts)
-    return encoder.format.expand(packed, "query_embedding")
+def _profiles(sums: DataFrame, *more: Column) -> DataFrame:
+    """From ``_category_sums`` per user and category to one row per user."""
+    named = F.col("category").isNotNull()
+    entries = F.collect_list(F.when(named, F.struct("category", "searches")))
+    best = F.min(F.when(named, F.struct((-F.col("searches")).alias("rank"), "category")))
+    return sums.groupBy("user_id").agg(
+        *_behaviour(F.sum("queries"), F.sum("clicks")),
+        F.sort_array(entries).alias("category_counts"),
+        F.coalesce(best["category"], F.lit(NO_CATEGORY)).alias("main_category"),
+        *more,
+    )
 
 
 def _behaviour(searched: Column, clicked: Column) -> list[Column]:

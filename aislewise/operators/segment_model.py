@@ -1,6 +1,6 @@
 """The fitted segmentation: principal components, z-scores and k-means centres.
 
-Its input is a table of ``packed_features``, with the format in which their vectors are ``held``.
+Its input comes from an encoder's ``pack_users``, with the format in which the vectors are ``held``.
 """
 
 import json

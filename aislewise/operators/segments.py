@@ -123,10 +123,15 @@ def top_category_lists(users: DataFrame, group: Sequence[str] = ("cluster",)) ->
     )
 
 
-def describe(users: DataFrame, components: Sequence[str]) -> DataFrame:
-    """The segment report: each segment's profile, name and top categories."""
+def describe(
+    users: DataFrame, components: Sequence[str], kinds: DataFrame | None = None
+) -> DataFrame:
+    """The segment report: each segment's profile, name and top categories.
+
+    ``kinds``, a histogram of the users by cluster and main category, spares a pass over them.
+    """
     named = with_names(profile(users, components)).drop("fallback_name")
-    return named.join(top_category_lists(users), "cluster")
+    return named.join(top_category_lists(users if kinds is None else kinds), "cluster")
 
 
 def categories_by_name(report: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def search_histogram(users: DataFrame, width: int = 5) -> DataFrame:
     """Users per segment and bin of searches. Bins start at 1 and both bounds are inclusive."""
     low = F.col("search_count") - (F.col("search_count") - 1) % width
     return users.groupBy("cluster", low.alias("bin_low"), (low + width - 1).alias("bin_high")).agg(
-        F.count("*").alias("users")
+        F.sum(head_count(users)).alias("users")
     )
 
 
@@ -154,9 +159,8 @@ def box_plot(users: DataFrame, feature: str = "search_click_ratio") -> DataFrame
     and ranked by a distributed running total, and a quartile is read off the ranks by an ordinary
     aggregate, interpolating linearly between neighbours. Only one row per cluster is broadcast.
     """
-    values = checkpointed(
-        users.groupBy("cluster", F.col(feature).cast("double").alias("value")).count()
-    )
+    alike = users.groupBy("cluster", F.col(feature).cast("double").alias("value"))
+    values = checkpointed(alike.agg(F.sum(head_count(users)).alias("count")))
     ranked = with_running_total(values, "reached", F.col("count"), ["value"], ["cluster"])
     sizes = values.groupBy("cluster").agg(F.sum("count").alias("size"))
 

@@ -10,6 +10,7 @@ from aislewise.functions.planning import computed_once
 from aislewise.functions.text import words
 from aislewise.functions.vectors import combine_rows, to_matrix
 from aislewise.operators.embedding import QueryEncoder, spread_texts, weighted_mean
+from aislewise.operators.features import word_profiles
 from aislewise.operators.joins import lookup, never_broadcast
 from aislewise.operators.vector_format import VectorFormat
 
@@ -84,24 +85,20 @@ class _BroadcastWordEncoder(QueryEncoder):
             *queries.columns, known.alias("known_words"), mean.alias("embedding")
         )
 
-    def pack_user_means(self, users: DataFrame, searches: DataFrame) -> DataFrame:
+    def pack_users(self, searches: DataFrame, category_counts: bool = False) -> DataFrame:
         """A mean of word means is a weighted sum of word vectors, so no vector is shuffled.
 
         Only one weight per user and word is aggregated. A user's list of them cannot be longer than
         the vocabulary, whose size has been checked.
         """
-        weights = (
-            self._with_known_words(searches.dropna(subset=["user_id", "search_query"]))
-            .select("user_id", F.size("_words").alias("known"), F.explode("_words").alias("token"))
-            .groupBy("user_id", "token")
-            .agg(F.sum(1 / F.col("known")).alias("weight"))
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("_mix"))
-        )
-        mean = _recipe(F.col("_mix.token"), F.col("_mix.weight"), F.col("search_count"))
-        return users.join(weights, "user_id", "left").select(
-            *users.columns, mean.alias("query_embedding")
+        weights, searched = F.col("word_weights"), F.col("search_count")
+        users = (
+            word_profiles(self._with_known_words(searches), "_words")
+            .where(searched > 0)
+            .withColumn("query_embedding", _recipe(weights["token"], weights["weight"], searched))
+            .drop("word_weights")
         )
+        return users if category_counts else users.drop("category_counts")
 
     def _with_known_words(self, frame: DataFrame) -> DataFrame:
         """Add ``_words``, the query's words that have a vector, looked up in a set in the JVM."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from aislewise.functions.calendar import TimeWindow
 from aislewise.operators.embedding import QueryEncoder
-from aislewise.operators.features import packed_features
 from aislewise.operators.searches import recent
 from aislewise.plans.search_log import SearchLog, write_documents
 from aislewise.plans.segmentation import load_model
@@ -33,7 +32,7 @@ def refresh_segments(
     model = load_model(delivery.sparkSession, model_folder)
 
     def label_users(step: Step) -> None:
-        features = packed_features(recent(log.searches, window), encoder)
+        features = encoder.pack_users(recent(log.searches, window))
         step.publish({CURRENT_SEGMENTS: model.label(features, encoder.format)})
         step.notes["segments as of"] = window.end.isoformat()
 

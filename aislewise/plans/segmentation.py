@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.functions.calendar import TimeWindow
 from aislewise.operators import segments
 from aislewise.operators.embedding import QueryEncoder
-from aislewise.operators.features import packed_features
 from aislewise.operators.pairs import PairClusters, scatter_points
 from aislewise.operators.pca import COMPONENTS
 from aislewise.operators.searches import flatten, recent
-from aislewise.operators.segment_model import SEGMENTS, SegmentModel
+from aislewise.operators.segment_model import SEGMENTS, SegmentModel, behaviour_histogram
 from aislewise.operators.vector_format import VectorFormat
 from aislewise.session import side_by_side
 from aislewise.sources.csv_exports import export_features, export_searches
@@ -42,7 +41,7 @@ def segment_users(
     """
     spark = searches.sparkSession
     searches = staged(flatten(recent(searches, TimeWindow(as_of, days))))
-    features = checkpointed(packed_features(searches, encoder, category_counts=True))
+    features = checkpointed(encoder.pack_users(searches, category_counts=True))
     if features.isEmpty():
         _log.warning("nobody searched in the %d days up to %s", days, as_of)
         return {}
@@ -69,10 +68,11 @@ def _publish_segments(
     _save(step, model)
     step.notes["variance kept"] = float(projection.variance_ratios.sum())
 
+    kinds = behaviour_histogram(users, "cluster", "main_category")
     report, quartiles = side_by_side(
         spark,
-        lambda: checkpointed(segments.describe(users, projection.names)),
-        lambda: segments.box_plot(users),
+        lambda: checkpointed(segments.describe(users, projection.names, kinds)),
+        lambda: segments.box_plot(kinds),
     )
     return step.publish(
         {
@@ -83,7 +83,7 @@ def _publish_segments(
             "chart_shares": report.select("cluster", "segment_name", "size", "share_pct"),
             "chart_points": scatter_points(users, projection.names),
             "chart_categories": segments.categories_by_name(report),
-            "chart_search_histogram": segments.search_histogram(users),
+            "chart_search_histogram": segments.search_histogram(kinds),
         }
     )
 
@@ -103,7 +103,7 @@ def train_model(
     clusters: int = SEGMENTS,
 ) -> DataFrame:
     """Fit and save a model, and store and return the assignments of the users it was fitted on."""
-    features = checkpointed(packed_features(recent(searches, window), encoder))
+    features = checkpointed(encoder.pack_users(recent(searches, window)))
     model, users = SegmentModel.fit(features, encoder.format, components, clusters)
     with Journal(searches.sparkSession, output).step(f"training as of {window.end}") as step:
         _save(step, model)
@@ -115,7 +115,7 @@ def score_users(
 ) -> DataFrame:
     """Label a window's users with the model saved in ``output``; store and return the labels."""
     spark = searches.sparkSession
-    features = packed_features(recent(searches, window), encoder)
+    features = encoder.pack_users(recent(searches, window))
     scored = load_model(spark, output).score(features, encoder.format)
     with Journal(spark, output).step(f"scoring as of {window.end}") as step:
         return step.publish({"scored_users": scored})["scored_users"]

@@ -29,7 +29,7 @@ def stored_behaviour(shop: ShopData, as_of: datetime) -> DataFrame:
 def stored_features(shop: ShopData, as_of: datetime) -> tuple[DataFrame, VectorFormat]:
     """All user features, computed once, and the format of their vectors."""
     encoder = word_encoder(shop.token_vectors)
-    users = features.packed_features(last_30_days(shop, as_of), encoder)
+    users = encoder.pack_users(last_30_days(shop, as_of))
     return checkpointed(users), encoder.format
 
 
@@ -75,7 +75,7 @@ def attach_embeddings(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def user_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One row per searching user: totals, click ratio, main category and mean query vector."""
     shop = ShopData(spark, data_dir)
-    return features.user_features(last_30_days(shop, as_of), word_encoder(shop.token_vectors))
+    return word_encoder(shop.token_vectors).encode_users(last_30_days(shop, as_of))
 
 
 def export_features_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -83,7 +83,7 @@ def export_features_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS
     shop = ShopData(spark, data_dir)
     journal = Journal(spark, scratch_folder(spark, "export"))
     encoder = word_encoder(shop.token_vectors)
-    users = features.user_features(last_30_days(shop, as_of), encoder, category_counts=True)
+    users = encoder.encode_users(last_30_days(shop, as_of), category_counts=True)
     with journal.step("export features") as step:
         csv_exports.export_features(step, users)
     return csv_exports.read_exported_features(journal)

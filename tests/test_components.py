@@ -6,7 +6,6 @@ import pytest
 from numpy.testing import assert_allclose
 
 from aislewise.functions.vectors import blocks, combine_rows
-from aislewise.operators.features import user_features
 from aislewise.operators.partials import BatchSummer
 from aislewise.operators.pca import Projection
 from aislewise.operators.searches import query_texts
@@ -47,7 +46,7 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(
     encoder = word_encoder(shop.token_vectors, broadcast_bytes=0)
     vectors = encoder.encode(query_texts(searches))
     assert_matches_sql(vectors, awkward_shop, features_sql.EMBED_QUERIES)
-    assert_matches_sql(user_features(searches, encoder), awkward_shop, features_sql.USER_FEATURES)
+    assert_matches_sql(encoder.encode_users(searches), awkward_shop, features_sql.USER_FEATURES)
 
 
 def test_combining_rows_in_blocks_equals_summing_them_one_by_one():

@@ -2,7 +2,6 @@
 
 import numpy as np
 
-from aislewise.operators.features import user_features
 from aislewise.operators.searches import query_texts
 from aislewise.operators.topics import query_topics
 from aislewise.plans.segmentation import segment_users
@@ -17,7 +16,7 @@ def test_the_segmentation_runs_on_a_transformer(spark, awkward_shop, tmp_path):
     shop = ShopData(spark, awkward_shop)
     encoder = stand_in_encoder(shop.token_vectors)
     segments = segment_users(shop.searches, encoder, str(tmp_path), AS_OF)["user_segments"]
-    features = user_features(last_30_days(shop, AS_OF), encoder)
+    features = encoder.encode_users(last_30_days(shop, AS_OF))
     users = features.join(segments.select("user_id", "cluster"), "user_id", "full").toPandas()
     assert_good_clustering(segment_points(users), users["cluster"], 5)
 
