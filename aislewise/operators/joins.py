@@ -62,13 +62,14 @@ def lookup(
     how: str = "inner",
     probe: DataFrame | None = None,
     has_vectors: bool = False,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Join every fact to its row in ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     Spark broadcasts a table that is small enough. Beyond that, the facts of each hot key are salted
     over several tasks and only that key's table row is replicated. The salt is a hash of the fact,
-    so a retried task sends each row where it went before. Facts therefore need some column that
-    tells them apart; merge exact copies first.
+    so a retried task sends each row where it went before. No hash can part exact copies, so with
+    ``has_copies`` the salt is the number of the fact's partition, which a retry also keeps.
 
     If the facts are costly to compute, name as ``probe`` the table that they come from, and hot
     keys are looked for there.
@@ -87,7 +88,8 @@ def lookup(
         marked = frame.select("*", fingerprint).join(hot, "_key", "left")
         return marked.select(*frame.columns, salt.alias("_salt"))
 
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), ways))
+    lot = F.spark_partition_id() if has_copies else F.xxhash64(*facts.columns)
+    spread = salted(facts, F.pmod(lot, ways))
     replicated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(strategy(replicated), [*keys, "_salt"], how).drop("_salt")
 

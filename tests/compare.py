@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # What any reader of RFC 4180 files with a header needs to be told.
@@ -70,3 +71,9 @@ def files_read(scan: DataFrame) -> int:
     scan.collect()
     leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
     return leaf.metrics().apply("numFiles").value()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that lie in its largest partition."""
+    sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)

@@ -14,18 +14,13 @@ from aislewise.plans.sql_reports import KPI_STATEMENTS, run_sql
 from aislewise.queries import cohorts, estimates, features, kpis, search_log, segments
 from aislewise.sources.memory import small_table
 from aislewise.sources.scratch import shared_folder
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, largest_task_share, rows
 
 
 def plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task_share(result: DataFrame) -> float:
-    sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def skewed_facts(spark) -> DataFrame:
     """A third of the rows have key 0, a third have no key, and the rest have rare keys."""
@@ -49,6 +44,21 @@ def test_a_salted_lookup_spreads_hot_keys_evenly(spark, no_broadcast, configure,
     assert largest_task_share(lookup(skewed_facts, table, ["key"], "left")) < 0.1
 
 
+def test_a_salted_lookup_spreads_exact_copies(spark, no_broadcast, configure, skewed_facts):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    facts, table = skewed_facts.repartition(32, "id").drop("id"), spark.range(900).toDF("key")
+    spread = lookup(facts, table, ["key"], "left", has_copies=True)
+    assert largest_task_share(lookup(facts, table, ["key"], "left")) > 0.33
+    assert largest_task_share(spread) < 0.1
+    assert_same_rows(spread, facts)
+
+
+def test_user_features_take_one_scan_and_no_join(spark, sample_shop):
+    text = plan(features.user_features(spark, sample_shop))
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (1, 2, 0)
+
+
 def test_the_plain_revenue_statement_spreads_a_hot_product(spark, no_broadcast, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 16)
