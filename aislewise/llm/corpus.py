@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import split_hot
+from aislewise.operators.joins import lookup, split_hot
 
 KEY = ["sort_id", "digest"]
 
@@ -47,6 +47,24 @@ def unboxed(frame: DataFrame, text: Column) -> DataFrame:
     return frame.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")
 
 
+def with_decisions(
+    rows: DataFrame,
+    decisions: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    stored: bool = False,
+) -> DataFrame:
+    """Join rows with texts to the decision for their ``keys``, however often a row is repeated.
+
+    The first key is the id. Only the ids of ``probe``, by default of ``rows``, are read to see
+    whether any key can be hot. Decisions may be broadcast only if ``stored``, and so of known size.
+    """
+    ordinary, hot = split_hot(rows if probe is None else probe, keys[:1])
+    suspects = ordinary.limit(0) if hot is None else hot
+    return lookup(rows, decisions, keys, how, suspects, has_vectors=not stored, has_copies=True)
+
+
 def with_lot(frame: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame:
     """Add ``lot``, a hash of ``keys`` by which the rows of a stored table can be dealt out evenly.
 

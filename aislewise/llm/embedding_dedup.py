@@ -86,7 +86,7 @@ def near_duplicates(
 
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     component = F.coalesce("first", "vec_id")
-    return lookup(rows.select("vec_id", "node"), nodes, ["node"], "left").select(
+    return lookup(rows.select("vec_id", "node"), nodes, ["node"], "left", has_copies=True).select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),

@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from aislewise.functions.planning import computed_once
 from aislewise.llm.batches import as_lists, covered, map_texts, ranges, run_sums
-from aislewise.llm.corpus import KEY, boxed, key_columns, readable_text, unboxed
+from aislewise.llm.corpus import KEY, boxed, key_columns, readable_text, unboxed, with_decisions
 from aislewise.llm.words import Words
 from aislewise.operators.joins import lookup
 from aislewise.sources.scratch import staged
@@ -73,7 +73,7 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
     mostly_removed = 100 * removed > rules.max_removed_percent * words
     thinned = mostly_removed | (words - removed < rules.min_words)
     return (
-        lookup(profiles.drop("lines"), losses, ["host", "digest"], "left")
+        lookup(profiles.drop("lines"), losses, ["host", "digest"], "left", has_copies=True)
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
         .withColumn("removed_words", F.coalesce(removed, F.lit(0)))
         .withColumn("base_failed", (words < rules.min_words) | repetitive)
@@ -86,7 +86,8 @@ def clean(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
     """The rows that ``judge`` keeps, with all their columns and without the removed lines."""
     key = [*KEY, "host"]
     kept = staged(judge(docs, rules, host).where("kept").select(*key, "removed_lines").distinct())
-    rows = boxed(docs).withColumn("host", F.xxhash64(F.col("row")[host])).join(kept, key)
+    hosted = boxed(docs).withColumn("host", F.xxhash64(F.col("row")[host]))
+    rows = with_decisions(hosted, kept, key, stored=True)
 
     text, removed, lines = F.col("row.text"), F.col("removed_lines"), F.col("lines")
     split = computed_once(F.when(F.size(removed) > 0, F.split(text, "\n")))

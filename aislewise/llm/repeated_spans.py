@@ -27,7 +27,7 @@ from aislewise.llm.batches import (
     run_sums,
     text_slices,
 )
-from aislewise.llm.corpus import KEY, boxed, key_columns, unboxed
+from aislewise.llm.corpus import KEY, boxed, key_columns, unboxed, with_decisions
 from aislewise.llm.words import Words
 
 _STOPS = list(b".!?")
@@ -106,7 +106,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 def _without_repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     spans = F.collect_set(F.struct("first", "length")).alias("spans")
     repeats = repeated_spans(docs, rule).groupBy(*KEY).agg(spans)
-    marked = boxed(docs).join(repeats.hint("merge"), KEY, "left")
+    marked = with_decisions(boxed(docs), repeats, KEY, "left")
     others = F.col("row").withField("text", F.lit("")).alias("row")
     return map_texts(marked.select(others, "row.text", "spans"), _cut, _RESULT, ["text", "spans"])
 

@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     prints = staged(fingerprints(docs, shingle_words))
     groups = staged(_first_documents(prints, max_distance))
-    return lookup(prints, groups, ["fingerprint"]).select(
+    return lookup(prints, groups, ["fingerprint"], has_copies=True).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.batches import map_texts, offsets_of, owners_of, ranges, run_sums
-from aislewise.llm.corpus import readable_text
+from aislewise.llm.corpus import readable_text, with_decisions
 from aislewise.llm.encoding import SharedEncoder
 from aislewise.llm.segment_tree import SegmentTree
 
@@ -38,7 +38,9 @@ def index_documents(docs: DataFrame, encoder: SharedEncoder) -> DataFrame:
     return map_texts(docs.select("doc_id", readable_text()), partial(_index, encoder), _INDEX)
 
 
-def apply_edits(index: DataFrame, edits: DataFrame, encoder: SharedEncoder) -> DataFrame:
+def apply_edits(
+    index: DataFrame, edits: DataFrame, encoder: SharedEncoder, probe: DataFrame | None = None
+) -> DataFrame:
     """Edit the documents of an index that was built with the same encoder, row for row.
 
     An edit replaces ``length`` characters of the document ``doc_id``, from ``start``, by
@@ -50,6 +52,9 @@ def apply_edits(index: DataFrame, edits: DataFrame, encoder: SharedEncoder) -> D
     text are moved to its ends. A null length is 0 and a null replacement is empty. Edits with a
     null start or without a document are ignored. Rows with the same id all get its edits. Other
     columns are ignored, whatever their names.
+
+    The index is searched for ids that very many rows share. If it is not stored, name its documents
+    as ``probe``, so that it is not built twice.
     """
     change = F.struct(
         F.greatest(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
@@ -62,7 +67,7 @@ def apply_edits(index: DataFrame, edits: DataFrame, encoder: SharedEncoder) -> D
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "change.*"))).alias("patch"))
     )
-    paired = index.select("doc_id", *_STATE).join(patches.hint("merge"), "doc_id", "left")
+    paired = with_decisions(index.select("doc_id", *_STATE), patches, ["doc_id"], "left", probe)
     return map_texts(paired, partial(_edit, encoder), f"{_INDEX}, {_CHANGES}", [*_STATE, "patch"])
 
 

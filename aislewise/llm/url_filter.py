@@ -54,7 +54,8 @@ def judge_urls(
     )
     expressions = urls.select("*", F.explode(_expressions(hashed)).alias("text"))
     probes = _with_digest(expressions, F.col("text"), "digest").drop("text")
-    matches = lookup(probes, hashed.select("prefix", "rule_digest", "rank"), ["prefix"])
+    ranked = hashed.select("prefix", "rule_digest", "rank")
+    matches = lookup(probes, ranked, ["prefix"], has_copies=True)
 
     # A URL goes on with its confirmed matches. It is counted apart, so it is not lost without any.
     confirmed = matches.where(F.col("digest") == F.col("rule_digest"))
