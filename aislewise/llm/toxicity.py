@@ -3,8 +3,14 @@
 A few words make a long text toxic, so a cosine over all words would find examples on the same
 topic instead. The vectors therefore have only the terms that are significantly more common in
 toxic examples. Terms are lower-cased words and their first five letters, a stem that works in any
-alphabetic language. The nearest examples vote with weights that fall with their distance, and a
-logistic curve, fitted on the examples' votes on each other, turns votes into probabilities.
+alphabetic language.
+
+A cosine sees only directions, and would take one stray use of a term for the same as ten. So every
+vector also has an anchor, a term of fixed weight, from which more uses turn it further away. The
+anchor does not grow with the text, which therefore cannot hide its insults behind padding.
+
+The nearest examples vote with weights that fall with their distance, and a logistic curve, fitted
+on the examples' votes on each other, turns votes into probabilities.
 """
 
 from collections.abc import Iterator
@@ -18,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import Batches, as_lists, map_batches, map_texts, text_slices
+from aislewise.llm.batches import Batches, as_lists, map_batches, map_texts, owners_of, text_slices
 from aislewise.llm.block_max import BlockMaxIndex
 from aislewise.llm.corpus import readable_text
 from aislewise.llm.words import Words
@@ -33,6 +39,9 @@ _PUNCTUATION = "".join(map(chr, [*range(0xA0, 0xC0), *range(0x2000, 0x2070)]))
 # Added to each cosine distance, so that an identical example does not outvote all others.
 _NEAREST_DISTANCE = 0.1
 
+# About the weight of one use of a term that every fiftieth document has.
+ANCHOR_WEIGHT = 5.0
+
 _EVIDENCE = "evidence array<struct<doc_id: bigint, cosine: double, toxic: int>>"
 
 
@@ -211,8 +220,14 @@ def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> list[pa.ListArray]:
 
 
 def _unit_vectors(rows: pa.RecordBatch | pa.Table, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows' numbers of terms, the terms, and their weights (1 + ln tf) * idf at unit length."""
+    """The rows' numbers of terms, the terms, and their weights tf * idf at unit length.
+
+    A row with any terms ends with the anchor, whose number follows those of the vocabulary.
+    """
     lengths = pc.list_value_length(rows["terms"]).to_numpy()
     terms, times = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "times"))
-    weights, owner = (1 + np.log(times)) * idf[terms], np.repeat(np.arange(len(rows)), lengths)
+    ends = np.cumsum(lengths)[lengths > 0]
+    weights = np.insert(times * idf[terms], ends, ANCHOR_WEIGHT)
+    lengths, terms = lengths + (lengths > 0), np.insert(terms, ends, len(idf))
+    owner = owners_of(lengths)
     return lengths, terms, weights / np.sqrt(np.bincount(owner, weights**2))[owner]

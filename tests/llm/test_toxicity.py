@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.llm import queries
 from aislewise.llm.block_max import BlockMaxIndex
 from aislewise.llm.corpus import read_table
-from aislewise.llm.toxicity import ToxicitySettings, fit_calibration, score_documents
+from aislewise.llm.toxicity import ANCHOR_WEIGHT, ToxicitySettings, fit_calibration, score_documents
 from aislewise.sources.memory import small_table
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
@@ -57,7 +57,8 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
 
     times = np.array([[text.count(insult) for insult in INSULTS] for _, text in docs])
     idf = np.log(501 / (1 + (times > 0).sum(axis=0))) + 1
-    vectors = (times > 0) * (1 + np.log(np.maximum(times, 1))) * idf
+    words = stems = times * idf
+    vectors = np.c_[words, stems, ANCHOR_WEIGHT * times.any(axis=1)]
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for doc_id, score, evidence in result:
         cosines = (vectors[:400] @ vectors[doc_id - 1000]).round(11)
@@ -67,6 +68,20 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
         assert score > 0.9 if doc_id % 5 == 0 else score < 0.05
 
 
+def test_a_stray_word_is_told_from_repeated_abuse_however_it_is_padded(spark):
+    def text(seed: int, uses: int, sentences: int = 3) -> str:
+        return " ".join([prose(seed, sentences), *[INSULTS[0]] * uses])
+
+    uses = {doc_id: {0: 4, 1: 5, 2: 1}.get(doc_id % 10, 0) for doc_id in range(400)}
+    known = small_table(spark, [(doc_id, int(n > 1)) for doc_id, n in uses.items()], LABELS)
+    asked = [(-3, text(900, 1)), (-2, text(901, 4)), (-1, text(902, 4, sentences=3000))]
+    docs = documents(spark, [*asked, *((doc_id, text(doc_id, n)) for doc_id, n in uses.items())])
+
+    scores = score_documents(docs, known).where("doc_id < 0").orderBy("doc_id")
+    stray, abuse, padded = (score for _, score, _ in rows(scores))
+    assert stray < 0.1 and abuse == padded > 0.9
+
+
 def test_odd_rows_and_labels_get_scores_that_depend_only_on_the_text(spark, no_broadcast):
     docs, labels = labelled_corpus(300)
     at_the_very_end = f"{prose(0, 4000)} «ZUGWUMP»,quibboxes!"
