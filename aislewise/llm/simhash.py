@@ -11,14 +11,13 @@ every close pair meets in at least one cell.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, combinations, repeat
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from aislewise.llm.batches import (
     Batches,
@@ -31,6 +30,7 @@ from aislewise.llm.batches import (
 )
 from aislewise.llm.components import with_group_minimum
 from aislewise.llm.corpus import KEY, boxed, key_columns, readable_text
+from aislewise.llm.hashing import xxh64_slices
 from aislewise.llm.words import Words
 from aislewise.operators.joins import lookup
 from aislewise.sources.scratch import staged
@@ -137,8 +137,9 @@ def _simhash(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owner, first = owners_of(shingles), ranges(words.bounds[:-1], shingles)
-    runs = words.runs(first, np.minimum(first + shingle_words, words.bounds[owner + 1]))
-    hashes = np.fromiter(map(xxh64_intdigest, runs, repeat(_SEED)), np.uint64, len(first))
+    stop = np.minimum(first + shingle_words, words.bounds[owner + 1])
+    spaced, offsets = words.spaced()
+    hashes = xxh64_slices(spaced, offsets[first], offsets[stop] - 1, _SEED)
 
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
     votes = [

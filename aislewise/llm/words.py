@@ -41,11 +41,15 @@ class Words:
         coded = words.dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
 
-    def runs(self, first: np.ndarray, stop: np.ndarray) -> Iterator[bytes]:
-        """The words from each ``first`` up to its ``stop``, joined by spaces."""
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words, each followed by one space, and the words' offsets in them."""
         kept = self._inside.copy()
         kept[self.ends] = True
-        spaced = np.where(self._inside, self.data, np.uint8(ord(" ")))[kept].tobytes()
-        offsets = offsets_of(self.ends - self.starts + 1)
+        spaced = np.where(self._inside, self.data, np.uint8(ord(" ")))[kept]
+        return spaced, offsets_of(self.ends - self.starts + 1)
+
+    def runs(self, first: np.ndarray, stop: np.ndarray) -> Iterator[bytes]:
+        """The words from each ``first`` up to its ``stop``, joined by spaces."""
+        spaced, offsets = self.spaced()
         places = map(slice, memoryview(offsets[first]), memoryview(offsets[stop] - 1))
-        return map(spaced.__getitem__, places)
+        return map(spaced.tobytes().__getitem__, places)
