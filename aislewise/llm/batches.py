@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of data at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ _SLICE_BYTES = 2 << 20
 # What a row costs besides its text, which bounds the rows in a slice of short texts.
 _ROW_BYTES = 256
 
+# Results that a task holds back go to a temporary file once they are larger than this.
+_HELD_BYTES = 32 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -32,6 +36,27 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def map_spooled(
+    frame: DataFrame, transform: Callable[[Batches], Iterable[Sequence]], ddl: str
+) -> DataFrame:
+    """Like ``map_batches``, for bulky results: a task sends none until it has read all its input.
+
+    Input and results share one socket, which can stall for good when both directions are full.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def spooled(batches: Batches) -> Iterator[list]:
+        with SpooledTemporaryFile(_HELD_BYTES) as spool:
+            with pa.ipc.new_stream(pa.PythonFile(spool, "w"), schema) as writer:
+                for columns in transform(batches):
+                    writer.write_batch(pa.record_batch(list(columns), schema=schema))
+            spool.seek(0)
+            for batch in pa.ipc.open_stream(pa.PythonFile(spool, "r")):
+                yield batch.columns
+
+    return map_batches(frame, spooled, ddl)
+
+
 def map_texts(
     frame: DataFrame, compute: Callable[..., Sequence], ddl: str, inputs: Sequence[str] = ("text",)
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The model draws pieces independently until it draws the end of the document. A text's probability
 is the sum over all its segmentations, which a forward recursion in log space computes. No piece
-reaches across white space, so that sum is a product over words, and each distinct word's lattice
-is solved once. Texts are read with A to Z lower-cased and with single spaces between their words.
+reaches across white space, so that sum is a product over words, and the lattices are solved for the
+vocabulary, not for each text. Texts are read with A to Z lower-cased and with single spaces between
+their words.
 
 A whole-word unigram model with add-one smoothing is scored alongside as a baseline.
 """
@@ -11,6 +12,7 @@ A whole-word unigram model with add-one smoothing is scored alongside as a basel
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from aislewise.llm.batches import Batches, as_lists, budgeted, map_batches, run_sums, text_slices
+from aislewise.llm.batches import (
+    Batches,
+    as_lists,
+    budgeted,
+    map_batches,
+    map_spooled,
+    owners_of,
+    text_slices,
+)
 from aislewise.llm.corpus import readable_text
 from aislewise.llm.lattice import Lattice, PieceTrie
-from aislewise.llm.words import Words
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import fits_broadcast, lookup
+from aislewise.session import shuffle_partitions
 from aislewise.sources.scratch import staged
 
 # Stands for the end of a document among the words; no real word is empty.
@@ -38,11 +48,20 @@ _LATTICE_BYTES = 1 << 17
 # Longer words are never broadcast, so that a number of words bounds a broadcast's size.
 _COMMON_WORD_BYTES = 48
 
+# How many slices of text share one tally of their words, and one look-up of the common words.
+_COUNTED_SLICES, _SCORED_SLICES = 64, 8
+
+# With up to this many words of the vocabulary for each task, the join needs no sort.
+_HASHED_WORDS = 1_000_000
+
 _PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, "
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_likelihood double, "
     "rare array<struct<word: string, times: int>>"
 )
 
+# What the words of a document add up to.
+_SUMS = ("n_known", "log_counts", "log_likelihood")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -89,12 +108,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """A stored table with the ``count`` of each ``word`` in ``text``, and one ``END`` a row."""
 
     def count(batches: Batches) -> Iterator[list]:
-        for part in text_slices(batches):
-            codes, distinct, _ = _tokens(part["text"])
-            yield [distinct, np.bincount(codes)]
+        tallies = (_tokens(part["text"]).values.value_counts() for part in text_slices(batches))
+        for block in batched(tallies, _COUNTED_SLICES):
+            table = pa.Table.from_batches(map(pa.RecordBatch.from_struct_array, block))
+            merged = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            for batch in merged.to_batches():
+                yield [batch["values"], batch["counts_sum"]]
 
-    partial = map_batches(docs.select(readable_text()), count, "word string, count bigint")
-    return staged(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    partial = map_spooled(docs.select(readable_text()), count, "word string, count bigint")
+    # The tasks have merged their own repeats, so another aggregation before the shuffle is wasted.
+    return staged(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def adapt(prior: PieceModel, counts: DataFrame, passes: int = 2) -> PieceModel:
@@ -124,42 +147,73 @@ def score_documents(
     words may have any length. Null ids and repeated rows are scored like any other, and no
     documents give no rows.
 
-    At most ``common_words`` frequent words are broadcast. The rest are counted through a join, so
-    that number changes no result. Other columns are ignored, whatever their names.
+    At most ``common_words`` frequent words are broadcast. The rest get their counts and likelihoods
+    through a join, so that number changes no result. Other columns are ignored, whatever their
+    names.
     """
     tokens, types, common = _common_words(counts, model, common_words)
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def score(batches: Batches) -> Iterator[list]:
-        trie = PieceTrie(model.pieces)
-        for part in text_slices(batches):
-            yield [part["doc_id"], *_score(part["text"], shared.value, model, trie)]
+        for block in map(pa.concat_batches, batched(text_slices(batches), _SCORED_SLICES)):
+            yield [block["doc_id"], *_score(block["text"], shared.value)]
 
-    scores = map_batches(docs.select("doc_id", readable_text()), score, _PARTIAL_SCORES)
+    scores = map_spooled(docs.select("doc_id", readable_text()), score, _PARTIAL_SCORES)
     scores = staged(scores.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        lookup(scores.select("row", F.inline("rare")), counts, ["word"])
-        .groupBy("row")
-        .agg(
-            F.sum("times").alias("rare_known"),
-            F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_logs"),
-        )
+
+    vocabulary = _solved(counts, model)
+    fits_tasks = types <= _HASHED_WORDS * shuffle_partitions(docs.sparkSession)
+    if fits_tasks and not fits_broadcast(vocabulary):
+        vocabulary = vocabulary.hint("shuffle_hash")
+    rare = _rare_sums(scores.select("row", F.inline("rare")), vocabulary, model)
+
+    known, numerators, likelihood = (
+        F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMS
     )
-    numerators = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     return (
         scores.drop("rare")
         .join(rare, "row", "left")
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            known.alias("n_known"),
             F.lit(tokens).cast("bigint").alias("train_tokens"),
             (numerators - F.col("n_tokens") * math.log10(tokens + types + 1)).alias("base_score"),
-            "score",
+            (likelihood / math.log(10)).alias("score"),
         )
     )
 
 
+def _rare_sums(words: DataFrame, vocabulary: DataFrame, model: PieceModel) -> DataFrame:
+    """The ``_SUMS`` of each ``row``, named ``rare_*``, over a ``word`` that it has some ``times``.
+
+    Words that the vocabulary lacks are kept apart until their lattices have been solved.
+    """
+    times, is_known = F.col("times"), F.col("count").isNotNull()
+    parts = (
+        lookup(words, vocabulary, ["word"], "left")
+        .groupBy("row", F.when(~is_known, F.col("word")).alias("unknown"))
+        .agg(
+            F.sum(times).alias("times"),
+            F.sum(times * F.log10(F.col("count") + 1)).alias("log_counts"),
+            F.sum(times * F.col("log_likelihood")).alias("log_likelihood"),
+        )
+    )
+
+    def complete(batches: Batches) -> Iterator[list]:
+        trie = PieceTrie(model.pieces)
+        for batch in batches:
+            row, unknown, uses, log_counts, likelihoods = batch.columns
+            coded = unknown.dictionary_encode()
+            solved = pc.take(_log_likelihoods(coded.dictionary, model, trie), coded.indices)
+            known = pc.if_else(unknown.is_null(), uses, 0)
+            yield [row, known, log_counts, pc.coalesce(likelihoods, pc.multiply(solved, uses))]
+
+    schema = "row bigint, n_known bigint, log_counts double, log_likelihood double"
+    sums = (F.sum(name).alias(f"rare_{name}") for name in _SUMS)
+    return map_spooled(parts, complete, schema).groupBy("row").agg(*sums)
+
+
 def _expected_uses(model: PieceModel, counts: DataFrame) -> np.ndarray:
     def tally(batches: Batches) -> Iterator[list]:
         trie, uses = PieceTrie(model.pieces), np.zeros(len(model.pieces))
@@ -182,23 +236,25 @@ def _common_words(counts: DataFrame, model: PieceModel, most: int) -> tuple[int,
         tokens, types = tokens + band_tokens, types + band_types
         lowest = number if types <= most else lowest
 
+    common = counts.where((band >= lowest) & (F.octet_length("word") <= _COMMON_WORD_BYTES))
+    return tokens, types, _solved(common, model).toArrow().combine_chunks()
+
+
+def _solved(counts: DataFrame, model: PieceModel) -> DataFrame:
+    """Add each counted word's ``log_likelihood``."""
+
     def solve(batches: Batches) -> Iterator[list]:
         trie = PieceTrie(model.pieces)
         for batch in batches:
             yield [*batch.columns, _log_likelihoods(batch["word"], model, trie)]
 
-    common = counts.where((band >= lowest) & (F.octet_length("word") <= _COMMON_WORD_BYTES))
-    solved = map_batches(common, solve, "word string, count bigint, log_likelihood double")
-    return tokens, types, solved.toArrow().combine_chunks()
+    return map_spooled(counts, solve, "word string, count bigint, log_likelihood double")
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The codes of the texts' words and ends, the distinct tokens, and each text's offset."""
-    words = Words(pc.ascii_lower(texts))
-    codes, distinct = words.coded()
-    with_ends = np.insert(codes, words.bounds[1:], len(distinct))
-    bounds = words.bounds + np.arange(len(words.bounds))
-    return with_ends, pa.concat_arrays([distinct, pa.array([END])]), bounds
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text's words and its ``END``, which is what a split finds after a final space."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), END, " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
 
 
 def _lattices(
@@ -215,25 +271,26 @@ def _log_likelihoods(words: pa.Array, model: PieceModel, trie: PieceTrie) -> np.
     return np.where(pc.equal(words, END), model.log_end, result)
 
 
-def _score(texts: pa.Array, common: pa.Table, model: PieceModel, trie: PieceTrie) -> list:
-    """Each text's score, its baseline sums over the common words, and its other words."""
-    codes, distinct, bounds = _tokens(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    places = pc.index_in(common["word"], distinct)
-    present, places = common.filter(places.is_valid()), places.drop_null().to_numpy()
+def _score(texts: pa.Array, common: pa.Table) -> list:
+    """Each text's number of tokens, its ``_SUMS`` over the common words, and its other words."""
+    tokens = _tokens(texts)
+    bounds = tokens.offsets.to_numpy()
+    places = pc.index_in(tokens.values, common["word"]).fill_null(len(common)).to_numpy()
 
-    counts, likelihoods = np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
-    counts[places], likelihoods[places] = present["count"], present["log_likelihood"]
-    is_rare = counts == 0
-    likelihoods[is_rare] = _log_likelihoods(distinct.filter(is_rare), model, trie)
+    def total(of_common: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.append(of_common, 0.0)[places], bounds[:-1])
 
-    pairs, times = np.unique((owner * len(distinct) + codes)[is_rare[codes]], return_counts=True)
-    rare_owner, rare_code = np.divmod(pairs, len(distinct))
-    rare = pa.StructArray.from_arrays([distinct.take(rare_code), times], ["word", "times"])
+    others = np.flatnonzero(places == len(common))
+    n_others = np.diff(np.searchsorted(others, bounds))
+    coded = tokens.values.take(others).dictionary_encode()
+    pairs = owners_of(n_others) * len(coded.dictionary) + coded.indices.to_numpy()
+    pairs, times = np.unique(pairs, return_counts=True)
+    owner, code = np.divmod(pairs, len(coded.dictionary))
+    rare = pa.StructArray.from_arrays([coded.dictionary.take(code), times], ["word", "times"])
     return [
         np.diff(bounds),
-        run_sums(~is_rare[codes], bounds),
-        np.bincount(owner, np.log10(counts + 1)[codes]),
-        np.bincount(owner, likelihoods[codes]) / math.log(10),
-        as_lists(rare, np.bincount(rare_owner, minlength=len(texts))),
+        np.diff(bounds) - n_others,
+        total(np.log10(common["count"].to_numpy() + 1)),
+        total(common["log_likelihood"].to_numpy()),
+        as_lists(rare, np.bincount(owner, minlength=len(texts))),
     ]

@@ -18,7 +18,7 @@ from aislewise.llm.encoding import tokenizer_file
 from aislewise.llm.language_model import END, PieceModel, adapt, score_documents, word_counts
 from aislewise.llm.lattice import Lattice, PieceTrie
 from tests.compare import assert_matches_sql, assert_same_rows, rows
-from tests.llm.corpora import documents, lower_ascii, words_of
+from tests.llm.corpora import documents, lower_ascii, prose, words_of
 
 PIECES = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" bab", b"bbbb"]
 PROBS = np.arange(1, 10) / 50
@@ -84,6 +84,32 @@ def test_scores_are_those_of_brute_force_however_few_words_are_broadcast(any_cor
     assert np.exp(model.log_probs).sum() + math.exp(model.log_end) == pytest.approx(1)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZÉ \t\n\x0b\x0c\r\x00\x1c\x85\xa0", max_size=8), min_size=1))
+def test_tokens_are_a_texts_words_and_one_end(texts):
+    expected = [[*words_of(lower_ascii(text)), END] for text in texts]
+    assert language_model._tokens(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_word_is_not_solved_again_by_every_task_that_meets_it(spark, no_broadcast, prior):
+    edges = spark.sparkContext.accumulator(0)
+
+    class Watched:
+        """Log probabilities that count the lattice edges which ask for them."""
+
+        def __getitem__(self, pieces):
+            edges.add(len(pieces))
+            return prior.log_probs[pieces]
+
+    def edges_solved(tasks: int) -> int:
+        docs = spark.range(0, 8, 1, tasks).toDF("doc_id").withColumn("text", F.lit(prose(1)))
+        model, before = PieceModel(prior.pieces, Watched(), prior.log_end), edges.value
+        assert len(rows(score_documents(docs, model, word_counts(docs), common_words=0))) == 8
+        return edges.value - before
+
+    assert edges_solved(8) == edges_solved(1) > 0
+
+
 def test_adapting_helps_held_out_texts_and_exposes_gibberish(spark, sample_shop, prior):
     docs = read_table(spark, sample_shop, "documents")
     counts, held_out = word_counts(docs.where(~in_fold(2, 7))), docs.where(in_fold(2, 7))
