@@ -11,7 +11,9 @@ from aislewise.sources.journal import Journal
 
 # Each KPI as one query block and as a rewrite that pre-aggregates in a common table expression.
 # Publishing both side by side shows that the rewrite gives the same figures. The plain revenue
-# form joins single purchases, so it spreads each product's purchases over 32 salts.
+# form joins single purchases, so it spreads each product's purchases over 32 salts. Spark
+# estimates the salted catalogue at the size of the unsalted one and would broadcast it, so a hint
+# asks for a merge join, which holds neither side in memory.
 KPI_STATEMENTS = {
     ("weekly_active_users", "plain"): """
         SELECT trunc(CAST(event_time AS DATE), 'week') AS label, count(DISTINCT user_id) AS value
@@ -26,7 +28,7 @@ KPI_STATEMENTS = {
         SELECT monday AS label, count(*) AS value FROM user_weeks GROUP BY monday
     """,
     ("revenue_per_category", "plain"): """
-        SELECT category AS label, sum(price) AS value
+        SELECT /*+ MERGE(e) */ category AS label, sum(price) AS value
         FROM shop_products p
         JOIN LATERAL explode(sequence(0, 31)) AS salts(salt)
         JOIN shop_events e ON e.product_id = p.product_id AND pmod(xxhash64(event_id), 32) = salt

@@ -14,6 +14,7 @@ from aislewise.plans.sql_reports import KPI_STATEMENTS, run_sql
 from aislewise.queries import cohorts, estimates, features, kpis, search_log, segments
 from aislewise.sources.memory import small_table
 from aislewise.sources.scratch import shared_folder
+from aislewise.sources.tables import ShopData
 from tests.compare import assert_same_rows, largest_task_share, rows
 
 
@@ -75,6 +76,18 @@ def test_the_plain_revenue_statement_spreads_a_hot_product(spark, no_broadcast,
     assert largest_task_share(run_sql(spark, tables, joined)) < 0.12
 
 
+def test_the_plain_revenue_statement_never_broadcasts_the_salted_catalogue(spark, sample_shop):
+    shop = ShopData(spark, sample_shop)
+    tables = {"shop_events": shop.events, "shop_products": shop.products}
+    plain, rewritten = (
+        run_sql(spark, tables, KPI_STATEMENTS["revenue_per_category", form])
+        for form in ("plain", "cte")
+    )
+    assert fits_broadcast(shop.products)
+    assert_same_rows(plain, rewritten)
+    assert "Broadcast" not in plan(plain)
+
+
 def test_the_retention_estimate_shuffles_no_sketches_for_large_user_tables(
     spark, sample_shop, no_broadcast
 ):
