@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.calendar import midnight, week_of
 from aislewise.functions.events import EVENT_TYPES, PURCHASED, is_type
-from aislewise.operators.activity import count_weekly_users
+from aislewise.operators.activity import count_weekly_users, user_weeks
 from aislewise.operators.cohorts import cohort_retention
 from aislewise.operators.ranking import in_order
 from aislewise.operators.revenue import revenue_per_category
 from aislewise.session import side_by_side
-from aislewise.sources.journal import Journal, Step
+from aislewise.sources.journal import DENSE, Journal, Step
 from aislewise.sources.schemas import EVENTS, PRODUCTS, Table
 
 WEEK_USER = Table("events_by_week_user", {**EVENTS.columns, "week": "date"}, ("week",))
@@ -29,6 +29,9 @@ PRODUCTS_BY_ID = Table("products_by_id", PRODUCTS.columns)
 
 _COVERED = "event folders in the layouts"
 
+# Shuffled rows compress best with the numbers first and the texts from least to most varied.
+_SHUFFLED = ("event_time", "event_id", "event_type", "product_id", "user_id")
+
 
 def _type_key(event_type: Column) -> Column:
     """A type's folder name. Odd types get a digest, because folder names lose blanks and case."""
@@ -40,16 +43,21 @@ def _arranged(frame: DataFrame, *order: str) -> DataFrame:
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _write_events(step: Step, layout: Table, events: DataFrame, folder: Column, key: str) -> None:
+    """A row's ``folder`` follows from its other columns, so it is added after the shuffle."""
+    [name], order = layout.partition_by, (key, "event_time", "event_id")
+    ranged = EVENTS.require(events).select(*_SHUFFLED).repartitionByRange(folder, *order)
+    step.append(layout, ranged.withColumn(name, folder).sortWithinPartitions(name, *order), DENSE)
+
+
 def write_week_user(step: Step, events: DataFrame) -> None:
     """Add events to one folder per week, in which each user's events lie together."""
-    weekly = events.withColumn("week", week_of("event_time"))
-    step.append(WEEK_USER, _arranged(weekly, "week", "user_id", "event_time", "event_id"))
+    _write_events(step, WEEK_USER, events, week_of("event_time"), "user_id")
 
 
 def write_type_product(step: Step, events: DataFrame) -> None:
     """Add events to one folder per type, in which each product's events lie together."""
-    typed = events.withColumn("type_key", _type_key(F.col("event_type")))
-    step.append(TYPE_PRODUCT, _arranged(typed, "type_key", "product_id", "event_time", "event_id"))
+    _write_events(step, TYPE_PRODUCT, events, _type_key(F.col("event_type")), "product_id")
 
 
 def write_products_by_id(step: Step, products: DataFrame) -> None:
@@ -165,14 +173,22 @@ class Layouts:
         )
 
     def comparison(self) -> DataFrame:
-        """The same weekly figures from each layout, which agree when both are current."""
+        """The same weekly figures from each layout, which agree when both are current.
+
+        Users are counted from masks of their weeks, so a task need not shuffle an id once per week.
+        """
 
         def figures(layout: str, events: DataFrame, week: Column) -> DataFrame:
-            return events.groupBy(F.lit(layout).alias("layout"), midnight(week).alias("week")).agg(
-                F.count("*").alias("events"),
-                F.count_distinct("user_id").alias("active_users"),
+            visits = events.select("user_id", midnight(week).alias("event_time"))
+            actions = events.select(week.alias("week"), "event_type", F.lit(True).alias("is_event"))
+            both = actions.unionByName(user_weeks(visits), allowMissingColumns=True)
+            weekly = both.groupBy("week").agg(
+                F.count("is_event").alias("events"),
+                F.count("user_id").alias("active_users"),
                 F.count_if(is_type(PURCHASED)).alias("purchases"),
             )
+            named = weekly.select(F.lit(layout).alias("layout"), "*")
+            return named.withColumn("week", midnight("week"))
 
         return figures("week_user", self.by_week(), F.col("week")).union(
             figures("type_product", self.by_type(), week_of("event_time"))

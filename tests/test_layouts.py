@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,8 @@ from aislewise.plans.layouts import (
     drop_layouts,
     extend_layouts,
     rebuild_layouts,
+    write_type_product,
+    write_week_user,
 )
 from aislewise.plans.store import EVENT, Delivery, Store
 from aislewise.sources.journal import Journal
@@ -68,6 +71,23 @@ def test_freeing_leaves_one_copy_of_each_layout_and_all_else_untouched(
     assert foreign.exists()
 
 
+@pytest.mark.parametrize("table", [EVENTS, WEEK_USER, TYPE_PRODUCT])
+def test_whole_copies_of_the_events_are_stored_densely(journal, table):
+    files = Path(*journal.paths(table.name)).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("write", [write_week_user, write_type_product])
+def test_only_the_events_own_columns_are_shuffled(spark, awkward_shop, configure, write):
+    configure("spark.sql.adaptive.enabled", False)
+    step = Mock()
+    write(step, ShopData(spark, awkward_shop).events)
+    node = step.append.call_args.args[1]._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert sorted(node.schema().fieldNames()) == sorted(EVENTS.columns)
+
+
 def test_one_week_is_read_alone(journal):
     [folder] = journal.paths(WEEK_USER.name)
     own_files = list(Path(folder).glob("week=2025-06-02/*.parquet"))
